@@ -1,0 +1,31 @@
+"""Strict reading of JSON response bodies that may be cut off or not JSON at all.
+
+Bodies are parsed as variants: unlike `from_json`, that keeps large numbers out of scientific
+notation and loses only the misshapen element of an array, not the whole array.
+"""
+
+from floorcast.functions.sql import literal
+
+_END_MARK = "end of body"
+_OBJECT_START = r"\A[ \t\r\n]*+\{"
+
+
+def parse_body(body: str) -> str:
+    """A document for `member` and `is_complete_object`.
+
+    Spark stops reading after the first JSON value. The body is therefore parsed as the first
+    element of an array, whose second element is reached only if nothing trails the body.
+    """
+    wrapped = f"""concat('[', {body}, ',"{_END_MARK}"]')"""
+    return f"if({body} RLIKE {literal(_OBJECT_START)}, try_parse_json({wrapped}), NULL)"
+
+
+def is_complete_object(document: str) -> str:
+    """Whether the body was exactly one valid JSON object; never null."""
+    return f"(try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}')"
+
+
+def member(document: str, path: str, data_type: str) -> str:
+    """The value at a path such as 'tables[0].data'; null if it or the body is unusable."""
+    value = f"try_variant_get({document}, '$[0].{path}', '{data_type}')"
+    return f"if({is_complete_object(document)}, {value}, NULL)"
