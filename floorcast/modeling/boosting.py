@@ -11,12 +11,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcast.functions.sql import literal
+from floorcast.functions.sql import array_of, literal
 from floorcast.modeling.budget import Budget
-
-# MLlib's trees reject gaps. A value below all real ones lets a tree split the gaps off on their
-# own, and unlike imputation it needs no fitting, so it cannot leak between folds.
-_MISSING = -1e30
+from floorcast.operators.median import approximate_medians
 
 
 @dataclass(frozen=True)
@@ -86,18 +83,30 @@ FAMILIES = (
 )
 
 
-def with_vector(examples: DataFrame) -> DataFrame:
-    """Add MLlib's `features` vector, made from the array `feature_values`.
+@dataclass(frozen=True)
+class Vectorizer:
+    """Makes MLlib's `features` vector from the array `feature_values`, which may have gaps.
 
-    MLlib needs at least one feature, so an empty selection becomes a single missing one.
+    MLlib's trees reject gaps, so each takes its feature's median on the train rows. An auction
+    that lacks a feature is then predicted like a typical one, and the missing-data flags still
+    tell the trees that something was missing.
     """
-    values = "if(array_size(feature_values) = 0, array(NULL), feature_values)"
-    filled = F.expr(f"transform({values}, value -> coalesce(value, {literal(_MISSING)}))")
-    return examples.withColumn("features", array_to_vector(filled))
+
+    medians: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Vectorizer:
+        # MLlib needs at least one feature, so an empty selection becomes a single constant.
+        return cls(tuple(approximate_medians(train, "feature_values")) or (0.0,))
+
+    def apply(self, examples: DataFrame) -> DataFrame:
+        filled = f"""zip_with(feature_values, {array_of(map(literal, self.medians))},
+                              (value, median) -> coalesce(value, median))"""
+        return examples.withColumn("features", array_to_vector(F.expr(filled)))
 
 
 def fit_trees(examples: DataFrame, label_column: str, settings: Settings) -> GBTRegressionModel:
-    """Fit on rows that have been through `with_vector`."""
+    """Fit on rows that have been through a `Vectorizer`."""
     return GBTRegressor(
         labelCol=label_column,
         maxIter=settings.trees,
@@ -112,5 +121,5 @@ def fit_trees(examples: DataFrame, label_column: str, settings: Settings) -> GBT
 
 
 def apply_trees(trees: GBTRegressionModel, examples: DataFrame, output: str) -> DataFrame:
-    """Add the trees' output to rows that have been through `with_vector`."""
+    """Add the trees' output to rows that have been through a `Vectorizer`."""
     return trees.transform(examples).withColumnRenamed(trees.getPredictionCol(), output)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.columns import KEY
 from floorcast.functions.numbers import finite
 from floorcast.functions.sql import array_of, named
-from floorcast.modeling.boosting import Settings, apply_trees, fit_trees, with_vector
+from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_trees
 from floorcast.modeling.power import PowerFit, PowerTransforms
 from floorcast.modeling.splits import Split, lay_out
 from floorcast.operators.frames import with_expressions
@@ -48,14 +48,15 @@ class LabelModel:
     """The transforms travel with the trees, so a later refit of them cannot skew an old model."""
 
     encoding: Encoding
+    vectorizer: Vectorizer
     settings: Settings
     trees: GBTRegressionModel
 
     def predict_examples(self, examples: DataFrame) -> DataFrame:
         """Add `predicted`, on the label's own scale; null if it cannot be turned back."""
-        scored = apply_trees(self.trees, with_vector(examples), "predicted").drop("features")
+        scored = apply_trees(self.trees, self.vectorizer.apply(examples), "predicted")
         restored = self.encoding.transforms.inverse(self.encoding.label, "predicted")
-        return with_expressions(scored, predicted=restored)
+        return with_expressions(scored, predicted=restored).drop("features")
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add `predicted` to rows of the feature table."""
@@ -71,6 +72,7 @@ class LabelModel:
             "label": self.encoding.label,
             "features": self.encoding.features,
             "transforms": [asdict(fit) for name, fit in fits.items() if name in used],
+            "medians": self.vectorizer.medians,
             "settings": asdict(self.settings),
             "rmse": rmse,
         }
@@ -82,6 +84,7 @@ class LabelModel:
         transforms = PowerTransforms(PowerFit(**fit) for fit in description["transforms"])
         return cls(
             Encoding(description["label"], tuple(description["features"]), transforms),
+            Vectorizer(tuple(description["medians"])),
             Settings(**description["settings"]),
             GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),
         )
@@ -94,9 +97,11 @@ class TrainingSet:
         self, encoding: Encoding, train: DataFrame, test: DataFrame, train_rows: int
     ) -> None:
         self.encoding = encoding
-        self.train = lay_out(with_vector(train), train_rows)
+        self.train = lay_out(train, train_rows)
         self.test = test
         self.train_rows = train_rows
+        self._vectorizer = Vectorizer.fit(self.train)
+        self._vectors = self._vectorizer.apply(self.train)
 
     @classmethod
     def from_split(cls, encoding: Encoding, split: Split) -> TrainingSet:
@@ -105,8 +110,8 @@ class TrainingSet:
 
     def fit(self, settings: Settings, where: str = "true") -> LabelModel:
         """Fit on the train examples, or on those that meet a condition such as a fold's."""
-        trees = fit_trees(self.train.where(where), "label_value", settings)
-        return LabelModel(self.encoding, settings, trees)
+        trees = fit_trees(self._vectors.where(where), "label_value", settings)
+        return LabelModel(self.encoding, self._vectorizer, settings, trees)
 
 
 def rmse(predicted: str, actual: str) -> str:

@@ -13,11 +13,11 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, array_of, literal
-from floorcast.modeling.boosting import Settings, apply_trees, fit_trees, with_vector
+from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_trees
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Fold
 from floorcast.operators.correlation import pairwise_correlations
-from floorcast.operators.execution import concurrently, materialize
+from floorcast.operators.execution import concurrently
 from floorcast.operators.frames import parameter_frame, with_expressions
 
 MAX_CORRELATION = 0.9
@@ -90,7 +90,10 @@ def shuffled_positions(fold: Fold, shuffles: int, seed: int) -> list[str]:
 
 
 def _error_rises(
-    validation: DataFrame, models: Mapping[str, GBTRegressionModel], permutations: Sequence[str]
+    validation: DataFrame,
+    vectorizer: Vectorizer,
+    models: Mapping[str, GBTRegressionModel],
+    permutations: Sequence[str],
 ) -> dict[tuple[str, int], float]:
     """The rise in mean absolute error by label and feature index.
 
@@ -110,7 +113,7 @@ def _error_rises(
     ).join(donors, "donor_pos")
     variants = with_expressions(paired, swapped=f"explode({array_of(map(str, sorted(used)))})")
     mixed = "transform(feature_values, (own, i) -> if(i = swapped, donor_values[i], own))"
-    scored = with_vector(with_expressions(variants, feature_values=mixed))
+    scored = vectorizer.apply(with_expressions(variants, feature_values=mixed))
     for label, trees in models.items():
         scored = apply_trees(trees, scored, f"shuffled_{label}")
     rises = {
@@ -132,9 +135,9 @@ def permutation_importance(
     if not folds:
         return {label: [] for label in labels}
     spark, settings = train.sparkSession, PROBE.within(budget)
-    examples = materialize(
-        with_vector(train.selectExpr("pos", *labels, f"{array_of(features)} AS feature_values"))
-    )
+    values = train.selectExpr("pos", *labels, f"{array_of(features)} AS feature_values")
+    vectorizer = Vectorizer.fit(values)
+    examples = vectorizer.apply(values)
 
     def fit(task: tuple[Fold, str]) -> GBTRegressionModel:
         fold, label = task
@@ -146,6 +149,7 @@ def permutation_importance(
     def measure(fold: Fold) -> dict[tuple[str, int], float]:
         return _error_rises(
             examples.where(fold.validates_on),
+            vectorizer,
             {label: fitted[fold, label] for label in labels},
             shuffled_positions(fold, budget.shuffles, budget.seed),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions.numbers import clipped, finite
 from floorcast.functions.sql import aggregates, array_of, literal, named
-from floorcast.operators.frames import melt
+from floorcast.operators.median import approximate_medians
 
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
 _EXTREMES = ("min_x", "max_x", "min_y", "max_y")
@@ -51,16 +51,6 @@ def _partition_moments(centres: Sequence[float]) -> Callable[[Batches], Batches]
     return reduce_batches
 
 
-def _rough_medians(values: DataFrame) -> list[float]:
-    medians = (
-        melt(values, [], values.columns, "name", "value")
-        .groupBy("name")
-        .agg(*aggregates(median="percentile_approx(value, 0.5, 100)"))
-    )
-    by_name = dict(medians.collect())
-    return [by_name.get(name) or 0.0 for name in values.columns]
-
-
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`pair_count` and `r` for each pair of columns, over the rows where both are finite.
 
@@ -70,9 +60,10 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     keeps the sums of squares from cancelling.
     """
     values = frame.selectExpr(*named(**{column: finite(column) for column in columns}))
+    centres = approximate_medians(values, array_of(columns), accuracy=100)
     schema = "i int, j int, " + ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
     merged = (
-        values.mapInArrow(_partition_moments(_rough_medians(values)), schema)
+        values.mapInArrow(_partition_moments(centres), schema)
         .groupBy("i", "j")
         .agg(
             *aggregates(

@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large for one task."""
+"""Medians of groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -12,6 +12,16 @@ from floorcast.functions.sql import aggregates, literal
 MAX_DIRECT_ROWS = 100_000
 
 
+def approximate_medians(frame: DataFrame, values: str, accuracy: int = 1000) -> list[float]:
+    """The sketched median of each element of a fixed-length array; 0 where there are only nulls."""
+    medians = (
+        frame.selectExpr(f"posexplode({values}) AS (element, value)")
+        .groupBy("element")
+        .agg(*aggregates(median=f"coalesce(percentile_approx(value, 0.5, {accuracy}), 0D)"))
+    )
+    return [median for _, median in sorted(medians.collect())]
+
+
 def grouped_median(
     frame: DataFrame,
     key: Sequence[str],
