@@ -1,4 +1,4 @@
-"""The command line: `python -m floorcast run | sql | query`."""
+"""The command line: `python -m floorcast run` and `python -m floorcast sql`."""
 
 from __future__ import annotations
 

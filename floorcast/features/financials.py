@@ -89,7 +89,6 @@ def with_ratios(items: DataFrame) -> DataFrame:
     return with_expressions(ratios, **rates)
 
 
-def financial_features(auctions: DataFrame, filings: DataFrame, lines: DataFrame) -> DataFrame:
-    """The items and ratios of each auction's latest filing; an older one never stands in."""
-    statements = with_ratios(statement_items(lines))
-    return latest_filings(auctions, filings).join(statements, list(STATEMENT_KEY), "left")
+def financial_features(picked: DataFrame, lines: DataFrame) -> DataFrame:
+    """`latest_filings` with the items and ratios of that statement; no older one stands in."""
+    return picked.join(with_ratios(statement_items(lines)), list(STATEMENT_KEY), "left")

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY
-from floorcast.features.financials import financial_features
+from floorcast.features.financials import financial_features, latest_filings
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.features.market import INDICATORS, market_features
 from floorcast.features.prices import price_features
 from floorcast.features.register import as_of, auction_terms
-from floorcast.features.revenue import revenue_features
+from floorcast.features.revenue import MONTHS, revenue_features, usable_month
 from floorcast.features.table import assemble
+from floorcast.functions.sql import literal
 from floorcast.operators.execution import concurrently, materialize
+from floorcast.operators.keyed import key_prefilter
 from floorcast.sources.filing_pages import filings
 from floorcast.sources.landing import (
     BID_INFO,
@@ -34,8 +37,8 @@ from floorcast.storage.table import Table
 
 
 def _financials(landing: Landing, auctions: DataFrame) -> DataFrame:
-    lines = statement_lines(landing.read(STATEMENT_PAGES))
-    return financial_features(auctions, filings(landing.read(FILING_PAGES)), lines)
+    picked = materialize(latest_filings(auctions, filings(landing.read(FILING_PAGES))))
+    return financial_features(picked, statement_lines(landing.read(STATEMENT_PAGES), only=picked))
 
 
 def _revenue(landing: Landing, auctions: DataFrame) -> DataFrame:
@@ -62,6 +65,24 @@ FEATURE_GROUPS: dict[Table, Callable[[Landing, DataFrame], DataFrame]] = {
 PER_AUCTION_TABLES = (*FEATURE_GROUPS, OUTCOMES)
 
 
+def focus_on(landing: Landing, auctions: DataFrame) -> Landing:
+    """A landing that spares a day's few due auctions the reading and parsing of all history.
+
+    Other securities are dropped during the scan, and periods before the earliest look-back are
+    pruned from it.
+    """
+    earliest = literal(auctions.selectExpr("min(asof_date)").first()[0])
+    theirs = key_prefilter(auctions.select("code"))
+    first_month = usable_month(MONTHS - 1, earliest)
+    filters = {
+        PRICE_PAYLOADS: theirs,
+        FILING_PAGES: lambda pages: theirs(pages.where(f"index_year >= year({earliest}) - 1")),
+        STATEMENT_PAGES: theirs,
+        REVENUE_PAGES: lambda pages: theirs(pages.where(f"revenue_month >= {first_month}")),
+    }
+    return replace(landing, filters=filters)
+
+
 def assemble_from_landing(
     landing: Landing, run_date: date, tables: Sequence[Table] = PER_AUCTION_TABLES
 ) -> DataFrame:

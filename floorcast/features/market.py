@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorcast.functions.numbers import divide, rounded
 from floorcast.functions.sql import aggregates, array_of, literal, named, one_of
@@ -175,5 +176,9 @@ def market_conditions(
 
 
 def market_features(auctions: DataFrame, sources: Mapping[Indicator, DataFrame]) -> DataFrame:
-    """Each auction with the conditions of its date. A gap in a source nulls only its columns."""
-    return auctions.join(market_conditions(auctions, sources), "asof_date", "left")
+    """Each auction with the conditions of its date. A gap in a source nulls only its columns.
+
+    The conditions have one row per calendar day at most, under 5 MB per century. Broadcasting them
+    leaves the auctions unshuffled, however many start on one day.
+    """
+    return auctions.join(F.broadcast(market_conditions(auctions, sources)), "asof_date", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions.dates import month_start
 from floorcast.functions.numbers import divide, rounded
-from floorcast.functions.sql import aggregates, any_null, count_true, literal, named
+from floorcast.functions.sql import aggregates, any_null, count_true, literal, named, sum_of
 from floorcast.operators.frames import with_expressions
 
 MONTHS = 5
@@ -15,9 +15,9 @@ MONTHS = 5
 PUBLICATION_DAY = 10
 
 
-def usable_month(months_back: str | int) -> str:
-    """The month that lies `months_back` before the latest one published by `asof_date`."""
-    return month_start("asof_date", f"if(day(asof_date) <= {PUBLICATION_DAY}, 2, 1) + {months_back}")
+def usable_month(months_back: str | int, day: str = "asof_date") -> str:
+    """The month that lies `months_back` before the latest one that was published by `day`."""
+    return month_start(day, f"if(day({day}) <= {PUBLICATION_DAY}, 2, 1) + {months_back}")
 
 
 def published_months(auctions: DataFrame, monthly: DataFrame, months: int = MONTHS) -> DataFrame:
@@ -29,7 +29,7 @@ def published_months(auctions: DataFrame, monthly: DataFrame, months: int = MONT
 
 
 def _mean(values: list[str]) -> str:
-    return f"(({' + '.join(values)}) / {len(values)})"
+    return f"({sum_of(values)} / {len(values)})"
 
 
 def _variance(values: list[str]) -> str:

@@ -11,8 +11,8 @@ from floorcast.functions.text import BLANK, trimmed
 
 _TAG = "<[^>]*+>"
 _ATTRIBUTES = r"(?:\s[^>]*+)?"
-_INNERMOST_ROW = rf"(?i)<tr{_ATTRIBUTES}>((?:[^<]++|<(?!/?tr[\s>]))*+)</tr\s*+>"
-_CELL = rf"(?i)<td{_ATTRIBUTES}>((?:[^<]++|<(?!/td[\s>]))*+)</td\s*+>"
+_INNERMOST_ROW = rf"(?i)<tr{_ATTRIBUTES}>([^<]*+(?:<(?!/?tr[\s>])[^<]*+)*+)</tr\s*+>"
+_CELL = rf"(?i)<td{_ATTRIBUTES}>([^<]*+(?:<(?!/td[\s>])[^<]*+)*+)</td\s*+>"
 _FIRST_TEXT = rf"\A(?:{_TAG}|&nbsp;|{BLANK})*+((?:[^<]++|<(?![^>]*+>))*+)"
 
 

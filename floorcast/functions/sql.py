@@ -57,6 +57,13 @@ def any_null(columns: Iterable[str]) -> str:
     return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
 
 
+def sum_of(terms: Iterable[str]) -> str:
+    """The terms added as a balanced tree; Spark plans a long chain of + very slowly."""
+    terms = list(terms)
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else f"({terms[0]})"
+
+
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold in one row; null counts as false."""
-    return "(" + " + ".join(f"if({condition}, 1, 0)" for condition in conditions) + ")"
+    return sum_of(f"if({condition}, 1, 0)" for condition in conditions)

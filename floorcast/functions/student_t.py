@@ -7,7 +7,7 @@ import math
 from functools import cache
 from statistics import NormalDist
 
-from floorcast.functions.sql import array_of, literal
+from floorcast.functions.sql import array_of, literal, sum_of
 
 # Beyond this many degrees of freedom the asymptotic series is accurate to nine digits.
 _EXACT_DEGREES = 100
@@ -46,7 +46,7 @@ def critical_t(degrees: str, alpha: float = 0.05) -> str:
         (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
         (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
     )
-    series = " + ".join(
+    series = sum_of(
         f"{literal(coefficient)} * pow({degrees}, {-power})"
         for power, coefficient in enumerate(coefficients)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions.numbers import clipped, finite
 from floorcast.functions.sql import aggregates, array_of, literal, named
+from floorcast.operators.frames import parameter_frame, union_all
 from floorcast.operators.median import approximate_medians
 
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
@@ -60,6 +61,9 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     keeps the sums of squares from cancelling.
     """
     values = frame.selectExpr(*named(**{column: finite(column) for column in columns}))
+    # A blank row changes no result, but gives every pair a record even if the table is empty.
+    blank = parameter_frame(frame.sparkSession, [(None,)], f"{columns[0]} double")
+    values = union_all([values, blank])
     centres = approximate_medians(values, array_of(columns), accuracy=100)
     schema = "i int, j int, " + ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
     merged = (

@@ -84,3 +84,8 @@ def concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """`concurrently` for a few unlike jobs."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcast.functions.sql import aggregates, struct_of
+from floorcast.functions.sql import aggregates, literal, struct_of
 
-MAX_BROADCAST_KEYS = 1_000_000
+Transform = Callable[[DataFrame], DataFrame]
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _pick(
@@ -48,14 +50,29 @@ def replace_by_keys(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) ->
     return without_keys(stored, fresh, key).unionByName(fresh)
 
 
-def key_prefilter(
-    keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
-) -> Callable[[DataFrame], DataFrame]:
-    """A transform that drops rows of other keys during the scan, if that takes no shuffle.
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow frame, and mark it for broadcast only if it has at most `max_rows` rows."""
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
+
+
+def key_prefilter(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Transform:
+    """A transform that drops rows of other keys during the scan, as far as that takes no shuffle.
 
-    The keys are counted first and broadcast only up to `max_keys`. Beyond that the transform
-    keeps every row, so it must be followed by an exact join.
+    The range of each date or number is pushed into the scan. The keys themselves are counted, and
+    broadcast only up to `max_rows`; as other rows may remain, an exact join must follow.
     """
-    if keys.count() > max_keys:
-        return lambda frame: frame
-    return lambda frame: frame.join(F.broadcast(keys), keys.columns, "left_semi")
+    ranges = [f"array(min({column}), max({column}))" for column in keys.columns]
+    count, *bounds = keys.selectExpr("count(*)", *ranges).first()
+    in_range = " AND ".join(
+        f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+        for column, (low, high) in zip(keys.columns, bounds, strict=True)
+        if not isinstance(low, str)
+    )
+
+    def prefilter(frame: DataFrame) -> DataFrame:
+        nearby = frame.where(in_range or "true")
+        if count > max_rows:
+            return nearby
+        return nearby.join(F.broadcast(keys), keys.columns, "left_semi")
+
+    return prefilter

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, literal
+from floorcast.operators.execution import materialize
+from floorcast.operators.keyed import broadcast_if_small
 
 MAX_DIRECT_ROWS = 100_000
 
@@ -45,7 +47,7 @@ def grouped_median(
         brackets = frame.groupBy(*key).agg(
             *aggregates(_bracket=f"percentile_approx({value}, {shares}, {accuracy})")
         )
-        frame = frame.join(brackets, list(key))
+        frame = frame.join(broadcast_if_small(materialize(brackets)), list(key))
         central = (
             f"CASE WHEN {value} < _bracket[0] THEN _bracket[0] "
             f"WHEN {value} > _bracket[1] THEN _bracket[1] ELSE {value} END"

@@ -1,8 +1,7 @@
 """The collection stage: refresh the register, then compute what is due and advance its status.
 
-Each of the three steps publishes its rows and its status changes in one commit, so no status is
-ever ahead of the rows that it promises. The commit also notes that the step is done, so a restart
-on the same run date continues with the first unfinished step.
+The stage is one transaction, so readers never see a status that is ahead of its rows. Its three
+steps are recorded as they finish, so a restart continues with the first unfinished one.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from pyspark.sql import DataFrame
 
 from floorcast.columns import ALL_COMPLETE, FEATURES_COMPLETE, KEY
 from floorcast.features import register as lifecycle
-from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES
+from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES, focus_on
 from floorcast.features.labels import auction_outcomes, listed_by
-from floorcast.operators.execution import cached, concurrently, materialize
+from floorcast.operators.execution import cached, concurrently, materialize, run_together
+from floorcast.operators.frames import union_all
 from floorcast.operators.keyed import without_keys
 from floorcast.sources.auction_feed import current_notices, live_ipos, notice_entries
 from floorcast.sources.fetches import rejected
@@ -29,22 +29,36 @@ from floorcast.storage.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_PROGRESS_NOTE = "collection"
+_FEED_REJECTS = rejects_of(AUCTION_PAYLOADS)
 
 
 def refresh_register(landing: Landing, transaction: Transaction, run_date: date) -> None:
-    """Rebuild the stored register from the feed. The first run starts from the landed register."""
-    register = transaction.read(REGISTER) if transaction.has(REGISTER) else landing.read(BID_INFO)
+    """Rebuild the stored register from the feed, and set aside what the feed got wrong."""
     with cached(notice_entries(landing.read(AUCTION_PAYLOADS))) as entries:
         notices = live_ipos(current_notices(entries))
-        transaction.replace_all(
-            {
-                REGISTER: lifecycle.rebuild_register(register, notices, run_date),
-                rejects_of(AUCTION_PAYLOADS): rejected(entries, "payload_id"),
-            }
+        run_together(
+            landing.spark,
+            lambda: _store_register(landing, transaction, notices, run_date),
+            lambda: transaction.replace(_FEED_REJECTS, rejected(entries, "payload_id")),
         )
 
 
+def _store_register(
+    landing: Landing, transaction: Transaction, notices: DataFrame, run_date: date
+) -> None:
+    """The first run imports the landed register; later ones skip the periods that are all frozen."""
+    if not transaction.has(REGISTER):
+        rebuilt = lifecycle.rebuild_register(landing.read(BID_INFO), notices, run_date)
+        transaction.replace(REGISTER, rebuilt)
+        return
+    register = transaction.read(REGISTER)
+    unfrozen = materialize(without_keys(notices, register.where(lifecycle.IS_FROZEN), KEY))
+    stale = register.where(f"NOT {lifecycle.IS_FROZEN}")
+    periods = transaction.partitions_of(REGISTER, union_all([unfrozen, stale]))
+    rebuilt = lifecycle.rebuild_register(transaction.read(REGISTER, periods), unfrozen, run_date)
+    transaction.replace_partitions(REGISTER, periods, rebuilt)
+
+
 def storing(table: Table) -> str:
     """The announcement made before a table's due rows are written."""
     return f"storing {table.name}"
@@ -67,12 +81,9 @@ class Collection:
 
     def run(self) -> None:
         steps = (self._refresh_register, self._collect_features, self._collect_labels)
-        today = self.run_date.isoformat()
-        done = self.warehouse.snapshot().note(_PROGRESS_NOTE, {}).get(today, 0)
-        for number, step in enumerate(steps[done:], start=done + 1):
-            with self.warehouse.transaction() as transaction:
-                step(transaction)
-                transaction.set_note(_PROGRESS_NOTE, {today: number} if number < len(steps) else {})
+        job = f"{'backfill' if self.backfill else 'collect'}-{self.run_date}"
+        with self.warehouse.transaction() as transaction:
+            transaction.run_resumably(job, steps)
 
     def _refresh_register(self, transaction: Transaction) -> None:
         self.announce(storing(REGISTER))
@@ -85,7 +96,7 @@ class Collection:
         # The feature tables are only ever committed together, so one speaks for all.
         due = self._with_backfill(lifecycle.due_for_features(register), transaction, MARKET)
         auctions = materialize(lifecycle.as_of(due, self.run_date))
-        sources = self.landing.focused_on(auctions)
+        sources = focus_on(self.landing, auctions)
 
         def store(table: Table) -> None:
             self.announce(storing(table))

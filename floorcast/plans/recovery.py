@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from floorcast.operators.frames import union_all, with_expressions
 from floorcast.plans.collect import Collection, advancing, storing
 from floorcast.storage.catalog import MARKET, PRICES, REGISTER
 from floorcast.storage.table import Table
-from floorcast.storage.warehouse import Snapshot
+from floorcast.storage.warehouse import Snapshot, Warehouse
 
 WORST_MOMENTS = ({storing(PRICES), storing(MARKET)}, {advancing(ALL_COMPLETE)})
 """With two of the four feature tables written; with labels written but statuses not."""
@@ -35,16 +36,22 @@ def stop_before(announcements: set[str]) -> Callable[[str], None]:
     return listen
 
 
+def _restarted(collection: Collection) -> Collection:
+    """The same job as a new process would set it up, knowing only what is stored."""
+    old = collection.warehouse
+    return replace(collection, warehouse=Warehouse(old.spark, old.root, old.partition_unit))
+
+
 def rehearse_recovery(collection: Collection) -> None:
     """Abort the stage at each of its worst moments, restart it, and at last repeat it in full."""
+    published = collection.warehouse.snapshot().manifest
     for moment in WORST_MOMENTS:
-        try:
-            replace(collection, announce=stop_before(moment)).run()
-        except Stopped:
-            continue
-        raise RuntimeError(f"the run never came to {sorted(moment)}")
-    collection.run()
-    collection.run()
+        with suppress(Stopped):
+            replace(_restarted(collection), announce=stop_before(moment)).run()
+        if collection.warehouse.snapshot().manifest != published:
+            raise RuntimeError(f"readers saw changes despite the stop before {sorted(moment)}")
+    _restarted(collection).run()
+    _restarted(collection).run()
 
 
 def stored_row_counts(snapshot: Snapshot) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from floorcast.columns import LABELS
 from floorcast.features.register import IS_COMPLETE
+from floorcast.functions.sql import one_of
 from floorcast.modeling.boosting import FAMILIES
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import TrainingSet
@@ -17,7 +19,7 @@ from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.promotion import beats, champion_scores, retraining_need
 from floorcast.modeling.splits import Split
 from floorcast.modeling.tuning import Challenger, train_challengers
-from floorcast.operators.execution import concurrently
+from floorcast.operators.execution import concurrently, run_together
 from floorcast.operators.frames import parameter_frame, union_all
 from floorcast.plans.champions import Champion, champion_of, crown, set_champion
 from floorcast.plans.process import load_training_sets
@@ -51,33 +53,52 @@ def train(warehouse: Warehouse, run_date: date, budget: Budget) -> None:
     with warehouse.transaction() as transaction:
         completed = transaction.read(REGISTER).where(IS_COMPLETE).count()
         challengers = train_challengers(load_training_sets(transaction), budget)
-        bars = {label: champion_of(transaction, label).rmse for label in LABELS}
-        winners = [one for one in challengers if beats(one.test_rmse, bars[one.label])]
+        to_beat = {label: champion_of(transaction, label).rmse for label in LABELS}
+        winners = [one for one in challengers if beats(one.test_rmse, to_beat[one.label])]
         logger.info("promoted: %s", [winner.label for winner in winners] or "none")
+        run_together(
+            warehouse.spark,
+            partial(_store_report, transaction, challengers, completed, to_beat),
+            partial(_store_evaluations, transaction, winners),
+            partial(_log_attempts, transaction, challengers, completed, run_date),
+            *(partial(crown, transaction, winner.model, winner.test_rmse) for winner in winners),
+        )
+
 
-        report = [
-            (
-                one.label,
-                one.train_rows,
-                one.test_rows,
-                completed,
-                one.family,
-                one.family_scores[one.family],
-                one.test_rmse,
-                one.baseline_rmse,
-                bars[one.label],
-                beats(one.test_rmse, bars[one.label]),
-            )
-            for one in challengers
-        ]
-        outputs = {TRAINING_REPORT: parameter_frame(warehouse.spark, report, TRAINING_REPORT.schema)}
-        if winners:
-            outputs[EVALUATION_RESULTS] = union_all(winner.test_predictions for winner in winners)
-        transaction.replace_all(outputs)
-        concurrently(
-            warehouse.spark, lambda won: crown(transaction, won.model, won.test_rmse), winners
+def _store_report(
+    transaction: Transaction,
+    challengers: Sequence[Challenger],
+    completed: int,
+    to_beat: Mapping[str, float | None],
+) -> None:
+    contests = [
+        (
+            one.label,
+            one.train_rows,
+            one.test_rows,
+            completed,
+            one.family,
+            one.family_scores[one.family],
+            one.test_rmse,
+            one.baseline_rmse,
+            to_beat[one.label],
+            beats(one.test_rmse, to_beat[one.label]),
         )
-        _log_attempts(transaction, challengers, completed, run_date)
+        for one in challengers
+    ]
+    transaction.replace(
+        TRAINING_REPORT, parameter_frame(transaction.spark, contests, TRAINING_REPORT.schema)
+    )
+
+
+def _store_evaluations(transaction: Transaction, winners: Sequence[Challenger]) -> None:
+    """Replace the test results of the promoted labels; a champion that stays keeps its own."""
+    transaction.create(EVALUATION_RESULTS)
+    if winners:
+        promoted = one_of("label_name", [winner.label for winner in winners])
+        others = transaction.read(EVALUATION_RESULTS).where(f"NOT {promoted}")
+        results = union_all([others, *(winner.test_predictions for winner in winners)])
+        transaction.replace(EVALUATION_RESULTS, results)
 
 
 def _log_attempts(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast import columns as c
 from floorcast.features import financials, market
-from floorcast.features.groups import FEATURE_GROUPS
+from floorcast.features.groups import FEATURE_GROUPS, focus_on
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.features.prices import pre_bid_sessions
 from floorcast.features.register import as_of, auction_terms, due_for_features
@@ -63,8 +63,8 @@ def replace_provisional_features(
     """Stored price features after two runs, the second redoing only auctions still collecting."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     earlier = all_auctions(landing, run_date - timedelta(days_between))
-    due = as_of(due_for_features(landing.read(landed.BID_INFO)), run_date)
-    for sources, auctions in ((landing, earlier), (landing.focused_on(due), due)):
+    due = materialize(as_of(due_for_features(landing.read(landed.BID_INFO)), run_date))
+    for sources, auctions in ((landing, earlier), (focus_on(landing, due), due)):
         with warehouse.transaction() as transaction:
             transaction.upsert(catalog.PRICES, FEATURE_GROUPS[catalog.PRICES](sources, auctions))
     return warehouse.read(catalog.PRICES).drop("session_count")

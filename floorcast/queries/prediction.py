@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.columns import KEY
 from floorcast.features.register import IS_OPEN
 from floorcast.modeling.budget import QUICK, Budget
+from floorcast.operators.execution import run_together
 from floorcast.plans.daily import run_daily
 from floorcast.plans.predict import backtest_rows, predict, stored_predictions
 from floorcast.plans.train import fit_missing_models
@@ -24,8 +25,11 @@ def _ready_to_predict(landing: Landing, run_date: date, budget: Budget) -> Wareh
     """A scratch warehouse with the feature table and a saved model per label."""
     warehouse = Warehouse.scratch(landing.spark)
     split = full_split(landing, run_date)
-    warehouse.replace({ALL_FEATURES: split.table})
-    fit_missing_models(split, warehouse, budget)
+    run_together(
+        landing.spark,
+        lambda: warehouse.replace({ALL_FEATURES: split.table}),
+        lambda: fit_missing_models(split, warehouse, budget),
+    )
     return warehouse
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from floorcast.columns import CHRONOLOGICAL, KEY, LABELS
-from floorcast.functions.sql import aggregates, array_of, count_true, literal
+from floorcast.functions.sql import aggregates, array_of, count_true, literal, sum_of
 from floorcast.operators.frames import parameter_frame, with_expressions
 from floorcast.operators.ordering import number_rows
 from floorcast.reports.auctions import PREDICTIONS
@@ -20,7 +20,7 @@ _LABEL_BY_LABEL = "inline({})".format(
 
 
 def _mean_of_known(columns: list[str]) -> str:
-    total = " + ".join(f"coalesce({column}, 0)" for column in columns)
+    total = sum_of(f"coalesce({column}, 0)" for column in columns)
     return f"try_divide({total}, {count_true(f'{column} IS NOT NULL' for column in columns)})"
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import NOTICE_TYPES
 from floorcast.functions.numbers import nan_to_null
 from floorcast.operators.frames import with_expressions
-from floorcast.operators.keyed import key_prefilter
+from floorcast.operators.keyed import Transform
 from floorcast.storage import catalog
 from floorcast.storage.table import Table, typed
 
@@ -82,15 +82,16 @@ class Landing:
 
     spark: SparkSession
     folder: str
-    security_filter: Callable[[DataFrame], DataFrame] | None = None
+    filters: Mapping[Table, Transform] = field(default_factory=dict)
+    """What `read` applies to some tables, to skip rows that cannot matter to the job at hand."""
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
         frame = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if self.security_filter and table in PER_SECURITY_TABLES:
-            frame = self.security_filter(frame)
+        if table in self.filters:
+            frame = frame.transform(self.filters[table])
         return _without_nan(frame, table)
 
     def stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:
@@ -103,10 +104,6 @@ class Landing:
         )
         return _without_nan(reader.parquet(self.path(table)), table)
 
-    def focused_on(self, auctions: DataFrame) -> Landing:
-        """A landing that spares a small set of auctions the parsing of all other securities."""
-        return replace(self, security_filter=key_prefilter(auctions.select("code")))
-
 
 def _without_nan(frame: DataFrame, table: Table) -> DataFrame:
     doubles = {name: nan_to_null(name) for name in table.columns_of_type("double")}

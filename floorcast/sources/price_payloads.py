@@ -55,5 +55,11 @@ def current_bars(entries: DataFrame) -> DataFrame:
 
 
 def price_bars(payloads: DataFrame) -> DataFrame:
-    """From raw payloads to current bars."""
-    return current_bars(price_entries(payloads))
+    """From raw payloads to current bars.
+
+    Of several fetches with the very same body only the newest can count, so the others are dropped
+    before parsing. That spreads the work evenly even if one security is polled constantly.
+    """
+    fetches = payloads.selectExpr("code", "body", "fetched_at", "payload_id")
+    distinct_answers = last_per_key(fetches, ["code", "body"], ["fetched_at", "payload_id"])
+    return current_bars(price_entries(distinct_answers))

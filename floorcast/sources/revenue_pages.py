@@ -46,5 +46,6 @@ def revenue_reports(pages: DataFrame) -> DataFrame:
 
 def monthly_revenue(pages: DataFrame) -> DataFrame:
     """One row per requested company and month, from the newest page with a revenue table."""
-    newest_usable = ["page_id IS NOT NULL", "fetched_at", "page_id"]
-    return last_per_key(revenue_reports(pages), MONTH_KEY, newest_usable).drop("fetched_at")
+    judged = with_expressions(pages, usable=html.has_table("html", REVENUE_TABLE_CLASS))
+    chosen = last_per_key(judged, MONTH_KEY, ["usable", "fetched_at", "page_id"])
+    return revenue_reports(chosen).drop("fetched_at")

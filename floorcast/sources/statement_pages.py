@@ -11,14 +11,17 @@ from floorcast.operators.frames import evaluate_once, with_expressions
 from floorcast.sources.fetches import newest_answered_pages
 
 
-def statement_lines(pages: DataFrame) -> DataFrame:
+def statement_lines(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Every line with something in its current cell, from each statement's newest page.
 
-    The label is read in a step of its own, so a later filter on labels spares all other lines
-    the parsing of their values.
+    With `only`, just the statements named by its rows are parsed. The label is read in a step of
+    its own, so a later filter on labels spares all other lines the parsing of their values.
     """
+    newest = newest_answered_pages(pages, STATEMENT_KEY)
+    if only is not None:
+        newest = newest.join(only, list(STATEMENT_KEY), "left_semi")
     rows = (
-        spread(newest_answered_pages(pages, STATEMENT_KEY))
+        spread(newest)
         .selectExpr(*STATEMENT_KEY, f"posexplode({html.rows('html')}) AS (row_index, markup)")
         .selectExpr(*STATEMENT_KEY, *named(row_no="row_index + 1", cells=html.cells("markup")))
     )

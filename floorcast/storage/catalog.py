@@ -1,7 +1,7 @@
 """Every table that the jobs store."""
 
 from floorcast import columns as c
-from floorcast.storage.table import Partitioning, Table, typed
+from floorcast.storage.table import Table, typed
 
 _AUCTION = {"code": "string", "bid_start": "date"}
 _AS_OF = typed("date", "computed_on", "asof_date")
@@ -9,13 +9,9 @@ _FETCHED = {"fetched_at": "timestamp_ntz"}
 _LIFECYCLE = {"update_time": "timestamp_ntz", "status": "string"}
 _REPORT = {"fiscal_year": "int", "fiscal_quarter": "int", "report_kind": "string"}
 
-_BY_BID_YEAR = Partitioning("bid_year", "bid_start", "year")
-_BY_TRADE_YEAR = Partitioning("trade_year", "trade_date", "year")
-_BY_REVENUE_YEAR = Partitioning("revenue_year", "revenue_month", "year")
-
 
 def _per_auction(name: str, **columns: str) -> Table:
-    return Table(name, {**_AUCTION, **columns}, c.KEY, c.KEY, _BY_BID_YEAR)
+    return Table(name, {**_AUCTION, **columns}, c.KEY, c.KEY, dated_by="bid_start")
 
 
 def _stage_output(name: str, **columns: str) -> Table:
@@ -25,12 +21,12 @@ def _stage_output(name: str, **columns: str) -> Table:
 
 def _per_session(name: str, **columns: str) -> Table:
     key = {"code": "string", "trade_date": "date"}
-    return Table(name, {**key, **columns}, tuple(key), tuple(key), _BY_TRADE_YEAR)
+    return Table(name, {**key, **columns}, tuple(key), tuple(key), dated_by="trade_date")
 
 
 def _per_revenue_month(name: str, **columns: str) -> Table:
     key = {"code": "string", "revenue_month": "date"}
-    return Table(name, {**key, **columns}, tuple(key), tuple(key), _BY_REVENUE_YEAR)
+    return Table(name, {**key, **columns}, tuple(key), tuple(key), dated_by="revenue_month")
 
 
 # Parsed sources.
@@ -109,14 +105,15 @@ REGISTER = Table(
     {**c.NOTICE_TYPES, **_LIFECYCLE, **typed("bigint", "row_id", "payload_id")},
     key=c.KEY,
     required=("code", "result_date"),
-    partitioning=_BY_BID_YEAR,
+    dated_by="bid_start",
 )
 CLEAN_REGISTER = Table(
     "clean_register",
     {"row_id": "bigint", **c.NOTICE_TYPES, **_LIFECYCLE},
     key=c.KEY,
     required=("code", "result_date"),
-    partitioning=Partitioning("bid_month", "bid_start", "month"),
+    dated_by="bid_start",
+    partition_unit="month",
 )
 REJECTED_REGISTER_ROWS = Table(
     "rejected_register_rows", {**CLEAN_REGISTER.columns, "reject_reason": "string"}

@@ -7,25 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from floorcast.functions.dates import period_label
 from floorcast.functions.sql import literal, named
 
-WHOLE_TABLE = "all"
-"""The name of the only partition of a table without partitioning."""
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Folders called `name`, one for each year or month of a date column."""
-
-    name: str
-    column: str
-    unit: str
-
-    @property
-    def expression(self) -> str:
-        return f"coalesce({period_label(self.column, self.unit)}, 'undated')"
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -35,7 +18,10 @@ class Table:
     key: tuple[str, ...] = ()
     """What identifies a row, or the group of rows that an update replaces. Files sort by it."""
     required: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    dated_by: str | None = None
+    """The date column by whose month or year the table is partitioned, if it is."""
+    partition_unit: str | None = None
+    """'month' or 'year', if it must not be left to the warehouse."""
 
     @property
     def schema(self) -> str:
@@ -44,13 +30,6 @@ class Table:
     def columns_of_type(self, data_type: str) -> list[str]:
         return [name for name, declared in self.columns.items() if declared == data_type]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall into; the calendar bounds their number."""
-        if not self.partitioning:
-            return {WHOLE_TABLE}
-        periods = rows.selectExpr(self.partitioning.expression).distinct()
-        return {period for (period,) in periods.collect()}
-
     def conform(self, frame: DataFrame) -> DataFrame:
         """Reorder and cast columns, drop extra ones and add missing ones as null.
 

@@ -21,16 +21,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorcast.functions.dates import period_label
 from floorcast.operators.execution import concurrently, materialize, scratch_folder
 from floorcast.operators.frames import parameter_frame
 from floorcast.operators.keyed import last_per_key, replace_by_keys
 from floorcast.storage.files import Files
-from floorcast.storage.table import WHOLE_TABLE, Table
+from floorcast.storage.table import Table
 
-Manifest = dict[str, dict[str, Any]]
+Manifest = dict[str, Any]
 Partitions = dict[str, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_WHOLE_TABLE = "all"
 _PUBLISHING = threading.Lock()
 
 
@@ -43,18 +45,19 @@ class ConflictError(RuntimeError):
 
 
 class Snapshot:
-    """The tables and notes of a warehouse at one moment. Later commits do not affect it."""
+    """The tables and notes of a warehouse at one version. Later commits do not affect it."""
 
-    def __init__(self, warehouse: Warehouse, manifest: Manifest) -> None:
+    def __init__(self, warehouse: Warehouse, version: int, manifest: Manifest) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.version = version
         self.manifest = manifest
 
     def has(self, table: Table) -> bool:
         return table.name in self.manifest["tables"]
 
     def read(self, table: Table, partitions: Set[str] | None = None) -> DataFrame:
-        """A table in its declared schema; with `partitions`, only those years or months."""
+        """A table in its declared schema; with `partitions`, only those months or years."""
         return self._scan(table.name, table.schema, partitions)
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -67,6 +70,19 @@ class Snapshot:
             self._scan(name, entry["schema"]).createOrReplaceTempView(name)
         return self.spark.sql(text, args=parameters)
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions of a table that rows fall into; the calendar bounds their number."""
+        if not table.dated_by:
+            return {_WHOLE_TABLE}
+        periods = rows.selectExpr(self._period(table)).distinct()
+        return {period for (period,) in periods.collect()}
+
+    def _unit(self, table: Table) -> str:
+        return table.partition_unit or self.manifest["partition_unit"]
+
+    def _period(self, table: Table) -> str:
+        return f"coalesce({period_label(table.dated_by, self._unit(table))}, 'undated')"
+
     def _partitions(self, name: str) -> Partitions:
         if name not in self.manifest["tables"]:
             raise MissingTableError(f"there is no table {name} in {self.warehouse.root}")
@@ -125,7 +141,7 @@ class Transaction(Snapshot):
         touched: set[str] = set()
         if self._partitions(table.name):
             changes = materialize(changes)
-            touched = table.partitions_of(changes)
+            touched = self.partitions_of(table, changes)
             if not touched:
                 return touched
         return self.replace_partitions(table, touched, combine(self.read(table, touched), changes))
@@ -151,6 +167,19 @@ class Transaction(Snapshot):
         """An unused folder, relative to the root of the warehouse."""
         return f"{parent}/{uuid.uuid4().hex}"
 
+    def run_resumably(self, job: str, steps: Sequence[Callable[[Transaction], None]]) -> None:
+        """Run steps in order, taking over those that an aborted attempt at the job had finished.
+
+        An attempt counts only if it started from this same version of the warehouse.
+        """
+        for number, step in enumerate(steps, start=1):
+            record = self.warehouse.path(f"progress/{self.version:08d}-{job}-{number}.json")
+            if self.warehouse.files.exists(record):
+                self.manifest = self.warehouse.files.read_json(record)
+            else:
+                step(self)
+                self.warehouse.files.write_json(record, self.manifest)
+
     def _set(self, table: Table, partitions: Partitions) -> None:
         self.manifest["tables"][table.name] = {"schema": table.schema, "partitions": partitions}
 
@@ -158,13 +187,13 @@ class Transaction(Snapshot):
         folder = self.new_folder(table.name)
         path = self.warehouse.path(folder)
         rows = table.conform(rows)
-        if not table.partitioning:
+        if not table.dated_by:
             rows.write.parquet(path)
-            return {WHOLE_TABLE: [folder]}
+            return {_WHOLE_TABLE: [folder]}
         # Rebalancing gives each period files of a useful size and splits a crowded period.
-        column = table.partitioning.name
+        column = f"{table.dated_by}_{self._unit(table)}"
         (
-            rows.selectExpr("*", f"{table.partitioning.expression} AS {column}")
+            rows.selectExpr("*", f"{self._period(table)} AS {column}")
             .hint("rebalance", column)
             .sortWithinPartitions(column, *table.key)
             .write.partitionBy(column)
@@ -175,26 +204,40 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under one root folder, to be written by one application at a time.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    `partition_unit` applies to a new warehouse; an existing one keeps the unit it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_unit: str = "month") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_unit = partition_unit
         self.files = Files(spark, self.root)
         names = self.files.names_in(self.path("manifests"))
         self._version = int(names[-1].removesuffix(".json")) if names else 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the shared checkpoint folder.
+
+        A one-off load touches all of history, so months would only give it more and smaller files.
+        """
+        return cls(spark, scratch_folder(spark, "warehouse"), partition_unit="year")
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
     def snapshot(self) -> Snapshot:
         """The latest published state, for reading several tables consistently."""
-        return Snapshot(self, self._manifest(self._latest_version()))
+        version = self._version
+        while self.files.exists(self._manifest_path(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
+            blank = {"partition_unit": self.partition_unit, "tables": {}, "notes": {}}
+            return Snapshot(self, version, blank)
+        return Snapshot(self, version, self.files.read_json(self._manifest_path(version)))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -207,36 +250,23 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the changes made in the block when it ends, and nothing if it raises."""
-        before = self.snapshot().manifest
-        transaction = Transaction(self, copy.deepcopy(before))
+        before = self.snapshot()
+        transaction = Transaction(self, before.version, copy.deepcopy(before.manifest))
         yield transaction
-        if transaction.manifest != before:
-            self._publish(before, transaction.manifest)
+        if transaction.manifest != before.manifest:
+            self._publish(before.manifest, transaction.manifest)
 
     def _publish(self, before: Manifest, after: Manifest) -> None:
         with _PUBLISHING:
-            version = self._latest_version()
-            latest = self._manifest(version)
-            for section, entries in after.items():
-                for name, entry in entries.items():
+            latest = self.snapshot()
+            for section in ("tables", "notes"):
+                for name, entry in after[section].items():
                     if entry == before[section].get(name):
                         continue
-                    if latest[section].get(name) != before[section].get(name):
+                    if latest.manifest[section].get(name) != before[section].get(name):
                         raise ConflictError(f"{name} changed while this step was running")
-                    latest[section][name] = entry
-            self.files.write_json(self._manifest_path(version + 1), latest)
+                    latest.manifest[section][name] = entry
+            self.files.write_json(self._manifest_path(latest.version + 1), latest.manifest)
 
     def _manifest_path(self, version: int) -> str:
         return self.path(f"manifests/{version:08d}.json")
-
-    def _latest_version(self) -> int:
-        version = self._version
-        while self.files.exists(self._manifest_path(version + 1)):
-            version += 1
-        self._version = version
-        return version
-
-    def _manifest(self, version: int) -> Manifest:
-        if not version:
-            return {"tables": {}, "notes": {}}
-        return self.files.read_json(self._manifest_path(version))

@@ -17,12 +17,12 @@ from floorcast.streaming.runner import start_stream
 
 
 def _recompute(transaction: Transaction, auctions: DataFrame) -> None:
-    """Replace the auctions' stored features, reading only the years and securities they need."""
+    """Replace the auctions' stored features, reading only the periods and securities they need."""
     auctions = materialize(auctions)
     ends = with_look_back(auctions).selectExpr("explode(array(first_day, last_day)) AS trade_date")
-    years = PRICE_BARS.partitions_of(ends)
-    if years:
-        bars = transaction.read(PRICE_BARS, years).transform(key_prefilter(auctions.select("code")))
+    periods = transaction.partitions_of(PRICE_BARS, ends)
+    if periods:
+        bars = transaction.read(PRICE_BARS, periods).transform(key_prefilter(auctions.select("code")))
         transaction.upsert(PRICES, price_features(auctions, bars))
 
 

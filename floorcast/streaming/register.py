@@ -26,7 +26,7 @@ def follow_auction_feed(
 
     A warehouse without a register starts from the frozen rows of `register`. The newest notice of
     every auction is remembered, cancellations too, so an older one that arrives late can neither
-    overwrite nor revive it. Only the years that a batch touches are rebuilt.
+    overwrite nor revive it. Only the periods that a batch touches are rebuilt.
     """
     with warehouse.transaction() as transaction:
         if not transaction.has(REGISTER):
@@ -34,9 +34,9 @@ def follow_auction_feed(
 
     def handle(transaction: Transaction, payloads: DataFrame) -> None:
         arrived = current_notices(notice_entries(payloads))
-        years = transaction.upsert_latest(CURRENT_NOTICES, arrived, NOTICE_ORDER)
-        notices = live_ipos(transaction.read(CURRENT_NOTICES, years))
-        rebuilt = rebuild_register(transaction.read(REGISTER, years), notices, run_date)
-        transaction.replace_partitions(REGISTER, years, rebuilt)
+        periods = transaction.upsert_latest(CURRENT_NOTICES, arrived, NOTICE_ORDER)
+        notices = live_ipos(transaction.read(CURRENT_NOTICES, periods))
+        rebuilt = rebuild_register(transaction.read(REGISTER, periods), notices, run_date)
+        transaction.replace_partitions(REGISTER, periods, rebuilt)
 
     return start_stream(inbox.stream(AUCTION_PAYLOADS), warehouse, "register", handle, interval)

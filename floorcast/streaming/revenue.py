@@ -24,17 +24,17 @@ def _versions(reports: DataFrame) -> DataFrame:
 def _handle(transaction: Transaction, pages: DataFrame) -> None:
     usable = revenue_reports(pages).where("page_id IS NOT NULL")
     arrived = _versions(with_expressions(usable, page_count="1L"))
-    years = transaction.merge(
+    periods = transaction.merge(
         REVENUE_VERSIONS, arrived, lambda known, new: _versions(known.unionByName(new))
     )
     months = last_per_key(
-        transaction.read(REVENUE_VERSIONS, years),
+        transaction.read(REVENUE_VERSIONS, periods),
         MONTH_KEY,
         _NEWEST,
         page_count="sum(page_count)",
         revenue_versions="count(revenue)",
     )
-    transaction.replace_partitions(TRACKED_REVENUE, years, months)
+    transaction.replace_partitions(TRACKED_REVENUE, periods, months)
 
 
 def follow_revenue(
