@@ -1,4 +1,4 @@
-"""The command line: `python -m floorcast run` and `python -m floorcast sql`."""
+"""The command line: `python -m floorcast run | sql | query`."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.modeling.budget import FULL, QUICK, Budget
 from floorcast.plans.daily import STAGES, run_daily
+from floorcast.queries.directory import QUERIES
 from floorcast.session import build_session
 from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import Warehouse
@@ -43,6 +45,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(snapshot.sql(options.text, **dict(options.param)), options)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = QUERIES[options.name]
+    takes_date = options.run_date and "run_date" in signature(query).parameters
+    dated = {"run_date": options.run_date} if takes_date else {}
+    _deliver(query(spark, options.landing, **dated), options)
+
+
 def _add_output_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
@@ -69,6 +78,18 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--warehouse", required=True, help="folder of the stored tables and models")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     _add_output_options(sql)
+
+    query = commands.add_parser(
+        "query",
+        help="run one job or report straight from the landed tables",
+        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(action=_query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
+    query.add_argument("--landing", required=True, help="folder of the landed tables")
+    query.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD")
+    _add_output_options(query)
     return parser
 
 

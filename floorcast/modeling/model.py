@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from floorcast.functions.numbers import finite
 from floorcast.functions.sql import array_of, named
 from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_trees
 from floorcast.modeling.power import PowerFit, PowerTransforms
-from floorcast.modeling.splits import Split, lay_out
+from floorcast.modeling.splits import Fold, Split, lay_out
 from floorcast.operators.frames import with_expressions
 from floorcast.storage.files import Files
 
@@ -108,9 +108,13 @@ class TrainingSet:
         train, test = (encoding.examples(split.rows(part)) for part in ("train", "test"))
         return cls(encoding, train, test, split.train_rows)
 
-    def fit(self, settings: Settings, where: str = "true") -> LabelModel:
-        """Fit on the train examples, or on those that meet a condition such as a fold's."""
-        trees = fit_trees(self._vectors.where(where), "label_value", settings)
+    def fit(self, settings: Settings, fold: Fold | None = None) -> LabelModel:
+        """Fit on all train examples, or on those that a fold trains on."""
+        examples = self._vectors.where(fold.trains_on) if fold else self._vectors
+        if (fold or self).train_rows < settings.min_leaf_rows:
+            # A sample of so few rows may be empty, and a tree without rows predicts 0.
+            settings = replace(settings, row_share=1.0)
+        trees = fit_trees(examples, "label_value", settings)
         return LabelModel(self.encoding, self._vectorizer, settings, trees)
 
 

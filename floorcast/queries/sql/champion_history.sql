@@ -1,5 +1,5 @@
 WITH RECURSIVE attempts AS (
-    SELECT attempt_id, label_name, trained_at, if(isnan(recorded_rmse), NULL, recorded_rmse) AS recorded_rmse,
+    SELECT attempt_id, label_name, trained_at, nullif(recorded_rmse::VARCHAR, 'nan')::DOUBLE AS recorded_rmse,
            row_number() OVER (PARTITION BY label_name ORDER BY trained_at, attempt_id) AS turn
     FROM training_runs
 ), reigns AS (

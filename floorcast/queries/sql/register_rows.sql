@@ -1,10 +1,11 @@
--- The landed register with NaN as null.
+-- The landed register with NaN as null. The test goes through text because Parquet statistics
+-- leave NaN out, from which DuckDB concludes that isnan is false.
 SELECT * REPLACE (
-    if(isnan(floor_price), NULL, floor_price) AS floor_price,
-    if(isnan(total_awarded), NULL, total_awarded) AS total_awarded,
-    if(isnan(award_fee_pct), NULL, award_fee_pct) AS award_fee_pct,
-    if(isnan(min_win_price), NULL, min_win_price) AS min_win_price,
-    if(isnan(max_win_price), NULL, max_win_price) AS max_win_price,
-    if(isnan(avg_win_price), NULL, avg_win_price) AS avg_win_price,
-    if(isnan(offer_price), NULL, offer_price) AS offer_price)
+    nullif(floor_price::VARCHAR, 'nan')::DOUBLE AS floor_price,
+    nullif(total_awarded::VARCHAR, 'nan')::DOUBLE AS total_awarded,
+    nullif(award_fee_pct::VARCHAR, 'nan')::DOUBLE AS award_fee_pct,
+    nullif(min_win_price::VARCHAR, 'nan')::DOUBLE AS min_win_price,
+    nullif(max_win_price::VARCHAR, 'nan')::DOUBLE AS max_win_price,
+    nullif(avg_win_price::VARCHAR, 'nan')::DOUBLE AS avg_win_price,
+    nullif(offer_price::VARCHAR, 'nan')::DOUBLE AS offer_price)
 FROM bid_info

@@ -1,4 +1,4 @@
 SELECT code, trade_date, bar_id, fetched_at, volume, amount,
-       if(isnan(COLUMNS('_price$|^spread$')), NULL, COLUMNS('_price$|^spread$')), trades
+       nullif(COLUMNS('_price$|^spread$')::VARCHAR, 'nan')::DOUBLE, trades
 FROM listed_bars
 QUALIFY 1 = row_number() OVER (PARTITION BY code, trade_date ORDER BY fetched_at DESC, bar_id DESC)

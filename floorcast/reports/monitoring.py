@@ -21,10 +21,7 @@ from floorcast.sources.landing import Landing
 _TIME_COLUMNS = {
     landed.BID_INFO: "update_time",
     **dict.fromkeys(landed.RAW_TABLES, "fetched_at"),
-    landed.LISTED_BARS: "trade_date",
-    landed.INSTITUTIONAL_TOTALS: "trade_date",
-    landed.MARGIN_TOTALS: "trade_date",
-    landed.INDEX_BARS: "trade_date",
+    **dict.fromkeys(landed.DAILY_TABLES, "trade_date"),
     landed.TRAINING_RUNS: "trained_at",
 }
 

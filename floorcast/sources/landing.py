@@ -66,6 +66,8 @@ TRAINING_RUNS = catalog.TRAINING_LOG
 PAGE_TABLES = (FILING_PAGES, STATEMENT_PAGES, REVENUE_PAGES)
 RAW_TABLES = (AUCTION_PAYLOADS, PRICE_PAYLOADS, *PAGE_TABLES)
 PER_SECURITY_TABLES = (PRICE_PAYLOADS, *PAGE_TABLES, LISTED_BARS)
+DAILY_TABLES = (LISTED_BARS, INSTITUTIONAL_TOTALS, MARGIN_TOTALS, INDEX_BARS)
+ALL_TABLES = (BID_INFO, *RAW_TABLES, *DAILY_TABLES, TRAINING_RUNS)
 
 
 def fetch_order(table: Table) -> tuple[str, ...]:
