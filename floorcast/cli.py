@@ -36,7 +36,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    ran = run_daily(landing, warehouse, options.run_date, options.stages or STAGES, _budget(options))
+    stages = options.stages or STAGES
+    ran = run_daily(landing, warehouse, options.run_date, stages, _budget(options))
     print("ran:", ", ".join(ran))
 
 

@@ -84,7 +84,8 @@ def with_ratios(items: DataFrame) -> DataFrame:
     """Add profitability, book value and leverage for both periods, then the growth rates."""
     ratios = with_expressions(items, **_ratios(""), **_ratios("prev_"))
     rates = {
-        f"{name}_growth": rounded(growth(name, f"prev_{name}")) for name in (*GROWING_ITEMS, *RATIOS)
+        f"{name}_growth": rounded(growth(name, f"prev_{name}"))
+        for name in (*GROWING_ITEMS, *RATIOS)
     }
     return with_expressions(ratios, **rates)
 

@@ -112,14 +112,16 @@ class _Search:
 
     @property
     def best(self) -> PowerFit:
-        return max(self.tried.values(), key=lambda fit: (fit.log_likelihood, -abs(fit.power_lambda)))
+        fits = self.tried.values()
+        return max(fits, key=lambda fit: (fit.log_likelihood, -abs(fit.power_lambda)))
 
     def record(self, moments: Row) -> None:
         exponent = moments.exponent
         sign, power = (1, exponent) if self.anchor >= 0 else (-1, 2 - exponent)
+        magnitude = self.anchor_magnitude
         try:
-            scale = math.exp(power * self.anchor_magnitude)
-            grown = math.expm1(power * self.anchor_magnitude) / power if power else self.anchor_magnitude
+            scale = math.exp(power * magnitude)
+            grown = math.expm1(power * magnitude) / power if power else magnitude
             mean = sign * grown + scale * moments.mean
             std = scale * math.sqrt(moments.variance)
             likelihood = (exponent - 1) * moments.signed_logs - self.value_count * math.log(std)

@@ -41,9 +41,10 @@ class Preparation:
 
     def importances(self, budget: Budget) -> dict[str, list[Importance]]:
         """Per label, the importance of each feature that survives the collinearity filter."""
-        candidates = independent_features(self.transformed_train, self.features)
+        train = self.transformed_train
+        candidates = independent_features(train, self.features)
         folds = expanding_folds(self.split.train_rows, budget.folds)
-        return permutation_importance(self.transformed_train, candidates, self.labels, folds, budget)
+        return permutation_importance(train, candidates, self.labels, folds, budget)
 
     def selected_encodings(self, budget: Budget) -> list[Encoding]:
         """Per label, the encoding of its selected features, in rank order."""

@@ -58,7 +58,7 @@ def chronological_split(table: DataFrame, train_share: Fraction = TRAIN_SHARE) -
     """The earliest completed auctions train, the latest test, and all others are to predict."""
     numbered, completed = number_rows(table, CHRONOLOGICAL, where=IS_COMPLETE)
     train_rows = math.floor(completed * train_share)
-    part = f"CASE WHEN pos IS NULL THEN 'predict' WHEN pos < {train_rows} THEN 'train' ELSE 'test' END"
+    part = f"if(pos IS NULL, 'predict', if(pos < {train_rows}, 'train', 'test'))"
     return Split(with_expressions(numbered, split=part), train_rows, completed - train_rows)
 
 

@@ -20,13 +20,16 @@ def with_expressions(frame: DataFrame, /, **expressions: str) -> DataFrame:
     return frame.selectExpr(*named(**{**unchanged, **changed}))
 
 
-def evaluate_once(frame: DataFrame, column: str) -> DataFrame:
-    """Keep filters on a costly computed column from repeating its computation.
+def evaluate_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns, in order, so that later filters on them do not repeat their work.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it. It
     cannot push one below the generator that yields the column, here one of exactly one row.
     """
-    return with_expressions(frame, **{column: f"explode_outer(array({column}))"})
+    for column, expression in expressions.items():
+        computed = with_expressions(frame, **{column: expression})
+        frame = with_expressions(computed, **{column: f"explode_outer(array({column}))"})
+    return frame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -46,7 +46,7 @@ def refresh_register(landing: Landing, transaction: Transaction, run_date: date)
 def _store_register(
     landing: Landing, transaction: Transaction, notices: DataFrame, run_date: date
 ) -> None:
-    """The first run imports the landed register; later ones skip the periods that are all frozen."""
+    """The first run imports the landed register; later ones skip wholly frozen periods."""
     if not transaction.has(REGISTER):
         rebuilt = lifecycle.rebuild_register(landing.read(BID_INFO), notices, run_date)
         transaction.replace(REGISTER, rebuilt)

@@ -104,7 +104,7 @@ def _store_evaluations(transaction: Transaction, winners: Sequence[Challenger])
 def _log_attempts(
     transaction: Transaction, challengers: Sequence[Challenger], completed: int, run_date: date
 ) -> None:
-    """Log every label, even a skipped one, since the log's count is what gates the next training."""
+    """Log every label, even a skipped one, since the log's count gates the next training."""
     last_id = _training_log(transaction).selectExpr("coalesce(max(attempt_id), 0)").first()[0]
     families = {one.label: one.family for one in challengers}
     errors = {one.label: one.test_rmse for one in challengers}
@@ -119,7 +119,7 @@ def _log_attempts(
 
 
 def fit_missing_models(split: Split, warehouse: Warehouse, budget: Budget) -> None:
-    """Give each label without a saved model an untuned one, so that prediction can start at once."""
+    """Give each label without a saved model an untuned one, so that prediction can start."""
     with warehouse.transaction() as transaction:
         labels = [label for label in LABELS if not champion_of(transaction, label).folder]
         if not labels or not split.train_rows:

@@ -150,7 +150,7 @@ def auction_labels(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 
 def pre_bid_price_gap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """How far above the floor each stock traded before bidding, and what bidders paid and earned."""
+    """How far above the floor each stock traded before bidding, and what bidders then paid."""
     landing = Landing(spark, data_dir)
     terms = materialize(auction_terms(landing.read(landed.BID_INFO)))
     prices = FEATURE_GROUPS[catalog.PRICES](landing, as_of(terms.select(*c.KEY), run_date))

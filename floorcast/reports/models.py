@@ -54,7 +54,7 @@ def leading_features(selected: DataFrame, count: int = 5) -> DataFrame:
         selected.sparkSession, [(rank,) for rank in range(1, count + 1)], "selection_rank int"
     )
     names = {
-        f"{label}_feature": f"coalesce(max(if(label_name = {literal(label)}, feature, NULL)), 'N/A')"
+        f"{label}_feature": f"coalesce(max(if(label_name = '{label}', feature, NULL)), 'N/A')"
         for label in LABELS
     }
     padded = ranks.join(selected, "selection_rank", "left")

@@ -35,7 +35,9 @@ _FETCHED_PERIOD = {
     landed.STATEMENT_PAGES: _STATEMENT_PERIOD,
 }
 _NEEDED_PERIODS = {
-    landed.PRICE_PAYLOADS: [period_label(month_start("asof_date", back), "month") for back in (0, 1)],
+    landed.PRICE_PAYLOADS: [
+        period_label(month_start("asof_date", back), "month") for back in (0, 1)
+    ],
     landed.REVENUE_PAGES: [period_label(usable_month(back), "month") for back in range(MONTHS)],
     landed.FILING_PAGES: [f"string(year(asof_date) - {back})" for back in (0, 1)],
     landed.STATEMENT_PAGES: [_STATEMENT_PERIOD],
@@ -124,7 +126,8 @@ def source_coverage(landing: Landing) -> DataFrame:
     )
     return totals.selectExpr(
         *named(
-            source_table="coalesce(source, 'all')", period_label="coalesce(string(fetch_year), 'all')"
+            source_table="coalesce(source, 'all')",
+            period_label="coalesce(string(fetch_year), 'all')",
         ),
         "fetch_count",
         "approx_codes",

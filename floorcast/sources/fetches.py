@@ -52,7 +52,7 @@ def with_verdict(fetches: DataFrame, table: Table) -> DataFrame:
             WHEN NOT {is_complete_object("document")} THEN 'malformed'
             WHEN {member("document", entries + "[0]", "variant")} IS NULL THEN 'empty'
             ELSE 'ok' END)"""
-    return evaluate_once(with_expressions(fetches, verdict=verdict).drop("document"), "verdict")
+    return evaluate_once(fetches, verdict=verdict).drop("document")
 
 
 def fetch_verdicts(source: landing.Landing) -> DataFrame:

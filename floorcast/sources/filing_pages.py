@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions import html
 from floorcast.functions.dates import roc_date, roc_year
-from floorcast.functions.sql import literal, named
+from floorcast.functions.sql import literal, lookup
 from floorcast.operators.execution import spread
 from floorcast.operators.frames import evaluate_once, with_expressions
 from floorcast.sources.fetches import accepted, newest_answered_pages
@@ -14,54 +14,50 @@ REPORT_KINDS = {"C": "IFRSs合併財報", "A": "IFRSs個別財報"}
 
 # A period reads like '113 年 第二季': the ROC year, then the quarter as a Chinese numeral.
 _QUARTERS = "一二三四"
-_PERIOD = rf"\A([0-9]+) 年 第([{_QUARTERS}])季\z"
+_PERIOD = rf"\A([0-9]+) 年 第[{_QUARTERS}]季\z"
 
+_ORIGIN = ("code", "index_year", "page_id")
 
-def filing_entries(pages: DataFrame) -> DataFrame:
-    """The report rows of each company's newest list per year, with a `reject_reason`.
 
-    Individual reports count only on a page without any consolidated one. That choice is made
-    inside the page's own row, so it needs no second shuffle.
+def _report_rows(pages: DataFrame) -> DataFrame:
+    """Each page's rows of the most preferred `report_kind` that it has.
+
+    The kind is chosen while a page is still one row, so the choice needs no shuffle.
     """
-    origin = ("code", "index_year", "page_id")
-    row_text = html.without_tags("array_join(cells, ' ')")
-    names = {kind: literal(name) for kind, name in REPORT_KINDS.items()}
-    preferred = " ".join(
-        f"WHEN exists(page_rows.row_text, text -> contains(text, {name})) "
-        f"THEN named_struct('kind', '{kind}', 'name', {name})"
-        for kind, name in names.items()
-    )
     page_rows = f"""transform(
         transform({html.rows("html")}, markup -> {html.cells("markup")}),
         (cells, i) -> named_struct(
-            'row_no', i + 1, 'row_text', {row_text},
-            'period_cell', get(cells, 1), 'upload_cell', get(cells, 9)))"""
-    reports = (
-        spread(newest_answered_pages(pages, ["code", "index_year"]))
-        .selectExpr(*origin, f"{page_rows} AS page_rows")
-        .selectExpr("*", f"CASE {preferred} END AS preferred")
-        .selectExpr(*origin, "preferred", "inline_outer(page_rows)")
-        .where("contains(row_text, preferred.name)")
+            'row_no', i + 1,
+            'row_text', {html.without_tags("array_join(cells, ' ')")},
+            'period_cell', get(cells, 1),
+            'upload_cell', get(cells, 9)))"""
+    preferences = " ".join(
+        f"WHEN exists(page_rows.row_text, text -> contains(text, {literal(name)})) THEN '{kind}'"
+        for kind, name in REPORT_KINDS.items()
+    )
+    split = pages.selectExpr(*_ORIGIN, f"{page_rows} AS page_rows")
+    return (
+        evaluate_once(split, report_kind=f"CASE {preferences} END")
+        .selectExpr(*_ORIGIN, "report_kind", "inline_outer(page_rows)")
+        .where(f"contains(row_text, {lookup('report_kind', REPORT_KINDS)})")
     )
 
-    def period_part(group: int) -> str:
-        return f"regexp_extract({html.cell_text('period_cell')}, {literal(_PERIOD)}, {group})"
 
-    typed = reports.selectExpr(
-        *origin,
-        "row_no",
-        *named(
-            fiscal_year=roc_year(period_part(1)),
-            fiscal_quarter=f"instr({literal(_QUARTERS)}, {period_part(2)})",
-            report_kind="preferred.kind",
-            upload_date=roc_date(html.cell_text("upload_cell")),
-        ),
+def filing_entries(pages: DataFrame) -> DataFrame:
+    """The report rows of each company's newest list per year, with a `reject_reason`."""
+    reports = evaluate_once(
+        _report_rows(spread(newest_answered_pages(pages, ["code", "index_year"]))),
+        period=html.cell_text("period_cell"),
+        fiscal_year=roc_year(f"regexp_extract(period, {literal(_PERIOD)}, 1)"),
+        upload_date=roc_date(html.cell_text("upload_cell")),
     )
-    return with_expressions(
-        evaluate_once(evaluate_once(typed, "fiscal_year"), "upload_date"),
+    judged = with_expressions(
+        reports,
+        fiscal_quarter=f"instr({literal(_QUARTERS)}, substring(period, -2, 1))",
         reject_reason="""CASE WHEN fiscal_year IS NULL THEN 'bad period'
                               WHEN upload_date IS NULL THEN 'bad date' END""",
     )
+    return judged.drop("row_text", "period_cell", "upload_cell", "period")
 
 
 def filings(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from floorcast.functions.dates import roc_date
 from floorcast.functions.json_body import is_complete_object, member
 from floorcast.functions.numbers import plain_decimal
 from floorcast.functions.sql import named
-from floorcast.operators.frames import evaluate_once, with_expressions
+from floorcast.operators.frames import evaluate_once
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources.fetches import PRICE_ENTRIES, accepted, with_document
 
@@ -33,7 +33,7 @@ def price_entries(payloads: DataFrame) -> DataFrame:
            END AS payload_fault""",
         "posexplode_outer(entries) AS (entry_index, cells)",
     ).where("entry_index IS NOT NULL OR payload_fault IS NOT NULL")
-    dated = with_expressions(exploded, trade_date=roc_date("get(cells, 0)"))
+    dated = evaluate_once(exploded, trade_date=roc_date("get(cells, 0)"))
     measures = {
         name: f"coalesce({plain_decimal(f'get(cells, {index})')}, 0D)"
         for index, name in enumerate(BAR_MEASURES, start=1)
@@ -41,7 +41,7 @@ def price_entries(payloads: DataFrame) -> DataFrame:
     reject_reason = f"""coalesce(payload_fault, CASE
         WHEN coalesce(array_size(cells), 0) <= {len(BAR_MEASURES)} THEN 'too few cells'
         WHEN trade_date IS NULL THEN 'bad date' END)"""
-    return evaluate_once(dated, "trade_date").selectExpr(
+    return dated.selectExpr(
         *origin,
         "trade_date",
         *named(row_no="entry_index + 1", **measures, reject_reason=reject_reason),

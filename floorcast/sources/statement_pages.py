@@ -7,7 +7,7 @@ from floorcast.functions import html
 from floorcast.functions.numbers import accounting_number
 from floorcast.functions.sql import named
 from floorcast.operators.execution import spread
-from floorcast.operators.frames import evaluate_once, with_expressions
+from floorcast.operators.frames import evaluate_once
 from floorcast.sources.fetches import newest_answered_pages
 
 
@@ -25,11 +25,10 @@ def statement_lines(pages: DataFrame, only: DataFrame | None = None) -> DataFram
         .selectExpr(*STATEMENT_KEY, f"posexplode({html.rows('html')}) AS (row_index, markup)")
         .selectExpr(*STATEMENT_KEY, *named(row_no="row_index + 1", cells=html.cells("markup")))
     )
-    labelled = evaluate_once(
-        with_expressions(rows, line_label=html.cell_text("get(cells, 0)")), "line_label"
-    )
     valued = evaluate_once(
-        with_expressions(labelled, current_text=html.first_text("get(cells, 1)")), "current_text"
+        rows,
+        line_label=html.cell_text("get(cells, 0)"),
+        current_text=html.first_text("get(cells, 1)"),
     )
     return valued.where("current_text != ''").selectExpr(
         *STATEMENT_KEY,

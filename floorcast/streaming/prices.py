@@ -22,7 +22,8 @@ def _recompute(transaction: Transaction, auctions: DataFrame) -> None:
     ends = with_look_back(auctions).selectExpr("explode(array(first_day, last_day)) AS trade_date")
     periods = transaction.partitions_of(PRICE_BARS, ends)
     if periods:
-        bars = transaction.read(PRICE_BARS, periods).transform(key_prefilter(auctions.select("code")))
+        theirs = key_prefilter(auctions.select("code"))
+        bars = theirs(transaction.read(PRICE_BARS, periods))
         transaction.upsert(PRICES, price_features(auctions, bars))
 
 

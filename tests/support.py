@@ -21,7 +21,9 @@ def frame_of(spark: SparkSession, table: Table, records: Iterable[dict]) -> Data
     return parameter_frame(spark, values, table.schema)
 
 
-def evaluate(spark: SparkSession, function: Callable[..., str], kind: str, inputs: Sequence) -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[..., str], kind: str, inputs: Sequence
+) -> list:
     """A scalar function's result for each input, which is one argument or a tuple of them."""
     arguments = [value if isinstance(value, tuple) else (value,) for value in inputs]
     names = [f"a{index}" for index in range(len(arguments[0]))]

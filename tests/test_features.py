@@ -123,6 +123,7 @@ def test_financial_features_come_from_the_last_upload_before_bidding(run):
 def test_each_market_indicator_has_its_own_sessions(run):
     """Every figure is the number of days before bidding, so a result shows which days it used."""
     days = [{"trade_date": days_before(back), "n": back} for back in range(15)]
+    quoted = ("close_price", "adj_close", "volume")
     tables = {
         **registered("a"),
         landed.INSTITUTIONAL_TOTALS: [
@@ -136,7 +137,7 @@ def test_each_market_indicator_has_its_own_sessions(run):
             for category in ("ShortSale", "ShortSale", "MarginPurchase ")
         ],
         landed.INDEX_BARS: [
-            {**day, "ticker": ticker, **dict.fromkeys(["close_price", "adj_close", "volume"], day["n"])}
+            {**day, "ticker": ticker, **dict.fromkeys(quoted, day["n"])}
             for day in days
             for ticker in ("^DJI", "^TWII", "^TWII")
         ],
@@ -220,9 +221,10 @@ def test_the_cleaning_steps_apply_in_their_order(spark):
         ones = dict.fromkeys((*c.FEATURES, *c.LABELS), 1)
         return {**notice(code, START, status=status), **ones, **values}
 
+    gaps = {"taiex_avg_volume": None, "sox_ret_pct": None}
     records = [
         auction("a dropped", "all_complete", profit_rate=None, taiex_avg_volume=4, sox_ret_pct=30),
-        auction("b", "all_complete", taiex_avg_volume=None, sox_ret_pct=None, roe=math.inf, roe_growth=5),
+        auction("b", "all_complete", **gaps, roe=math.inf, roe_growth=5),
         auction("c", None, profit_rate=None, eps=None, floor_price=0, security_name="x-ky"),
     ]
     cleaned = table.feature_table(frame_of(spark, ALL_FEATURES, records))

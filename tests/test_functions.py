@@ -52,7 +52,8 @@ def test_plain_decimal(check):
 
 def test_whole_number(check):
     good = {"50.0": 50, "-1,000": -1000, ".0": 0, "7.": 7, "9007199254740993": 2**53 + 1}
-    check(numbers.whole_number, "string", {**good, **dict.fromkeys(["1.5", "9" * 20, "9" * 50, ""])})
+    bad = ["1.5", "9" * 20, "9" * 50, ""]
+    check(numbers.whole_number, "string", {**good, **dict.fromkeys(bad)})
 
 
 def test_accounting_number(check):
@@ -110,7 +111,8 @@ def test_rows_are_innermost_and_cells_are_never_headers(check):
 
 
 def test_cell_texts(check):
-    check(html.cell_text, "string", {"<b>\xa0R&amp;D</b>&nbsp;\n x ": "R&D x", "&amp;nbsp;": "&nbsp;"})
+    check(html.cell_text, "string", {"<b>\xa0R&amp;D</b>&nbsp;\n x ": "R&D x"})
+    check(html.cell_text, "string", {"&amp;nbsp;": "&nbsp;"})
     check(html.first_text, "string", {"&nbsp;<i> </i><b> 12 </b><br>note 6": "12", "<br>": ""})
 
 

@@ -32,7 +32,7 @@ def doubles(spark, **columns):
 
 
 def planted_split(spark, auctions: int) -> Split:
-    """Completed auctions whose skewed label follows `signal`, which is at times null or infinite."""
+    """Completed auctions whose skewed label follows `signal`, at times null or infinite."""
     chance = random.Random(5)
     records = []
     for number in range(auctions):
@@ -99,12 +99,14 @@ def test_fitted_powers_are_the_likeliest_wherever_they_lie(spark):
     frame = doubles(spark, **columns, even=np.linspace(0, 1, 300))
     transforms = fit_power_transforms(frame, frame.columns)
     assert list(transforms.fits) == list(columns)
-    assert transforms.fits["tiny"].power_lambda < -100 < 100 < transforms.fits["tiny_left"].power_lambda
+    assert transforms.fits["tiny"].power_lambda < -100
+    assert transforms.fits["tiny_left"].power_lambda > 100
     applied = transforms.apply(frame).toPandas()
     for name, values in columns.items():
         fit = transforms.fits[name]
         assert brute_force.is_likeliest(values, fit.power_lambda), name
-        assert fit.log_likelihood == pytest.approx(brute_force.log_likelihood(values, fit.power_lambda))
+        likelihood = brute_force.log_likelihood(values, fit.power_lambda)
+        assert fit.log_likelihood == pytest.approx(likelihood)
         plain = brute_force.yeo_johnson(values, fit.power_lambda)
         np.testing.assert_allclose(applied[name], (plain - plain.mean()) / plain.std(), atol=1e-6)
     np.testing.assert_array_equal(applied["even"], np.linspace(0, 1, 300))

@@ -151,7 +151,7 @@ def test_correlations_equal_pandas_on_pairwise_complete_rows(scattered):
 def test_reshaping(spark):
     frame = parameter_frame(spark, [("k", 1, None)], "k string, a int, b double")
     assert rows(melt(frame, ["k"], ["a", "b"], "name", "x")) == [("k", "a", 1), ("k", "b", None)]
-    changed = evaluate_once(with_expressions(frame, a="a + 1", c="a"), "b")
+    changed = evaluate_once(with_expressions(frame, a="a + 1", c="a"), b="b + a")
     assert changed.first().asDict() == {"k": "k", "a": 2, "b": None, "c": 1}
 
 

@@ -17,10 +17,8 @@ def test_quotes_are_never_null(spark):
     )
     predictions = [("a", None, 50.0, 0.2, None, -0.1234), ("b", None, None, 0.2, 0.2, 0.2)]
     quotes = auctions.quotes(parameter_frame(spark, predictions, schema))
-    assert rows(quotes, "floor_price", "est_avg_win_price", "est_min_win_price", "est_first_close") == [
-        (50, 60, 50, 43.83),
-        (None, 0, 0, 0),
-    ]
+    prices = ("floor_price", "est_avg_win_price", "est_min_win_price", "est_first_close")
+    assert rows(quotes, *prices) == [(50, 60, 50, 43.83), (None, 0, 0, 0)]
 
 
 def test_fundamentals_come_whole_from_the_latest_auction(spark):

@@ -125,7 +125,8 @@ def test_a_repeated_answer_counts_as_of_its_newest_fetch(raw):
 def test_consolidated_filings_shut_out_individual_ones_even_if_unreadable(landing_of, warehouse):
     def page(code: str, *reports: tuple[str, str, str]) -> dict:
         html = html_table(*(made_up.filing_row(*report) for report in reports))
-        return {"code": code, "index_year": 2024, "html": f"<table><tr><td>{html}</td></tr></table>"}
+        framed = f"<table><tr><td>{html}</td></tr></table>"
+        return {"code": code, "index_year": 2024, "html": framed}
 
     individual = ("113 年 第一季", INDIVIDUAL, "113/03/05 10:00:00")
     pages = [
@@ -176,7 +177,7 @@ def test_revenue_is_read_from_both_layouts(raw):
         made_up.revenue_page("silent", MONTH, 0, html=NO_TABLE),
         made_up.revenue_page("silent", MONTH, 0, html=None),
     )
-    assert rows(monthly_revenue(pages), "code", "revenue", "revenue_year_ago", "yoy", "page_id") == [
+    assert rows(monthly_revenue(pages).drop("revenue_month")) == [
         ("domestic", 1000, 900, None, 1),
         ("foreign", 2000, None, -0.124, 3),
         ("silent", None, None, None, None),
@@ -211,7 +212,7 @@ def test_failed_fetches_are_quarantined(landing_of, warehouse):
 
 def test_bar_batches_may_repeat_and_come_late(raw, warehouse):
     newer = raw(landed.LISTED_BARS, made_up.bar("a", DAY, None, fetched_at=hours_later(1)))
-    older = raw(landed.LISTED_BARS, made_up.bar("b", DAY, 5.0, bar_id=8), made_up.bar("a", DAY, 9.0))
+    older = raw(landed.LISTED_BARS, made_up.bar("b", DAY, 5, bar_id=8), made_up.bar("a", DAY, 9))
     for batch in (newer, older, older):
         ingest.merge_listed_bars(batch, warehouse)
     stored = warehouse.read(catalog.CURRENT_LISTED_BARS)
