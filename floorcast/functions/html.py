@@ -28,7 +28,7 @@ def has_table(html: str, css_class: str) -> str:
 
 def table_content(html: str, css_class: str) -> str:
     """The markup of the first table of a class, tables inside it included; '' without one."""
-    content = r"(?is:(?:[^<]++|<table[\s>].*?</table\s*+>|<(?!/table[\s>]))*+)"
+    content = r"(?is:[^<]*+(?:<(?:(?!/?table[\s>])|table.*?</table\s*+>)[^<]*+)*+)"
     return f"regexp_extract({html}, {literal(_table_opening(css_class) + content)}, 0)"
 
 

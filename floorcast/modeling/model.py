@@ -101,7 +101,9 @@ class TrainingSet:
         self.test = test
         self.train_rows = train_rows
         self._vectorizer = Vectorizer.fit(self.train)
-        self._vectors = self._vectorizer.apply(self.train)
+        self._vectors = materialize(
+            self._vectorizer.apply(self.train).select("pos", "features", "raw_label", "label_value")
+        )
 
     @classmethod
     def from_split(cls, encoding: Encoding, split: Split) -> TrainingSet:
@@ -117,6 +119,13 @@ class TrainingSet:
         trees = fit_trees(examples, "label_value", settings)
         return LabelModel(self.encoding, self._vectorizer, settings, trees)
 
+    def validation_rmse(self, settings: Settings, fold: Fold) -> float | None:
+        """Fit on a fold's train rows, and measure its validation rows on the label's own scale."""
+        scored = self.fit(settings, fold).trees.transform(self._vectors.where(fold.validates_on))
+        restored = self.encoding.transforms.inverse(self.encoding.label, "prediction")
+        predictions = scored.selectExpr("raw_label", f"{restored} AS predicted")
+        return predictions.selectExpr(rmse("predicted", "raw_label")).first()[0]
+
 
 def rmse(predicted: str, actual: str) -> str:
     """The aggregate root mean squared error; null if any prediction is null."""

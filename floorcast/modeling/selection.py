@@ -17,7 +17,7 @@ from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_t
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Fold
 from floorcast.operators.correlation import pairwise_correlations
-from floorcast.operators.execution import concurrently
+from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.frames import parameter_frame, with_expressions
 
 MAX_CORRELATION = 0.9
@@ -137,7 +137,7 @@ def permutation_importance(
     spark, settings = train.sparkSession, PROBE.within(budget)
     values = train.selectExpr("pos", *labels, f"{array_of(features)} AS feature_values")
     vectorizer = Vectorizer.fit(values)
-    examples = vectorizer.apply(values)
+    examples = materialize(vectorizer.apply(values))
 
     def fit(task: tuple[Fold, str]) -> GBTRegressionModel:
         fold, label = task

@@ -17,7 +17,6 @@ from floorcast.operators.ordering import number_rows
 
 TRAIN_SHARE = Fraction(4, 5)
 FOLDS = 5
-MIN_TRAIN_ROWS = FOLDS + 1
 
 # A pass over training rows gets a task per core once each would have this many rows, and more
 # tasks than cores once each would have more than that many.

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from floorcast.functions.sql import aggregates, literal
+from floorcast.functions.sql import aggregates, array_of, literal
 from floorcast.operators.execution import materialize
-from floorcast.operators.keyed import broadcast_if_small
+from floorcast.operators.frames import with_expressions
+from floorcast.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small
 
-MAX_DIRECT_ROWS = 100_000
+MAX_DIRECT_ROWS = 50_000
 
 
 def approximate_medians(frame: DataFrame, values: str, accuracy: int = 1000) -> list[float]:
@@ -24,32 +25,34 @@ def approximate_medians(frame: DataFrame, values: str, accuracy: int = 1000) ->
     return [median for _, median in sorted(medians.collect())]
 
 
-def grouped_median(
+def grouped_medians(
     frame: DataFrame,
     key: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     max_group_rows: int,
     direct_rows: int = MAX_DIRECT_ROWS,
     **extra: str,
 ) -> DataFrame:
-    """The exact `median_value` of each group, beside `extra` aggregates. Keys must not be null.
+    """Per group, the array `medians` with each column's exact median, beside `extra` aggregates.
 
     Spark's `median` holds all distinct values of a group in memory, so it is used directly only
     if no group can exceed `direct_rows`. Otherwise a quantile sketch first brackets each middle.
     Moving the values outside the bracket onto its edges does not change the median, and leaves on
-    the order of sqrt(`max_group_rows`) distinct values.
+    the order of sqrt(`max_group_rows`) distinct values. Keys must not be null.
     """
-    central = value
     if max_group_rows > direct_rows:
         accuracy = max(math.isqrt(max_group_rows), 6)
         margin = 3 / accuracy
         shares = f"array({literal(0.5 - margin)}, {literal(0.5 + margin)})"
-        brackets = frame.groupBy(*key).agg(
-            *aggregates(_bracket=f"percentile_approx({value}, {shares}, {accuracy})")
+        sketches = array_of(f"percentile_approx({name}, {shares}, {accuracy})" for name in columns)
+        brackets = materialize(frame.groupBy(*key).agg(*aggregates(_edges=sketches)))
+        joined = frame.join(
+            broadcast_if_small(brackets, MAX_BROADCAST_ROWS // len(columns)), list(key)
         )
-        frame = frame.join(broadcast_if_small(materialize(brackets)), list(key))
-        central = (
-            f"CASE WHEN {value} < _bracket[0] THEN _bracket[0] "
-            f"WHEN {value} > _bracket[1] THEN _bracket[1] ELSE {value} END"
-        )
-    return frame.groupBy(*key).agg(*aggregates(**extra, median_value=f"median({central})"))
+        clamped = {
+            name: f"nvl2({name}, least(greatest({name}, _edges[{i}][0]), _edges[{i}][1]), NULL)"
+            for i, name in enumerate(columns)
+        }
+        frame = with_expressions(joined, **clamped)
+    medians = array_of(f"median({name})" for name in columns)
+    return frame.groupBy(*key).agg(*aggregates(**extra, medians=medians))

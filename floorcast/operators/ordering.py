@@ -48,7 +48,7 @@ def forward_fill(
     columns: Sequence[str],
     order: Sequence[str],
     limit: int,
-    block_rows: int = 10_000,
+    block_rows: int = 1_000,
 ) -> DataFrame:
     """Replace nulls by the column's nearest earlier value, if it is at most `limit` rows back.
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from floorcast.features.register import clean_register
-from floorcast.operators.execution import cached, concurrently, materialize
+from floorcast.operators.execution import cached, concurrently, even_out, materialize
 from floorcast.operators.frames import union_all
 from floorcast.sources import landing as landed
 from floorcast.sources.auction_feed import feed_entries
@@ -43,7 +43,7 @@ def store_auction_feed(landing: Landing, warehouse: Warehouse) -> None:
 
 def store_price_bars(landing: Landing, warehouse: Warehouse) -> None:
     source = landed.PRICE_PAYLOADS
-    entries = price_entries(landing.read(source))
+    entries = price_entries(even_out(landing.read(source)))
     _store_payloads(warehouse, source, entries, catalog.PRICE_BARS, current_bars)
 
 

@@ -1,11 +1,13 @@
 """The DuckDB definitions of the queries, which the tests hold the Spark results against.
 
 Each file in `sql` is one SELECT over the landed tables. It may also read other files by their
-names, which it then lists in a comment line that starts with `-- uses:`.
+names, which it then lists in a comment line that starts with `-- uses:`. To apply a whole
+definition to tables of its own making instead, it writes `{{name}}`.
 """
 
 from __future__ import annotations
 
+import re
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
@@ -31,4 +33,5 @@ def sql_for(name: str) -> str:
     """One self-contained statement: the named file, with all that it uses ahead of it."""
     order = TopologicalSorter(_dependencies(name)).static_order()
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in order)
+    steps = re.sub(r"\{\{(\w+)\}\}", lambda nested: sql_for(nested[1]), steps)
     return f"WITH {steps}\nSELECT * FROM {name}"

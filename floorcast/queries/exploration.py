@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.queries.inputs import RUN_DATE, full_table, usable_auctions
 from floorcast.reports import exploration
-from floorcast.reports.auctions import latest_fundamentals
+from floorcast.reports.auctions import latest_fundamentals, overview
 from floorcast.sources.landing import BID_INFO, Landing
 from floorcast.storage.catalog import FINANCIALS
 
 
+def dashboard_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The size and span of the sample behind the forecasts, and when the register last changed."""
+    landing = Landing(spark, data_dir)
+    return overview(landing.read(BID_INFO), usable_auctions(landing, run_date))
+
+
 def fundamentals_lookup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every registered security's key fundamentals as of its latest auction."""
     landing = Landing(spark, data_dir)

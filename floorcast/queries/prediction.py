@@ -15,7 +15,7 @@ from floorcast.plans.predict import backtest_rows, predict, stored_predictions
 from floorcast.plans.train import fit_missing_models
 from floorcast.queries.inputs import RUN_DATE, full_split
 from floorcast.reports import models
-from floorcast.reports.auctions import PREDICTIONS, quotes
+from floorcast.reports.auctions import PREDICTIONS, outlook, quotes
 from floorcast.sources.landing import Landing
 from floorcast.storage.catalog import ALL_FEATURES, BACKTEST
 from floorcast.storage.warehouse import Warehouse
@@ -54,6 +54,13 @@ def price_quotes(
     return quotes(_open_predictions(Landing(spark, data_dir), run_date, budget))
 
 
+def auction_outlook(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+) -> DataFrame:
+    """All that a bidder weighs for each open auction: terms, price estimates and fundamentals."""
+    return outlook(_open_predictions(Landing(spark, data_dir), run_date, budget))
+
+
 def backtest(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
 ) -> DataFrame:
@@ -80,6 +87,13 @@ def backtest_mean_error(
     return models.mean_errors(backtest(spark, data_dir, run_date, budget))
 
 
+def backtest_accuracy(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+) -> DataFrame:
+    """Each label's errors on the train and the test auctions, beside those of guessing the mean."""
+    return models.accuracy(backtest(spark, data_dir, run_date, budget))
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY, LABELS
-from floorcast.features.register import IS_OPEN
+from floorcast.features.register import IS_COMPLETE, IS_OPEN
 from floorcast.features.table import DERIVED_EXPRESSIONS
 from floorcast.functions.dates import period_label
 from floorcast.functions.numbers import rounded
@@ -22,6 +22,10 @@ _QUOTED_RATES = {
     "est_avg_win_price": "predicted_avg_markup",
     "est_first_close": "predicted_profit_rate",
 }
+_QUOTES = {
+    name: rounded(f"coalesce(floor_price, 0) * (1 + coalesce({rate}, 0))", 2)
+    for name, rate in _QUOTED_RATES.items()
+}
 
 UNDERWRITER_RESULTS = """
     SELECT underwriter,
@@ -47,13 +51,28 @@ def in_progress(register: DataFrame) -> DataFrame:
     )
 
 
+def overview(register: DataFrame, table: DataFrame) -> DataFrame:
+    """One row: how many auctions the forecasts rest on, over what span, and how recent they are."""
+    sample = table.selectExpr(
+        *named(
+            sample_size="count(*)",
+            completed_auctions=f"count_if({IS_COMPLETE})",
+            first_bid_start="min(bid_start)",
+            last_bid_start="max(bid_start)",
+        )
+    )
+    return sample.withColumn("updated_at", register.selectExpr("max(update_time)").scalar())
+
+
 def quotes(predictions: DataFrame) -> DataFrame:
     """Predicted markups as prices. An unknown rate quotes the floor, an unknown floor 0."""
-    prices = {
-        name: rounded(f"coalesce(floor_price, 0) * (1 + coalesce({rate}, 0))", 2)
-        for name, rate in _QUOTED_RATES.items()
-    }
-    return predictions.selectExpr(*KEY, "floor_price", *PREDICTIONS, *named(**prices))
+    return predictions.selectExpr(*KEY, "floor_price", *PREDICTIONS, *named(**_QUOTES))
+
+
+def outlook(predictions: DataFrame) -> DataFrame:
+    """Each open auction's price estimates beside its last price and its own fundamentals."""
+    terms = ("security_name", "listing_date", "floor_price", "last_price")
+    return predictions.where(IS_OPEN).selectExpr(*KEY, *terms, *named(**_QUOTES), *FUNDAMENTALS)
 
 
 def latest_fundamentals(codes: DataFrame, table: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import FEATURES, KEY, LABELS
 from floorcast.functions.dates import PERIOD_UNITS, month_number, period_label
-from floorcast.functions.numbers import clipped, is_finite
+from floorcast.functions.numbers import clipped, finite, is_finite
 from floorcast.functions.sql import aggregates, array_of, literal, lookup, named
 from floorcast.functions.student_t import critical_t
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import melt, parameter_frame, with_expressions
-from floorcast.operators.median import grouped_median
+from floorcast.operators.median import grouped_medians
 from floorcast.reports.display_names import DISPLAY_NAMES
 
 MEASURES = (*FEATURES, *LABELS)
@@ -130,29 +130,30 @@ def resample(
     table: DataFrame, columns: Sequence[str] = MEASURES, units: Sequence[str] = PERIOD_UNITS
 ) -> DataFrame:
     """Count, mean, sum and exact median of each column per calendar period, empty ones included."""
-    rows = materialize(table.selectExpr("bid_start", *columns))
+    values = named(**{name: finite(name) for name in columns})
+    rows = materialize(table.selectExpr("bid_start", *values))
     count, first, last = rows.selectExpr("count(*)", "min(bid_start)", "max(bid_start)").first()
     period = ["period_unit", "period_label"]
-    group = ["column_name", *period]
-    values = melt(_with_periods(rows, "bid_start", units), period, columns, "column_name", "value")
-    summary = grouped_median(
-        values.where(is_finite("value")),
-        group,
-        "value",
+    summary = grouped_medians(
+        _with_periods(rows, "bid_start", units),
+        period,
+        columns,
         max_group_rows=count,
-        value_count="count(*)",
-        sum_value="sum(value)",
+        counts=array_of(f"count({name})" for name in columns),
+        sums=array_of(f"sum({name})" for name in columns),
     )
-    grid = with_expressions(
-        _calendar(table.sparkSession, first, last, units),
-        column_name=f"explode({array_of(map(literal, columns))})",
-    )
-    return grid.join(summary, group, "left").selectExpr(
-        *group,
-        *named(
-            value_count="coalesce(value_count, 0)",
-            mean_value="sum_value / value_count",
-            sum_value="coalesce(sum_value, 0)",
-        ),
-        "median_value",
+    return (
+        _calendar(table.sparkSession, first, last, units)
+        .join(summary, period, "left")
+        .selectExpr("*", f"posexplode({array_of(map(literal, columns))}) AS (i, column_name)")
+        .selectExpr(
+            "column_name",
+            *period,
+            *named(
+                value_count="coalesce(counts[i], 0)",
+                mean_value="try_divide(sums[i], counts[i])",
+                sum_value="coalesce(sums[i], 0)",
+                median_value="medians[i]",
+            ),
+        )
     )

@@ -48,6 +48,31 @@ def mean_errors(backtest: DataFrame) -> DataFrame:
     return errors.withColumn("max_abs_error", errors.selectExpr("max(abs(mean_error))").scalar())
 
 
+def accuracy(backtest: DataFrame) -> DataFrame:
+    """Per label and split: the model's errors, and the error of always predicting the train mean.
+
+    Only the test split shows what to expect of new auctions.
+    """
+    errors = (
+        backtest.selectExpr("split", _LABEL_BY_LABEL)
+        .groupBy("label_name", "split")
+        .agg(
+            *aggregates(
+                auctions="count(*)",
+                unscored="count_if(predicted IS NULL)",
+                bias="avg(predicted - actual)",
+                mae="avg(abs(predicted - actual))",
+                rmse="sqrt(avg(pow(predicted - actual, 2)))",
+                mean="avg(actual)",
+                variance="var_pop(actual)",
+            )
+        )
+    )
+    train_mean = "max(if(split = 'train', mean, NULL)) OVER (PARTITION BY label_name)"
+    baseline = f"sqrt(variance + pow(mean - {train_mean}, 2))"
+    return with_expressions(errors, baseline_rmse=baseline).drop("mean", "variance")
+
+
 def leading_features(selected: DataFrame, count: int = 5) -> DataFrame:
     """The first `count` selected features of each label side by side, padded with 'N/A'."""
     ranks = parameter_frame(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY, NOTICE_TYPES
 from floorcast.functions.dates import gregorian_date
-from floorcast.functions.json_body import is_complete_object, member
 from floorcast.functions.numbers import plain_decimal, whole_number
-from floorcast.functions.sql import aggregates, any_null, literal, lookup, named
+from floorcast.functions.sql import aggregates, any_null, array_of, literal, lookup, named
 from floorcast.functions.text import clean_text, trimmed
-from floorcast.operators.frames import with_expressions
+from floorcast.operators.execution import even_out, spread
+from floorcast.operators.frames import evaluate_once, with_expressions
 from floorcast.operators.keyed import last_per_key
-from floorcast.sources.fetches import FEED_ENTRIES, accepted, with_document
+from floorcast.sources.fetches import FEED_ENTRIES, accepted, explode_entries
+from floorcast.sources.json_bodies import TextArray, read_members
 
 # The headers that the feed has used, each with its register column.
 HEADER_COLUMNS = {
@@ -56,41 +57,43 @@ _PARSERS = {
     "bigint": whole_number,
     "double": plain_decimal,
 }
-_HEADERS = f"transform({member('document', 'fields', 'array<string>')}, h -> {trimmed('h')})"
+_HEADERS = TextArray(("fields",))
 
 
 def feed_entries(payloads: DataFrame) -> DataFrame:
     """One typed row per entry, read by its payload's own headers, with a `reject_reason`.
 
-    An unusable payload gives a single row without a `row_no`.
+    An unusable payload gives a single row without a `row_no`. The columns are located once per
+    payload, and those of one type share one loop: code for all 25 in a row would be too long for
+    the JVM to compile.
     """
     origin = ("payload_id", "feed_year", "fetched_at")
-    parsed = with_document(payloads).selectExpr(
-        *origin,
-        *named(
-            complete=is_complete_object("document"),
-            layout=f"transform({_HEADERS}, h -> {lookup('h', HEADER_COLUMNS)})",
-            entries=member("document", FEED_ENTRIES, "array<array<string>>"),
-        ),
+    columns = {kind: [c for c in NOTICE_TYPES if NOTICE_TYPES[c] == kind] for kind in _PARSERS}
+    parsed = with_expressions(
+        read_members(even_out(payloads), headers=_HEADERS, entries=FEED_ENTRIES),
+        layout=f"transform(headers, header -> {lookup(trimmed('header'), HEADER_COLUMNS)})",
+        entries="if(headers IS NULL, NULL, entries)",
     )
-    exploded = parsed.selectExpr(
-        *origin,
-        "layout",
-        """CASE WHEN NOT complete THEN 'not a JSON object'
-                WHEN layout IS NULL OR entries IS NULL THEN 'no fields or data'
-           END AS payload_fault""",
-        "posexplode_outer(if(layout IS NULL, NULL, entries)) AS (entry_index, cells)",
-    ).where("entry_index IS NOT NULL OR payload_fault IS NOT NULL")
+    places = {
+        f"{kind}_places": f"transform({array_of(map(literal, names))}, "
+        "name -> int(array_position(layout, name)) - 1)"
+        for kind, names in columns.items()
+    }
+    exploded = explode_entries(
+        with_expressions(parsed, width="array_size(headers)", **places),
+        [*origin, "width", *places],
+        absent="no fields or data",
+    )
+    by_type = {
+        f"{kind}_values": f"transform({kind}_places, place -> {parse('get(cells, place)')})"
+        for kind, parse in _PARSERS.items()
+    }
     values = {
-        name: _PARSERS[data_type](f"get(cells, int(array_position(layout, '{name}')) - 1)")
-        for name, data_type in NOTICE_TYPES.items()
+        name: f"{kind}_values[{columns[kind].index(name)}]" for name, kind in NOTICE_TYPES.items()
     }
-    ragged = "if(array_size(cells) <=> array_size(layout), NULL, 'cells do not match the headers')"
-    return exploded.selectExpr(
-        *origin,
-        *named(
-            row_no="entry_index + 1", **values, reject_reason=f"coalesce(payload_fault, {ragged})"
-        ),
+    ragged = "if(array_size(cells) <=> width, NULL, 'cells do not match the headers')"
+    return evaluate_once(exploded, **by_type).selectExpr(
+        *origin, "row_no", *named(**values, reject_reason=f"coalesce(payload_fault, {ragged})")
     )
 
 
@@ -128,9 +131,9 @@ def ipo_notices(payloads: DataFrame) -> DataFrame:
 def header_usage(payloads: DataFrame) -> DataFrame:
     """Per feed year and header: its register column and how many of the year's payloads had it."""
     # Every payload with headers also contributes one null header, whose count is the year's total.
-    headers = f"array_union({_HEADERS}, array(NULL))"
+    headers = f"array_union(transform(headers, header -> {trimmed('header')}), array(NULL))"
     counts = (
-        with_document(payloads)
+        read_members(spread(payloads), headers=_HEADERS)
         .selectExpr("feed_year", f"explode({headers}) AS header_text")
         .groupBy("feed_year", "header_text")
         .agg(*aggregates(payload_count="count(*)"))

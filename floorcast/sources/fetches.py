@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from floorcast.functions import html
-from floorcast.functions.json_body import is_complete_object, member, parse_body
 from floorcast.functions.sql import literal, named
 from floorcast.operators.execution import spread
-from floorcast.operators.frames import evaluate_once, union_all, with_expressions
+from floorcast.operators.frames import evaluate_once, union_all
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources import landing
+from floorcast.sources.json_bodies import TextArray, read_members
 from floorcast.storage.table import Table
 
 # What a source prints instead of an answer when it is queried too often.
 THROTTLE_NOTICE = "查詢過量"
 
 # Where each kind of response keeps its data.
-FEED_ENTRIES = "data"
-PRICE_ENTRIES = "tables[0].data"
+FEED_ENTRIES = TextArray(("data",), nested=True)
+PRICE_ENTRIES = TextArray(("tables", "data"), nested=True)
 REVENUE_TABLE_CLASS = "hasBorder"
+HAS_REVENUE_TABLE = html.has_table("html", REVENUE_TABLE_CLASS)
 
 ANSWERED = ("ok", "empty")
 """The verdicts after which asking again would bring nothing new."""
@@ -39,20 +40,16 @@ def _unanswered(content: str) -> str:
 def with_verdict(fetches: DataFrame, table: Table) -> DataFrame:
     """Add `verdict`: the first of missing, throttled, malformed and empty that applies, or ok."""
     if table in landing.PAGE_TABLES:
-        has_data = (
-            html.has_table("html", REVENUE_TABLE_CLASS)
-            if table is landing.REVENUE_PAGES
-            else html.has_rows("html")
-        )
+        has_data = HAS_REVENUE_TABLE if table is landing.REVENUE_PAGES else html.has_rows("html")
         verdict = f"coalesce({_unanswered('html')}, if({has_data}, 'ok', 'empty'))"
     else:
         entries = FEED_ENTRIES if table is landing.AUCTION_PAYLOADS else PRICE_ENTRIES
-        fetches = with_document(fetches)
+        fetches = read_members(spread(fetches), entries=entries)
         verdict = f"""coalesce({_unanswered("body")}, CASE
-            WHEN NOT {is_complete_object("document")} THEN 'malformed'
-            WHEN {member("document", entries + "[0]", "variant")} IS NULL THEN 'empty'
-            ELSE 'ok' END)"""
-    return evaluate_once(fetches, verdict=verdict).drop("document")
+            WHEN NOT complete THEN 'malformed'
+            WHEN array_size(entries) > 0 THEN 'ok'
+            ELSE 'empty' END)"""
+    return evaluate_once(fetches, verdict=verdict).drop("complete", "entries")
 
 
 def fetch_verdicts(source: landing.Landing) -> DataFrame:
@@ -65,9 +62,20 @@ def fetch_verdicts(source: landing.Landing) -> DataFrame:
     )
 
 
-def with_document(payloads: DataFrame) -> DataFrame:
-    """Add `document`, the parsed JSON body."""
-    return with_expressions(spread(payloads), document=parse_body("body"))
+def explode_entries(payloads: DataFrame, keep: Sequence[str], absent: str) -> DataFrame:
+    """One row of `cells` per element of `entries`, numbered by `row_no`.
+
+    A payload without entries gives one row with a `payload_fault`, which reads `absent` if the
+    JSON itself was sound.
+    """
+    fault = f"""CASE WHEN NOT complete THEN 'not a JSON object'
+                     WHEN entries IS NULL THEN {literal(absent)} END"""
+    return (
+        payloads.selectExpr(*keep, "entries", f"{fault} AS payload_fault")
+        .selectExpr(*keep, "payload_fault", "posexplode_outer(entries) AS (entry_index, cells)")
+        .where("entry_index IS NOT NULL OR payload_fault IS NOT NULL")
+        .selectExpr(*keep, "payload_fault", "cells", "entry_index + 1 AS row_no")
+    )
 
 
 def newest_answered_pages(pages: DataFrame, request: Sequence[str]) -> DataFrame:

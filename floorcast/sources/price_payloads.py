@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from floorcast.columns import BAR_MEASURES
 from floorcast.functions.dates import roc_date
-from floorcast.functions.json_body import is_complete_object, member
 from floorcast.functions.numbers import plain_decimal
 from floorcast.functions.sql import named
+from floorcast.operators.execution import spread
 from floorcast.operators.frames import evaluate_once
 from floorcast.operators.keyed import last_per_key
-from floorcast.sources.fetches import PRICE_ENTRIES, accepted, with_document
+from floorcast.sources.fetches import PRICE_ENTRIES, accepted, explode_entries
+from floorcast.sources.json_bodies import read_members
 
 
 def price_entries(payloads: DataFrame) -> DataFrame:
@@ -19,20 +20,8 @@ def price_entries(payloads: DataFrame) -> DataFrame:
     is 0, because the source prints idle days with dashes.
     """
     origin = ("code", "payload_id", "fetched_at")
-    parsed = with_document(payloads).selectExpr(
-        *origin,
-        *named(
-            complete=is_complete_object("document"),
-            entries=member("document", PRICE_ENTRIES, "array<array<string>>"),
-        ),
-    )
-    exploded = parsed.selectExpr(
-        *origin,
-        """CASE WHEN NOT complete THEN 'not a JSON object'
-                WHEN entries IS NULL THEN 'no price table'
-           END AS payload_fault""",
-        "posexplode_outer(entries) AS (entry_index, cells)",
-    ).where("entry_index IS NOT NULL OR payload_fault IS NOT NULL")
+    parsed = read_members(payloads, entries=PRICE_ENTRIES)
+    exploded = explode_entries(parsed, origin, absent="no price table")
     dated = evaluate_once(exploded, trade_date=roc_date("get(cells, 0)"))
     measures = {
         name: f"coalesce({plain_decimal(f'get(cells, {index})')}, 0D)"
@@ -42,9 +31,7 @@ def price_entries(payloads: DataFrame) -> DataFrame:
         WHEN coalesce(array_size(cells), 0) <= {len(BAR_MEASURES)} THEN 'too few cells'
         WHEN trade_date IS NULL THEN 'bad date' END)"""
     return dated.selectExpr(
-        *origin,
-        "trade_date",
-        *named(row_no="entry_index + 1", **measures, reject_reason=reject_reason),
+        *origin, "trade_date", "row_no", *named(**measures, reject_reason=reject_reason)
     )
 
 
@@ -62,4 +49,4 @@ def price_bars(payloads: DataFrame) -> DataFrame:
     """
     fetches = payloads.selectExpr("code", "body", "fetched_at", "payload_id")
     distinct_answers = last_per_key(fetches, ["code", "body"], ["fetched_at", "payload_id"])
-    return current_bars(price_entries(distinct_answers))
+    return current_bars(price_entries(spread(distinct_answers)))

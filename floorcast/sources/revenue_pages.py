@@ -8,7 +8,7 @@ from floorcast.functions.sql import literal, named
 from floorcast.operators.execution import spread
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import last_per_key
-from floorcast.sources.fetches import REVENUE_TABLE_CLASS
+from floorcast.sources.fetches import HAS_REVENUE_TABLE, REVENUE_TABLE_CLASS
 
 MONTH_KEY = ("code", "revenue_month")
 
@@ -26,7 +26,7 @@ def revenue_reports(pages: DataFrame) -> DataFrame:
     In the layout for foreign issuers every figure sits one row lower and one cell further right.
     """
     origin = (*MONTH_KEY, "fetched_at")
-    tables = spread(pages).selectExpr(
+    tables = pages.selectExpr(
         *origin, "page_id", f"{html.table_content('html', REVENUE_TABLE_CLASS)} AS markup"
     )
     split = tables.selectExpr(
@@ -46,6 +46,6 @@ def revenue_reports(pages: DataFrame) -> DataFrame:
 
 def monthly_revenue(pages: DataFrame) -> DataFrame:
     """One row per requested company and month, from the newest page with a revenue table."""
-    judged = with_expressions(pages, usable=html.has_table("html", REVENUE_TABLE_CLASS))
+    judged = with_expressions(pages, usable=HAS_REVENUE_TABLE)
     chosen = last_per_key(judged, MONTH_KEY, ["usable", "fetched_at", "page_id"])
-    return revenue_reports(chosen).drop("fetched_at")
+    return revenue_reports(spread(chosen)).drop("fetched_at")

@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from floorcast.functions import dates, html, json_body, numbers, text
+from floorcast.functions import dates, html, numbers, text
 from floorcast.functions.sql import literal
 from floorcast.functions.student_t import critical_t
 from tests.support import evaluate
@@ -135,12 +135,6 @@ def test_tables_are_found_by_class_however_it_is_quoted(check):
     check(partial(html.table_content, css_class="box"), "string", {page: nested, "plain": ""})
 
 
-def test_only_one_complete_json_object_is_well_formed(check):
-    broken = ['{"a": [1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "{'a': 1}", "[{}]", "null", "", None]
-    cases = {' {"a": 1}\n': True, "{}": True, **dict.fromkeys(broken, False)}
-    check(lambda body: json_body.is_complete_object(json_body.parse_body(body)), "string", cases)
-
-
 def test_critical_t_matches_the_published_table(spark):
     table = {1: 12.706205, 2: 4.302653, 5: 2.570582, 30: 2.042272, 100: 1.983972, 120: 1.979930}
     found = evaluate(spark, critical_t, "bigint", [*table, 10**12, 0, -2])

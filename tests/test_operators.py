@@ -11,7 +11,7 @@ import pytest
 from floorcast.operators import execution, keyed
 from floorcast.operators.correlation import pairwise_correlations
 from floorcast.operators.frames import evaluate_once, melt, parameter_frame, with_expressions
-from floorcast.operators.median import approximate_medians, grouped_median
+from floorcast.operators.median import approximate_medians, grouped_medians
 from floorcast.operators.ordering import forward_fill, number_rows
 from floorcast.operators.temporal import latest_sessions
 from tests.support import assert_same_rows, rows
@@ -111,9 +111,9 @@ def test_grouped_median_is_exact(scattered, direct_rows):
     groups["split evenly"] = np.repeat([0.0, 1.0], 3000)
     data = [(name, float(value)) for name, values in groups.items() for value in values]
     frame = parameter_frame(scattered, [*data, ("size 2", None)], "g string, v double")
-    medians = grouped_median(frame.repartition(7), ["g"], "v", 20_000, direct_rows, n="count(v)")
+    found = grouped_medians(frame.repartition(7), ["g"], ["v"], 20_000, direct_rows, n="count(v)")
     expected = [(name, len(values), float(np.median(values))) for name, values in groups.items()]
-    assert rows(medians) == sorted(expected)
+    assert rows(found, "g", "n", "medians[0]") == sorted(expected)
 
 
 def test_approximate_medians_ignore_nulls(spark):

@@ -10,6 +10,7 @@ from floorcast.features.groups import FEATURE_GROUPS, focus_on
 from floorcast.queries.directory import QUERIES
 from floorcast.queries.inputs import RUN_DATE, all_auctions, all_outcomes
 from floorcast.sources import landing as landed
+from floorcast.sources.auction_feed import ipo_notices
 from floorcast.sources.filing_pages import filings
 from floorcast.sources.landing import Landing
 from floorcast.sources.price_payloads import price_bars
@@ -53,7 +54,8 @@ def test_no_query_funnels_rows_through_one_task(landing, plan_of, name):
 @pytest.mark.parametrize(
     ("parse", "table", "costly_step", "shuffles"),
     [
-        (price_bars, landed.PRICE_PAYLOADS, "parseJson", 2),
+        (price_bars, landed.PRICE_PAYLOADS, "from_json", 2),
+        (ipo_notices, landed.AUCTION_PAYLOADS, "from_json", 1),
         (filings, landed.FILING_PAGES, "<tr", 1),
         (statement_lines, landed.STATEMENT_PAGES, "<tr", 1),
         (monthly_revenue, landed.REVENUE_PAGES, "<tr", 1),

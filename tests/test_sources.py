@@ -8,6 +8,7 @@ import pytest
 from floorcast.plans import ingest
 from floorcast.sources import auction_feed, fetches
 from floorcast.sources import landing as landed
+from floorcast.sources.json_bodies import read_members
 from floorcast.sources.price_payloads import price_bars
 from floorcast.sources.revenue_pages import monthly_revenue
 from floorcast.storage import catalog
@@ -28,6 +29,21 @@ def feed(fields: object, data: object, year: int = 2024) -> dict:
     return {"feed_year": year, "body": json.dumps({"fields": fields, "data": data})}
 
 
+def test_only_one_whole_json_object_is_complete(raw):
+    cut_or_trailed = ['{"data": [[1]', '{"data": [[1]]} x', '{"data": []}]', '{"data": []}, {}']
+    not_json_objects = ["{'data': [[1]]}", '{"data": [[NaN]]}', '[{"data": []}]', "null", "", None]
+    expected = {
+        ' {"data": [["a", 1, 2.5, null], []]}\n': (True, [["a", "1", "2.5", None], []]),
+        '{"data": [[12345678.5, 0.00001, "1E3"]]}': (True, [["12345678.5", "0.00001", "1E3"]]),
+        '{"data": [["a"], "b", {"c": 1}, null, ["d"]]}': (True, [["a"], None, None, None, ["d"]]),
+        **dict.fromkeys(["{}", '{"data": ""}', '{"data": {"a": [1]}}'], (True, None)),
+        **dict.fromkeys(cut_or_trailed + not_json_objects, (False, None)),
+    }
+    payloads = raw(landed.AUCTION_PAYLOADS, *({"body": body} for body in expected))
+    read = read_members(payloads, entries=fetches.FEED_ENTRIES).collect()
+    assert {row.body: (row.complete, row.entries) for row in read} == expected
+
+
 def test_feed_entries_follow_their_own_headers(landing_of, warehouse):
     payloads = [
         feed(
@@ -177,7 +193,8 @@ def test_revenue_is_read_from_both_layouts(raw):
         made_up.revenue_page("silent", MONTH, 0, html=NO_TABLE),
         made_up.revenue_page("silent", MONTH, 0, html=None),
     )
-    assert rows(monthly_revenue(pages).drop("revenue_month")) == [
+    months = monthly_revenue(pages)
+    assert rows(months, "code", "revenue", "revenue_year_ago", "yoy", "page_id") == [
         ("domestic", 1000, 900, None, 1),
         ("foreign", 2000, None, -0.124, 3),
         ("silent", None, None, None, None),
