@@ -1,30 +1,27 @@
-"""The command line: `python -m floorcast run | sql | query`."""
+"""The command line; see `python -m floorcast --help`."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
-from inspect import signature
+from inspect import getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorcast.dashboard import Dashboard
 from floorcast.modeling.budget import FULL, QUICK, Budget
 from floorcast.plans.daily import STAGES, run_daily
 from floorcast.queries.directory import QUERIES
 from floorcast.session import build_session
 from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import Warehouse
+from floorcast.streaming.launch import STREAMS, launch
 
 _BUDGET_OPTIONS = [field.name for field in fields(Budget)]
-
-
-def _budget(options: argparse.Namespace) -> Budget:
-    given = {name: getattr(options, name) for name in _BUDGET_OPTIONS}
-    overrides = {name: value for name, value in given.items() if value is not None}
-    return replace(QUICK if options.quick else FULL, **overrides)
+_VIEWS = {name: view for name, view in getmembers(Dashboard, isfunction) if name[0] != "_"}
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -35,27 +32,52 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run stages of the daily job."""
+    given = {name: getattr(options, name) for name in _BUDGET_OPTIONS}
+    overrides = {name: value for name, value in given.items() if value is not None}
+    budget = replace(QUICK if options.quick else FULL, **overrides)
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    stages = options.stages or STAGES
-    ran = run_daily(landing, warehouse, options.run_date, stages, _budget(options))
+    ran = run_daily(landing, warehouse, options.run_date, options.stages or STAGES, budget)
     print("ran:", ", ".join(ran))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep stored tables current from arriving files."""
+    inbox, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    launch(options.name, inbox, warehouse, options.run_date, options.interval).awaitTermination()
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a report over the stored tables."""
+    dashboard = Dashboard(Warehouse(spark, options.warehouse).snapshot())
+    _deliver(_VIEWS[options.name](dashboard), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Query the stored tables by name."""
     snapshot = Warehouse(spark, options.warehouse).snapshot()
     _deliver(snapshot.sql(options.text, **dict(options.param)), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one job or report straight from the landed tables."""
     query = QUERIES[options.name]
     takes_date = options.run_date and "run_date" in signature(query).parameters
     dated = {"run_date": options.run_date} if takes_date else {}
     _deliver(query(spark, options.landing, **dated), options)
 
 
-def _add_output_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", help="write the whole result to this new Parquet folder")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+def _option(flag: str, **details) -> argparse.ArgumentParser:
+    """One option, in the form in which several commands can share it."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, **details)
+    return holder
+
+
+def _offer(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    command.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
+    command.epilog = "\n".join(f"{name}\n    {choice.__doc__}" for name, choice in choices.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,34 +85,36 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run stages of the daily job")
-    run.set_defaults(action=_run)
+    def command(name: str, action: Callable, *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    landing = _option("--landing", required=True, help="folder of the landed tables")
+    warehouse = _option("--warehouse", required=True, help="folder of stored tables and models")
+    run_date = _option("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    output = _option("--output", help="write the whole result to this new Parquet folder")
+    output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+
+    run = command("run", _run, landing, warehouse, run_date)
     run.add_argument("stages", nargs="*", metavar="stage", help=f"{', '.join(STAGES)}; default all")
-    run.add_argument("--landing", required=True, help="folder of the landed tables")
-    run.add_argument("--warehouse", required=True, help="folder of the stored tables and models")
-    run.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     run.add_argument("--quick", action="store_true", help="start from the quick search budget")
     for name in _BUDGET_OPTIONS:
         run.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the budget")
 
-    sql = commands.add_parser("sql", help="query the stored tables by name")
-    sql.set_defaults(action=_sql)
+    stream = command("stream", _stream, landing, warehouse, run_date)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+
+    _offer(command("report", _report, warehouse, output), _VIEWS)
+
+    sql = command("sql", _sql, warehouse, output)
     sql.add_argument("text", help="SQL, which may hold :name markers")
-    sql.add_argument("--warehouse", required=True, help="folder of the stored tables and models")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    _add_output_options(sql)
-
-    query = commands.add_parser(
-        "query",
-        help="run one job or report straight from the landed tables",
-        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    query.set_defaults(action=_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
-    query.add_argument("--landing", required=True, help="folder of the landed tables")
+
+    query = command("query", _query, landing, output)
     query.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD")
-    _add_output_options(query)
+    _offer(query, QUERIES)
     return parser
 
 

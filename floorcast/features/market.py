@@ -22,6 +22,9 @@ from floorcast.storage.table import Table
 
 SESSIONS = 10
 
+# Left alone, Spark gives a calendar's few dates to one task, though each grows to over 100 rows.
+_TASKS = 8
+
 # The tickers of the indices, by the prefix of their features.
 US_INDICES = {"dji": "^DJI", "sp500": "^GSPC", "nasdaq": "^IXIC", "sox": "^SOX"}
 HOME_INDICES = {"taiex": "^TWII", "otc": "^TWOII"}
@@ -168,9 +171,10 @@ def market_conditions(
         for series in indicator.series
     )
     dates = auctions.select("asof_date").distinct()
-    windows = dates.selectExpr("asof_date", f"inline({look_backs})")
+    key = ["asof_date", "series"]
+    windows = dates.selectExpr("asof_date", f"inline({look_backs})").repartition(_TASKS, *key)
     daily = union_all(indicator.to_daily(rows) for indicator, rows in sources.items())
-    kept = latest_sessions(windows, daily, "series", ["asof_date", "series"], sessions, "skipped")
+    kept = latest_sessions(windows, daily, "series", key, sessions, "skipped")
     features = {name: text for indicator in sources for name, text in indicator.features.items()}
     return kept.groupBy("asof_date").agg(*aggregates(**features))
 

@@ -1,3 +1,4 @@
+-- Each register row's status before and after a day's two status updates were stored.
 -- uses: settings
 WITH after_features AS (
     SELECT *,

@@ -1,3 +1,4 @@
+-- Each auction's terms, four feature groups and labels in one wide row, before any cleaning.
 -- uses: auction_labels, auctions, financial_features, market_features, price_features
 -- uses: revenue_features
 SELECT code, bid_start, auctions.listing_date, security_name, floor_price, max_bid_lots,

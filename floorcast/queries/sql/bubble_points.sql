@@ -1,3 +1,4 @@
+-- A bubble chart of floor price against bid limit, sized by revenue growth.
 -- uses: feature_table
 SELECT code, bid_start, floor_price AS x_value, max_bid_lots::DOUBLE AS y_value,
        revenue_growth AS size_value,

@@ -1,3 +1,4 @@
+-- The mean, sum and median of every feature and label by year, quarter and month.
 -- uses: feature_values
 WITH months AS (
     SELECT column_name,

@@ -1,3 +1,4 @@
+-- The growth and return features clipped so that no outlier dominates, with a count of cuts.
 -- uses: assemble_features
 WITH rates AS (
     SELECT code, bid_start, COLUMNS('_growth$|^ro[ea]$|^rev_(yoy|mom|up_share)$|_ret_pct$')

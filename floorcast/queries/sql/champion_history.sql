@@ -1,3 +1,4 @@
+-- Which logged challengers beat the reigning champion by over 5%, and the score after each.
 WITH RECURSIVE attempts AS (
     SELECT attempt_id, label_name, trained_at, nullif(recorded_rmse::VARCHAR, 'nan')::DOUBLE AS recorded_rmse,
            row_number() OVER (PARTITION BY label_name ORDER BY trained_at, attempt_id) AS turn

@@ -1,3 +1,4 @@
+-- Which auctions are for training, for testing and to be predicted.
 -- uses: auctions, incomplete_auctions
 WITH usable AS (
     SELECT * FROM auctions ANTI JOIN incomplete_auctions USING (code, bid_start)

@@ -1,3 +1,4 @@
+-- The size and span of the sample behind the forecasts, and when the register last changed.
 -- uses: feature_table
 SELECT count(*) AS sample_size,
        count(*) FILTER (status = 'all_complete') AS completed_auctions,

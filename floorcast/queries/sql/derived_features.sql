@@ -1,3 +1,4 @@
+-- Missing-data flags and the issuer, season, flow, heat, quality and price-gap features.
 -- uses: cleaned_features
 SELECT code, bid_start,
        (list_count([*COLUMNS('_growth$|^(roe|roa|bvps|debt_ratio|eps)$')]) < 12)::INT

@@ -1,3 +1,4 @@
+-- Which auctions need features or labels today, and as of which date.
 -- uses: settings
 SELECT DISTINCT code, bid_start, if(status = 'crawling', 'features', 'labels') AS task,
        least(bid_start, run_date) AS asof_date, bid_start > run_date AS provisional

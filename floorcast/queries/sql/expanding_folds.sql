@@ -1,3 +1,4 @@
+-- The role of each training auction in the five time-ordered validation folds.
 -- uses: chronological_split
 WITH train AS (
     SELECT *, count(*) OVER () AS total FROM chronological_split WHERE split = 'train'

@@ -1,3 +1,4 @@
+-- Which financial report each company uploaded when, preferring consolidated reports.
 -- uses: page_rows
 WITH newest AS (
     SELECT code, index_year, arg_max(page_id, (fetched_at, page_id)) AS page_id

@@ -1,3 +1,4 @@
+-- Every labelled line of every financial statement, with its two values as numbers.
 -- uses: page_rows, settings
 WITH newest AS (
     SELECT code, fiscal_year, fiscal_quarter, report_kind,

@@ -1,3 +1,4 @@
+-- The correlation of every two untransformed features on the training rows.
 -- uses: feature_values
 WITH train AS (SELECT * FROM feature_values WHERE split = 'train' AND NOT is_label)
 SELECT a.column_name AS feature_a, b.column_name AS feature_b, count(a.x + b.x) AS pair_count,

@@ -1,3 +1,4 @@
+-- The cleaned table of 56 features and three labels that models and reports start from.
 -- uses: cleaned_features, derived_features, incomplete_auctions
 SELECT * EXCLUDE (avg_markup, min_markup, profit_rate, status),
        avg_markup, min_markup, profit_rate, status

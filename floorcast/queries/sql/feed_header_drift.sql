@@ -1,3 +1,4 @@
+-- Which headers the feed used in each year, to expose renamed and unknown ones.
 -- uses: feed_headers
 WITH years AS (
     SELECT feed_year, count(*) AS year_payloads

@@ -1,3 +1,4 @@
+-- Market features with gaps filled from the preceding auctions, with a count of fills.
 -- uses: market_features
 WITH filled AS (
     SELECT code, bid_start,

@@ -1,3 +1,4 @@
+-- Profitability, book value, leverage and their growth for every statement.
 -- uses: statement_items
 WITH quotients AS (
     SELECT code, fiscal_year, fiscal_quarter, report_kind,

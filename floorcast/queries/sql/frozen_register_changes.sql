@@ -1,3 +1,4 @@
+-- Completed auctions whose prices or listing date the feed has restated since.
 -- uses: auctions, ipo_notices
 SELECT code, bid_start,
        a.listing_date AS stored_listing_date, n.listing_date AS feed_listing_date,

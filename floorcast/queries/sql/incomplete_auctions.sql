@@ -1,3 +1,4 @@
+-- The completed auctions that cannot be trained on, and why.
 -- uses: auction_labels, auctions, fill_market_gaps
 WITH checked AS (
     SELECT code, bid_start,

@@ -1,3 +1,4 @@
+-- Every well-formed entry of the auction feed under one schema, whatever its year's headers.
 -- uses: feed_headers, settings
 WITH payloads AS (
     SELECT payload_id,

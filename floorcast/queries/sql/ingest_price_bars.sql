@@ -1,3 +1,4 @@
+-- One pre-listing bar per security and day, with the payload that it came from.
 -- uses: settings
 WITH payloads AS (
     SELECT *, (SELECT blanks FROM settings) AS blanks,

@@ -1,3 +1,4 @@
+-- Mean daily net buying of foreign investors, trusts and dealers before each auction date.
 -- uses: auctions, settings
 WITH nets AS (
     SELECT trade_date, trim(category, (SELECT blanks FROM settings)) AS investor, buy - sell AS net

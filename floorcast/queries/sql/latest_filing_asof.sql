@@ -1,3 +1,4 @@
+-- The latest financial report that was public before each auction's bidding began.
 -- uses: auctions, extract_filing_index
 SELECT auctions.code, bid_start, asof_date, upload_date, fiscal_year, fiscal_quarter, report_kind
 FROM auctions

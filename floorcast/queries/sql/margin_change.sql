@@ -1,3 +1,4 @@
+-- Mean daily change in margin and short balances before each auction date.
 -- uses: auctions
 WITH daily AS (
     SELECT trade_date,

@@ -1,3 +1,4 @@
+-- The stored table of the 14 market conditions before each auction.
 -- uses: auctions, institutional_flow, margin_change, tw_index_stats, us_index_returns
 SELECT * EXCLUDE (asof_date)
 FROM (SELECT code, bid_start, asof_date FROM auctions)

@@ -1,3 +1,4 @@
+-- How far above the floor each stock traded before bidding, and what bidders then paid.
 -- uses: auction_labels, auctions, stream_price_features
 SELECT code, bid_start, floor_price, session_count, last_price, return_10d,
        nullif(last_price / floor_price, 'nan') - 1 AS gap_pct,

@@ -1,3 +1,4 @@
+-- Auctions and mean winning markup by underwriter and year, asked in parameterised SQL.
 -- uses: register_rows, settings
 SELECT underwriter, year(listing_date)::INT AS listing_year, count(*) AS row_count,
        sum(offered_lots)::BIGINT AS offered_lots,

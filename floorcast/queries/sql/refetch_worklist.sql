@@ -1,3 +1,4 @@
+-- The requests that the collector should retry, with how many auctions wait for each.
 -- uses: auctions, fetch_verdicts, latest_filing_asof, revenue_months_asof
 WITH needs AS (
     SELECT 'price_payloads' AS source_table, code,

@@ -1,3 +1,4 @@
+-- The stored register after its open auctions were replaced by the feed's current notices.
 -- uses: frozen_rows, ipo_notices, settings
 SELECT * FROM frozen_rows
 UNION ALL

@@ -1,3 +1,4 @@
+-- Stored price features after two runs, the second redoing only auctions still collecting.
 -- uses: price_features_by_run
 SELECT * EXCLUDE (days_ago, session_count)
 FROM price_features_by_run AS run

@@ -1,3 +1,4 @@
+-- What each table holds after the collection stage was twice aborted and restarted.
 -- uses: collected_auctions, frozen_rows
 WITH stored AS (
     SELECT 'bid_info' AS table_name, code, bid_start, status FROM frozen_rows

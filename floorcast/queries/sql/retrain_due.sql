@@ -1,3 +1,4 @@
+-- Whether enough auctions have completed since the last logged training to train again.
 WITH counts AS (
     SELECT (SELECT count(*) FROM bid_info WHERE status = 'all_complete') AS completed_count,
            coalesce((SELECT completed_count FROM training_runs

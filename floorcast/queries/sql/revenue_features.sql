@@ -1,3 +1,4 @@
+-- The stored table of each auction's revenue level, growth, volatility and trend.
 -- uses: auctions, revenue_months_asof
 WITH steps AS (
     SELECT *, lead(revenue) OVER (PARTITION BY code, bid_start ORDER BY months_back) AS previous

@@ -1,3 +1,4 @@
+-- The five revenue months that had been published before each auction.
 -- uses: auctions, extract_monthly_revenue
 WITH wanted AS (
     SELECT code, bid_start, months_back,

@@ -1,3 +1,4 @@
+-- Which features and labels are binary, and which are skewed, on the training rows.
 -- uses: feature_values
 WITH centred AS (
     SELECT *, x - avg(x) OVER (PARTITION BY column_name) AS deviation

@@ -1,3 +1,4 @@
+-- Seven standard items of every statement, current and prior, whatever their labels.
 -- uses: extract_statement_lines
 WITH synonyms (item, scale, labels) AS (
     VALUES ('revenue', 1, ['營業收入合計', '收益合計', '淨收益', '收益']),

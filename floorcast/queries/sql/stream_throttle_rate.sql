@@ -1,3 +1,4 @@
+-- Each page source's daily share of throttled and missing pages, once all have arrived.
 -- uses: fetch_verdicts
 SELECT source_table, fetched_at::DATE AS fetch_date, count(*) AS fetch_count,
        count(*) FILTER (verdict = 'throttled') AS throttled_count,

@@ -1,3 +1,4 @@
+-- How large and how current each landed table is.
 -- uses: settings
 WITH latest AS (
     SELECT 'bid_info' AS table_name, count(*) AS row_count, max(update_time) AS latest_at

@@ -1,3 +1,4 @@
+-- Percent change and mean volume of the two home indices before each auction date.
 -- uses: auctions
 WITH kept AS (
     SELECT *

@@ -1,3 +1,4 @@
+-- The current bar of each listed security and day, after loading all fetches in batches.
 SELECT code, trade_date, bar_id, fetched_at, volume, amount,
        nullif(COLUMNS('_price$|^spread$')::VARCHAR, 'nan')::DOUBLE, trades
 FROM listed_bars

@@ -1,3 +1,4 @@
+-- Percent change of four US indices over ten sessions before each auction date.
 -- uses: auctions
 WITH bars AS (
     SELECT DISTINCT * FROM index_bars WHERE ticker IN ('^DJI', '^GSPC', '^IXIC', '^SOX')

@@ -1,3 +1,4 @@
+-- The register cleaned of null markers, stored by bid month and read back.
 -- uses: register_rows, settings
 WITH landed AS (
     SELECT *, (SELECT null_markers FROM settings) AS markers, (SELECT blanks FROM settings) AS blanks

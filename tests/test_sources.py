@@ -1,6 +1,7 @@
 """Parsing of payloads and pages. All of them, the corrupted ones too, are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -44,6 +45,32 @@ def test_only_one_whole_json_object_is_complete(raw):
     assert {row.body: (row.complete, row.entries) for row in read} == expected
 
 
+def test_damaged_bodies_are_read_like_a_strict_parser_reads_them(raw):
+    chance = random.Random(9)
+    sound = '{"stat": "ok", "tables": [{"data": [["a", 12, null], ["b\\n"], []], "n": 3}, {}]}'
+    bodies = set()
+    for _ in range(3000):
+        start = chance.randrange(len(sound) + 1)
+        patch = chance.choice(["", "", *'[]{}",: 7', "[]", "{}", "null", '"x"'])
+        bodies.add(sound[:start] + patch + sound[start + chance.choice([0, 1, 2, 7, 15]) :])
+
+    def strictly(body: str) -> tuple[bool, list | None]:
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return False, None
+        match document:
+            case {"tables": [{"data": [*entries]}, *_]}:
+                return True, [len(entry) if isinstance(entry, list) else None for entry in entries]
+        return isinstance(document, dict), None
+
+    payloads = raw(landed.PRICE_PAYLOADS, *({"body": body} for body in bodies))
+    read = read_members(payloads, entries=fetches.PRICE_ENTRIES)
+    shapes = read.selectExpr("body", "complete", "transform(entries, entry -> array_size(entry))")
+    for body, *found in shapes.collect():
+        assert tuple(found) == strictly(body), body
+
+
 def test_feed_entries_follow_their_own_headers(landing_of, warehouse):
     payloads = [
         feed(

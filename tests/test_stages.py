@@ -7,6 +7,7 @@ import pytest
 
 from floorcast import cli
 from floorcast.columns import KEY, LABELS
+from floorcast.dashboard import Dashboard
 from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES
 from floorcast.modeling.budget import Budget
 from floorcast.plans import train as training_stage
@@ -136,6 +137,25 @@ def test_unknown_stages_are_refused(landing, warehouse):
         run_daily(landing, warehouse, RUN_DATE, ["crawl", "deploy"])
 
 
+def test_the_dashboard_reads_what_the_stages_stored(trained):
+    dashboard = Dashboard(trained.snapshot())
+    total, completed, *_ = dashboard.summary().first()
+    pending = total - completed
+    assert min(completed, pending) > 20
+    assert dashboard.quotes().where("predicted_avg_markup > 0").count() == pending
+    assert rows(dashboard.outlook(), *KEY) == rows(dashboard.open_auctions(), *KEY)
+    assert dashboard.backtest_series().count() == 3 * dashboard.backtest_errors().count()
+    assert rows(dashboard.accuracy(), "sum(auctions)") == [(3 * completed,)]
+    assert dashboard.feature_values(["eps"]).count() == total
+    assert rows(dashboard.trends(["is_ky"], ["year"]), "sum(value_count)") == [(total,)]
+    line = dashboard.trend_line().first()
+    assert line.pair_count == dashboard.bubbles().count()
+    assert line.slope == pytest.approx(0.7, abs=0.02)
+    assert dashboard.top_features(count=2).count() == 2
+    assert dashboard.fundamentals().where("code = '0007'").count() == 1
+    assert dashboard.outcome_quantiles().where("period_label = 'all'").count() == 3
+
+
 def test_the_command_line(spark, tmp_path, landing, trained, capsys):
     folders = ["--landing", landing.folder, "--warehouse", trained.root]
     cli.main(["run", "predict", *folders, "--run-date", "2025-12-15"])
@@ -143,6 +163,8 @@ def test_the_command_line(spark, tmp_path, landing, trained, capsys):
     question = "SELECT security_name FROM bid_info WHERE code = :code"
     cli.main(["sql", question, "--warehouse", trained.root, "--param", "code", "0007"])
     assert "Firm 0007" in capsys.readouterr().out
+    cli.main(["report", "quotes", "--warehouse", trained.root])
+    assert "est_first_close" in capsys.readouterr().out
     output = str(tmp_path / "due")
     options = ["--landing", landing.folder, "--run-date", "2025-01-01", "--output", output]
     cli.main(["query", "due_auctions", *options])
