@@ -63,22 +63,19 @@ def _successions(log: DataFrame) -> DataFrame:
 
 def replay_promotions(log: DataFrame) -> DataFrame:
     """Each logged attempt with the champion's score before and after it."""
-    moment = "struct(trained_at, attempt_id)"
-    crowned = "struct(reign.trained_at, reign.attempt_id)"
-
-    def champion(comparison: str) -> str:
-        begun = f"filter(reigns, reign -> {crowned} {comparison} {moment})"
-        return f"try_element_at({begun}, -1).recorded_rmse"
-
-    return log.join(_successions(log), "label_name", "left").selectExpr(
+    begun = """filter(reigns, reign -> reign.trained_at < trained_at
+        OR (reign.trained_at = trained_at AND reign.attempt_id <= attempt_id))"""
+    promoted = "(try_element_at(begun, -1).attempt_id <=> attempt_id)"
+    joined = log.join(_successions(log), "label_name", "left")
+    return with_expressions(joined, begun=begun).selectExpr(
         "attempt_id",
         "label_name",
         "trained_at",
         "recorded_rmse",
         *named(
-            champion_before=champion("<"),
-            promoted=f"exists(reigns, reign -> {crowned} = {moment}) IS TRUE",
-            champion_after=champion("<="),
+            champion_before=f"try_element_at(begun, if({promoted}, -2, -1)).recorded_rmse",
+            promoted=promoted,
+            champion_after="try_element_at(begun, -1).recorded_rmse",
         ),
     )
 

@@ -50,9 +50,10 @@ def grouped_medians(
             broadcast_if_small(brackets, MAX_BROADCAST_ROWS // len(columns)), list(key)
         )
         clamped = {
-            name: f"nvl2({name}, least(greatest({name}, _edges[{i}][0]), _edges[{i}][1]), NULL)"
+            f"_clamped_{i}": f"CASE WHEN {name} < _edges[{i}][0] THEN _edges[{i}][0] "
+            f"WHEN {name} > _edges[{i}][1] THEN _edges[{i}][1] ELSE {name} END"
             for i, name in enumerate(columns)
         }
-        frame = with_expressions(joined, **clamped)
+        frame, columns = with_expressions(joined, **clamped), list(clamped)
     medians = array_of(f"median({name})" for name in columns)
     return frame.groupBy(*key).agg(*aggregates(**extra, medians=medians))

@@ -111,9 +111,12 @@ def test_grouped_median_is_exact(scattered, direct_rows):
     groups["split evenly"] = np.repeat([0.0, 1.0], 3000)
     data = [(name, float(value)) for name, values in groups.items() for value in values]
     frame = parameter_frame(scattered, [*data, ("size 2", None)], "g string, v double")
-    found = grouped_medians(frame.repartition(7), ["g"], ["v"], 20_000, direct_rows, n="count(v)")
-    expected = [(name, len(values), float(np.median(values))) for name, values in groups.items()]
-    assert rows(found, "g", "n", "medians[0]") == sorted(expected)
+    extra = {"n": "count(v)", "total": "sum(v)"}
+    found = grouped_medians(frame.repartition(7), ["g"], ["v"], 20_000, direct_rows, **extra)
+    medians = [(name, len(values), float(np.median(values))) for name, values in groups.items()]
+    assert rows(found, "g", "n", "medians[0]") == sorted(medians)
+    totals = [(name, float(values.sum())) for name, values in groups.items()]
+    assert_same_rows(rows(found, "g", "total"), totals)
 
 
 def test_approximate_medians_ignore_nulls(spark):
