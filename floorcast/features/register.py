@@ -10,7 +10,7 @@ from floorcast.columns import ALL_COMPLETE, CRAWLING, FEATURES_COMPLETE, KEY, NO
 from floorcast.functions.sql import any_null, literal, named, one_of
 from floorcast.functions.text import clean_text
 from floorcast.operators.frames import union_all, with_expressions
-from floorcast.operators.keyed import first_per_key, without_keys
+from floorcast.operators.keyed import first_per_key, look_up, without_keys
 
 IS_COMPLETE = f"(status <=> '{ALL_COMPLETE}')"
 IS_OPEN = one_of("status", (CRAWLING, FEATURES_COMPLETE))
@@ -99,7 +99,7 @@ def due_tasks(register: DataFrame, run_date: date) -> DataFrame:
 def set_status(register: DataFrame, auctions: DataFrame, status: str) -> DataFrame:
     """Give every register row of the given distinct auctions a new status."""
     updates = auctions.selectExpr(*KEY, f"{literal(status)} AS _new_status")
-    joined = register.join(updates, list(KEY), "left")
+    joined = look_up(register, updates, KEY)
     updated = with_expressions(joined, status="coalesce(_new_status, status)")
     return updated.selectExpr(*register.columns)
 

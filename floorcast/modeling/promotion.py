@@ -42,6 +42,7 @@ def _successions(log: DataFrame) -> DataFrame:
 
     Promotion depends on all earlier promotions, so it is a fold. But a positive error can win
     only if it is the lowest so far, in its month and overall; just those records are folded.
+    The log gains three rows per training, so it does not grow with the number of auctions.
     """
     contenders = log.where(is_finite("recorded_rmse"))
     for scope in ("label_name, trunc(date(trained_at), 'month')", "label_name"):

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcast.functions.sql import aggregates, literal, struct_of
+from floorcast.operators.execution import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key outside this many most frequent ones holds too small a share of the rows to matter.
+_MAX_SALTED_KEYS = 10_000
+
 
 def _pick(
     frame: DataFrame, key: Sequence[str], pick_by: str, order: Sequence[str], extra: dict[str, str]
@@ -55,6 +59,35 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+def look_up(
+    frame: DataFrame, lookup: DataFrame, key: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join a narrow frame with one row per key to a frame whose keys may be very uneven.
+
+    Up to `max_rows`, the lookup is broadcast. Beyond that the rows of the most frequent keys are
+    salted across tasks, and only those keys' lookup rows are repeated to meet them.
+    """
+    if lookup.count() <= max_rows:
+        return frame.join(F.broadcast(lookup), list(key), "left")
+    key_hash = f"xxhash64({', '.join(key)}) AS _key_hash"
+    frequent = materialize(
+        frame.selectExpr(key_hash)
+        .groupBy("_key_hash")
+        .agg(*aggregates(_salts=f"ceil(count(*) / {max_rows})"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_SALTED_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
+        return marked.fillna({"_salts": 1}).selectExpr(*side.columns, f"{salt} AS _salt")
+
+    dealt = salted(frame, f"pmod(xxhash64({', '.join(frame.columns)}), _salts)")
+    repeated = salted(lookup, "explode(sequence(0, _salts - 1))")
+    return dealt.join(repeated, [*key, "_salt"], "left").drop("_salt")
+
+
 def key_prefilter(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Transform:
     """A transform that drops rows of other keys during the scan, as far as that takes no shuffle.
 

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES, focus_
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.operators.execution import cached, concurrently, materialize, run_together
 from floorcast.operators.frames import union_all
-from floorcast.operators.keyed import broadcast_if_small, without_keys
+from floorcast.operators.keyed import without_keys
 from floorcast.sources.auction_feed import current_notices, live_ipos, notice_entries
 from floorcast.sources.fetches import rejected
 from floorcast.sources.landing import AUCTION_PAYLOADS, BID_INFO, LISTED_BARS, Landing
@@ -124,8 +125,4 @@ class Collection:
 
     def _advance(self, transaction: Transaction, auctions: DataFrame, status: str) -> None:
         self.announce(advancing(status))
-
-        def update(rows: DataFrame, keys: DataFrame) -> DataFrame:
-            return lifecycle.set_status(rows, broadcast_if_small(keys), status)
-
-        transaction.merge(REGISTER, auctions, update)
+        transaction.merge(REGISTER, auctions, partial(lifecycle.set_status, status=status))

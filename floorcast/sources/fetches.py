@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions import html
 from floorcast.functions.sql import literal, named
-from floorcast.operators.execution import spread
+from floorcast.operators.execution import even_out
 from floorcast.operators.frames import evaluate_once, union_all
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources import landing
@@ -44,7 +44,7 @@ def with_verdict(fetches: DataFrame, table: Table) -> DataFrame:
         verdict = f"coalesce({_unanswered('html')}, if({has_data}, 'ok', 'empty'))"
     else:
         entries = FEED_ENTRIES if table is landing.AUCTION_PAYLOADS else PRICE_ENTRIES
-        fetches = read_members(spread(fetches), entries=entries)
+        fetches = read_members(even_out(fetches), entries=entries)
         verdict = f"""coalesce({_unanswered("body")}, CASE
             WHEN NOT complete THEN 'malformed'
             WHEN array_size(entries) > 0 THEN 'ok'

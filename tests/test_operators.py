@@ -23,6 +23,7 @@ def scattered(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "13")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     return session
 
@@ -55,6 +56,17 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
     assert keyed.broadcast_if_small(keys, max_rows=2) is not keys
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_the_hot_keys(scattered):
+    frame = scattered.range(900).selectExpr("array(0, id, NULL)[int(id % 3)] AS k", "id")
+    lookup = scattered.range(0, 900, 2).selectExpr("id AS k", "-id AS v")
+    expected = rows(frame.join(lookup, "k", "left"))
+    assert rows(keyed.look_up(frame, lookup, ["k"])) == expected
+    salted = keyed.look_up(frame, lookup, ["k"], max_rows=20)
+    assert rows(salted) == expected
+    placed = rows(salted, "k", "spark_partition_id()")
+    assert all(len({task for k, task in placed if k == hot}) > 4 for hot in (0, None))
+
+
 def test_numbering_cuts_a_crowded_value_across_tasks(scattered):
     frame = scattered.range(3000).selectExpr("if(id % 2 = 0, 7, id % 20) AS day", "id")
     numbered, total = number_rows(frame, ["day", "id"], where="nullif(id % 3, 2) = 0")

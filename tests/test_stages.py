@@ -10,10 +10,12 @@ from floorcast.columns import KEY, LABELS
 from floorcast.dashboard import Dashboard
 from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES
 from floorcast.modeling.budget import Budget
+from floorcast.modeling.splits import Split
 from floorcast.plans import train as training_stage
 from floorcast.plans.champions import champion_of
 from floorcast.plans.collect import Collection, advancing, storing
 from floorcast.plans.daily import STAGES, run_daily
+from floorcast.plans.predict import predict
 from floorcast.plans.recovery import WORST_MOMENTS, Stopped, stop_before
 from floorcast.queries.inputs import RUN_DATE
 from floorcast.sources import landing as landed
@@ -132,6 +134,22 @@ def test_a_young_market_is_processed_but_neither_trained_on_nor_predicted(landin
     assert not snapshot.has(catalog.BACKTEST)
 
 
+def test_without_open_auctions_the_results_are_emptied_and_the_backtest_runs(trained, warehouse):
+    table = trained.read(catalog.ALL_FEATURES)
+    split = Split(table, *(table.where(f"split = '{part}'").count() for part in ("train", "test")))
+    training_stage.fit_missing_models(split, warehouse, TINY)
+    for shown in (table, table.where("split != 'predict'")):
+        warehouse.replace({catalog.ALL_FEATURES: shown})
+        predict(warehouse)
+        for label in LABELS:
+            results = warehouse.read(catalog.results_of(label))
+            assert rows(results, *KEY) == rows(shown.where("split = 'predict'"), *KEY)
+        assert warehouse.read(catalog.BACKTEST).count() == split.train_rows + split.test_rows
+    version = warehouse.snapshot().version
+    training_stage.fit_missing_models(split, warehouse, TINY)
+    assert warehouse.snapshot().version == version
+
+
 def test_unknown_stages_are_refused(landing, warehouse):
     with pytest.raises(ValueError, match="deploy"):
         run_daily(landing, warehouse, RUN_DATE, ["crawl", "deploy"])
