@@ -11,10 +11,18 @@ from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import Warehouse
 from tests import made_up
 
+# The tests run thousands of tiny jobs, each of which would allocate buffers of many megabytes.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
