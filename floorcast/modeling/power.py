@@ -24,6 +24,10 @@ LAMBDA_TOLERANCE = 1e-4
 _FIRST_LAMBDAS = (-4.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 4.0)
 
 
+def _power(power_lambda: float, sign: float) -> float:
+    return power_lambda if sign > 0 else 2 - power_lambda
+
+
 def _grow(magnitude: str, power: float) -> str:
     return f"expm1({literal(power)} * {magnitude}) / {literal(power)}" if power else magnitude
 
@@ -43,20 +47,38 @@ class PowerFit:
     fit_mean: float
     fit_std: float
     log_likelihood: float
+    centre: float = 0.0
+    """The magnitude m that transforms to the mean, if it is known.
+
+    Far from zero a negative power squeezes all values against one limit, so that subtracting the
+    mean would leave only rounding noise. Measuring from the centre gives that difference directly.
+    """
 
     def forward(self, value: str) -> str:
         """The expression that transforms and standardises a value."""
-        positive = _grow(f"log1p({value})", self.power_lambda)
-        negative = _grow(f"log1p(-({value}))", 2 - self.power_lambda)
-        transformed = f"if({value} >= 0, {positive}, -({negative}))"
-        return f"(({transformed} - {literal(self.fit_mean)}) / {literal(self.fit_std)})"
+
+        def deviation(sign: int) -> str:
+            power, origin, scale, shift = self._branch(sign)
+            return f"{scale} * {_grow(f'(log1p(abs({value})) - {origin})', power)} - {shift}"
+
+        return f"(if({value} >= 0, {deviation(1)}, {deviation(-1)}) / {literal(self.fit_std)})"
 
     def inverse(self, value: str) -> str:
         """The expression that undoes `forward`; null outside the range of the transform."""
-        transformed = f"(({value}) * {literal(self.fit_std)} + {literal(self.fit_mean)})"
-        positive = _shrink(transformed, self.power_lambda)
-        negative = _shrink(f"(-{transformed})", 2 - self.power_lambda)
-        return f"if({transformed} >= 0, expm1({positive}), -expm1({negative}))"
+        deviation = f"({value}) * {literal(self.fit_std)}"
+
+        def size(sign: int) -> str:
+            power, origin, scale, shift = self._branch(sign)
+            return f"expm1({origin} + {_shrink(f'({deviation} + {shift}) / {scale}', power)})"
+
+        return f"if({deviation} + {literal(self.fit_mean)} >= 0, {size(1)}, -{size(-1)})"
+
+    def _branch(self, sign: int) -> tuple[float, str, str, str]:
+        """For one sign of x, the terms of: transform - mean = scale * grow(m - origin) - shift."""
+        power = _power(self.power_lambda, sign)
+        origin = self.centre if sign * self.fit_mean > 0 else 0.0
+        scale, shift = sign * math.exp(power * origin), 0.0 if origin else self.fit_mean
+        return power, literal(origin), literal(scale), literal(shift)
 
 
 class PowerTransforms:
@@ -96,9 +118,8 @@ class PowerTransforms:
 class _Search:
     """The state of the search for one column's lambda.
 
-    Far from zero a negative power squeezes all values against one limit, and their variance
-    drowns in rounding. So the tasks measure magnitudes from `anchor`, the point of the column's
-    range nearest to zero, and the exact scale and shift are put back here.
+    To keep the variance from drowning in rounding, the tasks measure magnitudes from `anchor`, the
+    point of the column's range nearest to zero. The exact scale and shift are put back here.
     """
 
     column: str
@@ -117,20 +138,21 @@ class _Search:
 
     def record(self, moments: Row) -> None:
         exponent = moments.exponent
-        sign, power = (1, exponent) if self.anchor >= 0 else (-1, 2 - exponent)
-        magnitude = self.anchor_magnitude
+        sign, distance = math.copysign(1, self.anchor or moments.mean), abs(moments.mean)
+        power, magnitude = _power(exponent, sign), self.anchor_magnitude
         try:
             scale = math.exp(power * magnitude)
             grown = math.expm1(power * magnitude) / power if power else magnitude
             mean = sign * grown + scale * moments.mean
+            centre = magnitude + (math.log1p(power * distance) / power if power else distance)
             std = scale * math.sqrt(moments.variance)
             likelihood = (exponent - 1) * moments.signed_logs - self.value_count * math.log(std)
         except (OverflowError, ValueError):
-            mean = std = likelihood = math.nan
+            mean = centre = std = likelihood = math.nan
         if not math.isfinite(likelihood + mean):
             likelihood = -math.inf
         self.tried[exponent] = PowerFit(
-            self.column, self.value_count, exponent, mean, std, likelihood
+            self.column, self.value_count, exponent, mean, std, likelihood, centre
         )
 
     def next_lambdas(self, tolerance: float) -> list[float]:

@@ -102,7 +102,7 @@ def skew_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def power_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored Yeo-Johnson fit of every skewed feature and label, from training rows only."""
     transforms = Preparation(full_split(Landing(spark, data_dir), run_date)).transforms
-    return stored(POWER_FITS, transforms.to_frame(spark))
+    return stored(POWER_FITS, transforms.to_frame(spark)).drop("centre")
 
 
 def power_transform(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -158,7 +158,7 @@ POWER_FITS = Table(
     {
         "column_name": "string",
         "value_count": "bigint",
-        **typed("double", "power_lambda", "fit_mean", "fit_std", "log_likelihood"),
+        **typed("double", "power_lambda", "fit_mean", "fit_std", "log_likelihood", "centre"),
     },
     key=("column_name",),
 )

@@ -14,7 +14,6 @@ from tests import made_up
 # The tests run thousands of tiny jobs, each of which would allocate buffers of many megabytes.
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
     "spark.broadcast.blockSize": "256k",
     "spark.buffer.pageSize": "1m",
 }

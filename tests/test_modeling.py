@@ -113,6 +113,18 @@ def test_fitted_powers_are_the_likeliest_wherever_they_lie(spark):
     assert PowerTransforms.from_frame(transforms.to_frame(spark)).fits == transforms.fits
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_values_far_from_zero_stay_apart_under_a_negative_power(spark, sign):
+    volumes = sign * (3e6 + 2e5 * np.random.default_rng(10).lognormal(size=200))
+    frame = doubles(spark, x=volumes)
+    transforms = fit_power_transforms(frame, ["x"])
+    assert transforms.fits["x"].fit_std < 1e-20
+    both = transforms.apply(frame).selectExpr("x", transforms.inverse("x", "x")).collect()
+    there, back = np.array(both, dtype=float).T
+    np.testing.assert_allclose([there.mean(), there.std()], [0, 1], atol=1e-9)
+    np.testing.assert_allclose(back, volumes)
+
+
 @pytest.mark.parametrize("power", [-1.5, 0.0, 0.7, 2.0, 3.5])
 def test_the_inverse_undoes_the_transform(spark, power):
     transforms = PowerTransforms([PowerFit("x", 5, power, 0.3, 1.7, 0.0)])
