@@ -15,6 +15,7 @@ from floorcast.dashboard import Dashboard
 from floorcast.modeling.budget import FULL, QUICK, Budget
 from floorcast.plans.daily import STAGES, run_daily
 from floorcast.queries.directory import QUERIES
+from floorcast.queries.inputs import RUN_DATE
 from floorcast.session import build_session
 from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import Warehouse
@@ -113,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     query = command("query", _query, landing, output)
-    query.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD")
+    query.add_argument("--run-date", type=date.fromisoformat, help=f"by default {RUN_DATE}")
     _offer(query, QUERIES)
     return parser
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from floorcast.columns import ALL_COMPLETE, CRAWLING, FEATURES_COMPLETE, KEY, NOTICE_TYPES
 from floorcast.functions.sql import any_null, literal, named, one_of
 from floorcast.functions.text import clean_text
+from floorcast.operators.execution import materialize
 from floorcast.operators.frames import union_all, with_expressions
 from floorcast.operators.keyed import first_per_key, look_up, without_keys
 
@@ -106,5 +107,6 @@ def set_status(register: DataFrame, auctions: DataFrame, status: str) -> DataFra
 
 def advance_statuses(register: DataFrame, run_date: date) -> DataFrame:
     """Apply both of a day's status changes in order; an old auction may pass through both."""
-    register = set_status(register, with_final_features(register, run_date), FEATURES_COMPLETE)
-    return set_status(register, due_for_labels(register, run_date), ALL_COMPLETE)
+    started = materialize(with_final_features(register, run_date))
+    register = set_status(register, started, FEATURES_COMPLETE)
+    return set_status(register, materialize(due_for_labels(register, run_date)), ALL_COMPLETE)

@@ -256,6 +256,23 @@ class Warehouse:
         if transaction.manifest != before.manifest:
             self._publish(before.manifest, transaction.manifest)
 
+    def unused_folders(self) -> list[str]:
+        """The table writes that the latest version does not use, for a retention job to expire.
+
+        They include the writes of jobs that are still running, and those that open snapshots read.
+        """
+        tables = self.snapshot().manifest["tables"]
+        used = {
+            "/".join(folder.split("/")[:2])
+            for entry in tables.values()
+            for folders in entry["partitions"].values()
+            for folder in folders
+        }
+        written = {
+            f"{name}/{write}" for name in tables for write in self.files.names_in(self.path(name))
+        }
+        return sorted(map(self.path, written - used))
+
     def _publish(self, before: Manifest, after: Manifest) -> None:
         with _PUBLISHING:
             latest = self.snapshot()

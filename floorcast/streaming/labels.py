@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorcast.features.labels import FIRST_BAR_ORDER, auction_outcomes
+from floorcast.features.labels import FIRST_BAR_ORDER, GRACE_DAYS, auction_outcomes
+from floorcast.operators.execution import materialize
+from floorcast.operators.keyed import key_prefilter
 from floorcast.sources.landing import LISTED_BARS, Landing
 from floorcast.storage.catalog import OUTCOMES
 from floorcast.storage.warehouse import Transaction, Warehouse
 from floorcast.streaming.runner import start_stream
 
 
+def _listed_shortly_before(listed: DataFrame, bars: DataFrame) -> DataFrame:
+    """The auctions that a batch's days can matter to, so that all others are not shuffled."""
+    days = bars.select("trade_date").distinct()
+    listing_dates = days.selectExpr(
+        f"explode(sequence(date_sub(trade_date, {GRACE_DAYS}), trade_date)) AS listing_date"
+    )
+    return listed.transform(key_prefilter(materialize(listing_dates)))
+
+
 def follow_listed_bars(
     inbox: Landing, listed: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -23,7 +34,7 @@ def follow_listed_bars(
         transaction.create(OUTCOMES)
 
     def handle(transaction: Transaction, bars: DataFrame) -> None:
-        labelled = auction_outcomes(listed, bars).where("bar_id IS NOT NULL")
-        transaction.upsert_latest(OUTCOMES, labelled, FIRST_BAR_ORDER)
+        outcomes = auction_outcomes(_listed_shortly_before(listed, bars), bars)
+        transaction.upsert_latest(OUTCOMES, outcomes.where("bar_id IS NOT NULL"), FIRST_BAR_ORDER)
 
     return start_stream(inbox.stream(LISTED_BARS), warehouse, "labels", handle, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorcast.features.prices import price_features, with_look_back
-from floorcast.operators.execution import materialize
+from floorcast.operators.execution import materialize, run_together
 from floorcast.operators.keyed import key_prefilter, without_keys
 from floorcast.operators.temporal import join_within_dates
 from floorcast.sources.landing import PRICE_PAYLOADS, Landing, fetch_order
@@ -16,9 +16,16 @@ from floorcast.storage.warehouse import Transaction, Warehouse
 from floorcast.streaming.runner import start_stream
 
 
+def _touched_by(bars: DataFrame, auctions: DataFrame) -> DataFrame:
+    """The auctions into whose look-back one of the bars falls."""
+    candidates = auctions.transform(key_prefilter(bars.select("code").distinct()))
+    sessions = bars.select("code", "trade_date")
+    touched = join_within_dates(with_look_back(candidates), sessions, "code", "left_semi")
+    return touched.select(*auctions.columns).distinct()
+
+
 def _recompute(transaction: Transaction, auctions: DataFrame) -> None:
     """Replace the auctions' stored features, reading only the periods and securities they need."""
-    auctions = materialize(auctions)
     ends = with_look_back(auctions).selectExpr("explode(array(first_day, last_day)) AS trade_date")
     periods = transaction.partitions_of(PRICE_BARS, ends)
     if periods:
@@ -38,13 +45,16 @@ def follow_prices(
         transaction.create(PRICE_BARS)
         transaction.create(PRICES)
         current = ["code", "bid_start", "asof_date"]
-        _recompute(transaction, without_keys(auctions, transaction.read(PRICES), current))
+        missing = without_keys(auctions, transaction.read(PRICES), current)
+        _recompute(transaction, materialize(missing))
 
     def handle(transaction: Transaction, payloads: DataFrame) -> None:
         arrived = materialize(price_bars(payloads))
-        transaction.upsert_latest(PRICE_BARS, arrived, fetch_order(PRICE_PAYLOADS))
-        sessions = arrived.select("code", "trade_date")
-        touched = join_within_dates(with_look_back(auctions), sessions, "code", "left_semi")
-        _recompute(transaction, touched.select(*auctions.columns).distinct())
+        _, touched = run_together(
+            warehouse.spark,
+            lambda: transaction.upsert_latest(PRICE_BARS, arrived, fetch_order(PRICE_PAYLOADS)),
+            lambda: materialize(_touched_by(arrived, auctions)),
+        )
+        _recompute(transaction, touched)
 
     return start_stream(inbox.stream(PRICE_PAYLOADS), warehouse, "prices", handle, interval)

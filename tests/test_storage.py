@@ -59,6 +59,15 @@ def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, warehouse, qu
     assert warehouse.snapshot().read(QUOTES, {"2024-01"}).inputFiles() == january_files
 
 
+def test_a_write_is_unused_only_once_all_its_partitions_are_superseded(warehouse, quotes):
+    warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0), ("a", MARCH, 2.0)), PLAIN: quotes()})
+    (first_write,) = Path(warehouse.path(QUOTES.name)).iterdir()
+    for day, unused in ((MARCH, []), (JANUARY, [str(first_write)])):
+        with warehouse.transaction() as transaction:
+            transaction.upsert(QUOTES, quotes(("a", day, 3.0)))
+        assert warehouse.unused_folders() == unused
+
+
 def test_rows_cannot_displace_a_partition_that_was_not_named(warehouse, quotes):
     warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0))})
     with pytest.raises(ValueError, match="2024-01"), warehouse.transaction() as transaction:
