@@ -2,40 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from floorcast.llm.arrays import offsets_of, owners_of, ranges, row_sums, window_hashes
+from floorcast.llm.arrays import combine, offsets_of, owners_of, ranges, to_binaries, window_hashes
+
+_LANE = 8
+_LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE + 1)], np.uint64)
+_MAX_VECTORISED_BYTES = 8 * _LANE
 
 
 def word_count(text: str) -> str:
     """SQL for the number of words in a text; 0 for null."""
-    return rf"bigint(coalesce(regexp_count({text}, '[^\\x20\\x09-\\x0D]+'), 0))"
+    return rf"bigint(coalesce(regexp_count({text}, r'[^\x20\x09-\x0D]+'), 0))"
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of the texts as a ragged array; a null text is empty."""
+    binary = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[binary.offset :][: len(binary) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def to_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Undo `bytes_of`."""
+    return to_binaries(data, bounds).view(pa.large_string())
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as a ragged array of positions in their shared vocabulary."""
+    """The words of several texts. Word i is `data[starts[i]:stops[i]]`.
+
+    `bounds` divides the bytes among the texts, and `offsets` the words.
+    """
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    data: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Split texts into words; a null text has none."""
-        parts = pc.ascii_split_whitespace(texts.fill_null(""))
-        encoded = parts.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        # White space at either end of a text leaves an empty part.
-        empty = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        offsets = offsets_of(pc.list_value_length(parts).to_numpy())
-        return cls(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
+    def of(cls, texts: pa.Array, breaks: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+        """Split texts into words, and also between the neighbouring bytes that `breaks` marks."""
+        data, bounds = bytes_of(texts)
+        inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        joined = np.zeros(len(data) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        if breaks:
+            joined[1:-1] &= ~breaks(data)
+        joined[bounds] = False
+        starts = np.flatnonzero(inside & ~joined[:-1])
+        stops = np.flatnonzero(inside & ~joined[1:]) + 1
+        return cls(data, bounds, starts, stops, starts.searchsorted(bounds))
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -49,13 +74,29 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same on every machine."""
-        spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self.codes]
+        """A 64-bit hash of each word. All words advance together, eight bytes at a time."""
+        padded = np.concatenate([self.data, np.zeros(_LANE, np.uint8)])
+        lanes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
+        sizes = self.stops - self.starts
+
+        def lane(words: np.ndarray | slice, skipped: int) -> np.ndarray:
+            left = np.minimum(sizes[words] - skipped, _LANE)
+            return lanes[self.starts[words] + skipped] & _LANE_MASKS[left]
+
+        hashes = combine(sizes.view(np.uint64), lane(slice(None), 0))
+        longer = np.flatnonzero(sizes > _LANE)
+        for skipped in range(_LANE, _MAX_VECTORISED_BYTES, _LANE):
+            hashes[longer] = combine(hashes[longer], lane(longer, skipped))
+            longer = longer[sizes[longer] > skipped + _LANE]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])
+        return hashes
 
-    def total(self, per_word: pa.Array) -> np.ndarray:
-        """Each text's sum of a count or flag that is given for the vocabulary."""
-        return row_sums(per_word.to_numpy(zero_copy_only=False)[self.codes], self.offsets)
+    def spelled(self, words: np.ndarray) -> list[str]:
+        """The text of the words at these positions."""
+        sizes = self.stops[words] - self.starts[words]
+        texts = to_texts(self.data[ranges(self.starts[words], sizes)], offsets_of(sizes))
+        return texts.to_numpy(zero_copy_only=False).tolist()
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of `width` words within one text starts, and a hash of its words."""
