@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from floorcast.llm.arrays import offsets_of
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 # The word-level arrays made from a slice take some tens of times its size.
@@ -32,18 +34,24 @@ def expose_package(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
 
 
+def sized_slices(
+    batch: pa.RecordBatch, sizes: pa.Array, max_size: int, max_rows: int = SLICE_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose `sizes` add up to about `max_size`. No row is cut."""
+    before = offsets_of(sizes.fill_null(0).to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        stop = min(int(before.searchsorted(before[start] + max_size)), start + max_rows)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
+    batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about `max_bytes` of `text`. A longer text stays whole."""
+    """Cut batches into slices of about a megabyte of `text`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        start = 0
-        while start < batch.num_rows:
-            stop = min(int(np.searchsorted(before, before[start] + max_bytes)), start + max_rows)
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from sized_slices(batch, pc.binary_length(batch["text"]), SLICE_BYTES, max_rows)
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
