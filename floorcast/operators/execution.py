@@ -38,9 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """The path of a new folder under `parent`, or else under the checkpoint root."""
+    return f"{parent or checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
