@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorcast.llm import mixing, packing, token_store
+from floorcast.llm import (
+    jaccard,
+    language,
+    line_labels,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    substrings,
+    token_store,
+)
+from floorcast.llm.identifiers import KINDS
 from floorcast.llm.tokens import Vocabulary
 from floorcast.operators.execution import scratch_folder
 
@@ -14,6 +26,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+QUERY_EVERY = 100
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +48,43 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out fifth."""
+    documents = read_table(spark, folder, "documents")
+    model = language.fit_languages(documents.where(f"NOT ({HELD_OUT})"))
+    predicted = model.predict(documents.select("doc_id", "text"))
+    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "ambiguous")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The identifiers in each document, and every span that sanitising it changes."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pii.sanitise(documents, spans="spans").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"""sha2({listed("filter(spans, s -> s.kind != 'term')")}, 256) AS base_sha256""",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.RuleEnsemble:
+    """The rules learned from the labelled documents outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})")
+    return quality.fit_rules(read_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being of good quality, and whether that is enough to keep it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality_model(spark, folder).score(documents)
+    predicted = f"int(score >= {quality.KEEP_FROM}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
+
+
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(documents, vocabulary(), SEQUENCE_TOKENS)
@@ -46,9 +97,35 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_layout(read_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every one whose id is a multiple of 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where(f"vec_id % {QUERY_EVERY} = 0"), embeddings)
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     store = scratch_folder(spark, "tokens")
     token_store.write_tokens(read_table(spark, folder, "documents"), store, vocabulary())
     stored = token_store.read_tokens(spark, store)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    single_spaced = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+    digest = f"sha2({single_spaced}, 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.75 on five-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the rules keep it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    judged = line_labels.judge_documents(documents, line_labels.fit_line_model(documents))
+    return judged.drop("text", "content")
