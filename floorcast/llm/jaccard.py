@@ -106,9 +106,7 @@ def _probes(index: DataFrame) -> DataFrame:
     and for its deletions among whole segments. A unit costs the lengths of the lists read so far
     for its segment; the dearest units are left out, and uncontested ones cost nothing.
     """
-    look_ups = index.selectExpr(
-        "*", "explode(if(whole AND n_deleted > 0, array(true, false), array(true))) AS among_whole"
-    )
+    look_ups = index.selectExpr("*", "explode(array_distinct(array(true, NOT whole))) AS among_whole")
     priced = with_expressions(
         look_ups.repartition("doc_id", "band"),
         unit="if(whole AND among_whole, 1, 2)",
