@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates
-from floorcast.llm.arrays import combine, from_lists, owners_of, row_sums, to_lists
+from floorcast.llm import segment_index
+from floorcast.llm.arrays import combine, row_sums, to_lists
 from floorcast.llm.components import smallest_reachable
 from floorcast.llm.documents import one_row_per_id
 from floorcast.llm.screening import shared_segments
 from floorcast.llm.signatures import Scheme
-from floorcast.llm.tasks import Columns, map_batches, sized_slices, text_slices
+from floorcast.llm.tasks import Columns, map_batches, text_slices
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import broadcast_if_small
 
 _SHINGLES_PER_BUCKET = 1_000_000
-_SHINGLES_PER_SLICE = 100_000
-_ENTRY = (
-    "key long, whole boolean, doc_id long, component_id long, size long, band int, home boolean,"
-    " segment int, spare int"
+_DIGEST = (
+    "doc_id long, n_shingles long, name long, surname long, filled long, bands array<int>,"
+    " spares array<int>"
 )
 
 
 def _digests(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each set's size and 128-bit name, and its spare segments in each of its bands."""
+    """Each set's size and 128-bit name, its filled segments, and the spare ones in each band."""
     for part in text_slices(batches):
         shingles, offsets = scheme.shingle_sets(part["text"])
         segments = scheme.segments(shingles, offsets)
@@ -41,111 +40,66 @@ def _digests(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
             "n_shingles": np.diff(offsets),
             "name": row_sums(shingles.view(np.int64), offsets),
             "surname": row_sums(combine(shingles, 1).view(np.int64), offsets),
-            "band": to_lists(segments.band, entries),
-            "spare": to_lists(segments.spare(), entries),
+            "filled": row_sums(segments.filled, segments.offsets[entries]),
+            "bands": to_lists(segments.band, entries),
+            "spares": to_lists(segments.spare(), entries),
         }
 
 
-def _sets(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in text_slices(batches):
-        shingles, offsets = scheme.shingle_sets(part["text"])
-        yield {"doc_id": part["doc_id"], "shingles": to_lists(shingles.view(np.int64), offsets)}
+def _exact_classes(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """The `_digests`, with the smallest id that has the same non-empty set as `component_id`."""
+    digests = materialize(map_batches(texts, partial(_digests, scheme), _DIGEST))
+    name = ["name", "surname"]
+    holders = aggregates(original="min(doc_id)", copies="count(*)")
+    copied = digests.where("n_shingles > 0").groupBy(*name).agg(*holders).where("copies > 1")
+    joined = digests.join(copied.hint("rebalance"), name, "left")
+    classes = with_expressions(joined, component_id="coalesce(original, doc_id)")
+    return materialize(classes.drop(*copied.columns))
 
 
-def _entries(
-    scheme: Scheme, complete: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """The index rows of sets: their filled segments, or if `complete` all, with every deletion.
+def _suspects(texts: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:
+    """The distinct sets that may have a partner, each with a likely one.
 
-    In a complete index a segment offers two units, and a set looks only for partners up to its own
-    size; `spare` is how many of the units on offer it can leave out.
+    `merit` says how common a set's segments are. It is highest in the middle of a family.
     """
-    for batch in batches:
-        lengths = pc.list_value_length(batch["shingles"])
-        for part in sized_slices(batch, lengths, _SHINGLES_PER_SLICE):
-            shingles, offsets = from_lists(part["shingles"])
-            segments = scheme.segments(shingles.view(np.uint64), offsets)
-            sizes = np.diff(offsets)[segments.owner]
-            places = np.flatnonzero(segments.filled | complete)
-            keys, wholes, spare = segments.keys[places], len(places), segments.spare()
-            if complete:
-                places = np.append(places, segments.segment_of)
-                keys = np.append(keys, segments.deletion_keys())
-                partners = np.minimum(sizes, (1 << segments.band) - 1)
-                spare = 2 * np.diff(segments.offsets) - scheme.max_difference(sizes, partners) - 1
-            entry = owners_of(segments.offsets)[places]
-            yield {
-                "key": keys.view(np.int64),
-                "whole": np.arange(len(keys)) < wholes,
-                "doc_id": part["doc_id"].take(segments.owner[entry]),
-                "component_id": part["component_id"].take(segments.owner[entry]),
-                "size": sizes[entry],
-                "band": segments.band[entry],
-                "home": segments.home[entry],
-                "segment": places - segments.offsets[entry],
-                "spare": spare[entry],
-            }
-
-
-def _contested(sets: DataFrame, scheme: Scheme, complete: bool) -> DataFrame:
-    """The index rows whose key joins different components, with the lengths of the key's lists."""
-    entries = map_batches(sets, partial(_entries, scheme, complete), _ENTRY)
-    lengths = aggregates(
-        n_whole="count_if(whole)",
-        n_deleted="count_if(NOT whole)",
-        mixed="min(component_id) < max(component_id)",
+    [shingles] = classes.selectExpr("coalesce(sum(n_shingles), 0)").first()
+    shared = shared_segments(texts, scheme, buckets=1 + shingles // _SHINGLES_PER_BUCKET)
+    return materialize(
+        classes.where("doc_id = component_id")
+        .join(shared, "doc_id", "left")
+        .where("exists(arrays_zip(bands, spares), b -> coalesce(shared[b.bands], 0) > b.spares)")
+        .selectExpr(
+            "doc_id",
+            "coalesce(partner, doc_id) AS partner",
+            "coalesce(common, 0) / filled AS merit",
+            "array_min(spares) < 0 AS sparse",
+        )
+        .join(classes.selectExpr("doc_id AS partner", "component_id"), "partner")
+        .selectExpr("doc_id", "component_id AS partner", "merit", "sparse")
     )
-    lists = entries.groupBy("key").agg(*lengths).where("mixed AND n_whole > 0").drop("mixed")
-    return entries.join(lists.hint("rebalance"), "key")
-
-
-def _probes(index: DataFrame) -> DataFrame:
-    """Allocate each set's units to its cheapest segments, and list the look-ups that they need.
 
-    One unit looks for the segment among whole segments. A second also looks for it among deletions,
-    and for its deletions among whole segments. A unit costs the lengths of the lists read so far
-    for its segment; the dearest units are left out, and uncontested ones cost nothing.
-    """
-    look_ups = index.selectExpr("*", "explode(array_distinct(array(true, NOT whole))) AS among_whole")
-    priced = with_expressions(
-        look_ups.repartition("doc_id", "band"),
-        unit="if(whole AND among_whole, 1, 2)",
-        length="if(among_whole, n_whole - int(whole), n_deleted)",
-    ).selectExpr("*", "sum(length) OVER (PARTITION BY doc_id, band, segment ORDER BY unit) AS cost")
-    dearest = "dense_rank() OVER (PARTITION BY doc_id, band ORDER BY cost DESC, unit DESC, segment)"
-    chosen = with_expressions(priced, dearest=dearest).where("dearest > spare AND length > 0")
-    return chosen.selectExpr("key", "among_whole AS whole", "doc_id", "component_id", "size")
 
+def _sets_of(texts: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in text_slices(batches):
+            shingles, offsets = scheme.shingle_sets(part["text"])
+            lists = to_lists(shingles.view(np.int64), offsets)
+            yield {"doc_id": part["doc_id"], "merit": part["merit"], "shingles": lists}
 
-def _candidates(index: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs from different components in which a probe of the larger set finds the smaller.
+    wanted = texts.join(broadcast_if_small(suspects.select("doc_id", "merit")), "doc_id")
+    sets = map_batches(wanted, shingle, "doc_id long, merit double, shingles array<long>")
+    return with_expressions(materialize(sets), component_id="doc_id")
 
-    A probe first meets the components in a list, so it never walks the members of its own.
-    """
-    listed = index.where("home").selectExpr(
-        "key", "whole", "doc_id AS partner", "component_id AS other", "size AS partner_size"
-    )
-    components = listed.select("key", "whole", "other").distinct()
-    shared, whole = threshold.as_integer_ratio()
-    return (
-        _probes(index)
-        .join(components, ["key", "whole"])
-        .where("other != component_id")
-        .join(listed, ["key", "whole", "other"])
-        .where("partner_size < size OR partner_size = size AND partner < doc_id")
-        .where(f"{whole} * partner_size >= {shared} * size")
-        .select("doc_id", "partner")
-    )
 
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The two components of each pair whose sets really are similar enough."""
+def _link(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Verify pairs on their whole sets, and give the new root of each component that this merges."""
     others = sets.selectExpr("doc_id AS partner", "component_id AS other", "shingles AS others")
-    shared, whole = threshold.as_integer_ratio()
+    distinct = pairs.select("doc_id", "partner").where("doc_id != partner").distinct()
+    apart = distinct.join(sets, "doc_id").join(others, "partner").where("component_id != other")
+    shared, whole = scheme.threshold.as_integer_ratio()
     overlap = f"{whole + shared}L * size(array_intersect(shingles, others))"
-    both = pairs.distinct().join(sets, "doc_id").join(others, "partner")
-    similar = both.where(f"{overlap} >= {shared}L * (size(shingles) + size(others))")
-    return similar.select("component_id", "other")
+    similar = apart.where(f"{overlap} >= {shared}L * (size(shingles) + size(others))")
+    return smallest_reachable(similar.select("component_id", "other"))
 
 
 def _merged(frame: DataFrame, roots: DataFrame) -> DataFrame:
@@ -155,44 +109,15 @@ def _merged(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return with_expressions(moved, component_id="coalesce(root, component_id)").drop("root")
 
 
-def _exact_classes(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """The `_digests`, with the smallest id that has the same non-empty set as `component_id`."""
-    schema = "doc_id long, n_shingles long, name long, surname long, band array<int>, spare array<int>"
-    digests = materialize(map_batches(texts, partial(_digests, scheme), schema))
-    name = ["name", "surname"]
-    counted = digests.where("n_shingles > 0").groupBy(*name)
-    copied = counted.agg(*aggregates(original="min(doc_id)", copies="count(*)")).where("copies > 1")
-    classes = digests.join(copied.hint("rebalance"), name, "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(original, doc_id) AS component_id", "band", "spare"
-    )
-    return materialize(classes)
-
-
-def _suspects(texts: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct sets that may have a partner, each with its likeliest ones."""
-    [shingles] = classes.selectExpr("coalesce(sum(n_shingles), 0)").first()
-    shared = shared_segments(texts, scheme, buckets=1 + shingles // _SHINGLES_PER_BUCKET)
-    originals = classes.selectExpr("doc_id AS partner", "component_id AS original")
-    return materialize(
-        classes.where("doc_id = component_id")
-        .selectExpr("doc_id", "inline(arrays_zip(band, spare))")
-        .join(shared, ["doc_id", "band"], "left")
-        .where("coalesce(shared, 0) > spare")
-        .selectExpr("doc_id", "coalesce(partner, doc_id) AS partner")
-        .join(originals, "partner")
-        .selectExpr("doc_id", "original AS partner")
-    )
-
-
 def similarity_classes(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Per document, `n_shingles` and `component_id`, the smallest id that links lead to from it.
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at least
     `threshold`. The classes are exact, as far as 64-bit shingle hashes are; see `signatures` for
-    the filter. Equal sets are merged first, and `screening` rules out those without a partner. Each
-    of the rest is verified against its likeliest partner, which joins groups of near copies with
-    work in proportion to their size. The full index of segments and deletions then finds every
-    link between the components so far; links inside one are never listed.
+    the filter. Equal sets are merged first, and `screening` rules out those without a partner. The
+    rest are verified against a few likely partners, which joins groups of near copies with work
+    in proportion to their size. The full `segment_index` then finds every link between the
+    components so far; links inside one are never listed.
 
     A null text, or one without words, has no shingles and links with nothing. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
@@ -201,25 +126,23 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.75, width: int
     texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")
     classes = _exact_classes(texts, scheme)
     suspects = _suspects(texts, classes, scheme)
+    sets = _sets_of(texts, suspects, scheme)
+    merges = [_link(suspects, sets, scheme)]
+    sets = _merged(sets, merges[-1])
 
-    wanted = texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi")
-    shingled = map_batches(wanted, partial(_sets, scheme), "doc_id long, shingles array<long>")
-    sets = with_expressions(materialize(shingled), component_id="doc_id")
-    likely = smallest_reachable(_verified(suspects.where("partner < doc_id"), sets, scheme.threshold))
-    sets = _merged(sets, likely)
+    unsettled = materialize(segment_index.unsettled(sets, scheme))
+    # A set with fewer filled segments than units can have a partner without sharing any.
+    remaining = unsettled.select("doc_id").union(suspects.where("sparse").select("doc_id"))
+    sets = materialize(sets.join(broadcast_if_small(remaining), "doc_id", "left_semi"))
+    merges.append(_link(unsettled, sets, scheme))
+    sets = _merged(sets, merges[-1])
 
-    # Segments shared only within a component are now free too, which rules out more sets.
-    contested = _contested(sets, scheme, complete=False).groupBy("doc_id", "band", "spare").count()
-    unsettled = materialize(contested.where("count > spare").select("doc_id"))
-    sparse = classes.where("exists(spare, segments -> segments < 0)").select("doc_id")
-    sets = materialize(sets.join(broadcast_if_small(unsettled.union(sparse)), "doc_id", "left_semi"))
-    index = materialize(_contested(sets, scheme, complete=True))
-    rest = smallest_reachable(_verified(_candidates(index, scheme.threshold), sets, scheme.threshold))
-    return _merged(_merged(classes, likely), rest).select("doc_id", "n_shingles", "component_id")
+    merges.append(_link(segment_index.candidates(sets, scheme), sets, scheme))
+    return reduce(_merged, merges, classes).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """Of each of the `similarity_classes`, the document with the smallest id, with all its columns."""
+    """Of each of the `similarity_classes`, the row with the smallest id, with all its columns."""
     unique = one_row_per_id(documents)
     later = similarity_classes(unique, threshold, width).where("component_id < doc_id")
     copies = broadcast_if_small(materialize(later.select("doc_id")))

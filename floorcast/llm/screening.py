@@ -16,12 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates
-from floorcast.llm.arrays import combine, from_lists, owners_of, ranges, run_offsets, to_lists
+from floorcast.llm.arrays import (
+    combine,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    to_lists,
+)
 from floorcast.llm.signatures import Scheme
 from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
 
 _SLICES_PER_FLUSH = 8
 _CROWD = 8
+# No set is in this band, so a delegate's posting adds nothing to the counts of its set.
+_DELEGATE_BAND = 0
 
 
 def _keys_of(scheme: Scheme, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,15 +44,16 @@ def _keys_of(scheme: Scheme, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
 def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The postings of all non-empty segments, as one row per bucket for every few megabytes of text.
 
-    Postings that already form a crowd here are salted, and only one of them also goes to the key's
-    own bucket. That one may be counted twice, and keys are cut to 32 bits within their bucket;
-    either can only keep a set that might have been ruled out.
+    Postings that already form a crowd here are salted, and only a delegate goes to the key's own
+    bucket. Keys are cut to 32 bits within their bucket, which at worst keeps a set that might have
+    been ruled out.
     """
     for parts in batched(text_slices(batches), _SLICES_PER_FLUSH):
         keys, ids, bands = map(np.concatenate, zip(*(_keys_of(scheme, part) for part in parts)))
         source = np.argsort(keys, kind="stable")
         runs = run_offsets(keys[source])
         crowds = np.flatnonzero(np.diff(runs) > _CROWD)
+        bands = np.append(bands[source], np.full(len(crowds), _DELEGATE_BAND, np.int8))
         source = np.append(source, source[runs[crowds]])
         keys = keys[source]
         crowded = ranges(runs[crowds], np.diff(runs)[crowds])
@@ -55,7 +66,7 @@ def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -
             "bucket": bucket[order[rows[:-1]]],
             "keys": to_lists(keys[order].astype(np.int32), rows),
             "ids": to_lists(ids[source[order]], rows),
-            "bands": to_lists(bands[source[order]], rows),
+            "bands": to_lists(bands[order], rows),
         }
 
 
@@ -64,24 +75,34 @@ def _count_shared(bucket: pa.Table) -> Columns:
     keys, ids, bands = (from_lists(bucket[name])[0] for name in ("keys", "ids", "bands"))
     order = np.argsort(keys)
     holders = np.diff(run_offsets(keys[order]))
-    shared = order[np.repeat(holders > 1, holders)]
-    runs = run_offsets(keys[shared])
-    partner = np.repeat(np.minimum.reduceat(ids[shared], runs[:-1]), np.diff(runs))
-    hits = pa.table({"doc_id": ids[shared], "band": bands[shared], "partner": partner})
-    counted = hits.group_by(hits.column_names, use_threads=False).aggregate([([], "count_all")])
-    return dict(zip([*hits.column_names, "shared"], (c.combine_chunks() for c in counted.columns)))
+    shared, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
+    firsts = np.minimum.reduceat(ids[shared], offsets_of(holders)[:-1])
+    key = {"doc_id": ids[shared], "band": bands[shared], "partner": np.repeat(firsts, holders)}
+    common = np.repeat(1 - 1 / holders, holders) * (key["band"] != _DELEGATE_BAND)
+    hits = pa.table(key | {"common": common})
+    sums = hits.group_by(list(key), False).aggregate([("common", "count"), ("common", "sum")])
+    return dict(zip([*key, "shared", "common"], (part.combine_chunks() for part in sums.columns)))
 
 
 def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame:
-    """Per document and band: at most how many segments are `shared`, and a likely `partner`.
+    """For each document that shares a segment, at most how many are `shared`, as a map by band.
 
-    The partner is the earlier document that is the first holder of most of them, or null.
+    `partner` is the earlier document that is the first holder of most of them, or null. `common`
+    counts them too, but gives a segment with n holders the weight 1 - 1/n.
     """
     packed = "bucket long, keys array<int>, ids array<long>, bands array<tinyint>"
     postings = map_batches(texts, partial(_postings, scheme, buckets), packed)
-    counts = map_groups(
-        postings, ["bucket"], _count_shared, "doc_id long, band int, partner long, shared long"
+    counted = "doc_id long, band int, partner long, shared long, common double"
+    sums = {"shared": "sum(shared)", "common": "sum(common)"}
+    likeliest = {"partner": "max_by(partner, if(partner < doc_id, shared, NULL))"}
+    by_band = {"shared": "map_from_entries(collect_list(struct(band, shared)))"}
+    return (
+        map_groups(postings, ["bucket"], _count_shared, counted)
+        .groupBy("doc_id", "band", "partner")
+        .agg(*aggregates(**sums))
+        .repartition("doc_id")
+        .groupBy("doc_id", "band")
+        .agg(*aggregates(**sums | likeliest))
+        .groupBy("doc_id")
+        .agg(*aggregates(**sums | likeliest | by_band))
     )
-    votes = counts.groupBy("doc_id", "band", "partner").agg(*aggregates(shared="sum(shared)"))
-    likeliest = "max_by(partner, if(partner < doc_id, shared, NULL))"
-    return votes.groupBy("doc_id", "band").agg(*aggregates(shared="sum(shared)", partner=likeliest))
