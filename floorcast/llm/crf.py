@@ -49,19 +49,22 @@ class ChainField:
         features: np.ndarray,
         labels: np.ndarray,
         offsets: np.ndarray,
-        penalty: float = 1e-4,
+        weight_penalty: float = 1e-5,
+        transition_penalty: float = 2e-3,
         steps: int = 80,
     ) -> ChainField:
         """Maximise the likelihood of the known labels of ragged sequences, summing over the rest.
 
         The gradient is what is expected with the known labels held fixed, less what is without.
+        Transitions are penalised more, so that they sway doubtful positions but not clear ones.
         """
         lengths = np.diff(offsets)
         present = np.arange(lengths.max(initial=0))[:, None] < lengths
         rows = np.where(present, offsets[:-1] + np.arange(len(present))[:, None], 0)
         allowed = np.stack([labels[rows] != 1, labels[rows] != 0], axis=-1)
-        descent = Adam(np.zeros(features.shape[1] + 4), rate=0.25)
+        descent = Adam(np.zeros(features.shape[1] + 4), rate=0.5)
         weights, transitions = descent.values[:-4], descent.values[-4:].reshape(2, 2)
+        penalty = np.repeat([weight_penalty, transition_penalty], [len(weights), 4])
         for _ in range(steps if len(labels) else 0):
             half = np.exp(np.clip(features @ weights, -60, 60) / 2)[rows]
             emissions = np.stack([1 / half, half], axis=-1)

@@ -47,7 +47,7 @@ def line_features(lines: pa.Array, offsets: np.ndarray) -> dict[str, np.ndarray]
     return {
         "bias": np.ones(len(lines)),
         "length": np.minimum(np.log1p(words.counts) / np.log(50), 1),
-        "marks": np.minimum(share(marks, words.counts), 1),
+        "marks": np.minimum(share(2 * marks, words.counts), 1),
         "upper": share(characters["upper"], characters["word_chars"]),
         "digits": share(characters["digit"], characters["word_chars"]),
         "monotony": 1 - share(text_statistics.distinct_words(words), words.counts),
@@ -61,8 +61,8 @@ def line_features(lines: pa.Array, offsets: np.ndarray) -> dict[str, np.ndarray]
 def seed_labels(features: dict[str, np.ndarray]) -> np.ndarray:
     """Labels for the lines that leave no doubt. The model learns the rest from their neighbours."""
     long = features["length"] > 0.55
-    junk = (features["marks"] > 0.4) | (features["upper"] > 0.6) | (features["monotony"] > 0.8)
-    prose = features["sentence"] & (features["marks"] < 0.1) & ~features["repeated"]
+    junk = (features["marks"] > 0.8) | (features["upper"] > 0.6) | (features["monotony"] > 0.8)
+    prose = features["sentence"] & (features["marks"] < 0.2) & ~features["repeated"]
     doubtless = [features["notice"] | long & junk, long & prose]
     return np.select(doubtless, [BOILERPLATE, CONTENT], UNLABELLED)
 
