@@ -1,7 +1,10 @@
 """Strict reading of JSON response bodies that may be cut off, misshapen or not JSON at all.
 
 Spark stops reading after the first JSON value. A body is therefore parsed as the first element of
-an array, whose second element, an end mark, is reached only if nothing trails the body.
+an array, whose second element, an end mark, is reached only if nothing trails the body. The mark is
+the body's own hash, so no body can forge it.
+
+Spark would also respell numbers, so they are put in quotes before parsing and stay as written.
 """
 
 from __future__ import annotations
@@ -13,12 +16,24 @@ from pyspark.sql import DataFrame
 from floorcast.functions.sql import literal
 from floorcast.operators.frames import evaluate_once, with_expressions
 
-_MARKED_BODY = """concat('[', body, ',{"_end":true}]')"""
-_IS_OBJECT = "body RLIKE " + literal(r"\A[ \t\r\n]*+\{")
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UP_TO_A_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+_END_MARK = "string(xxhash64(body))"
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', '_corrupt')"""
 
 
+def _prefix_strings(json: str, old: str, new: str) -> str:
+    """Change what every string in a JSON text starts with, names included."""
+    pattern = f'"{old}({_STRING_CONTENT})"'
+    return f"""regexp_replace({json}, {literal(pattern)}, '"{new}$1"')"""
+
+
+def _elements(value: str) -> str:
+    return f"from_json({value}, 'array<string>')"
+
+
 @dataclass(frozen=True)
 class TextArray:
     """A member that holds an array of texts, or with `nested` an array of such arrays.
@@ -29,15 +44,11 @@ class TextArray:
     path: tuple[str, ...]
     nested: bool = False
 
-    @property
-    def data_type(self) -> str:
-        return "array<array<string>>" if self.nested else "array<string>"
-
     @property
     def field(self) -> str:
         """The member as a field in the schema of the body."""
         *parents, name = self.path
-        field = f"{name}: {self.data_type}"
+        field = f"{name}: {'array<array<string>>' if self.nested else 'array<string>'}"
         for parent in reversed(parents):
             field = f"{parent}: array<struct<{field}>>"
         return field
@@ -47,43 +58,52 @@ class TextArray:
             parsed = f"get({parsed}, 0).{name}"
         return parsed
 
-    def of_variant(self, parsed: str) -> str:
-        steps = "".join(f"[0].{name}" for name in self.path)
-        return f"try_variant_get({parsed}, '${steps}', '{self.data_type}')"
+    def of_text(self, json: str) -> str:
+        """The member in a valid object of any shape, read level by level.
+
+        Asked for a string, the parser gives a string's content, but the JSON text of anything else.
+        To tell the two apart, every string gets an underscore in front while it is being read.
+        """
+        value = _prefix_strings(json, "", "_")
+        for name in self.path:
+            elements = _elements(f"from_json({value}, '_{name} string')._{name}")
+            value = f"get({elements}, 0)"
+        cell = f"cell -> if(cell LIKE r'\\_%', substr(cell, 2), {_prefix_strings('cell', '_', '')})"
+        if self.nested:
+            return f"transform({elements}, entry -> transform({_elements('entry')}, {cell}))"
+        return f"transform({elements}, {cell})"
+
+
+def _parsed(*fields: str) -> str:
+    marked = f"""concat('{{"items":[', _json, ',{{"_end":"', {_END_MARK}, '"}}]}}')"""
+    schema = f"items array<struct<{', '.join([*fields, '_end: string'])}>>, _corrupt string"
+    return f"from_json({marked}, '{schema}', {_STRICT})"
+
+
+def _is_whole(parsed: str) -> str:
+    sound = f"{parsed}._corrupt IS NULL AND get({parsed}.items, 0) IS NOT NULL"
+    return f"({sound} AND get({parsed}.items, 1)._end <=> {_END_MARK})"
 
 
 def read_members(payloads: DataFrame, **members: TextArray) -> DataFrame:
     """Add `complete`, true if `body` is exactly one JSON object, and a column for each member.
 
     A member is null if it is absent or no array, or if the body is not complete. Numbers become
-    their digits, and an element of the wrong shape becomes null without harming its neighbours.
-
-    Only variants can do all that, but `from_json` is three times as fast. So a body is read again
-    as a variant just if `from_json` stumbled, or may have put a number in scientific notation.
+    their text, the last of a repeated name counts, and an element of the wrong shape becomes null
+    without harming its neighbours. Only a body that does not fit its schema is parsed again.
     """
-    fields = ", ".join(member.field for member in members.values())
-    schema = f"array<struct<{fields}, _end: boolean>>"
-    quick = {name: member.of_structs("_quick.items") for name, member in members.items()}
-    texts = (f"flatten({quick[name]})" if members[name].nested else quick[name] for name in members)
-    clean = " AND ".join(
-        [
-            "_quick._corrupt IS NULL AND get(_quick.items, 0) IS NOT NULL",
-            "get(_quick.items, 1)._end",
-            *(f"NOT contains(array_join({cells}, ''), 'E')" for cells in texts),
-        ]
-    )
-    enclosed = f"""concat('{{"items":', {_MARKED_BODY}, '}}')"""
     parsed = evaluate_once(
-        payloads, _quick=f"from_json({enclosed}, 'items {schema}, _corrupt string', {_STRICT})"
+        payloads,
+        _json=f"""regexp_replace(body, {literal(_UP_TO_A_NUMBER)}, '$1"$2"')""",
+        _typed=_parsed(*(member.field for member in members.values())),
     )
-    judged = with_expressions(parsed, _clean=f"({clean}) IS TRUE")
-    reread = evaluate_once(
-        judged, _variant=f"if(NOT _clean AND {_IS_OBJECT}, try_parse_json({_MARKED_BODY}), NULL)"
+    judged = evaluate_once(
+        with_expressions(parsed, _fits=_is_whole("_typed")), _bare=f"if(_fits, NULL, {_parsed()})"
     )
-    ended = "try_variant_get(_variant, '$[1]._end', 'boolean')"
     values = {
-        name: f"if(_clean, {quick[name]}, if({ended}, {member.of_variant('_variant')}, NULL))"
+        name: f"""CASE WHEN _fits THEN {member.of_structs("_typed.items")}
+                       WHEN complete THEN {member.of_text("_json")} END"""
         for name, member in members.items()
     }
-    read = with_expressions(reread, complete=f"(_clean OR {ended}) IS TRUE", **values)
-    return read.drop("_quick", "_clean", "_variant")
+    checked = with_expressions(judged, complete=f"_fits OR {_is_whole('_bare')}")
+    return with_expressions(checked, **values).drop("_json", "_typed", "_fits", "_bare")

@@ -45,6 +45,37 @@ def test_only_one_whole_json_object_is_complete(raw):
     assert {row.body: (row.complete, row.entries) for row in read} == expected
 
 
+@pytest.mark.parametrize("neighbour", ['["x"]', '["ACE"]', '"not an entry"', '"[1]"'])
+def test_cells_are_read_as_written_whatever_stands_beside_them(raw, neighbour):
+    cells = r'[1e3, 1234.0, 1234.50, -0, "7, 8]", "\"9\\", "_x", "", true, null]'
+    expected = ["1e3", "1234.0", "1234.50", "-0", "7, 8]", '"9\\', "_x", "", "true", None]
+    bodies = [
+        f'{{"data": [{cells}, {neighbour}]}}',
+        f'{{"n": 1, "n": 2, "data": 0, "data": [{cells}, {neighbour}]}}',
+    ]
+    payloads = raw(landed.AUCTION_PAYLOADS, *({"body": body} for body in bodies))
+    read = read_members(payloads, entries=fetches.FEED_ENTRIES).select("complete", "entries")
+    beside = json.loads(neighbour) if neighbour.startswith("[") else None
+    assert read.collect() == [(True, [expected, beside])] * 2
+
+
+def test_neither_a_forged_end_nor_a_quoted_number_makes_a_body_complete(raw):
+    ends = ['{"data": []},{"_end":true}', '{"data": []},{"_end":"0"}]}']
+    numbers = ["{1: 2}", '{"data": [[01]]}', '{"data": [[1.]]}', '{"data": [[+1]]}', '{"a": -}']
+    payloads = raw(landed.AUCTION_PAYLOADS, *({"body": body} for body in ends + numbers))
+    judged = fetches.with_verdict(payloads, landed.AUCTION_PAYLOADS)
+    assert rows(judged, "verdict") == [("malformed",)] * 7
+
+
+def test_a_number_with_an_exponent_is_no_plain_decimal(raw):
+    notice = '{"fields": ["證券代號", "最低投標價格(元)"], "data": [[1234.0, 1e3]]}'
+    entries = auction_feed.feed_entries(raw(landed.AUCTION_PAYLOADS, {"body": notice}))
+    assert rows(entries, "code", "floor_price") == [("1234.0", None)]
+    bar = '{"tables": [{"data": [["113/03/05", 1e3, 2, 3, 4, 5, 6]]}]}'
+    bars = price_bars(raw(landed.PRICE_PAYLOADS, {"code": "a", "body": bar}))
+    assert rows(bars, "shares", "amount") == [(0, 2)]
+
+
 def test_damaged_bodies_are_read_like_a_strict_parser_reads_them(raw):
     chance = random.Random(9)
     sound = '{"stat": "ok", "tables": [{"data": [["a", 12, null], ["b\\n"], []], "n": 3}, {}]}'
