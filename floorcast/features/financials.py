@@ -25,6 +25,7 @@ ITEM_LABELS = {
     "liabilities": ("負債總計",),
     "assets": ("資產總計",),
 }
+ITEM_OF_LABEL = {label: item for item, labels in ITEM_LABELS.items() for label in labels}
 
 # Amounts are in thousands and a share's par value is 10, so a unit of capital is 100 shares.
 _AMOUNT_UNIT = 1000
@@ -52,11 +53,10 @@ def statement_items(lines: DataFrame) -> DataFrame:
 
     An item comes from the first line with its most preferred label, even if that has no value.
     """
-    items = {label: item for item, labels in ITEM_LABELS.items() for label in labels}
-    preferences = {label: ITEM_LABELS[item].index(label) for label, item in items.items()}
+    preferences = {label: ITEM_LABELS[item].index(label) for label, item in ITEM_OF_LABEL.items()}
     known = with_expressions(
-        lines.where(one_of("line_label", items)),
-        item=lookup("line_label", items),
+        lines.where(one_of("line_label", ITEM_OF_LABEL)),
+        item=lookup("line_label", ITEM_OF_LABEL),
         precedence=f"shiftleft(bigint({lookup('line_label', preferences)}), 32) + row_no",
     )
     values = {

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY
-from floorcast.features.financials import financial_features, latest_filings
+from floorcast.features.financials import ITEM_OF_LABEL, financial_features, latest_filings
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.features.market import INDICATORS, market_features
 from floorcast.features.prices import price_features
@@ -38,7 +38,7 @@ from floorcast.storage.table import Table
 
 def _financials(landing: Landing, auctions: DataFrame) -> DataFrame:
     picked = materialize(latest_filings(auctions, filings(landing.read(FILING_PAGES))))
-    return financial_features(picked, statement_lines(landing.read(STATEMENT_PAGES), only=picked))
+    return financial_features(picked, statement_lines(landing.read(STATEMENT_PAGES), ITEM_OF_LABEL))
 
 
 def _revenue(landing: Landing, auctions: DataFrame) -> DataFrame:

@@ -58,28 +58,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _useful_tasks(frame: DataFrame) -> int | None:
-    """How many tasks should parse a small input; None if it has a split for every core anyway."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(cores, size // _PARSING_TASK_BYTES) if size < cores * _SMALLEST_SPLIT_BYTES else None
-
-
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out input that is too small to fill the cluster, ahead of costly per-row parsing.
 
-    Large input is returned as it is, without a shuffle.
-    """
-    tasks = _useful_tasks(frame) or 0
-    return frame.repartition(tasks) if tasks > 1 else frame
-
-
-def even_out(frame: DataFrame) -> DataFrame:
-    """Like `spread`, for rows whose repeats must all be parsed; large input is rebalanced too.
-
-    Repeats compress to almost nothing, so one file split may hold a large share of all rows.
+    Input with a file split for every core is returned as it is, and parsed where it is read.
     """
-    return frame.hint("rebalance") if _useful_tasks(frame) is None else spread(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else frame
 
 
 def concurrently(

@@ -80,7 +80,7 @@ def latest_filing_asof(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def statement_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven standard items of every statement, current and prior, whatever their labels."""
     pages = Landing(spark, data_dir).read(landed.STATEMENT_PAGES)
-    return financials.statement_items(statement_lines(pages))
+    return financials.statement_items(statement_lines(pages, financials.ITEM_OF_LABEL))
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Pages compress tenfold and more, and are parsed in the scan; small splits keep tasks even.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A daily run compiles several hundred distinct stages, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which is slower than not fusing the stage.

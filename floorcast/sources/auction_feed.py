@@ -7,7 +7,7 @@ from floorcast.functions.dates import gregorian_date
 from floorcast.functions.numbers import plain_decimal, whole_number
 from floorcast.functions.sql import aggregates, any_null, array_of, literal, lookup, named
 from floorcast.functions.text import clean_text, trimmed
-from floorcast.operators.execution import even_out, spread
+from floorcast.operators.execution import spread
 from floorcast.operators.frames import evaluate_once, with_expressions
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources.fetches import FEED_ENTRIES, accepted, explode_entries
@@ -70,7 +70,7 @@ def feed_entries(payloads: DataFrame) -> DataFrame:
     origin = ("payload_id", "feed_year", "fetched_at")
     columns = {kind: [c for c in NOTICE_TYPES if NOTICE_TYPES[c] == kind] for kind in _PARSERS}
     parsed = with_expressions(
-        read_members(even_out(payloads), headers=_HEADERS, entries=FEED_ENTRIES),
+        read_members(spread(payloads), headers=_HEADERS, entries=FEED_ENTRIES),
         layout=f"transform(headers, header -> {lookup(trimmed('header'), HEADER_COLUMNS)})",
         entries="if(headers IS NULL, NULL, entries)",
     )

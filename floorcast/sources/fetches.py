@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions import html
 from floorcast.functions.sql import literal, named
-from floorcast.operators.execution import even_out
+from floorcast.operators.execution import spread
 from floorcast.operators.frames import evaluate_once, union_all
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources import landing
@@ -44,7 +44,7 @@ def with_verdict(fetches: DataFrame, table: Table) -> DataFrame:
         verdict = f"coalesce({_unanswered('html')}, if({has_data}, 'ok', 'empty'))"
     else:
         entries = FEED_ENTRIES if table is landing.AUCTION_PAYLOADS else PRICE_ENTRIES
-        fetches = read_members(even_out(fetches), entries=entries)
+        fetches = read_members(spread(fetches), entries=entries)
         verdict = f"""coalesce({_unanswered("body")}, CASE
             WHEN NOT complete THEN 'malformed'
             WHEN array_size(entries) > 0 THEN 'ok'
@@ -78,13 +78,19 @@ def explode_entries(payloads: DataFrame, keep: Sequence[str], absent: str) -> Da
     )
 
 
-def newest_answered_pages(pages: DataFrame, request: Sequence[str]) -> DataFrame:
-    """The newest page per request that is neither missing nor throttled.
+def answered(pages: DataFrame) -> DataFrame:
+    """The pages that are neither missing nor throttled, ready to be parsed."""
+    return spread(pages.where(f"NOT {is_throttled('html')}"))
 
-    Choosing comes before parsing, so a security that is polled constantly is parsed once.
+
+def newest_extracts(pages: DataFrame, request: Sequence[str], extract: str) -> DataFrame:
+    """One row per struct in the array `extract`, from the newest page of each request.
+
+    Pages are cut down to their extract where they are read, so no markup is sorted or shuffled.
     """
-    answered = pages.where(f"NOT {is_throttled('html')}")
-    return last_per_key(answered, request, ["fetched_at", "page_id"])
+    newest = ["fetched_at", "page_id"]
+    extracts = pages.selectExpr(*request, *newest, f"{extract} AS extract")
+    return last_per_key(extracts, request, newest).selectExpr(*request, "page_id", "inline(extract)")
 
 
 def unanswered_pages(pages: DataFrame) -> DataFrame:

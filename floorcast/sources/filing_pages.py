@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from floorcast.functions import html
 from floorcast.functions.dates import roc_date, roc_year
 from floorcast.functions.sql import literal, lookup
-from floorcast.operators.execution import spread
 from floorcast.operators.frames import evaluate_once, with_expressions
-from floorcast.sources.fetches import accepted, newest_answered_pages
+from floorcast.sources.fetches import accepted, answered, newest_extracts
 
 # The list's names for consolidated (C) and individual (A) reports, in order of preference.
 REPORT_KINDS = {"C": "IFRSs合併財報", "A": "IFRSs個別財報"}
@@ -16,11 +15,9 @@ REPORT_KINDS = {"C": "IFRSs合併財報", "A": "IFRSs個別財報"}
 _QUARTERS = "一二三四"
 _PERIOD = rf"\A([0-9]+) 年 第[{_QUARTERS}]季\z"
 
-_ORIGIN = ("code", "index_year", "page_id")
-
 
 def _report_rows(pages: DataFrame) -> DataFrame:
-    """Each page's rows of the most preferred `report_kind` that it has.
+    """The newest pages' rows of the most preferred `report_kind` that each has.
 
     The kind is chosen while a page is still one row, so the choice needs no shuffle.
     """
@@ -35,21 +32,22 @@ def _report_rows(pages: DataFrame) -> DataFrame:
         f"WHEN exists(page_rows.row_text, text -> contains(text, {literal(name)})) THEN '{kind}'"
         for kind, name in REPORT_KINDS.items()
     )
-    split = pages.selectExpr(*_ORIGIN, f"{page_rows} AS page_rows")
-    return (
-        evaluate_once(split, report_kind=f"CASE {preferences} END")
-        .selectExpr(*_ORIGIN, "report_kind", "inline_outer(page_rows)")
-        .where(f"contains(row_text, {lookup('report_kind', REPORT_KINDS)})")
-    )
+    reports = f"""transform(
+        filter(page_rows, one -> contains(one.row_text, {lookup("report_kind", REPORT_KINDS)})),
+        one -> struct(report_kind, one.row_no,
+                      {html.cell_text("one.period_cell")} AS period,
+                      {html.cell_text("one.upload_cell")} AS uploaded))"""
+    split = with_expressions(answered(pages), page_rows=page_rows)
+    chosen = evaluate_once(split, report_kind=f"CASE {preferences} END")
+    return newest_extracts(chosen, ["code", "index_year"], reports)
 
 
 def filing_entries(pages: DataFrame) -> DataFrame:
     """The report rows of each company's newest list per year, with a `reject_reason`."""
     reports = evaluate_once(
-        _report_rows(spread(newest_answered_pages(pages, ["code", "index_year"]))),
-        period=html.cell_text("period_cell"),
+        _report_rows(pages),
         fiscal_year=roc_year(f"regexp_extract(period, {literal(_PERIOD)}, 1)"),
-        upload_date=roc_date(html.cell_text("upload_cell")),
+        upload_date=roc_date("uploaded"),
     )
     judged = with_expressions(
         reports,
@@ -57,7 +55,7 @@ def filing_entries(pages: DataFrame) -> DataFrame:
         reject_reason="""CASE WHEN fiscal_year IS NULL THEN 'bad period'
                               WHEN upload_date IS NULL THEN 'bad date' END""",
     )
-    return judged.drop("row_text", "period_cell", "upload_cell", "period")
+    return judged.drop("period", "uploaded")
 
 
 def filings(pages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def price_entries(payloads: DataFrame) -> DataFrame:
     is 0, because the source prints idle days with dashes.
     """
     origin = ("code", "payload_id", "fetched_at")
-    parsed = read_members(payloads, entries=PRICE_ENTRIES)
+    parsed = read_members(spread(payloads), entries=PRICE_ENTRIES)
     exploded = explode_entries(parsed, origin, absent="no price table")
     dated = evaluate_once(exploded, trade_date=roc_date("get(cells, 0)"))
     measures = {
@@ -42,11 +42,5 @@ def current_bars(entries: DataFrame) -> DataFrame:
 
 
 def price_bars(payloads: DataFrame) -> DataFrame:
-    """From raw payloads to current bars.
-
-    Of several fetches with the very same body only the newest can count, so the others are dropped
-    before parsing. That spreads the work evenly even if one security is polled constantly.
-    """
-    fetches = payloads.selectExpr("code", "body", "fetched_at", "payload_id")
-    distinct_answers = last_per_key(fetches, ["code", "body"], ["fetched_at", "payload_id"])
-    return current_bars(price_entries(spread(distinct_answers)))
+    """From raw payloads to current bars. Only bars are shuffled, each task's newest per day."""
+    return current_bars(price_entries(payloads))

@@ -1,41 +1,33 @@
 """HTML financial statements: rows of a label, a current value and a prior value."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from floorcast.columns import STATEMENT_KEY
 from floorcast.functions import html
 from floorcast.functions.numbers import accounting_number
-from floorcast.functions.sql import named
-from floorcast.operators.execution import spread
-from floorcast.operators.frames import evaluate_once
-from floorcast.sources.fetches import newest_answered_pages
+from floorcast.functions.sql import one_of
+from floorcast.sources.fetches import answered, newest_extracts
 
 
-def statement_lines(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def statement_lines(pages: DataFrame, labels: Iterable[str] | None = None) -> DataFrame:
     """Every line with something in its current cell, from each statement's newest page.
 
-    With `only`, just the statements named by its rows are parsed. The label is read in a step of
-    its own, so a later filter on labels spares all other lines the parsing of their values.
+    With `labels`, other lines are dropped inside the scan, before their values are read.
     """
-    newest = newest_answered_pages(pages, STATEMENT_KEY)
-    if only is not None:
-        newest = newest.join(only, list(STATEMENT_KEY), "left_semi")
-    rows = (
-        spread(newest)
-        .selectExpr(*STATEMENT_KEY, f"posexplode({html.rows('html')}) AS (row_index, markup)")
-        .selectExpr(*STATEMENT_KEY, *named(row_no="row_index + 1", cells=html.cells("markup")))
-    )
-    valued = evaluate_once(
-        rows,
-        line_label=html.cell_text("get(cells, 0)"),
-        current_text=html.first_text("get(cells, 1)"),
-    )
-    return valued.where("current_text != ''").selectExpr(
-        *STATEMENT_KEY,
-        "row_no",
-        "line_label",
-        *named(
-            current_value=accounting_number("current_text"),
-            prior_value=accounting_number(html.first_text("get(cells, 2)")),
-        ),
-    )
+    labelled = f"""transform(
+        transform({html.rows("html")}, markup -> {html.cells("markup")}),
+        (cells, i) -> struct(
+            i + 1 AS row_no, {html.cell_text("get(cells, 0)")} AS label, cells AS cells))"""
+    if labels is not None:
+        labelled = f"filter({labelled}, line -> {one_of('line.label', labels)})"
+    texts = f"""transform({labelled}, line -> struct(
+        line.row_no, line.label,
+        {html.first_text("get(line.cells, 1)")} AS current_text,
+        {html.first_text("get(line.cells, 2)")} AS prior_text))"""
+    lines = f"""transform(filter({texts}, line -> line.current_text != ''), line -> struct(
+        line.row_no, line.label AS line_label,
+        {accounting_number("line.current_text")} AS current_value,
+        {accounting_number("line.prior_text")} AS prior_value))"""
+    return newest_extracts(answered(pages), STATEMENT_KEY, lines).drop("page_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorcast.operators.execution import even_out
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import last_per_key
 from floorcast.sources.fetches import HAS_REVENUE_TABLE
@@ -24,7 +23,7 @@ def _versions(reports: DataFrame) -> DataFrame:
 
 
 def _handle(transaction: Transaction, pages: DataFrame) -> None:
-    usable = revenue_reports(even_out(pages.where(HAS_REVENUE_TABLE)))
+    usable = revenue_reports(pages.where(HAS_REVENUE_TABLE))
     arrived = _versions(with_expressions(usable, page_count="1L"))
     periods = transaction.merge(
         REVENUE_VERSIONS, arrived, lambda known, new: _versions(known.unionByName(new))

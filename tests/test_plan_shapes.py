@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from floorcast.features.groups import FEATURE_GROUPS, focus_on
+from floorcast.operators import execution
 from floorcast.queries.directory import QUERIES
 from floorcast.queries.inputs import RUN_DATE, all_auctions, all_outcomes
+from floorcast.reports.monitoring import verdict_counts
 from floorcast.sources import landing as landed
 from floorcast.sources.auction_feed import ipo_notices
+from floorcast.sources.fetches import fetch_verdicts
 from floorcast.sources.filing_pages import filings
 from floorcast.sources.landing import Landing
 from floorcast.sources.price_payloads import price_bars
@@ -31,9 +34,13 @@ def landing(spark, made_up_market):
 
 
 @pytest.fixture
-def plan_of(capsys) -> Callable[[DataFrame], str]:
-    def explain(frame: DataFrame) -> str:
-        frame.explain()
+def plan_of(capsys, monkeypatch) -> Callable[..., str]:
+    """Explains a frame that was built as if every table had a file split for each core."""
+    monkeypatch.setattr(execution, "_PARSING_TASK_BYTES", 1)
+    monkeypatch.setattr(execution, "_SMALLEST_SPLIT_BYTES", 1)
+
+    def explain(frame: DataFrame, mode: str = "simple") -> str:
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -52,21 +59,31 @@ def test_no_query_funnels_rows_through_one_task(landing, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    ("parse", "table", "costly_step", "shuffles"),
+    ("parse", "table", "costly_step"),
     [
-        (price_bars, landed.PRICE_PAYLOADS, "from_json", 2),
-        (ipo_notices, landed.AUCTION_PAYLOADS, "from_json", 1),
-        (filings, landed.FILING_PAGES, "<tr", 1),
-        (statement_lines, landed.STATEMENT_PAGES, "<tr", 1),
-        (monthly_revenue, landed.REVENUE_PAGES, "<tr", 1),
+        (price_bars, landed.PRICE_PAYLOADS, "regexp_replace(body"),
+        (ipo_notices, landed.AUCTION_PAYLOADS, "regexp_replace(body"),
+        (filings, landed.FILING_PAGES, "<tr"),
+        (statement_lines, landed.STATEMENT_PAGES, "<tr"),
+        (monthly_revenue, landed.REVENUE_PAGES, "<tr"),
     ],
 )
-def test_fetches_are_reduced_map_side_and_parsed_once(
-    landing, plan_of, parse, table, costly_step, shuffles
-):
+def test_fetches_are_parsed_once_and_reduced_map_side(landing, plan_of, parse, table, costly_step):
     plan = plan_of(parse(landing.read(table)))
-    assert plan.count(costly_step) == 1
-    assert plan.count("Exchange hashpartitioning") == plan.count("partial_max_by") == shuffles
+    assert plan.count(costly_step) == plan.count("Exchange") == plan.count("partial_max_by") == 1
+
+
+def test_no_raw_content_is_sorted_or_shuffled(landing, plan_of):
+    auctions = all_auctions(landing, RUN_DATE)
+    frames = [compute(landing, auctions) for compute in FEATURE_GROUPS.values()] + [
+        ipo_notices(landing.read(landed.AUCTION_PAYLOADS)),
+        filings(landing.read(landed.FILING_PAGES)),
+        verdict_counts(fetch_verdicts(landing)),
+    ]
+    for frame in frames:
+        plan = plan_of(frame, "formatted")
+        moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\w*\nInput (.*)", plan, re.MULTILINE)
+        assert moved and not re.search("html#|body#|json#|markup#", " ".join(moved))
 
 
 def test_a_daily_run_prunes_history_in_the_scan(landing, plan_of):
