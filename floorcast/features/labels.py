@@ -9,7 +9,7 @@ from floorcast.features.register import LABEL_INPUTS
 from floorcast.functions.numbers import divide, rounded
 from floorcast.functions.sql import literal, named
 from floorcast.operators.frames import with_expressions
-from floorcast.operators.keyed import key_prefilter, last_per_key
+from floorcast.operators.keyed import last_per_key, range_prefilter
 
 # Trading may begin up to this many days after the announced listing date.
 GRACE_DAYS = 7
@@ -39,7 +39,8 @@ def first_sessions(listed: DataFrame, bars: DataFrame, grace_days: int = GRACE_D
     last_day = f"date_add(listing_date, {grace_days})"
     days = with_expressions(listed, trade_date=f"explode(sequence(listing_date, {last_day}))")
     session = ["code", "trade_date"]
-    nearby = bars.transform(key_prefilter(days.select(*session)))
+    ranges = listed.selectExpr("code", *named(low="listing_date", high=last_day))
+    nearby = bars.transform(range_prefilter(ranges, "code", "trade_date"))
     joined = days.join(last_per_key(nearby, session, ["fetched_at", "bar_id"]), session, "left")
     traded = with_expressions(joined, trade_date="if(bar_id IS NULL, NULL, trade_date)")
     return last_per_key(traded, KEY, FIRST_BAR_ORDER)

@@ -109,3 +109,22 @@ def key_prefilter(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Transf
         return nearby.join(F.broadcast(keys), keys.columns, "left_semi")
 
     return prefilter
+
+
+def range_prefilter(
+    ranges: DataFrame, key: str, column: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> Transform:
+    """Like `key_prefilter`, for keys that each want a `column` from `low` to `high`."""
+    count, low, high = ranges.selectExpr("count(*)", "min(low)", "max(high)").first()
+    wanted = ranges.groupBy(ranges[key].alias("_key")).agg(
+        *aggregates(_low="min(low)", _high="max(high)")
+    )
+
+    def prefilter(frame: DataFrame) -> DataFrame:
+        nearby = frame.where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
+        if count > max_rows:
+            return nearby
+        within = F.expr(f"{key} = _key AND {column} BETWEEN _low AND _high")
+        return nearby.join(F.broadcast(wanted), within, "left_semi")
+
+    return prefilter

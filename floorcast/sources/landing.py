@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import NOTICE_TYPES
 from floorcast.functions.numbers import nan_to_null
+from floorcast.functions.sql import literal
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import Transform
 from floorcast.storage import catalog
@@ -25,6 +27,8 @@ BID_INFO = Table(
     key=("row_id",),
 )
 AUCTION_PAYLOADS = _fetches("auction_payloads", "payload_id", feed_year="int", body="string")
+AUCTION_POLLS = _fetches("auction_polls", "payload_id", feed_year="int", body="string")
+"""Daily polls of the auctions under way; an optional second feed, numbered separately."""
 PRICE_PAYLOADS = _fetches(
     "price_payloads", "payload_id", code="string", price_month="date", body="string"
 )
@@ -84,16 +88,28 @@ class Landing:
 
     spark: SparkSession
     folder: str
-    filters: Mapping[Table, Transform] = field(default_factory=dict)
+    filters: tuple[tuple[Table, Transform], ...] = ()
     """What `read` applies to some tables, to skip rows that cannot matter to the job at hand."""
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def filtered(self, filters: Mapping[Table, Transform]) -> Landing:
+        """This landing with further filters."""
+        return replace(self, filters=(*self.filters, *filters.items()))
+
+    def at_end_of(self, day: date) -> Landing:
+        """This landing without what was fetched after a day. Tables without fetch times stay whole."""
+        fetched = f"fetched_at < CAST({literal(day + timedelta(1))} AS timestamp_ntz)"
+        timed = [table for table in (*ALL_TABLES, AUCTION_POLLS) if "fetched_at" in table.columns]
+        return self.filtered(dict.fromkeys(timed, lambda rows: rows.where(fetched)))
+
     def read(self, table: Table) -> DataFrame:
-        frame = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if table in self.filters:
-            frame = frame.transform(self.filters[table])
+        reader = self.spark.read.schema(table.schema)
+        frame = reader.parquet(self.path(table), recursiveFileLookup=True)
+        for filtered, keep in self.filters:
+            if filtered is table:
+                frame = keep(frame)
         return _without_nan(frame, table)
 
     def stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:

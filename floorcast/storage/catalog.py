@@ -37,7 +37,12 @@ AUCTION_FEED = Table(
     key=("payload_id", "row_no"),
 )
 CURRENT_NOTICES = _per_auction(
-    "current_notices", **c.NOTICE_TYPES, **_FETCHED, payload_id="bigint", row_no="int"
+    "current_notices",
+    **c.NOTICE_TYPES,
+    **_FETCHED,
+    polled="boolean",
+    payload_id="bigint",
+    row_no="int",
 )
 PRICE_BARS = _per_session(
     "price_bars", **typed("double", *c.BAR_MEASURES), payload_id="bigint", **_FETCHED
@@ -92,6 +97,11 @@ PAGE_FAILURES = Table(
 )
 
 
+def taken_from(source: Table) -> Table:
+    """The ids of the fetches of a source that have been parsed."""
+    return Table(f"taken_{source.name}", typed("bigint", *source.key), source.key)
+
+
 def rejects_of(source: Table) -> Table:
     """What was set aside from a source: whole fetches (null `row_no`) or single entries."""
     columns = {"fetch_id": "bigint", "row_no": "int", "reject_reason": "string"}
@@ -137,6 +147,8 @@ OUTCOMES = _per_auction(
     bar_id="bigint",
     **_FETCHED,
 )
+WATCHED_LISTINGS = _per_auction("watched_listings", terms="bigint")
+"""The auctions that the label stream knows, each with a hash of what its labels depend on."""
 
 # What the processing stage hands to training and prediction.
 
@@ -212,6 +224,20 @@ BACKTEST = _stage_output(
     split="string",
     **{f"{side}_{label}": "double" for label in c.LABELS for side in ("actual", "predicted")},
 )
+WALK_FORWARD = Table(
+    "walk_forward",
+    {
+        "label_name": "string",
+        **_AUCTION,
+        "cutoff": "date",
+        "completed_count": "bigint",
+        "trained": "boolean",
+        "challenger_rmse": "double",
+        "champion_cutoff": "date",
+        **typed("double", "champion_rmse", "actual", "predicted"),
+    },
+    key=("label_name", *c.KEY),
+)
 
 
 def results_of(label: str) -> Table:

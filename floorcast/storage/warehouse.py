@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.functions.dates import period_label
 from floorcast.operators.execution import concurrently, materialize, scratch_folder
 from floorcast.operators.frames import parameter_frame
-from floorcast.operators.keyed import last_per_key, replace_by_keys
+from floorcast.operators.keyed import last_per_key, replace_by_keys, without_keys
 from floorcast.storage.files import Files
 from floorcast.storage.table import Table
 
@@ -60,15 +60,36 @@ class Snapshot:
         """A table in its declared schema; with `partitions`, only those months or years."""
         return self._scan(table.name, table.schema, partitions)
 
+    def folders(self, table: Table) -> Partitions:
+        """A table's folders by partition, which differ after every write; none if it is absent."""
+        return self._partitions(table.name) if self.has(table) else {}
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value that was committed along with the tables."""
         return self.manifest["notes"].get(name, default)
 
     def sql(self, text: str, /, **parameters: Any) -> DataFrame:
-        """Run SQL over the stored tables by name. `:name` markers are bound as values only."""
+        """Run SQL over the stored tables by name. `:name` markers are bound as values only.
+
+        A dated table also shows its period, as in `bid_start_month = '2024-03'`; a filter on that
+        skips the files of other periods. The names live in a session of their own, so the caller's
+        views are left alone.
+        """
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
         for name, entry in self.manifest["tables"].items():
-            self._scan(name, entry["schema"]).createOrReplaceTempView(name)
-        return self.spark.sql(text, args=parameters)
+            paths, schema = self._paths(name), entry["schema"]
+            if period_column := entry.get("period_column"):
+                schema += f", {period_column} string"
+            # A table's periods lie under several write folders, which Spark distrusts by default.
+            reader = session.read.schema(schema).options(
+                basePath=self.warehouse.path(name), ignoreInvalidPartitionPaths=True
+            )
+            rows = reader.parquet(*paths) if paths else parameter_frame(session, [], schema)
+            rows.createTempView(name)
+        return session.sql(text, args=parameters)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions of a table that rows fall into; the calendar bounds their number."""
@@ -83,18 +104,24 @@ class Snapshot:
     def _period(self, table: Table) -> str:
         return f"coalesce({period_label(table.dated_by, self._unit(table))}, 'undated')"
 
+    def _period_column(self, table: Table) -> str | None:
+        return table.dated_by and f"{table.dated_by}_{self._unit(table)}"
+
     def _partitions(self, name: str) -> Partitions:
         if name not in self.manifest["tables"]:
             raise MissingTableError(f"there is no table {name} in {self.warehouse.root}")
         return self.manifest["tables"][name]["partitions"]
 
-    def _scan(self, name: str, schema: str, wanted: Set[str] | None = None) -> DataFrame:
-        paths = [
+    def _paths(self, name: str, wanted: Set[str] | None = None) -> list[str]:
+        return [
             self.warehouse.path(folder)
             for partition, folders in self._partitions(name).items()
             if wanted is None or partition in wanted
             for folder in folders
         ]
+
+    def _scan(self, name: str, schema: str, wanted: Set[str] | None = None) -> DataFrame:
+        paths = self._paths(name, wanted)
         if not paths:
             return parameter_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -156,10 +183,14 @@ class Transaction(Snapshot):
         """Keep per key the stored or given row that sorts last, so that late rows do no harm."""
         return self.merge(
             table,
-            table.conform(rows),
+            last_per_key(table.conform(rows), table.key, order),
             lambda old, new: last_per_key(old.unionByName(new), table.key, order),
         )
 
+    def delete(self, table: Table, keys: DataFrame) -> set[str]:
+        """Leave out the stored rows that share a key with `keys`."""
+        return self.merge(table, keys, lambda old, gone: without_keys(old, gone, table.key))
+
     def set_note(self, name: str, value: Any) -> None:
         self.manifest["notes"][name] = value
 
@@ -181,7 +212,11 @@ class Transaction(Snapshot):
                 self.warehouse.files.write_json(record, self.manifest)
 
     def _set(self, table: Table, partitions: Partitions) -> None:
-        self.manifest["tables"][table.name] = {"schema": table.schema, "partitions": partitions}
+        self.manifest["tables"][table.name] = {
+            "schema": table.schema,
+            "period_column": self._period_column(table),
+            "partitions": partitions,
+        }
 
     def _write(self, table: Table, rows: DataFrame) -> Partitions:
         folder = self.new_folder(table.name)
@@ -191,7 +226,7 @@ class Transaction(Snapshot):
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
         # Rebalancing gives each period files of a useful size and splits a crowded period.
-        column = f"{table.dated_by}_{self._unit(table)}"
+        column = self._period_column(table)
         (
             rows.selectExpr("*", f"{self._period(table)} AS {column}")
             .hint("rebalance", column)

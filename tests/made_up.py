@@ -54,7 +54,7 @@ def write_file(path: Path, table: Table, records: list[dict]) -> None:
 
 
 def land(folder: Path, tables: Tables) -> str:
-    for table in landed.ALL_TABLES:
+    for table in (*landed.ALL_TABLES, landed.AUCTION_POLLS):
         write_file(folder / f"{table.name}.parquet", table, tables.get(table, []))
     return str(folder)
 

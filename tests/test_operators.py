@@ -56,6 +56,13 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
     assert keyed.broadcast_if_small(keys, max_rows=2) is not keys
 
 
+def test_a_range_prefilter_keeps_each_keys_span_or_at_least_that(spark):
+    ranges = parameter_frame(spark, [(0, 2, 2), (0, 4, 4), (1, 5, 7)], "odd long, low long, high long")
+    numbers = spark.range(10).selectExpr("id", "id % 2 AS odd")
+    assert rows(keyed.range_prefilter(ranges, "odd", "id")(numbers), "id") == [(2,), (4,), (5,), (7,)]
+    assert keyed.range_prefilter(ranges, "odd", "id", max_rows=2)(numbers).count() == 6
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_keys(scattered):
     frame = scattered.range(900).selectExpr("array(0, id, NULL)[int(id % 3)] AS k", "id")
     lookup = scattered.range(0, 900, 2).selectExpr("id AS k", "-id AS v")

@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -113,6 +114,28 @@ def test_sql_parameters_are_only_ever_values(warehouse, quotes):
     assert rows(warehouse.snapshot().sql(question, code="x' OR '1' = '1")) == []
 
 
+def test_sql_prunes_periods_and_leaves_the_callers_views_alone(spark, warehouse, quotes, capsys):
+    for row in (("a", JANUARY, 1.0), ("b", MARCH, 2.0), ("c", None, 3.0)):
+        with warehouse.transaction() as transaction:
+            transaction.append(QUOTES, quotes(row))
+            transaction.append(PLAIN, quotes(row))
+    spark.range(7).createOrReplaceTempView("quotes")
+    snapshot = warehouse.snapshot()
+    march = snapshot.sql("SELECT code FROM quotes WHERE day_month = :month", month="2024-03")
+    march.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*day_month#\d+ = 2024-03", capsys.readouterr().out)
+    assert rows(march) == [("b",)]
+    assert snapshot.sql("FROM quotes JOIN plain USING (code) SELECT *").count() == 3
+    assert spark.table("quotes").count() == 7 and not spark.catalog.tableExists("plain")
+
+
+def test_deleting_keys_may_empty_a_period(warehouse, quotes):
+    warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0), ("a", MARCH, 2.0))})
+    with warehouse.transaction() as transaction:
+        assert transaction.delete(QUOTES, quotes(("a", MARCH, None))) == {"2024-03"}
+    assert rows(warehouse.read(QUOTES)) == [("a", JANUARY, 1.0)]
+
+
 def test_a_csv_snapshot_loses_nothing(spark, tmp_path, quotes):
     codes = ["007", " padded\t", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", "#1", "中", "", None]
     prices = [math.inf, -math.inf, None, 0.1 + 0.2, 1e21, -1e-9, 0.0, 1.0, None, 2.0]
