@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
@@ -12,10 +13,13 @@ from inspect import getmembers, isfunction, signature
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.dashboard import Dashboard
-from floorcast.modeling.budget import FULL, QUICK, Budget
+from floorcast.functions.dates import PERIOD_UNITS
+from floorcast.modeling.boosting import Family, with_ranges
+from floorcast.modeling.budget import QUICK, Budget, default_budget
 from floorcast.plans.daily import STAGES, run_daily
 from floorcast.queries.directory import QUERIES
 from floorcast.queries.inputs import RUN_DATE
+from floorcast.reports.exploration import MEASURES
 from floorcast.session import build_session
 from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import Warehouse
@@ -24,6 +28,10 @@ from floorcast.streaming.launch import STREAMS, launch
 _BUDGET_OPTIONS = [field.name for field in fields(Budget)]
 _VIEWS = {name: view for name, view in getmembers(Dashboard, isfunction) if name[0] != "_"}
 
+# Options that are handed on, under their own name, to the job or report that was chosen.
+_HANDED_ON = ("codes", "readable", "count", "x", "y", "size", "columns", "units")
+_HANDED_ON += ("retrain_after", "families", "cutoffs", "run_dates")
+
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
@@ -32,13 +40,30 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run stages of the daily job."""
+def _arguments(job: Callable, options: argparse.Namespace) -> dict:
+    """The options that were given for a job; one that it cannot use is an error."""
+    given = {name: getattr(options, name, None) for name in _HANDED_ON}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unusable := given.keys() - signature(job).parameters.keys():
+        raise SystemExit(f"{job.__name__} takes no {', '.join(sorted(unusable))}")
+    return given
+
+
+def _budget(options: argparse.Namespace) -> Budget:
     given = {name: getattr(options, name) for name in _BUDGET_OPTIONS}
     overrides = {name: value for name, value in given.items() if value is not None}
-    budget = replace(QUICK if options.quick else FULL, **overrides)
+    return replace(QUICK if options.quick else default_budget(), **overrides)
+
+
+def _families(text: str) -> tuple[Family, ...]:
+    return with_ranges(json.loads(text))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run stages of the daily job."""
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    ran = run_daily(landing, warehouse, options.run_date, options.stages or STAGES, budget)
+    training = {"budget": _budget(options), **_arguments(run_daily, options)}
+    ran = run_daily(landing, warehouse, options.run_date, options.stages or STAGES, **training)
     print("ran:", ", ".join(ran))
 
 
@@ -51,7 +76,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a report over the stored tables."""
     dashboard = Dashboard(Warehouse(spark, options.warehouse).snapshot())
-    _deliver(_VIEWS[options.name](dashboard), options)
+    view = _VIEWS[options.name]
+    _deliver(view(dashboard, **_arguments(view, options)), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,9 +89,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job or report straight from the landed tables."""
     query = QUERIES[options.name]
-    takes_date = options.run_date and "run_date" in signature(query).parameters
-    dated = {"run_date": options.run_date} if takes_date else {}
-    _deliver(query(spark, options.landing, **dated), options)
+    general = {"run_date": options.run_date, "budget": _budget(options)}
+    needed = {name: value for name, value in general.items() if name in signature(query).parameters}
+    _deliver(query(spark, options.landing, **needed, **_arguments(query, options)), options)
 
 
 def _option(flag: str, **details) -> argparse.ArgumentParser:
@@ -96,25 +122,40 @@ def _parser() -> argparse.ArgumentParser:
     run_date = _option("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     output = _option("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    codes = _option("--code", dest="codes", action="append", help="a security; may be repeated")
 
-    run = command("run", _run, landing, warehouse, run_date)
-    run.add_argument("stages", nargs="*", metavar="stage", help=f"{', '.join(STAGES)}; default all")
-    run.add_argument("--quick", action="store_true", help="start from the quick search budget")
+    training = _option("--quick", action="store_true", help="start from the quick search budget")
     for name in _BUDGET_OPTIONS:
-        run.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the budget")
+        training.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the budget")
+    training.add_argument("--retrain-after", type=int, help="completed auctions between trainings")
+    training.add_argument(
+        "--families", type=_families, help='ranges to search, as {"long_run": {"depth": [4, 6]}}'
+    )
+
+    run = command("run", _run, landing, warehouse, run_date, training)
+    run.add_argument("stages", nargs="*", metavar="stage", help=f"{', '.join(STAGES)}; default all")
 
     stream = command("stream", _stream, landing, warehouse, run_date)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
 
-    _offer(command("report", _report, warehouse, output), _VIEWS)
+    report = command("report", _report, warehouse, output, codes)
+    report.add_argument("--readable", action="store_const", const=True, help="spell names out")
+    report.add_argument("--count", type=int, help="how many leading features")
+    for axis in ("x", "y", "size"):
+        report.add_argument(f"--{axis}", choices=MEASURES, metavar="COLUMN", help="of a chart")
+    report.add_argument("--columns", nargs="+", choices=MEASURES, metavar="COLUMN")
+    report.add_argument("--units", nargs="+", choices=PERIOD_UNITS, help="the periods of a trend")
+    _offer(report, _VIEWS)
 
     sql = command("sql", _sql, warehouse, output)
     sql.add_argument("text", help="SQL, which may hold :name markers")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    query = command("query", _query, landing, output)
-    query.add_argument("--run-date", type=date.fromisoformat, help=f"by default {RUN_DATE}")
+    query = command("query", _query, landing, output, codes, training)
+    query.add_argument("--run-date", type=date.fromisoformat, default=RUN_DATE, help="%(default)s")
+    for dates in ("--cutoffs", "--run-dates"):
+        query.add_argument(dates, nargs="+", type=date.fromisoformat, help="of a replay")
     _offer(query, QUERIES)
     return parser
 

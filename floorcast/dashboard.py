@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from floorcast.functions.dates import PERIOD_UNITS
 from floorcast.plans.predict import stored_predictions
 from floorcast.reports import auctions, exploration, models
+from floorcast.reports.display_names import COLUMN_HEADINGS, DISPLAY_NAMES
 from floorcast.storage.catalog import ALL_FEATURES, BACKTEST, OUTCOMES, REGISTER, SELECTED_FEATURES
 from floorcast.storage.warehouse import Snapshot
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """All views read one snapshot, so they agree with each other while a job is running."""
+    """All views read one snapshot, so they agree with each other while a job is running.
+
+    `codes` limits a view to some securities, and `readable` spells names out for people.
+    """
 
     snapshot: Snapshot
 
@@ -24,26 +28,33 @@ class Dashboard:
         """The size and span of the sample, and when the register last changed."""
         return auctions.overview(self.snapshot.read(REGISTER), self.snapshot.read(ALL_FEATURES))
 
-    def open_auctions(self) -> DataFrame:
+    def open_auctions(self, readable: bool = False) -> DataFrame:
         """The auctions in progress, with their floor price and dates."""
-        return auctions.in_progress(self.snapshot.read(REGISTER))
+        listed = auctions.in_progress(self.snapshot.read(REGISTER))
+        return listed.withColumnsRenamed(COLUMN_HEADINGS) if readable else listed
 
-    def quotes(self) -> DataFrame:
+    def quotes(self, codes: Iterable[str] | None = None) -> DataFrame:
         """The predicted markups of every auction not yet complete, and the prices they imply."""
-        return auctions.quotes(stored_predictions(self.snapshot))
+        return auctions.of_securities(auctions.quotes(stored_predictions(self.snapshot)), codes)
 
-    def outlook(self) -> DataFrame:
+    def outlook(self, codes: Iterable[str] | None = None) -> DataFrame:
         """Each open auction's terms, price estimates and fundamentals."""
-        return auctions.outlook(stored_predictions(self.snapshot))
+        return auctions.of_securities(auctions.outlook(stored_predictions(self.snapshot)), codes)
 
-    def fundamentals(self) -> DataFrame:
+    def fundamentals(self, codes: Iterable[str] | None = None) -> DataFrame:
         """Each security's fundamentals as of its latest auction."""
         register, table = self.snapshot.read(REGISTER), self.snapshot.read(ALL_FEATURES)
-        return auctions.latest_fundamentals(register, table)
+        return auctions.of_securities(auctions.latest_fundamentals(register, table), codes)
+
+    def securities(self, codes: Iterable[str] = ()) -> DataFrame:
+        """The latest auction of each code asked for, whether open, completed or unknown."""
+        table = self.snapshot.read(ALL_FEATURES)
+        return auctions.latest_auctions(codes, table, stored_predictions(self.snapshot))
 
-    def top_features(self, count: int = 5) -> DataFrame:
+    def top_features(self, count: int = 5, readable: bool = False) -> DataFrame:
         """The leading selected features of each label."""
-        return models.leading_features(self.snapshot.read(SELECTED_FEATURES), count)
+        leading = models.leading_features(self.snapshot.read(SELECTED_FEATURES), count)
+        return leading.replace(DISPLAY_NAMES) if readable else leading
 
     def backtest_series(self) -> DataFrame:
         """Each label's actual and predicted values in date order."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from floorcast.features.market import INDICATORS, market_features
 from floorcast.features.prices import price_features
 from floorcast.features.register import as_of, auction_terms
 from floorcast.features.revenue import MONTHS, revenue_features, usable_month
-from floorcast.features.table import assemble
+from floorcast.features.table import assemble, usable_spine, widen
 from floorcast.functions.sql import literal
 from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.keyed import key_prefilter
@@ -80,13 +80,30 @@ def focus_on(landing: Landing, auctions: DataFrame) -> Landing:
         STATEMENT_PAGES: theirs,
         REVENUE_PAGES: lambda pages: theirs(pages.where(f"revenue_month >= {first_month}")),
     }
-    return replace(landing, filters=filters)
+    return landing.filtered(filters)
 
 
-def assemble_from_landing(
+@dataclass(frozen=True)
+class AuctionFrames:
+    """The terms of all auctions, and their rows in some of the `PER_AUCTION_TABLES`."""
+
+    terms: DataFrame
+    groups: Mapping[Table, DataFrame]
+
+    def assembled(self) -> DataFrame:
+        return assemble(self.terms, self.groups.values())
+
+    def spine(self) -> DataFrame:
+        return usable_spine(self.terms, self.groups[MARKET], self.groups[OUTCOMES])
+
+    def widened(self, spine: DataFrame) -> DataFrame:
+        return widen(spine, (self.groups[table] for table in (FINANCIALS, REVENUE, PRICES)))
+
+
+def frames_from_landing(
     landing: Landing, run_date: date, tables: Sequence[Table] = PER_AUCTION_TABLES
-) -> DataFrame:
-    """Compute the given groups for every registered auction and assemble them, storing nothing.
+) -> AuctionFrames:
+    """Compute the given groups for every registered auction, storing nothing.
 
     The groups share no source, so they run as concurrent jobs.
     """
@@ -100,4 +117,4 @@ def assemble_from_landing(
             rows = FEATURE_GROUPS[table](landing, auctions)
         return materialize(rows)
 
-    return assemble(terms, concurrently(landing.spark, compute, tables))
+    return AuctionFrames(terms, dict(zip(tables, concurrently(landing.spark, compute, tables))))

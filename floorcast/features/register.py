@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorcast.columns import ALL_COMPLETE, CRAWLING, FEATURES_COMPLETE, KEY, NOTICE_TYPES
-from floorcast.functions.sql import any_null, literal, named, one_of
+from floorcast.functions.sql import aggregates, any_null, literal, named, one_of, struct_of
 from floorcast.functions.text import clean_text
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import union_all, with_expressions
@@ -74,6 +75,22 @@ def rebuild_register(register: DataFrame, notices: DataFrame, run_date: date) ->
     return union_all([frozen, open_rows(without_keys(notices, frozen, KEY), run_date)])
 
 
+def restate(register: DataFrame, changed: DataFrame, live: DataFrame, run_date: date) -> DataFrame:
+    """Like `rebuild_register` for the `changed` auctions alone, of which `live` are still on.
+
+    An open auction whose new notice repeats its terms keeps its status.
+    """
+    terms = f"xxhash64(to_json({struct_of(NOTICE_TYPES)}))"
+    reached = register.where(IS_OPEN).groupBy(*KEY, F.expr(terms).alias("terms"))
+    affected = register.join(changed, list(KEY), "left_semi")
+    rebuilt = with_expressions(rebuild_register(affected, live, run_date), terms=terms).join(
+        reached.agg(*aggregates(reached="max(status)")), [*KEY, "terms"], "left"
+    )
+    status = f"if({IS_FROZEN}, status, coalesce(reached, status))"
+    restated = with_expressions(rebuilt, status=status).drop("terms", "reached")
+    return union_all([without_keys(register, changed, KEY), restated])
+
+
 def due_for_features(register: DataFrame) -> DataFrame:
     return auction_keys(register.where(_NEEDS_FEATURES))
 

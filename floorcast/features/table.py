@@ -62,12 +62,15 @@ def _keep(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     return frame.selectExpr(*(name for name in columns if name in present))
 
 
-def assemble(terms: DataFrame, groups: Iterable[DataFrame]) -> DataFrame:
-    """Put `auction_terms` and the features or labels of per-auction frames side by side."""
-    wide = terms
+def _beside(wide: DataFrame, groups: Iterable[DataFrame]) -> DataFrame:
     for group in groups:
         wide = wide.join(_keep(group, (*c.KEY, *c.FEATURES, *c.LABELS)), list(c.KEY), "left")
-    return _keep(wide, TABLE_COLUMNS)
+    return wide
+
+
+def assemble(terms: DataFrame, groups: Iterable[DataFrame]) -> DataFrame:
+    """Put `auction_terms` and the features or labels of per-auction frames side by side."""
+    return _keep(_beside(terms, groups), TABLE_COLUMNS)
 
 
 def cap_growth(table: DataFrame, cap: float = GROWTH_CAP) -> DataFrame:
@@ -97,16 +100,20 @@ def drop_unusable(table: DataFrame) -> DataFrame:
     return table.where(f"NOT {_UNUSABLE}")
 
 
-def feature_table(assembled: DataFrame) -> DataFrame:
-    """Clean a fully assembled table.
+def usable_spine(terms: DataFrame, market: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The feature table's rows, with only the terms, market features and labels.
+
+    These alone decide which rows stay, and only they need the global order. Gaps are filled with
+    capped values, and auctions that are dropped in the end have still fed the fill.
+    """
+    return drop_unusable(fill_market_gaps(cap_growth(assemble(terms, [market, outcomes]))))
+
+
+def widen(spine: DataFrame, groups: Iterable[DataFrame]) -> DataFrame:
+    """Complete the feature table from its spine, whose further columns stay, and the other groups.
 
-    The order is part of the definition: derived features see capped and filled inputs but are not
-    capped themselves, and auctions that are dropped at the end have still fed the fill.
+    Derived features see capped and filled inputs but are not capped themselves.
     """
-    cleaned = (
-        assembled.transform(cap_growth)
-        .transform(fill_market_gaps)
-        .transform(add_derived_features)
-        .transform(drop_unusable)
-    )
-    return _keep(cleaned, TABLE_COLUMNS)
+    further = [name for name in spine.columns if name not in TABLE_COLUMNS]
+    wide = add_derived_features(_beside(spine, map(cap_growth, groups)))
+    return _keep(wide, (*TABLE_COLUMNS, *further))

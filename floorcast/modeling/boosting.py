@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -11,9 +12,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcast.functions.sql import array_of, literal
+from floorcast.functions.sql import aggregates, array_of, literal
 from floorcast.modeling.budget import Budget
-from floorcast.operators.median import approximate_medians
+from floorcast.operators.frames import with_expressions
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Settings:
 
     def within(self, budget: Budget) -> Settings:
         """These settings with the budget's seed and no more than its trees, learning faster."""
-        trees = min(self.trees, budget.max_trees or self.trees)
+        trees = min(self.trees, budget.tree_limit or self.trees)
         rate = min(1.0, self.learning_rate * math.sqrt(self.trees / trees))
         return replace(self, trees=trees, learning_rate=rate, seed=budget.seed)
 
@@ -83,6 +84,12 @@ FAMILIES = (
 )
 
 
+def with_ranges(ranges: Mapping[str, Mapping[str, int | Sequence[float]]]) -> tuple[Family, ...]:
+    """The named `FAMILIES` with other ranges, given like `{"long_run": {"depth": [4, 6]}}`."""
+    known = {family.name: family for family in FAMILIES}
+    return tuple(replace(known[name], **changes) for name, changes in ranges.items())
+
+
 @dataclass(frozen=True)
 class Vectorizer:
     """Makes MLlib's `features` vector from the array `feature_values`, which may have gaps.
@@ -90,14 +97,37 @@ class Vectorizer:
     MLlib's trees reject gaps, so each takes its feature's median on the train rows. An auction
     that lacks a feature is then predicted like a typical one, and the missing-data flags still
     tell the trees that something was missing.
+
+    It also knows each label's mean on those rows. Trees learn the distance from it, so that a tree
+    whose sample of rows happens to be empty predicts the mean.
     """
 
     medians: tuple[float, ...]
+    means: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Vectorizer:
-        # MLlib needs at least one feature, so an empty selection becomes a single constant.
-        return cls(tuple(approximate_medians(train, "feature_values")) or (0.0,))
+    def fit(
+        cls, train: DataFrame, labels: Sequence[str], ends: Sequence[int]
+    ) -> dict[int, Vectorizer]:
+        """For each end, the vectorizer of the rows whose `pos` lies before it, all in one pass."""
+
+        def by_end(statistic: str) -> str:
+            return array_of(f"coalesce({statistic} FILTER (WHERE pos < {end}), 0D)" for end in ends)
+
+        values = f"posexplode(concat({array_of(labels)}, feature_values)) AS (element, value)"
+        summary = aggregates(
+            medians=by_end("percentile_approx(value, 0.5, 1000)"), means=by_end("avg(value)")
+        )
+        found = sorted(train.selectExpr("pos", values).groupBy("element").agg(*summary).collect())
+        return {
+            # MLlib needs at least one feature, so an empty selection becomes a single constant.
+            # Rounding a mean removes the noise that the order of summing leaves in it.
+            end: cls(
+                tuple(row.medians[number] for row in found[len(labels) :]) or (0.0,),
+                {label: round(row.means[number], 9) for label, row in zip(labels, found)},
+            )
+            for number, end in enumerate(ends)
+        }
 
     def apply(self, examples: DataFrame) -> DataFrame:
         filled = f"""zip_with(feature_values, {array_of(map(literal, self.medians))},
@@ -105,21 +135,30 @@ class Vectorizer:
         return examples.withColumn("features", array_to_vector(F.expr(filled)))
 
 
-def fit_trees(examples: DataFrame, label_column: str, settings: Settings) -> GBTRegressionModel:
-    """Fit on rows that have been through a `Vectorizer`."""
-    return GBTRegressor(
-        labelCol=label_column,
-        maxIter=settings.trees,
-        # MLlib fits each tree to twice the residual, so half the step gives the usual rate.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(settings.feature_share),
-        seed=settings.seed,
-    ).fit(examples)
-
-
-def apply_trees(trees: GBTRegressionModel, examples: DataFrame, output: str) -> DataFrame:
-    """Add the trees' output to rows that have been through a `Vectorizer`."""
-    return trees.transform(examples).withColumnRenamed(trees.getPredictionCol(), output)
+@dataclass(frozen=True)
+class Trees:
+    """Boosted trees that predict a label's distance from its `mean`."""
+
+    ensemble: GBTRegressionModel
+    mean: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, label: str, mean: float, settings: Settings) -> Trees:
+        """Fit on rows that have been through a `Vectorizer`."""
+        regressor = GBTRegressor(
+            maxIter=settings.trees,
+            # MLlib fits each tree to twice the residual, so half the step gives the usual rate.
+            stepSize=settings.learning_rate / 2,
+            maxDepth=settings.depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(settings.feature_share),
+            seed=settings.seed,
+        )
+        centred = examples.selectExpr("features", f"{label} - {literal(mean)} AS label")
+        return cls(regressor.fit(centred), mean)
+
+    def apply(self, examples: DataFrame, output: str) -> DataFrame:
+        """Add the prediction to rows that have been through a `Vectorizer`."""
+        predicted = {output: f"prediction + {literal(self.mean)}"}
+        return with_expressions(self.ensemble.transform(examples), **predicted).drop("prediction")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 
 from floorcast.modeling.splits import FOLDS
 
+BUDGET_VARIABLE = "FLOORCAST_BUDGET"
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -17,19 +20,36 @@ class Budget:
     """Shuffles per feature when measuring importance."""
     max_trees: int | None = None
     """A limit on trees per model, which is offset by a higher learning rate."""
+    step_trees: int | None = None
+    """A limit on the trees of all models of one step, such as a search; small steps lose none."""
     seed: int = 42
     concurrent_fits: int = 8
 
     def __post_init__(self) -> None:
         counts = [self.trials, self.folds, self.shuffles, self.concurrent_fits]
-        if self.max_trees is not None:
-            counts.append(self.max_trees)
+        counts += [limit for limit in (self.max_trees, self.step_trees) if limit is not None]
         if min(counts) < 1 or self.folds > FOLDS:
             raise ValueError(f"counts must be positive and folds at most {FOLDS}: {self}")
 
+    def divided_by(self, parts: int) -> Budget:
+        """This budget with an equal share of its `step_trees`."""
+        share = self.step_trees and max(self.step_trees // max(parts, 1), 1)
+        return replace(self, step_trees=share)
+
+    @property
+    def tree_limit(self) -> int | None:
+        """The most trees for a model that has this budget to itself."""
+        return min(filter(None, (self.max_trees, self.step_trees)), default=None)
+
 
 FULL = Budget()
 """The production search: about 1,800 fits of 300 to 500 trees."""
 
 QUICK = Budget(trials=2, folds=2, shuffles=2, max_trees=4)
-"""The same steps over the same rows, short enough to wait for."""
+"""The same steps over the same rows, for trying a job out."""
+
+
+def default_budget() -> Budget:
+    """`FULL`, but for what `FLOORCAST_BUDGET` overrides in the form `trials=10,max_trees=100`."""
+    entries = (entry.split("=") for entry in os.environ.get(BUDGET_VARIABLE, "").split(",") if entry)
+    return replace(FULL, **{name.strip(): int(value) for name, value in entries})

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import KEY
 from floorcast.functions.numbers import finite
-from floorcast.functions.sql import array_of, named
-from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_trees
+from floorcast.functions.sql import aggregates, array_of, named
+from floorcast.modeling.boosting import Settings, Trees, Vectorizer
 from floorcast.modeling.power import PowerFit, PowerTransforms
-from floorcast.modeling.splits import Fold, Split, lay_out
-from floorcast.operators.execution import materialize
+from floorcast.modeling.splits import Fold, Split, expanding_folds, lay_out
 from floorcast.operators.frames import with_expressions
 from floorcast.storage.files import Files
 
@@ -51,11 +51,11 @@ class LabelModel:
     encoding: Encoding
     vectorizer: Vectorizer
     settings: Settings
-    trees: GBTRegressionModel
+    trees: Trees
 
     def predict_examples(self, examples: DataFrame) -> DataFrame:
         """Add `predicted`, on the label's own scale; null if it cannot be turned back."""
-        scored = apply_trees(self.trees, self.vectorizer.apply(examples), "predicted")
+        scored = self.trees.apply(self.vectorizer.apply(examples), "predicted")
         restored = self.encoding.transforms.inverse(self.encoding.label, "predicted")
         return with_expressions(scored, predicted=restored).drop("features")
 
@@ -66,7 +66,7 @@ class LabelModel:
 
     def save(self, spark: SparkSession, folder: str, rmse: float | None = None) -> None:
         """Write the model to a new folder, with its test error if that is known."""
-        self.trees.write().session(spark).save(f"{folder}/trees")
+        self.trees.ensemble.write().session(spark).save(f"{folder}/trees")
         used = {self.encoding.label, *self.encoding.features}
         fits = self.encoding.transforms.fits
         description = {
@@ -74,6 +74,7 @@ class LabelModel:
             "features": self.encoding.features,
             "transforms": [asdict(fit) for name, fit in fits.items() if name in used],
             "medians": self.vectorizer.medians,
+            "mean": self.trees.mean,
             "settings": asdict(self.settings),
             "rmse": rmse,
         }
@@ -83,16 +84,20 @@ class LabelModel:
     def load(cls, spark: SparkSession, folder: str) -> LabelModel:
         description = Files(spark, folder).read_json(f"{folder}/model.json")
         transforms = PowerTransforms(PowerFit(**fit) for fit in description["transforms"])
+        mean = description.get("mean", 0.0)
         return cls(
             Encoding(description["label"], tuple(description["features"]), transforms),
-            Vectorizer(tuple(description["medians"])),
+            Vectorizer(tuple(description["medians"]), {"label_value": mean}),
             Settings(**description["settings"]),
-            GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),
+            Trees(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"), mean),
         )
 
 
 class TrainingSet:
-    """A label's train examples, checkpointed for repeated fitting, and its test examples."""
+    """A label's train examples, checkpointed for repeated fitting, and its test examples.
+
+    Every fold fills gaps from its own train rows, so that it learns nothing from later auctions.
+    """
 
     def __init__(
         self, encoding: Encoding, train: DataFrame, test: DataFrame, train_rows: int
@@ -101,10 +106,8 @@ class TrainingSet:
         self.train = lay_out(train, train_rows)
         self.test = test
         self.train_rows = train_rows
-        self._vectorizer = Vectorizer.fit(self.train)
-        self._vectors = materialize(
-            self._vectorizer.apply(self.train).select("pos", "features", "raw_label", "label_value")
-        )
+        ends = [train_rows, *(fold.train_rows for fold in expanding_folds(train_rows))]
+        self._vectorizers = Vectorizer.fit(self.train, ["label_value"], ends)
 
     @classmethod
     def from_split(cls, encoding: Encoding, split: Split) -> TrainingSet:
@@ -113,19 +116,23 @@ class TrainingSet:
 
     def fit(self, settings: Settings, fold: Fold | None = None) -> LabelModel:
         """Fit on all train examples, or on those that a fold trains on."""
-        examples = self._vectors.where(fold.trains_on) if fold else self._vectors
-        if (fold or self).train_rows < settings.min_leaf_rows:
-            # A sample of so few rows may be empty, and a tree without rows predicts 0.
-            settings = replace(settings, row_share=1.0)
-        trees = fit_trees(examples, "label_value", settings)
-        return LabelModel(self.encoding, self._vectorizer, settings, trees)
-
-    def validation_rmse(self, settings: Settings, fold: Fold) -> float | None:
-        """Fit on a fold's train rows, and measure its validation rows on the label's own scale."""
-        scored = self.fit(settings, fold).trees.transform(self._vectors.where(fold.validates_on))
-        restored = self.encoding.transforms.inverse(self.encoding.label, "prediction")
-        predictions = scored.selectExpr("raw_label", f"{restored} AS predicted")
-        return predictions.selectExpr(rmse("predicted", "raw_label")).first()[0]
+        end = (fold or self).train_rows
+        vectorizer = self._vectorizers[end]
+        examples = vectorizer.apply(self.train.where(f"pos < {end}"))
+        trees = Trees.fit(examples, "label_value", vectorizer.means["label_value"], settings)
+        return LabelModel(self.encoding, vectorizer, settings, trees)
+
+    def validation_rmse(self, models: Sequence[LabelModel], fold: Fold) -> list[float | None]:
+        """The errors of a fold's models on its validation rows and the label's scale, in one pass."""
+        scored = self._vectorizers[fold.train_rows].apply(self.train.where(fold.validates_on))
+        outputs = [f"predicted_{number}" for number in range(len(models))]
+        for model, output in zip(models, outputs, strict=True):
+            scored = model.trees.apply(scored, output)
+        stacked = scored.selectExpr("raw_label", f"posexplode({array_of(outputs)}) AS (number, value)")
+        restored = self.encoding.transforms.inverse(self.encoding.label, "value")
+        by_model = with_expressions(stacked, predicted=restored).groupBy("number")
+        errors = by_model.agg(*aggregates(error=rmse("predicted", "raw_label")))
+        return [error for _, error in sorted(errors.collect())]
 
 
 def rmse(predicted: str, actual: str) -> str:

@@ -9,15 +9,14 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, array_of, literal
-from floorcast.modeling.boosting import Settings, Vectorizer, apply_trees, fit_trees
+from floorcast.modeling.boosting import Settings, Trees, Vectorizer
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Fold
 from floorcast.operators.correlation import pairwise_correlations
-from floorcast.operators.execution import concurrently, materialize
+from floorcast.operators.execution import concurrently
 from floorcast.operators.frames import parameter_frame, with_expressions
 
 MAX_CORRELATION = 0.9
@@ -92,7 +91,7 @@ def shuffled_positions(fold: Fold, shuffles: int, seed: int) -> list[str]:
 def _error_rises(
     validation: DataFrame,
     vectorizer: Vectorizer,
-    models: Mapping[str, GBTRegressionModel],
+    models: Mapping[str, Trees],
     permutations: Sequence[str],
 ) -> dict[tuple[str, int], float]:
     """The rise in mean absolute error by label and feature index.
@@ -101,12 +100,13 @@ def _error_rises(
     feature at a time taken from the donor. Features that no tree splits on are not scored, since
     they cannot change a prediction.
     """
-    used = {int(index) for trees in models.values() for index in trees.featureImportances.indices}
+    gains = [trees.ensemble.featureImportances for trees in models.values()]
+    used = {int(index) for by_feature in gains for index in by_feature.indices}
     if not used:
         return {}
-    intact = validation
+    intact = vectorizer.apply(validation)
     for label, trees in models.items():
-        intact = apply_trees(trees, intact, f"intact_{label}")
+        intact = trees.apply(intact, f"intact_{label}")
     donors = validation.selectExpr("pos AS donor_pos", "feature_values AS donor_values")
     paired = with_expressions(
         intact.drop("features"), donor_pos=f"explode({array_of(permutations)})"
@@ -115,7 +115,7 @@ def _error_rises(
     mixed = "transform(feature_values, (own, i) -> if(i = swapped, donor_values[i], own))"
     scored = vectorizer.apply(with_expressions(variants, feature_values=mixed))
     for label, trees in models.items():
-        scored = apply_trees(trees, scored, f"shuffled_{label}")
+        scored = trees.apply(scored, f"shuffled_{label}")
     rises = {
         label: f"avg(abs(shuffled_{label} - {label}) - abs(intact_{label} - {label}))"
         for label in models
@@ -131,25 +131,29 @@ def permutation_importance(
     folds: Sequence[Fold],
     budget: Budget,
 ) -> dict[str, list[Importance]]:
-    """Each label's importances, in feature order, from numbered and transformed train rows."""
+    """Each label's importances, in feature order, from numbered and transformed train rows.
+
+    A fold's models, and the medians that fill its gaps, rest on that fold's train rows alone.
+    """
     if not folds:
         return {label: [] for label in labels}
-    spark, settings = train.sparkSession, PROBE.within(budget)
+    spark, settings = train.sparkSession, PROBE.within(budget.divided_by(len(folds) * len(labels)))
     values = train.selectExpr("pos", *labels, f"{array_of(features)} AS feature_values")
-    vectorizer = Vectorizer.fit(values)
-    examples = materialize(vectorizer.apply(values))
+    vectorizers = Vectorizer.fit(values, labels, [fold.train_rows for fold in folds])
 
-    def fit(task: tuple[Fold, str]) -> GBTRegressionModel:
+    def fit(task: tuple[Fold, str]) -> Trees:
         fold, label = task
-        return fit_trees(examples.where(fold.trains_on), label, settings)
+        vectorizer = vectorizers[fold.train_rows]
+        examples = vectorizer.apply(values.where(fold.trains_on))
+        return Trees.fit(examples, label, vectorizer.means[label], settings)
 
     tasks = list(product(folds, labels))
     fitted = dict(zip(tasks, concurrently(spark, fit, tasks, budget.concurrent_fits), strict=True))
 
     def measure(fold: Fold) -> dict[tuple[str, int], float]:
         return _error_rises(
-            examples.where(fold.validates_on),
-            vectorizer,
+            values.where(fold.validates_on),
+            vectorizers[fold.train_rows],
             {label: fitted[fold, label] for label in labels},
             shuffled_positions(fold, budget.shuffles, budget.seed),
         )

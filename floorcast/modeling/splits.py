@@ -18,9 +18,9 @@ from floorcast.operators.ordering import number_rows
 TRAIN_SHARE = Fraction(4, 5)
 FOLDS = 5
 
-# A pass over training rows gets a task per core once each would have this many rows, and more
-# tasks than cores once each would have more than that many.
-_FEWEST_TASK_ROWS = 5_000
+# Boosting makes thousands of passes, so a pass over few rows should not pay for many tasks. Their
+# number grows with the square root of the rows, until each task has the most that it should.
+_FEWEST_TASK_ROWS = 2_500
 _MOST_TASK_ROWS = 250_000
 
 
@@ -86,10 +86,8 @@ def lay_out(train: DataFrame, train_rows: int) -> DataFrame:
     """Checkpoint training rows for repeated passes.
 
     Hashing on `pos` spreads every fold over all tasks. Together with the sort it also fixes each
-    row's place, on which row sampling in the trees depends, so that a seed reproduces a model.
+    row's place, on which row sampling in the trees depends. The layout follows from the number of
+    rows alone, so a seed reproduces a model on a cluster of any size.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, train_rows // _FEWEST_TASK_ROWS), math.ceil(train_rows / _MOST_TASK_ROWS), 1
-    )
+    tasks = math.ceil(max(math.sqrt(train_rows / _FEWEST_TASK_ROWS), train_rows / _MOST_TASK_ROWS, 1))
     return materialize(train.repartition(tasks, "pos").sortWithinPartitions("pos"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from floorcast.columns import LABELS
 from floorcast.modeling.model import LabelModel
@@ -16,6 +17,8 @@ class Champion:
     """The score to beat; null until a tested model has reigned."""
     folder: str | None = None
     """Where the model is; null if only its score is known, from an imported log."""
+    since: str | None = None
+    """The date of the training that promoted it, if any did."""
 
 
 def champion_of(snapshot: Snapshot, label: str) -> Champion:
@@ -26,13 +29,15 @@ def set_champion(transaction: Transaction, label: str, champion: Champion) -> No
     transaction.set_note(f"champion/{label}", asdict(champion))
 
 
-def crown(transaction: Transaction, model: LabelModel, rmse: float | None) -> None:
+def crown(
+    transaction: Transaction, model: LabelModel, rmse: float | None, day: date | None = None
+) -> None:
     """Save a model as its label's champion. An untested one leaves the score to beat as it is."""
     label = model.encoding.label
     folder = transaction.new_folder(f"models/{label}")
     model.save(transaction.spark, transaction.warehouse.path(folder), rmse)
     bar = champion_of(transaction, label).rmse if rmse is None else rmse
-    set_champion(transaction, label, Champion(bar, folder))
+    set_champion(transaction, label, Champion(bar, folder, day and day.isoformat()))
 
 
 def load_models(snapshot: Snapshot) -> dict[str, LabelModel]:

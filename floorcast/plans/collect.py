@@ -7,7 +7,7 @@ steps are recorded as they finish, so a restart continues with the first unfinis
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,46 +18,17 @@ from floorcast.columns import ALL_COMPLETE, FEATURES_COMPLETE, KEY
 from floorcast.features import register as lifecycle
 from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES, focus_on
 from floorcast.features.labels import auction_outcomes, listed_by
-from floorcast.operators.execution import cached, concurrently, materialize, run_together
-from floorcast.operators.frames import union_all
+from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.keyed import without_keys
-from floorcast.sources.auction_feed import current_notices, live_ipos, notice_entries
-from floorcast.sources.fetches import rejected
-from floorcast.sources.landing import AUCTION_PAYLOADS, BID_INFO, LISTED_BARS, Landing
-from floorcast.storage.catalog import MARKET, OUTCOMES, REGISTER, rejects_of
+from floorcast.plans.register import refresh_register
+from floorcast.sources.landing import AUCTION_PAYLOADS, LISTED_BARS, Landing
+from floorcast.storage.catalog import MARKET, OUTCOMES, REGISTER
 from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_FEED_REJECTS = rejects_of(AUCTION_PAYLOADS)
-
-
-def refresh_register(landing: Landing, transaction: Transaction, run_date: date) -> None:
-    """Rebuild the stored register from the feed, and set aside what the feed got wrong."""
-    with cached(notice_entries(landing.read(AUCTION_PAYLOADS))) as entries:
-        notices = live_ipos(current_notices(entries))
-        run_together(
-            landing.spark,
-            lambda: _store_register(landing, transaction, notices, run_date),
-            lambda: transaction.replace(_FEED_REJECTS, rejected(entries, "payload_id")),
-        )
-
-
-def _store_register(
-    landing: Landing, transaction: Transaction, notices: DataFrame, run_date: date
-) -> None:
-    """The first run imports the landed register; later ones skip wholly frozen periods."""
-    if not transaction.has(REGISTER):
-        rebuilt = lifecycle.rebuild_register(landing.read(BID_INFO), notices, run_date)
-        transaction.replace(REGISTER, rebuilt)
-        return
-    register = transaction.read(REGISTER)
-    unfrozen = materialize(without_keys(notices, register.where(lifecycle.IS_FROZEN), KEY))
-    stale = register.where(f"NOT {lifecycle.IS_FROZEN}")
-    periods = transaction.partitions_of(REGISTER, union_all([unfrozen, stale]))
-    rebuilt = lifecycle.rebuild_register(transaction.read(REGISTER, periods), unfrozen, run_date)
-    transaction.replace_partitions(REGISTER, periods, rebuilt)
+_BACKFILLED = "collect/backfilled"
 
 
 def storing(table: Table) -> str:
@@ -76,7 +47,8 @@ class Collection:
     warehouse: Warehouse
     run_date: date
     backfill: bool = False
-    """Also compute, once, the frozen auctions that have no stored features or labels."""
+    """Also compute the frozen auctions that have no stored rows, unless an earlier run did."""
+    feeds: Sequence[Table] = (AUCTION_PAYLOADS,)
     announce: Callable[[str], None] = logger.info
     """Told about each write before it starts."""
 
@@ -88,7 +60,7 @@ class Collection:
 
     def _refresh_register(self, transaction: Transaction) -> None:
         self.announce(storing(REGISTER))
-        refresh_register(self.landing, transaction, self.run_date)
+        refresh_register(self.landing, transaction, self.run_date, self.feeds)
         for table in PER_AUCTION_TABLES:
             transaction.create(table)
 
@@ -116,9 +88,11 @@ class Collection:
         self.announce(storing(OUTCOMES))
         transaction.upsert(OUTCOMES, auction_outcomes(listed, self.landing.read(LISTED_BARS)))
         self._advance(transaction, due, ALL_COMPLETE)
+        if self.backfill:
+            transaction.set_note(_BACKFILLED, True)
 
     def _with_backfill(self, due: DataFrame, transaction: Transaction, table: Table) -> DataFrame:
-        if not self.backfill:
+        if not self.backfill or transaction.note(_BACKFILLED):
             return due
         frozen = lifecycle.auction_keys(transaction.read(REGISTER).where(lifecycle.IS_FROZEN))
         return due.unionByName(without_keys(frozen, transaction.read(table), KEY))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
+from floorcast.modeling.boosting import FAMILIES, Family
 from floorcast.modeling.budget import FULL, Budget
+from floorcast.modeling.promotion import RETRAIN_AFTER
 from floorcast.plans.collect import Collection
 from floorcast.plans.predict import predict
 from floorcast.plans.process import process
@@ -25,6 +27,8 @@ def run_daily(
     run_date: date,
     stages: Iterable[str] = STAGES,
     budget: Budget = FULL,
+    retrain_after: int = RETRAIN_AFTER,
+    families: Sequence[Family] = FAMILIES,
 ) -> list[str]:
     """Run the chosen stages in their fixed order, and return the names of those that ran.
 
@@ -38,12 +42,12 @@ def run_daily(
     actions = {
         "crawl": Collection(landing, warehouse, run_date, backfill=True).run,
         "process": lambda: process(warehouse, budget),
-        "train": lambda: train(warehouse, run_date, budget),
+        "train": lambda: train(warehouse, run_date, budget, families),
         "predict": lambda: predict(warehouse),
     }
     ran = []
     for stage in sorted(chosen, key=STAGES.index):
-        if stage == "train" and len(chosen) > 1 and not training_is_due(warehouse):
+        if stage == "train" and len(chosen) > 1 and not training_is_due(warehouse, retrain_after):
             logger.info("too few newly completed auctions; training is skipped")
             continue
         logger.info("running stage %s for %s", stage, run_date)

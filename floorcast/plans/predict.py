@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -26,16 +27,17 @@ def _score(rows: DataFrame, model: LabelModel) -> DataFrame:
     return with_expressions(model.predict(rows), **prediction).drop("predicted")
 
 
-def backtest_rows(table: DataFrame, models: Mapping[str, LabelModel]) -> DataFrame:
-    """Every completed auction, train rows included, with its actual and predicted labels.
+def with_predictions(rows: DataFrame, models: Mapping[str, LabelModel]) -> DataFrame:
+    """Add each label's prediction, null without a model, in a single scan and without a join."""
+    rows = with_expressions(rows, **{f"predicted_{label}": "double(NULL)" for label in LABELS})
+    return reduce(_score, models.values(), rows)
+
 
-    The models are applied one after another in a single scan, so no join is needed.
-    """
+def backtest_rows(table: DataFrame, models: Mapping[str, LabelModel]) -> DataFrame:
+    """Every completed auction, train rows included, with its actual and predicted labels."""
     completed = table.where("split != 'predict'")
     rows = with_expressions(completed, **{f"actual_{label}": label for label in LABELS})
-    for model in models.values():
-        rows = _score(rows, model)
-    return BACKTEST.conform(rows)
+    return BACKTEST.conform(with_predictions(rows, models))
 
 
 def predict(warehouse: Warehouse, open_auctions: bool = True, backtest: bool = True) -> None:

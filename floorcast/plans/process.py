@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import FEATURES, LABELS
-from floorcast.features.groups import PER_AUCTION_TABLES
+from floorcast.features.groups import PER_AUCTION_TABLES, AuctionFrames
 from floorcast.features.register import auction_terms
-from floorcast.features.table import assemble, feature_table
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import Encoding, TrainingSet
 from floorcast.modeling.power import PowerTransforms
 from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.splits import Split, chronological_split
-from floorcast.operators.execution import concurrently
+from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.frames import parameter_frame
 from floorcast.storage import catalog
 from floorcast.storage.warehouse import Snapshot, Warehouse
 
 
+def split_feature_table(frames: AuctionFrames) -> Split:
+    """The feature table, split by time. Rows are put in order before they are widened."""
+    narrow = chronological_split(frames.spine())
+    return replace(narrow, table=materialize(frames.widened(narrow.table)))
+
+
 def process(warehouse: Warehouse, budget: Budget) -> None:
     """Build the feature table from the stored tables, and store it with the training sets."""
     snapshot = warehouse.snapshot()
     terms = auction_terms(snapshot.read(catalog.REGISTER))
-    table = feature_table(assemble(terms, map(snapshot.read, PER_AUCTION_TABLES)))
-    store_training_sets(chronological_split(table), warehouse, budget)
+    frames = AuctionFrames(terms, {table: snapshot.read(table) for table in PER_AUCTION_TABLES})
+    store_training_sets(split_feature_table(frames), warehouse, budget)
 
 
 def store_training_sets(split: Split, warehouse: Warehouse, budget: Budget) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from floorcast.columns import LABELS
 from floorcast.features.register import IS_COMPLETE
 from floorcast.functions.sql import one_of
-from floorcast.modeling.boosting import FAMILIES
+from floorcast.modeling.boosting import FAMILIES, Family
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import TrainingSet
 from floorcast.modeling.preparation import Preparation
-from floorcast.modeling.promotion import beats, champion_scores, retraining_need
+from floorcast.modeling.promotion import RETRAIN_AFTER, beats, champion_scores, retraining_need
 from floorcast.modeling.splits import Split
 from floorcast.modeling.tuning import Challenger, train_challengers
 from floorcast.operators.execution import concurrently, run_together
@@ -29,15 +29,16 @@ from floorcast.storage.warehouse import Snapshot, Transaction, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _training_log(snapshot: Snapshot) -> DataFrame:
+def training_log(snapshot: Snapshot) -> DataFrame:
+    """The logged attempts; none in a warehouse that has never trained."""
     if snapshot.has(TRAINING_LOG):
         return snapshot.read(TRAINING_LOG)
     return parameter_frame(snapshot.spark, [], TRAINING_LOG.schema)
 
 
-def training_is_due(warehouse: Warehouse) -> bool:
+def training_is_due(warehouse: Warehouse, after: int = RETRAIN_AFTER) -> bool:
     snapshot = warehouse.snapshot()
-    return retraining_need(snapshot.read(REGISTER), _training_log(snapshot)).first().due
+    return retraining_need(snapshot.read(REGISTER), training_log(snapshot), after).first().due
 
 
 def import_training_log(log: DataFrame, warehouse: Warehouse) -> None:
@@ -48,11 +49,13 @@ def import_training_log(log: DataFrame, warehouse: Warehouse) -> None:
             set_champion(transaction, label, Champion(rmse, champion_of(transaction, label).folder))
 
 
-def train(warehouse: Warehouse, run_date: date, budget: Budget) -> None:
+def train(
+    warehouse: Warehouse, run_date: date, budget: Budget, families: Sequence[Family] = FAMILIES
+) -> None:
     """Train on the stored training sets. The attempt is logged even if nothing is promoted."""
     with warehouse.transaction() as transaction:
         completed = transaction.read(REGISTER).where(IS_COMPLETE).count()
-        challengers = train_challengers(load_training_sets(transaction), budget)
+        challengers = train_challengers(load_training_sets(transaction), budget, families)
         to_beat = {label: champion_of(transaction, label).rmse for label in LABELS}
         winners = [one for one in challengers if beats(one.test_rmse, to_beat[one.label])]
         logger.info("promoted: %s", [winner.label for winner in winners] or "none")
@@ -61,7 +64,7 @@ def train(warehouse: Warehouse, run_date: date, budget: Budget) -> None:
             partial(_store_report, transaction, challengers, completed, to_beat),
             partial(_store_evaluations, transaction, winners),
             partial(_log_attempts, transaction, challengers, completed, run_date),
-            *(partial(crown, transaction, winner.model, winner.test_rmse) for winner in winners),
+            *(partial(crown, transaction, one.model, one.test_rmse, run_date) for one in winners),
         )
 
 
@@ -105,7 +108,7 @@ def _log_attempts(
     transaction: Transaction, challengers: Sequence[Challenger], completed: int, run_date: date
 ) -> None:
     """Log every label, even a skipped one, since the log's count gates the next training."""
-    last_id = _training_log(transaction).selectExpr("coalesce(max(attempt_id), 0)").first()[0]
+    last_id = training_log(transaction).selectExpr("coalesce(max(attempt_id), 0)").first()[0]
     families = {one.label: one.family for one in challengers}
     errors = {one.label: one.test_rmse for one in challengers}
     trained_at = datetime.combine(run_date, time())
@@ -125,9 +128,10 @@ def fit_missing_models(split: Split, warehouse: Warehouse, budget: Budget) -> No
         if not labels or not split.train_rows:
             return
         preparation = Preparation(split, labels=labels)
+        settings = FAMILIES[0].typical(budget.divided_by(len(labels)))
 
         def fit(label: str) -> None:
             data = TrainingSet.from_split(preparation.full_encoding(label), split)
-            crown(transaction, data.fit(FAMILIES[0].typical(budget)), rmse=None)
+            crown(transaction, data.fit(settings), rmse=None)
 
         concurrently(warehouse.spark, fit, labels, budget.concurrent_fits)

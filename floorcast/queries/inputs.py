@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from floorcast.features.groups import assemble_from_landing
+from floorcast.features.groups import frames_from_landing
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.features.register import as_of, auction_keys, auction_terms
-from floorcast.features.table import cap_growth, drop_unusable, feature_table, fill_market_gaps
-from floorcast.modeling.splits import Split, chronological_split
+from floorcast.features.table import assemble, cap_growth
+from floorcast.modeling.splits import Split
 from floorcast.operators.execution import materialize
+from floorcast.plans.process import split_feature_table
 from floorcast.sources.landing import BID_INFO, LISTED_BARS, Landing
 from floorcast.storage.catalog import MARKET, OUTCOMES
 from floorcast.storage.table import Table
@@ -37,16 +38,17 @@ def all_outcomes(landing: Landing, run_date: date) -> DataFrame:
 
 def usable_auctions(landing: Landing, run_date: date, *extra: Table) -> DataFrame:
     """The feature table's rows with only terms, market features, labels and the `extra` groups."""
-    assembled = assemble_from_landing(landing, run_date, (*extra, MARKET, OUTCOMES))
-    return drop_unusable(fill_market_gaps(cap_growth(assembled)))
+    frames = frames_from_landing(landing, run_date, (*extra, MARKET, OUTCOMES))
+    return assemble(frames.spine(), (cap_growth(frames.groups[table]) for table in extra))
 
 
 def full_table(landing: Landing, run_date: date) -> DataFrame:
-    return feature_table(assemble_from_landing(landing, run_date))
+    frames = frames_from_landing(landing, run_date)
+    return frames.widened(frames.spine())
 
 
 def full_split(landing: Landing, run_date: date) -> Split:
-    return chronological_split(full_table(landing, run_date))
+    return split_feature_table(frames_from_landing(landing, run_date))
 
 
 def stored(table: Table, rows: DataFrame) -> DataFrame:

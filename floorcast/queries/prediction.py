@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import KEY
+from floorcast.dashboard import Dashboard
 from floorcast.features.register import IS_OPEN
-from floorcast.modeling.budget import QUICK, Budget
+from floorcast.modeling.budget import Budget, default_budget
 from floorcast.operators.execution import run_together
 from floorcast.plans.daily import run_daily
 from floorcast.plans.predict import backtest_rows, predict, stored_predictions
 from floorcast.plans.train import fit_missing_models
 from floorcast.queries.inputs import RUN_DATE, full_split
 from floorcast.reports import models
-from floorcast.reports.auctions import PREDICTIONS, outlook, quotes
-from floorcast.sources.landing import Landing
+from floorcast.reports.auctions import PREDICTIONS, next_codes, outlook, quotes
+from floorcast.sources.landing import BID_INFO, Landing
 from floorcast.storage.catalog import ALL_FEATURES, BACKTEST
 from floorcast.storage.warehouse import Warehouse
 
+# The constantly polled test security, and the other code that it becomes without its zeros.
+SAMPLE_CODES = ("0000777", "777")
 
-def _ready_to_predict(landing: Landing, run_date: date, budget: Budget) -> Warehouse:
+
+def _ready_to_predict(landing: Landing, run_date: date, budget: Budget | None) -> Warehouse:
     """A scratch warehouse with the feature table and a saved model per label."""
     warehouse = Warehouse.scratch(landing.spark)
     split = full_split(landing, run_date)
     run_together(
         landing.spark,
         lambda: warehouse.replace({ALL_FEATURES: split.table}),
-        lambda: fit_missing_models(split, warehouse, budget),
+        lambda: fit_missing_models(split, warehouse, budget or default_budget()),
     )
     return warehouse
 
 
-def _open_predictions(landing: Landing, run_date: date, budget: Budget) -> DataFrame:
+def _open_predictions(landing: Landing, run_date: date, budget: Budget | None) -> DataFrame:
     warehouse = _ready_to_predict(landing, run_date, budget)
     predict(warehouse, backtest=False)
     return stored_predictions(warehouse.snapshot())
 
 
 def score_open_auctions(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """The stored predicted markups of every auction that is not yet complete."""
     predictions = _open_predictions(Landing(spark, data_dir), run_date, budget)
@@ -48,21 +53,37 @@ def score_open_auctions(
 
 
 def price_quotes(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """The estimated lowest and average winning bid and first close of every open auction."""
     return quotes(_open_predictions(Landing(spark, data_dir), run_date, budget))
 
 
 def auction_outlook(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """All that a bidder weighs for each open auction: terms, price estimates and fundamentals."""
     return outlook(_open_predictions(Landing(spark, data_dir), run_date, budget))
 
 
+def security_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    budget: Budget | None = None,
+    codes: Iterable[str] | None = None,
+) -> DataFrame:
+    """Estimates and fundamentals for some codes; by default two samples and the next auction's."""
+    landing = Landing(spark, data_dir)
+    if codes is None:
+        codes = (*SAMPLE_CODES, *next_codes(landing.read(BID_INFO), run_date))
+    warehouse = _ready_to_predict(landing, run_date, budget)
+    predict(warehouse, backtest=False)
+    return Dashboard(warehouse.snapshot()).securities(codes)
+
+
 def backtest(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """The saved models' predictions for every completed auction, beside what really happened."""
     warehouse = _ready_to_predict(Landing(spark, data_dir), run_date, budget)
@@ -74,31 +95,31 @@ def backtest(
 
 
 def backtest_series(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """The backtest as one series per label in date order, for charts."""
     return models.label_series(backtest(spark, data_dir, run_date, budget))
 
 
 def backtest_mean_error(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """Each completed auction's error averaged over the labels, and the largest of them."""
     return models.mean_errors(backtest(spark, data_dir, run_date, budget))
 
 
 def backtest_accuracy(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """Each label's errors on the train and the test auctions, beside those of guessing the mean."""
     return models.accuracy(backtest(spark, data_dir, run_date, budget))
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
 ) -> DataFrame:
     """Run all four stages from an empty warehouse, and show the open auctions' predictions."""
     warehouse = Warehouse.scratch(spark)
-    run_daily(Landing(spark, data_dir), warehouse, run_date, budget=budget)
+    run_daily(Landing(spark, data_dir), warehouse, run_date, budget=budget or default_budget())
     predictions = stored_predictions(warehouse.snapshot()).where(IS_OPEN)
     return predictions.selectExpr(*KEY, "status", "floor_price", "gap_pct", *PREDICTIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import DERIVED_FEATURES, FEATURES, KEY, LABELS, MARKET_FEATURES
 from floorcast.features import table as cleaning
-from floorcast.features.groups import FEATURE_GROUPS, assemble_from_landing
+from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES, frames_from_landing
 from floorcast.functions.numbers import finite, rounded
 from floorcast.functions.sql import array_of, count_true, literal, named
 from floorcast.modeling import skew, splits
@@ -28,10 +28,15 @@ from floorcast.queries.inputs import (
 )
 from floorcast.sources.landing import Landing
 from floorcast.storage.catalog import FINANCIALS, MARKET, OUTCOMES, POWER_FITS, REVENUE
+from floorcast.storage.table import Table
 
 _FIT_PARAMETERS = ("power_lambda", "fit_mean", "fit_std")
 
 
+def _assembled(spark: SparkSession, data_dir: str, run_date: date, *tables: Table) -> DataFrame:
+    return frames_from_landing(Landing(spark, data_dir), run_date, tables).assembled()
+
+
 def _label_split(spark: SparkSession, data_dir: str, run_date: date) -> splits.Split:
     """The split with the labels only, which spares the parsing of every page and payload."""
     usable = usable_auctions(Landing(spark, data_dir), run_date)
@@ -44,12 +49,12 @@ def _fit_parameter(transforms: PowerTransforms, column: str, parameter: str) ->
 
 def assemble_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each auction's terms, four feature groups and labels in one wide row, before any cleaning."""
-    return assemble_from_landing(Landing(spark, data_dir), run_date)
+    return _assembled(spark, data_dir, run_date, *PER_AUCTION_TABLES)
 
 
 def cap_growth(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The growth and return features clipped so that no outlier dominates, with a count of cuts."""
-    table = assemble_from_landing(Landing(spark, data_dir), run_date, (FINANCIALS, REVENUE, MARKET))
+    table = _assembled(spark, data_dir, run_date, FINANCIALS, REVENUE, MARKET)
     beyond = count_true(f"abs({name}) > {cleaning.GROWTH_CAP}" for name in cleaning.CAPPED_FEATURES)
     counted = table.selectExpr(*KEY, *cleaning.CAPPED_FEATURES, f"{beyond} AS capped_count")
     return cleaning.cap_growth(counted)
@@ -66,14 +71,14 @@ def fill_market_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Missing-data flags and the issuer, season, flow, heat, quality and price-gap features."""
-    table = assemble_from_landing(Landing(spark, data_dir), run_date, tuple(FEATURE_GROUPS))
+    table = _assembled(spark, data_dir, run_date, *FEATURE_GROUPS)
     cleaned = cleaning.fill_market_gaps(cleaning.cap_growth(table))
     return cleaning.add_derived_features(cleaned).selectExpr(*KEY, *DERIVED_FEATURES)
 
 
 def incomplete_auctions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The completed auctions that cannot be trained on, and why."""
-    table = assemble_from_landing(Landing(spark, data_dir), run_date, (MARKET, OUTCOMES))
+    table = _assembled(spark, data_dir, run_date, MARKET, OUTCOMES)
     return cleaning.unusable_auctions(cleaning.fill_market_gaps(table))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,25 @@ from floorcast.features.groups import PER_AUCTION_TABLES
 from floorcast.features.register import advance_statuses, auction_terms, due_tasks
 from floorcast.features.table import assemble
 from floorcast.functions.dates import period_label
-from floorcast.operators.frames import with_expressions
+from floorcast.functions.sql import literal
+from floorcast.operators.frames import union_all, with_expressions
 from floorcast.operators.keyed import without_keys
 from floorcast.operators.ordering import number_rows
 from floorcast.plans import collect
+from floorcast.plans import register as upkeep
 from floorcast.plans.ingest import store_clean_register
 from floorcast.plans.recovery import rehearse_recovery, stored_row_counts
 from floorcast.queries.inputs import RUN_DATE
 from floorcast.reports.auctions import UNDERWRITER_RESULTS, in_progress
+from floorcast.reports.collection import collection_state
 from floorcast.reports.monitoring import restated_after_freezing
 from floorcast.sources import auction_feed
-from floorcast.sources.landing import AUCTION_PAYLOADS, BID_INFO, Landing
+from floorcast.sources.landing import AUCTION_PAYLOADS, AUCTION_POLLS, BID_INFO, Landing
 from floorcast.storage.catalog import CLEAN_REGISTER, REGISTER
 from floorcast.storage.warehouse import Warehouse
 
+RUN_DATES = (date(2025, 11, 14), date(2025, 11, 25), date(2025, 12, 5), RUN_DATE)
+
 
 def ipo_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current notice of every first-listing auction that has not been cancelled."""
@@ -77,7 +83,7 @@ def refresh_register(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     """The stored register after its open auctions were replaced by the feed's current notices."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
-        collect.refresh_register(Landing(spark, data_dir), transaction, run_date)
+        upkeep.refresh_register(Landing(spark, data_dir), transaction, run_date)
     return warehouse.read(REGISTER).drop("row_id", "payload_id")
 
 
@@ -110,6 +116,22 @@ def incremental_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN
     )
 
 
+def multi_day_refresh(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
+) -> DataFrame:
+    """Collect on several dates into one store, from feed and polls; show it after each run."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    with warehouse.transaction() as transaction:
+        transaction.create(REGISTER)
+    states, feeds = [], (AUCTION_PAYLOADS, AUCTION_POLLS)
+    for day in run_dates:
+        before = warehouse.snapshot()
+        collect.Collection(landing.at_end_of(day), warehouse, day, feeds=feeds).run()
+        state = collection_state(before, warehouse.snapshot())
+        states.append(state.selectExpr(f"{literal(day)} AS run_date", "*"))
+    return union_all(states)
+
+
 def resume_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """What each table holds after the collection stage was twice aborted and restarted."""
     warehouse = Warehouse.scratch(spark)

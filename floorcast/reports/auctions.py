@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY, LABELS
@@ -9,8 +12,8 @@ from floorcast.features.register import IS_COMPLETE, IS_OPEN
 from floorcast.features.table import DERIVED_EXPRESSIONS
 from floorcast.functions.dates import period_label
 from floorcast.functions.numbers import rounded
-from floorcast.functions.sql import aggregates, named
-from floorcast.operators.frames import melt, with_expressions
+from floorcast.functions.sql import aggregates, literal, named
+from floorcast.operators.frames import melt, parameter_frame, with_expressions
 from floorcast.operators.keyed import last_per_key
 
 FUNDAMENTALS = ("eps", "eps_growth", "revenue_growth", "roe", "bvps", "debt_ratio")
@@ -81,6 +84,27 @@ def latest_fundamentals(codes: DataFrame, table: DataFrame) -> DataFrame:
     return codes.select("code").distinct().join(latest, "code", "left")
 
 
+def of_securities(rows: DataFrame, codes: Iterable[str] | None) -> DataFrame:
+    """The rows of exactly these codes, by a filter that reaches the scan; all rows for None."""
+    return rows if codes is None else rows.where(rows["code"].isin(list(codes)))
+
+
+def next_codes(register: DataFrame, run_date: date, count: int = 1) -> list[str]:
+    """The codes of the next open auctions to start, from the run date on."""
+    coming = register.where(f"{IS_OPEN} AND bid_start >= {literal(run_date)}")
+    return [row.code for row in coming.orderBy("bid_start", "code").select("code").take(count)]
+
+
+def latest_auctions(codes: Iterable[str], table: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row per code, known or not: its latest auction, with estimates unless that is complete."""
+    codes = sorted(set(codes))
+    asked = parameter_frame(table.sparkSession, [(code,) for code in codes], "code string")
+    shown = (*KEY, "security_name", "status", "floor_price", *FUNDAMENTALS)
+    latest = last_per_key(of_securities(table, codes).select(*shown), ["code"], ["bid_start"])
+    estimates = quotes(of_securities(predictions, codes)).drop("floor_price")
+    return asked.join(latest.join(estimates, list(KEY), "left"), "code", "left")
+
+
 def price_gaps(terms: DataFrame, prices: DataFrame, outcomes: DataFrame) -> DataFrame:
     """How far above its floor each stock traded before bidding, beside what bidders then paid."""
     results = outcomes.selectExpr(*KEY, "avg_markup", "profit_rate")

@@ -61,3 +61,12 @@ DISPLAY_NAMES = {
     "min_markup": "Lowest winning markup",
     "profit_rate": "First close above the floor",
 }
+
+COLUMN_HEADINGS = DISPLAY_NAMES | {
+    "security_name": "Security",
+    "code": "Code",
+    "bid_start": "Bidding starts",
+    "bid_end": "Bidding ends",
+    "result_date": "Results announced",
+    "listing_date": "Listing date",
+}

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorcast.features.labels import FIRST_BAR_ORDER, GRACE_DAYS, auction_outcomes
 from floorcast.operators.execution import materialize
-from floorcast.operators.keyed import key_prefilter
+from floorcast.operators.frames import with_expressions
+from floorcast.operators.keyed import key_prefilter, without_keys
 from floorcast.sources.landing import LISTED_BARS, Landing
-from floorcast.storage.catalog import OUTCOMES
+from floorcast.storage.catalog import OUTCOMES, WATCHED_LISTINGS
 from floorcast.storage.warehouse import Transaction, Warehouse
-from floorcast.streaming.runner import start_stream
+from floorcast.streaming.runner import Auctions, Roster, start_stream
 
 
 def _listed_shortly_before(listed: DataFrame, bars: DataFrame) -> DataFrame:
@@ -23,18 +26,35 @@ def _listed_shortly_before(listed: DataFrame, bars: DataFrame) -> DataFrame:
     return listed.transform(key_prefilter(materialize(listing_dates)))
 
 
+def _label_newcomers(inbox: Landing, transaction: Transaction, listed: DataFrame) -> None:
+    """Label new and restated auctions from all bars in the inbox, which may have passed them by."""
+    watched = with_expressions(listed, terms="xxhash64(to_json(struct(*)))")
+    if not transaction.has(WATCHED_LISTINGS):
+        transaction.replace(WATCHED_LISTINGS, watched)
+        return
+    known = transaction.read(WATCHED_LISTINGS)
+    newcomers = materialize(without_keys(watched, known, known.columns))
+    if not newcomers.isEmpty():
+        outcomes = auction_outcomes(newcomers, inbox.read(LISTED_BARS))
+        transaction.upsert(OUTCOMES, outcomes.where("bar_id IS NOT NULL"))
+        transaction.upsert(WATCHED_LISTINGS, newcomers)
+
+
 def follow_listed_bars(
-    inbox: Landing, listed: DataFrame, warehouse: Warehouse, interval: str | None = None
+    inbox: Landing, listed: Auctions, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Label the `listed` auctions from each batch's bars, where those beat the stored first bar.
 
-    A label row names its bar, so the label table is all the state there is.
+    A label row names its bar, so no bars need be remembered. An auction that is registered later
+    is labelled with the first batch after that, even if its bars arrived before.
     """
+    roster = Roster(listed, partial(_label_newcomers, inbox))
     with warehouse.transaction() as transaction:
         transaction.create(OUTCOMES)
+        roster.current(transaction)
 
     def handle(transaction: Transaction, bars: DataFrame) -> None:
-        outcomes = auction_outcomes(_listed_shortly_before(listed, bars), bars)
+        outcomes = auction_outcomes(_listed_shortly_before(roster.current(transaction), bars), bars)
         transaction.upsert_latest(OUTCOMES, outcomes.where("bar_id IS NOT NULL"), FIRST_BAR_ORDER)
 
     return start_stream(inbox.stream(LISTED_BARS), warehouse, "labels", handle, interval)

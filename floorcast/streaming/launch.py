@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorcast.features.labels import listed_by
 from floorcast.features.register import as_of, auction_keys, auction_terms
-from floorcast.operators.execution import materialize
 from floorcast.sources.landing import Landing
 from floorcast.storage.catalog import REGISTER
-from floorcast.storage.warehouse import Warehouse
+from floorcast.storage.warehouse import Snapshot, Warehouse
 from floorcast.streaming.labels import follow_listed_bars
 from floorcast.streaming.prices import follow_prices
 from floorcast.streaming.register import follow_auction_feed
@@ -24,16 +24,21 @@ STREAMS = ("register", "prices", "labels", "revenue", "page_failures")
 def launch(
     name: str, inbox: Landing, warehouse: Warehouse, run_date: date, interval: str | None = None
 ) -> StreamingQuery:
-    """Start or resume a stream. It keeps the run date and the auctions that it was started with."""
+    """Start or resume a stream. It keeps its run date, but follows changes to the register."""
+
+    def auctions(snapshot: Snapshot) -> DataFrame:
+        return as_of(auction_keys(snapshot.read(REGISTER)), run_date)
+
+    def listed(snapshot: Snapshot) -> DataFrame:
+        return listed_by(auction_terms(snapshot.read(REGISTER)), run_date)
+
     match name:
         case "register":
             register = warehouse.read(REGISTER)
             return follow_auction_feed(inbox, register, warehouse, run_date, interval)
         case "prices":
-            auctions = materialize(as_of(auction_keys(warehouse.read(REGISTER)), run_date))
             return follow_prices(inbox, auctions, warehouse, interval)
         case "labels":
-            listed = materialize(listed_by(auction_terms(warehouse.read(REGISTER)), run_date))
             return follow_listed_bars(inbox, listed, warehouse, interval)
         case "revenue":
             return follow_revenue(inbox, warehouse, interval)

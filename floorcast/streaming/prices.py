@@ -13,7 +13,7 @@ from floorcast.sources.landing import PRICE_PAYLOADS, Landing, fetch_order
 from floorcast.sources.price_payloads import price_bars
 from floorcast.storage.catalog import PRICE_BARS, PRICES
 from floorcast.storage.warehouse import Transaction, Warehouse
-from floorcast.streaming.runner import start_stream
+from floorcast.streaming.runner import Auctions, Roster, start_stream
 
 
 def _touched_by(bars: DataFrame, auctions: DataFrame) -> DataFrame:
@@ -34,26 +34,32 @@ def _recompute(transaction: Transaction, auctions: DataFrame) -> None:
         transaction.upsert(PRICES, price_features(auctions, bars))
 
 
+def _add_missing(transaction: Transaction, auctions: DataFrame) -> None:
+    missing = without_keys(auctions, transaction.read(PRICES), ["code", "bid_start", "asof_date"])
+    _recompute(transaction, materialize(missing))
+
+
 def follow_prices(
-    inbox: Landing, auctions: DataFrame, warehouse: Warehouse, interval: str | None = None
+    inbox: Landing, auctions: Auctions, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Merge arriving bars, and revise each auction whose look-back one of them falls into.
 
-    On every start, auctions without a stored row for their `asof_date` first get one.
+    An auction without a stored row for its `asof_date` gets one from the bars so far: at the start,
+    or with the first batch after it was registered.
     """
+    roster = Roster(auctions, _add_missing)
     with warehouse.transaction() as transaction:
         transaction.create(PRICE_BARS)
         transaction.create(PRICES)
-        current = ["code", "bid_start", "asof_date"]
-        missing = without_keys(auctions, transaction.read(PRICES), current)
-        _recompute(transaction, materialize(missing))
+        roster.current(transaction)
 
     def handle(transaction: Transaction, payloads: DataFrame) -> None:
+        served = roster.current(transaction)
         arrived = materialize(price_bars(payloads))
         _, touched = run_together(
             warehouse.spark,
             lambda: transaction.upsert_latest(PRICE_BARS, arrived, fetch_order(PRICE_PAYLOADS)),
-            lambda: materialize(_touched_by(arrived, auctions)),
+            lambda: materialize(_touched_by(arrived, served)),
         )
         _recompute(transaction, touched)
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorcast.features.register import IS_FROZEN, rebuild_register
-from floorcast.sources.auction_feed import NOTICE_ORDER, current_notices, live_ipos, notice_entries
+from floorcast.features.register import IS_FROZEN
+from floorcast.plans.register import apply_payloads
 from floorcast.sources.landing import AUCTION_PAYLOADS, Landing
-from floorcast.storage.catalog import CURRENT_NOTICES, REGISTER
-from floorcast.storage.warehouse import Transaction, Warehouse
+from floorcast.storage.catalog import REGISTER
+from floorcast.storage.warehouse import Warehouse
 from floorcast.streaming.runner import start_stream
 
 
@@ -26,17 +27,11 @@ def follow_auction_feed(
 
     A warehouse without a register starts from the frozen rows of `register`. The newest notice of
     every auction is remembered, cancellations too, so an older one that arrives late can neither
-    overwrite nor revive it. Only the periods that a batch touches are rebuilt.
+    overwrite nor revive it. Auctions without a newer notice keep their rows and statuses.
     """
     with warehouse.transaction() as transaction:
         if not transaction.has(REGISTER):
             transaction.replace(REGISTER, register.where(IS_FROZEN))
 
-    def handle(transaction: Transaction, payloads: DataFrame) -> None:
-        arrived = current_notices(notice_entries(payloads))
-        periods = transaction.upsert_latest(CURRENT_NOTICES, arrived, NOTICE_ORDER)
-        notices = live_ipos(transaction.read(CURRENT_NOTICES, periods))
-        rebuilt = rebuild_register(transaction.read(REGISTER, periods), notices, run_date)
-        transaction.replace_partitions(REGISTER, periods, rebuilt)
-
+    handle = partial(apply_payloads, run_date=run_date)
     return start_stream(inbox.stream(AUCTION_PAYLOADS), warehouse, "register", handle, interval)

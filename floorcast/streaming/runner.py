@@ -7,10 +7,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorcast.storage.warehouse import Transaction, Warehouse
+from floorcast.operators.execution import materialize
+from floorcast.storage.catalog import REGISTER
+from floorcast.storage.warehouse import Snapshot, Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
+Auctions = DataFrame | Callable[[Snapshot], DataFrame]
+"""The auctions that a stream serves: fixed ones, or a function that finds them in the register."""
+
+
+class Roster:
+    """A stream's auctions, looked up at its start and again whenever the register has changed.
+
+    Each time, `catch_up` is called with them, to serve those that have just joined.
+    """
+
+    def __init__(self, auctions: Auctions, catch_up: BatchHandler) -> None:
+        self._source, self._catch_up = auctions, catch_up
+        self._register = self._auctions = None
+
+    def current(self, transaction: Transaction) -> DataFrame:
+        register = transaction.folders(REGISTER)
+        if register != self._register:
+            source = self._source
+            self._auctions = materialize(source(transaction)) if callable(source) else source
+            self._catch_up(transaction, self._auctions)
+            self._register = register
+        return self._auctions
+
 
 def commit_once(
     warehouse: Warehouse, name: str, handle: BatchHandler

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from floorcast.modeling.budget import QUICK
 from floorcast.operators.frames import parameter_frame
 from floorcast.queries.definitions import sql_for
 from floorcast.queries.directory import QUERIES
@@ -68,8 +70,10 @@ def run_queries(
     spark: SparkSession, folder: str, names: Iterable[str]
 ) -> dict[str, Future[pa.Table]]:
     """Run queries a few at a time. A failure surfaces only when its own result is asked for."""
+
+    def run(query: Callable[..., DataFrame]) -> pa.Table:
+        options = {"budget": QUICK} if "budget" in signature(query).parameters else {}
+        return query(spark, folder, **options).toArrow()
+
     with ThreadPoolExecutor(3) as pool:
-        return {
-            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
-            for name in names
-        }
+        return {name: pool.submit(run, QUERIES[name]) for name in names}

@@ -227,7 +227,17 @@ def test_the_cleaning_steps_apply_in_their_order(spark):
         auction("b", "all_complete", **gaps, roe=math.inf, roe_growth=5),
         auction("c", None, profit_rate=None, eps=None, floor_price=0, security_name="x-ky"),
     ]
-    cleaned = table.feature_table(frame_of(spark, ALL_FEATURES, records))
+    raw = frame_of(spark, ALL_FEATURES, records)
+    terms, market, labels, others = (
+        raw.select(*c.KEY, *columns)
+        for columns in (
+            ("listing_date", "security_name", "status", *c.TERM_FEATURES),
+            c.MARKET_FEATURES,
+            c.LABELS,
+            (*c.FINANCIAL_FEATURES, *c.REVENUE_FEATURES, *c.PRICE_FEATURES),
+        )
+    )
+    cleaned = table.widen(table.usable_spine(terms, market, labels), [others])
     assert cleaned.columns == list(table.TABLE_COLUMNS)
     shown = ("sox_ret_pct", "margin_ratio", "roe_quality", "fin_stmts_missing", "is_ky", "gap_pct")
     assert rows(cleaned, "code", *shown) == [

@@ -8,10 +8,11 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
-from floorcast.modeling import promotion, selection, tuning
-from floorcast.modeling.boosting import FAMILIES
-from floorcast.modeling.budget import FULL, QUICK, Budget
+from floorcast.modeling import promotion, selection, splits, tuning
+from floorcast.modeling.boosting import FAMILIES, with_ranges
+from floorcast.modeling.budget import BUDGET_VARIABLE, FULL, QUICK, Budget, default_budget
 from floorcast.modeling.model import Encoding, LabelModel, TrainingSet
 from floorcast.modeling.power import PowerFit, PowerTransforms, fit_power_transforms
 from floorcast.modeling.preparation import Preparation
@@ -21,7 +22,7 @@ from floorcast.modeling.splits import Fold, Split, chronological_split, expandin
 from floorcast.operators.frames import parameter_frame, with_expressions
 from floorcast.storage.catalog import REGISTER, TRAINING_LOG
 from tests import brute_force
-from tests.support import frame_of, rows
+from tests.support import assert_same_rows, frame_of, rows
 
 FEATURES = ("noise", "signal", "echo", "constant", "absent", "is_ky")
 
@@ -189,6 +190,66 @@ def test_a_budget_rejects_impossible_counts():
             Budget(**options)
 
 
+def test_the_default_budget_is_the_full_one_unless_the_environment_lowers_it(monkeypatch):
+    monkeypatch.delenv(BUDGET_VARIABLE, raising=False)
+    assert default_budget() == FULL and FULL.divided_by(1800).tree_limit is None
+    monkeypatch.setenv(BUDGET_VARIABLE, "trials=2, step_trees=900")
+    budget = default_budget()
+    assert budget == Budget(trials=2, step_trees=900)
+    assert FAMILIES[0].typical(budget.divided_by(3)) == FAMILIES[0].typical(FULL)
+    assert FAMILIES[0].typical(budget.divided_by(90)).trees == 10
+
+
+def test_search_ranges_can_be_given(training_set):
+    families = with_ranges({"long_run": {"trees": 2, "depth": [1, 2]}})
+    (challenger,) = tuning.train_challengers([training_set], Budget(trials=2, folds=1), families)
+    assert list(challenger.family_scores) == ["long_run"]
+    assert challenger.model.settings.depth <= 2 == challenger.model.trees.ensemble.getNumTrees
+
+
+def test_a_full_model_of_300_trees_is_better_than_a_quick_one(preparation, training_set):
+    def error(budget: Budget, trees: int) -> float:
+        model = training_set.fit(FAMILIES[0].typical(budget))
+        assert model.trees.ensemble.getNumTrees == trees
+        scored = model.predict(preparation.split.rows("test")).toPandas()
+        return brute_force.rmse(scored.predicted, scored.avg_markup)
+
+    assert error(FULL, 300) < error(QUICK, 4)
+
+
+def test_a_fit_on_several_partitions_does_not_depend_on_the_cores(preparation, monkeypatch):
+    monkeypatch.setattr(splits, "_FEWEST_TASK_ROWS", 25)
+
+    def predictions(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        split = replace(preparation.split, table=preparation.split.table.repartition(cores))
+        data = TrainingSet.from_split(preparation.full_encoding("avg_markup"), split)
+        assert data.train.rdd.getNumPartitions() == 4
+        model = data.fit(FAMILIES[1].typical(QUICK))
+        return rows(model.predict_examples(data.test), "pos", "predicted")
+
+    assert_same_rows(predictions(2), predictions(16))
+
+
+def test_a_fold_learns_nothing_from_the_rows_after_it(preparation):
+    fold, encoding = expanding_folds(348)[1], preparation.full_encoding("avg_markup")
+    gappy = with_expressions(preparation.split.table, signal="if(pos % 4 = 0, NULL, signal)")
+    later = f"pos >= {fold.train_rows + fold.validation_rows}"
+    spoiled = with_expressions(gappy, **{n: f"if({later}, 90, {n})" for n in ("signal", "avg_markup")})
+    encoding = replace(encoding, features=("noise", "signal"))
+
+    def measured(table) -> tuple:
+        split = replace(preparation.split, table=table)
+        data = TrainingSet.from_split(encoding, split)
+        (error,) = data.validation_rmse([data.fit(FAMILIES[1].typical(QUICK), fold)], fold)
+        train = splits.lay_out(preparation.transforms.apply(split.rows("train")), 348)
+        found = selection.permutation_importance(train, ["signal"], ["avg_markup"], [fold], QUICK)
+        return error, found["avg_markup"][0].mean
+
+    assert min(clean := measured(gappy)) > 0
+    assert measured(spoiled) == pytest.approx(clean, rel=1e-12)
+
+
 def test_a_reloaded_model_predicts_the_same_and_beats_the_mean(
     spark, tmp_path, preparation, training_set
 ):
@@ -242,6 +303,7 @@ def test_one_train_row_gives_a_model_but_no_challenger(spark, features):
     (only_label,) = data.train.select("raw_label").first()
     for family in FAMILIES:
         model = data.fit(family.typical(QUICK))
+        assert model.settings == family.typical(QUICK)
         assert model.predict_examples(data.test).first().predicted == pytest.approx(only_label)
     assert tuning.train_challengers([data], QUICK) == []
 

@@ -11,13 +11,17 @@ from floorcast.dashboard import Dashboard
 from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Split
+from floorcast.plans import register as upkeep
 from floorcast.plans import train as training_stage
-from floorcast.plans.champions import champion_of
+from floorcast.plans.champions import champion_of, load_models
 from floorcast.plans.collect import Collection, advancing, storing
 from floorcast.plans.daily import STAGES, run_daily
-from floorcast.plans.predict import predict
+from floorcast.plans.predict import predict, with_predictions
 from floorcast.plans.recovery import WORST_MOMENTS, Stopped, stop_before
+from floorcast.plans.walk_forward import walk_forward
 from floorcast.queries.inputs import RUN_DATE
+from floorcast.queries.register import multi_day_refresh
+from floorcast.reports.display_names import DISPLAY_NAMES
 from floorcast.sources import landing as landed
 from floorcast.sources.landing import Landing
 from floorcast.storage import catalog
@@ -70,6 +74,8 @@ def test_an_auction_moves_through_its_statuses_and_is_then_frozen(landing_of, wa
     ]
     tables[landed.AUCTION_PAYLOADS].append(made_up.feed_payload({**withdrawn, "cancelled": "Y"}))
     assert state_on(start) == [("a", "features_complete", 50, 75, None)]
+    for table in FEATURE_GROUPS:
+        assert rows(warehouse.read(table), "code") == [("a",)]
     assert state_on(start + timedelta(12)) == [("a", "all_complete", 50, 75, 0.6)]
     files = warehouse.read(catalog.REGISTER).inputFiles()
     tables[landed.AUCTION_PAYLOADS].append(made_up.feed_payload({**announced, "floor_price": 1}))
@@ -77,6 +83,90 @@ def test_an_auction_moves_through_its_statuses_and_is_then_frozen(landing_of, wa
     assert warehouse.read(catalog.REGISTER).inputFiles() == files
 
 
+def test_a_second_day_parses_only_new_payloads_and_equals_a_run_from_scratch(
+    spark, tmp_path, landing_of, warehouse, monkeypatch
+):
+    def payload(payload_id: int, hour: int, code: str, month: int, **terms) -> dict:
+        announced = made_up.notice(code, date(2025, month, 3), **terms)
+        fetch = {"payload_id": payload_id, "fetched_at": made_up.hours_later(hour)}
+        return made_up.feed_payload(announced, **fetch)
+
+    def refreshed(store: Warehouse, payloads: list[dict]) -> list[list[tuple]]:
+        with store.transaction() as transaction:
+            landing = landing_of({landed.AUCTION_PAYLOADS: payloads})
+            upkeep.refresh_register(landing, transaction, RUN_DATE)
+        tables = (catalog.REGISTER, catalog.rejects_of(landed.AUCTION_PAYLOADS))
+        return [rows(store.read(table)) for table in tables]
+
+    broken = {"feed_year": 2025, "body": "{"}
+    first_day = [payload(10, 0, "a", 1), payload(20, 0, "b", 2), payload(30, 0, "c", 3)]
+    first_day.append({**broken, "payload_id": 31})
+    late = [payload(5, -900, "late", 4), payload(15, -1, "a", 1, floor_price=1)]
+    second_day = [*late, payload(40, 24, "b", 2, cancelled="Y"), {**broken, "payload_id": 41}]
+    from_scratch = refreshed(Warehouse(spark, str(tmp_path / "fresh")), first_day + second_day)
+    refreshed(warehouse, first_day)
+
+    parse, parsed = upkeep.notice_entries, []
+    monkeypatch.setattr(upkeep, "notice_entries", lambda new: parsed.append(new) or parse(new))
+    assert refreshed(warehouse, first_day + second_day) == from_scratch
+    assert [rows(new, "payload_id") for new in parsed] == [[(5,), (15,), (40,), (41,)]]
+    assert [row[0] for row in from_scratch[0]] == ["a", "c", "late"]
+
+
+def test_polls_withdraw_and_bring_back_an_auction_over_several_days(spark, landing_of):
+    start, days = date(2025, 12, 3), [date(2025, 12, day) for day in (1, 2, 15)]
+
+    def notice(hour: int, **terms) -> dict:
+        announced = made_up.notice("a", start, **terms)
+        return made_up.feed_payload(announced, fetched_at=made_up.hours_later(hour))
+
+    def price(hour: int, value: float) -> dict:
+        fetched_at = made_up.hours_later(hour)
+        return made_up.price_payload("a", {date(2025, 11, 28): value}, fetched_at=fetched_at)
+
+    polls = [notice(0, floor_price=40), notice(12, cancelled="Y"), notice(48, floor_price=52)]
+    tables = {
+        landed.AUCTION_PAYLOADS: [{**notice(0), "payload_id": 2}],
+        landed.AUCTION_POLLS: polls,
+        landed.PRICE_PAYLOADS: [price(0, 70), price(12, 75)],
+        landed.LISTED_BARS: [made_up.bar("a", start + timedelta(12), 78.0)],
+    }
+    states = multi_day_refresh(spark, landing_of(tables).folder, days)
+    shown = ("status", "floor_price", "asof_date", "stored_rows", "last_price", "profit_rate")
+    assert rows(states, "run_date", *shown) == [
+        (days[0], "crawling", 40, days[0], 4, 70, None),
+        (days[1], "withdrawn", None, None, 0, None, None),
+        (days[2], "all_complete", 52, start, 5, 75, 0.5),
+    ]
+
+
+def test_walking_forward_forecasts_with_the_champion_of_the_time(trained, warehouse):
+    register, table = trained.read(catalog.REGISTER), trained.read(catalog.ALL_FEATURES)
+    cutoffs = [date(2025, 9, 1), date(2025, 10, 5), date(2025, 10, 12), date(2025, 10, 20)]
+    unsplit = table.drop("split", "pos")
+    forecasts = walk_forward(register, unsplit, warehouse, cutoffs, TINY, retrain_after=7)
+
+    completed = register.where("status = 'all_complete' AND bid_start IS NOT NULL").collect()
+    known = [sum((cutoff - row.listing_date).days > 7 for row in completed) for cutoff in cutoffs]
+    history = rows(forecasts.select("cutoff", "completed_count", "trained").distinct())
+    assert history == list(zip(cutoffs, known, [False, True, False, True], strict=True))
+    assert forecasts.count() == 3 * table.where("pos >= 0 AND bid_start >= '2025-09-01'").count()
+    assert rows(forecasts.where("(predicted IS NULL) != (cutoff = '2025-09-01')")) == []
+
+    reigns = ("cutoff", "challenger_rmse", "champion_cutoff", "champion_rmse")
+    for label in LABELS:
+        own = forecasts.where(f"label_name = '{label}'")
+        vacant, first, resting, second = (row[1:] for row in rows(own.select(*reigns).distinct()))
+        assert vacant == (None, None, None) and resting == (None, cutoffs[1], first[0])
+        promoted = second[0] < 0.95 * first[0]
+        assert second[1:] == ((cutoffs[3], second[0]) if promoted else first[1:])
+
+    last = table.where("pos >= 0 AND bid_start >= '2025-10-20'")
+    expected = with_predictions(last, load_models(warehouse.snapshot()))
+    latest = forecasts.where("cutoff = '2025-10-20' AND label_name = 'avg_markup'")
+    assert rows(latest, "code", "predicted") == rows(expected, "code", "predicted_avg_markup")
+
+
 def test_stops_publish_nothing_and_restarts_end_like_an_undisturbed_run(
     landing, trained, warehouse
 ):
@@ -174,6 +264,34 @@ def test_the_dashboard_reads_what_the_stages_stored(trained):
     assert dashboard.outcome_quantiles().where("period_label = 'all'").count() == 3
 
 
+def test_a_security_is_looked_up_whether_open_completed_or_unknown(trained):
+    dashboard = Dashboard(trained.snapshot())
+    # The attempted injection is made up for the test.
+    codes = ["0007", "0060", "0060", "7", "' OR '' = '"]
+    found = {row.code: row for row in dashboard.securities(codes).collect()}
+    (quote,) = dashboard.quotes(["0060"]).collect()
+    assert len(found) == 4 and quote.asDict().items() <= found["0060"].asDict().items()
+    assert found["0007"].status == "all_complete" and set(found["0007"][-6:]) == {None}
+    assert set(found["7"][1:]) == set(found[codes[-1]][1:]) == {None}
+
+
+def test_reports_take_their_choices_from_the_command_line(spark, tmp_path, trained):
+    def report(name: str, *choices: str):
+        output = str(tmp_path / name)
+        cli.main(["report", name, "--warehouse", trained.root, "--output", output, *choices])
+        return spark.read.parquet(output)
+
+    assert rows(report("outlook", "--code", "0060"), "code") == [("0060",)]
+    line = report("trend_line", "--x", "eps", "--y", "profit_rate")
+    assert rows(line, "feature", "label_name") == [("eps", "profit_rate")]
+    assert report("trends", "--columns", "eps", "roe", "--units", "year").count() == 2
+    leading = report("top_features", "--count", "1", "--readable")
+    assert {*leading.first()[1:]} <= {*DISPLAY_NAMES.values()}
+    assert "Floor price" in report("open_auctions", "--readable").columns
+    with pytest.raises(SystemExit, match="takes no codes"):
+        report("summary", "--code", "0060")
+
+
 def test_the_command_line(spark, tmp_path, landing, trained, capsys):
     folders = ["--landing", landing.folder, "--warehouse", trained.root]
     cli.main(["run", "predict", *folders, "--run-date", "2025-12-15"])
