@@ -57,15 +57,20 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_alike, got, wanted)), (got, wanted)
 
 
-def by_sql(folder: str, name: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a query's DuckDB definition."""
+def run_sql(folder: str, text: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        result = connection.sql(sql_for(name))
+        result = connection.sql(text)
         return result.columns, result.fetchall()
 
 
+def by_sql(folder: str, name: str) -> tuple[list[str], list[tuple]]:
+    """`run_sql` for a query's definition."""
+    return run_sql(folder, sql_for(name))
+
+
 def run_queries(
     spark: SparkSession, folder: str, names: Iterable[str]
 ) -> dict[str, Future[pa.Table]]:
