@@ -51,5 +51,6 @@ QUICK = Budget(trials=2, folds=2, shuffles=2, max_trees=4)
 
 def default_budget() -> Budget:
     """`FULL`, but for what `FLOORCAST_BUDGET` overrides in the form `trials=10,max_trees=100`."""
-    entries = (entry.split("=") for entry in os.environ.get(BUDGET_VARIABLE, "").split(",") if entry)
+    overrides = os.environ.get(BUDGET_VARIABLE, "")
+    entries = (entry.split("=") for entry in overrides.split(",") if entry)
     return replace(FULL, **{name.strip(): int(value) for name, value in entries})

@@ -123,12 +123,13 @@ class TrainingSet:
         return LabelModel(self.encoding, vectorizer, settings, trees)
 
     def validation_rmse(self, models: Sequence[LabelModel], fold: Fold) -> list[float | None]:
-        """The errors of a fold's models on its validation rows and the label's scale, in one pass."""
+        """The validation errors of a fold's models, on the label's own scale, in one pass."""
         scored = self._vectorizers[fold.train_rows].apply(self.train.where(fold.validates_on))
         outputs = [f"predicted_{number}" for number in range(len(models))]
         for model, output in zip(models, outputs, strict=True):
             scored = model.trees.apply(scored, output)
-        stacked = scored.selectExpr("raw_label", f"posexplode({array_of(outputs)}) AS (number, value)")
+        one_by_one = f"posexplode({array_of(outputs)}) AS (number, value)"
+        stacked = scored.selectExpr("raw_label", one_by_one)
         restored = self.encoding.transforms.inverse(self.encoding.label, "value")
         by_model = with_expressions(stacked, predicted=restored).groupBy("number")
         errors = by_model.agg(*aggregates(error=rmse("predicted", "raw_label")))

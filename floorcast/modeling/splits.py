@@ -89,5 +89,5 @@ def lay_out(train: DataFrame, train_rows: int) -> DataFrame:
     row's place, on which row sampling in the trees depends. The layout follows from the number of
     rows alone, so a seed reproduces a model on a cluster of any size.
     """
-    tasks = math.ceil(max(math.sqrt(train_rows / _FEWEST_TASK_ROWS), train_rows / _MOST_TASK_ROWS, 1))
-    return materialize(train.repartition(tasks, "pos").sortWithinPartitions("pos"))
+    tasks = max(math.sqrt(train_rows / _FEWEST_TASK_ROWS), train_rows / _MOST_TASK_ROWS, 1)
+    return materialize(train.repartition(math.ceil(tasks), "pos").sortWithinPartitions("pos"))

@@ -61,7 +61,8 @@ def _take_in(landing: Landing, transaction: Transaction, feeds: Sequence[Table])
                 partial(transaction.append, taken_from(feed), ids),
                 partial(transaction.append, rejects_of(feed), rejects),
             ]
-        merge = partial(transaction.upsert_latest, CURRENT_NOTICES, union_all(notices), _NEWEST_NOTICE)
+        arrived = union_all(notices)
+        merge = partial(transaction.upsert_latest, CURRENT_NOTICES, arrived, _NEWEST_NOTICE)
         return run_together(landing.spark, merge, *records)[0]
 
 

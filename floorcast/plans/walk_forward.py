@@ -61,7 +61,8 @@ def walk_forward(
 
         with warehouse.transaction() as transaction:
             period = f"bid_start >= {literal(cutoff)} AND bid_start < {literal(until)}"
-            scored = with_predictions(table.where(IS_COMPLETE).where(period), load_models(transaction))
+            completed = table.where(IS_COMPLETE).where(period)
+            scored = with_predictions(completed, load_models(transaction))
             forecasts = []
             for label in LABELS:
                 champion = champion_of(transaction, label)

@@ -96,7 +96,7 @@ def next_codes(register: DataFrame, run_date: date, count: int = 1) -> list[str]
 
 
 def latest_auctions(codes: Iterable[str], table: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One row per code, known or not: its latest auction, with estimates unless that is complete."""
+    """One row per code, known or not: its latest auction, with estimates unless complete."""
     codes = sorted(set(codes))
     asked = parameter_frame(table.sparkSession, [(code,) for code in codes], "code string")
     shown = (*KEY, "security_name", "status", "floor_price", *FUNDAMENTALS)

@@ -90,7 +90,8 @@ def newest_extracts(pages: DataFrame, request: Sequence[str], extract: str) -> D
     """
     newest = ["fetched_at", "page_id"]
     extracts = pages.selectExpr(*request, *newest, f"{extract} AS extract")
-    return last_per_key(extracts, request, newest).selectExpr(*request, "page_id", "inline(extract)")
+    chosen = last_per_key(extracts, request, newest)
+    return chosen.selectExpr(*request, "page_id", "inline(extract)")
 
 
 def unanswered_pages(pages: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class Landing:
         return replace(self, filters=(*self.filters, *filters.items()))
 
     def at_end_of(self, day: date) -> Landing:
-        """This landing without what was fetched after a day. Tables without fetch times stay whole."""
+        """This landing without what was fetched after a day. Untimed tables stay whole."""
         fetched = f"fetched_at < CAST({literal(day + timedelta(1))} AS timestamp_ntz)"
         timed = [table for table in (*ALL_TABLES, AUCTION_POLLS) if "fetched_at" in table.columns]
         return self.filtered(dict.fromkeys(timed, lambda rows: rows.where(fetched)))

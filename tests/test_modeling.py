@@ -235,7 +235,8 @@ def test_a_fold_learns_nothing_from_the_rows_after_it(preparation):
     fold, encoding = expanding_folds(348)[1], preparation.full_encoding("avg_markup")
     gappy = with_expressions(preparation.split.table, signal="if(pos % 4 = 0, NULL, signal)")
     later = f"pos >= {fold.train_rows + fold.validation_rows}"
-    spoiled = with_expressions(gappy, **{n: f"if({later}, 90, {n})" for n in ("signal", "avg_markup")})
+    changes = {name: f"if({later}, 90, {name})" for name in ("signal", "avg_markup")}
+    spoiled = with_expressions(gappy, **changes)
     encoding = replace(encoding, features=("noise", "signal"))
 
     def measured(table) -> tuple:

@@ -57,9 +57,11 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
 
 
 def test_a_range_prefilter_keeps_each_keys_span_or_at_least_that(spark):
-    ranges = parameter_frame(spark, [(0, 2, 2), (0, 4, 4), (1, 5, 7)], "odd long, low long, high long")
+    wanted = [(0, 2, 2), (0, 4, 4), (1, 5, 7)]
+    ranges = parameter_frame(spark, wanted, "odd long, low long, high long")
     numbers = spark.range(10).selectExpr("id", "id % 2 AS odd")
-    assert rows(keyed.range_prefilter(ranges, "odd", "id")(numbers), "id") == [(2,), (4,), (5,), (7,)]
+    kept = keyed.range_prefilter(ranges, "odd", "id")(numbers)
+    assert rows(kept, "id") == [(2,), (4,), (5,), (7,)]
     assert keyed.range_prefilter(ranges, "odd", "id", max_rows=2)(numbers).count() == 6
 
 

@@ -159,7 +159,7 @@ def test_query_stored_tables(answer):
 
 
 def test_resume_refresh(answer):
-    feed = [notice("old", START), notice("begun", RUN_DATE), notice("next", RUN_DATE + timedelta(1))]
+    feed = [notice("a", start) for start in (START, RUN_DATE, RUN_DATE + timedelta(1))]
     tables = {
         landed.BID_INFO: [notice("twice", START, status=None)] * 2,
         landed.AUCTION_PAYLOADS: [feed_payload(*feed)],
