@@ -14,7 +14,7 @@ BLOCK_LINKS = 1_000_000
 
 
 def _contract(block: pa.Table) -> Columns:
-    """Replace a block's links by one from each node to the smallest that it reaches in the block."""
+    """Replace a block's links by one from each node to the smallest that it reaches there."""
     ends = np.stack([block["node"].to_numpy(), block["root"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
     roots = np.arange(len(nodes))
@@ -61,6 +61,6 @@ def smallest_reachable(links: DataFrame, block_links: int = BLOCK_LINKS) -> Data
 
 
 def _are_stars(links: DataFrame) -> bool:
-    roles = links.selectExpr("inline(array(struct(node AS id, 1 AS up), struct(root AS id, 0 AS up)))")
+    roles = links.selectExpr("posexplode(array(root, node)) AS (up, id)")
     tangled = aggregates(tangled="sum(up) > 0 AND count(*) > 1")
     return roles.groupBy("id").agg(*tangled).where("tangled").count() == 0

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two states, trained from partly labelled sequences."""
+"""A linear-chain conditional random field with two states, trained from partial labels."""
 
 from __future__ import annotations
 

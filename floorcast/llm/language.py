@@ -110,7 +110,7 @@ class LanguageModel:
         It is ambiguous if the nearest codeword's score leads the next by less than `min_lead`; ties
         go to the first language by code point. A null text, one without a letter, and every text
         of a model that learned no language are `und`, with score 0. Each row is judged by its own
-        whole text, repeated or not. Columns with the added names are replaced; no rows give no rows.
+        whole text, repeated or not. Columns so named are replaced, and no rows give no rows.
         """
         schema = "lang_pred string, score double, ambiguous boolean"
         return with_text_columns(
@@ -172,7 +172,7 @@ def _fit_bits(sample: pa.Table, languages: list[str], epochs: int, seed: int) ->
 def fit_languages(
     documents: DataFrame, max_documents: int = 3000, epochs: int = 4, seed: int = 0
 ) -> LanguageModel:
-    """Learn the languages in `lang` from at most `max_documents` documents, shared evenly among them.
+    """Learn the languages in `lang` from at most `max_documents` texts, shared evenly.
 
     The documents are chosen by hash, and only their profiles, of bounded size, are collected. Rows
     with a null language or without a letter teach nothing, and copies of a text count once. More

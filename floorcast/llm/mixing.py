@@ -55,13 +55,14 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 def source_targets(sources: DataFrame, budget_share: float, max_repeats: int) -> DataFrame:
     """Add each source's `target`: its share by `weight`, up to `max_repeats` times `source_size`.
 
-    What capped sources cannot take is shared again among the others, until no further one is capped.
+    What capped sources cannot take is shared again among the others, until no more are capped.
     """
     ceiling = f"double({max_repeats} * source_size)"
+    budget = f"{literal(float(budget_share))} * sum(source_size)"
     per_weight = 0.0
     while True:
         capped = f"weight > 0 AND weight * {literal(per_weight)} >= {ceiling}"
-        left = f"{literal(float(budget_share))} * sum(source_size) - sum(if({capped}, {ceiling}, 0))"
+        left = f"{budget} - sum(if({capped}, {ceiling}, 0))"
         [raised] = sources.selectExpr(f"try_divide({left}, sum(if({capped}, 0, weight)))").first()
         if raised is None or raised <= per_weight:
             target = f"least(weight * {literal(per_weight)}, {ceiling})"

@@ -79,7 +79,8 @@ class _Search:
         held = cells(self.corpus, "shard", shards, "block", blocks).groupBy("shard", "block")
         found = asked.cogroup(held).applyInArrow(search, "query_id long, vec_id long, score double")
         rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
+        ranked = found.selectExpr("query_id", rank, "vec_id", "score")
+        return ranked.where(f"rank <= {k}").distinct()
 
 
 def nearest_neighbours(
@@ -91,7 +92,7 @@ def nearest_neighbours(
     sample_rows: int = 4096,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Each query's `k` nearest vectors found: `query_id`, `rank`, `vec_id` and the distance `score`.
+    """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and the distance `score`.
 
     Both frames have `vec_id` and `embedding`. The codes are learned from at most `sample_rows`
     vectors, chosen by hash, but every vector is indexed. In each shard, the Hamming radius grows
@@ -123,5 +124,6 @@ def exact_neighbours(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
-    hits = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    hits = exact.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]

@@ -39,7 +39,7 @@ class Evolution:
 
 
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
-    """Tokenise the texts, and cut only those of more than `capacity` ids into full pieces and a rest.
+    """Tokenise the texts, and cut those of over `capacity` ids into full pieces and a rest.
 
     Gives `doc_id`, `piece`, `start`, `length` and `ids` (little-endian unsigned 32-bit integers).
     A null or empty text is the end id alone. Every row counts as a document of its own, even if it

@@ -107,13 +107,14 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
         gained = f"log({together} * {literal(total)} / {alone} / n_entity)"
         return f"({gained} > 1e-9 AND {gained} >= {bits} - 1e-9)"
 
+    stem_reveals = reveals("least(n_entity, n_stem)", "n_stem")
     pairs = sightings.groupBy("entity", "n_entity", "term")
     revealing = (
         pairs.agg(*aggregates(n_both="sum(copies)", support="count(*)"))
         .where(f"support >= {policy.min_support}")
         .join(_term_counts(rows, policy), "term")
         .where(reveals("n_both", "n_term"))
-        .selectExpr("entity", "term", f"NOT {reveals('least(n_entity, n_stem)', 'n_stem')} AS vague")
+        .selectExpr("entity", "term", f"NOT {stem_reveals} AS vague")
     )
     return (
         sightings.join(materialize(revealing), ["entity", "term"])
@@ -129,11 +130,13 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     judged = rows.join(revealing_terms(documents, policy).hint("rebalance"), "content", "left")
     located = _with_entities(judged.selectExpr("document", "document.text", "verdicts"), policy)
     hits = matches("blanked", _TERM, "map_contains_key(verdicts, xxhash64(lower(value)))")
-    spans = f"if(verdicts IS NULL, entities, sort_array(concat(entities, {as_spans(hits, 'term')})))"
+    with_terms = f"sort_array(concat(entities, {as_spans(hits, 'term')}))"
+    spans = f"if(verdicts IS NULL, entities, {with_terms})"
+    stem = f"left(span.value, {policy.stem_length})"
     replacement = f"""CASE
         WHEN span.start < reached THEN ''
         WHEN span.kind != 'term' THEN concat('[', upper(span.kind), ']')
-        WHEN verdicts[xxhash64(lower(span.value))] THEN left(span.value, {policy.stem_length}) || '*'
+        WHEN verdicts[xxhash64(lower(span.value))] THEN concat({stem}, '*')
         ELSE '[REMOVED]' END"""
     return evaluate_once(located, spans=spans).selectExpr(
         "document",
@@ -142,7 +145,9 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def sanitise(documents: DataFrame, policy: Policy = Policy(), spans: str | None = None) -> DataFrame:
+def sanitise(
+    documents: DataFrame, policy: Policy = Policy(), spans: str | None = None
+) -> DataFrame:
     """The documents with their entities masked, and the terms that reveal those made harmless.
 
     An entity becomes its kind, such as `[EMAIL]`; overlapping ones become the first one's. In the

@@ -1,4 +1,4 @@
-"""A quality classifier that is a short list of weighted rules (RuleFit; Friedman and Popescu, 2008)."""
+"""A quality classifier made of weighted rules (RuleFit; Friedman and Popescu, 2008)."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ class Rule:
 
 
 def tree_rules(description: str) -> Iterator[Rule]:
-    """The path to every node of the trees in an MLlib description, less the redundant conditions."""
+    """The path to every node of the trees in an MLlib description, less redundant conditions."""
     path: dict[int, tuple[tuple[str, str], float]] = {}
     for indent, feature, comparison, threshold in _SPLIT.findall(description):
         path = {depth: split for depth, split in path.items() if depth < len(indent)}
@@ -97,7 +97,10 @@ class RuleEnsemble:
 
     def probability(self, statistics: str = "statistics") -> Column:
         """The model as one column expression over a struct of statistics."""
-        terms = [f"if({rule.sql(statistics)}, {literal(w)}, 0D)" for rule, w in self.weights.items()]
+        terms = [
+            f"if({rule.sql(statistics)}, {literal(weight)}, 0D)"
+            for rule, weight in self.weights.items()
+        ]
         return F.expr(f"1 / (1 + exp(-{sum_of([literal(self.intercept), *terms])}))")
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ class RuleEnsemble:
     def keep_good(self, documents: DataFrame, least: float = KEEP_FROM) -> DataFrame:
         """The rows, unchanged, whose score is `least` or more."""
         column = _unused_name(documents)
-        return with_statistics(documents, column).where(self.probability(column) >= least).drop(column)
+        good = with_statistics(documents, column).where(self.probability(column) >= least)
+        return good.drop(column)
 
 
 def _unused_name(frame: DataFrame) -> str:
@@ -135,8 +139,8 @@ def fit_rules(
     """Learn from the documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
     A forest of shallow trees proposes rules, one per path, and a logistic regression with the lasso
-    `penalty` weighs them, leaving most at zero. Both see at most `max_examples` documents, chosen by
-    a hash of the id and held in one partition, so the model does not depend on the cluster's size.
+    `penalty` weighs them, leaving most at zero. Both see at most `max_examples` documents, chosen
+    by hash and held in one partition, so the model does not depend on the cluster's size.
 
     Null ids and labels teach nothing, and repeated rows count once. Without examples of both kinds,
     the model has no rules and gives every text the smoothed share of good ones.

@@ -53,7 +53,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = language.fit_languages(documents.where(f"NOT ({HELD_OUT})"))
     predicted = model.predict(documents.select("doc_id", "text"))
-    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "ambiguous")
+    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "* EXCEPT (doc_id, text)")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings, for every one whose id is a multiple of 100."""
     embeddings = read_table(spark, folder, "embeddings")
-    return neighbours.nearest_neighbours(embeddings.where(f"vec_id % {QUERY_EVERY} = 0"), embeddings)
+    asked = embeddings.where(f"vec_id % {QUERY_EVERY} = 0")
+    return neighbours.nearest_neighbours(asked, embeddings)
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

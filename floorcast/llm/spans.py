@@ -34,8 +34,9 @@ def matches(text: str, pattern: str, wanted: str = "true") -> str:
         f" + {_total('steps_', f'at_ - {within}', f'{within} + 1')}"
     )
     span = "named_struct('start', stop_ - length(value), 'stop', stop_, 'value', value)"
+    located = f"if({wanted}, {let(span, stop_=before)}, NULL)"
     return let(
-        f"array_compact(transform(found_, (value, at_) -> if({wanted}, {let(span, stop_=before)}, NULL)))",
+        f"array_compact(transform(found_, (value, at_) -> {located}))",
         found_=f"regexp_extract_all({text}, {literal(pattern)}, 0)",
         gaps_=f"if(size(found_) > 0, split({text}, {literal(pattern)}), NULL)",
         steps_="transform(found_, (value, at_) -> length(gaps_[at_]) + length(value))",

@@ -28,6 +28,7 @@ from floorcast.llm.words import Words, to_texts
 from floorcast.operators.execution import materialize
 
 _STRETCH = "name long, doc_id long, start int, windows int"
+_SEGMENT = f"anchor long, {_STRETCH}"
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long,"
     " removed array<struct<start: long, stop: long>>"
@@ -74,7 +75,7 @@ def _single_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
 
 
 def _cut(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Cut the words of the attached stretches, each with the white space after it, from the texts."""
+    """Cut out the words of the attached stretches, each with the white space after it."""
     for part in text_slices(batches):
         words = Words.of(part["text"])
         starts, windows = _marked(part, words)
@@ -137,8 +138,9 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     if width < 1:
         raise ValueError("a window holds at least one word")
     texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")
-    segments = materialize(map_batches(texts, partial(_segments, width), f"anchor long, {_STRETCH}"))
-    suspects = materialize(_shared(segments, "anchor", alike="min(name) = max(name)").drop("anchor"))
+    segments = materialize(map_batches(texts, partial(_segments, width), _SEGMENT))
+    anchored = _shared(segments, "anchor", alike="min(name) = max(name)")
+    suspects = materialize(anchored.drop("anchor"))
 
     varied = suspects.where("NOT alike").drop("first_doc")
     firsts = varied.groupBy("name").agg(*aggregates(first_doc="min(doc_id)")).hint("rebalance")

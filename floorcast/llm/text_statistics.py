@@ -45,7 +45,8 @@ def character_counts(words: Words) -> dict[str, np.ndarray]:
     texts, classes = len(words.counts), len(_CLASSES)
     cells = np.repeat(np.arange(texts) * classes, np.diff(words.bounds))
     cells += _CLASS_OF_BYTE.take(words.data)
-    counts = dict(zip(_CLASSES, np.bincount(cells, minlength=texts * classes).reshape(-1, classes).T))
+    table = np.bincount(cells, minlength=texts * classes).reshape(-1, classes)
+    counts = dict(zip(_CLASSES, table.T))
     return counts | {"word_chars": np.diff(words.bounds) - counts["space"] - counts["continuation"]}
 
 

@@ -81,7 +81,7 @@ def write_tokens(
 
     order = ["doc_id", "tie"]
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie")
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards, *order] if shards else order))
     written = materialize(
         map_batches(
             ranged.sortWithinPartitions(*order),

@@ -37,7 +37,12 @@ _WORDWISE_STEPS = {
                 "behavior": "Removed",
                 "invert": True,
             },
-            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
         ],
     },
 }
@@ -104,7 +109,8 @@ class _WordEncoder(_TextEncoder):
         """A run of plain letters is one piece, so it can go straight to the merge rules."""
         if not _LATIN_1_LETTERS.fullmatch(text):
             return super().ids_of(text)
-        return [token.id for token in self._tokenizer.model.tokenize(text.translate(self._spelling))]
+        tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
+        return [token.id for token in tokens]
 
     def _remember(self, words: list[str]) -> np.ndarray:
         """Tokenise the words, and return where each one's ids start and how many they are."""
@@ -137,5 +143,6 @@ def _encoder(path: str) -> _TextEncoder:
     tokenizer.no_padding()
     settings = json.loads(tokenizer.to_str())
     wordwise = all(settings[step] == value for step, value in _WORDWISE_STEPS.items())
-    unbroken = all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in settings["added_tokens"])
+    specials = [added["content"] for added in settings["added_tokens"]]
+    unbroken = all(re.fullmatch(r"<\|\w+\|>", special) for special in specials)
     return _WordEncoder(tokenizer) if wordwise and unbroken else _TextEncoder(tokenizer)

@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def land(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
     sources = ["hot", "hot", "other", None]
     documents = [(*row, None, sources[n % 4], None) for n, row in enumerate(texts)]
-    clashing = with_clashes(table(spark, documents, SCHEMA), "score", "copies", "length", "document")
+    clashing = with_clashes(table(spark, documents, SCHEMA), "score", "copies", "document")
     clashing.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -71,7 +71,8 @@ def test_the_share_of_content_decides(spark, model):
     body, menu = prose(chance, 4), " | ".join(invent_words(chance, 12))
     menus = "\n".join(" | ".join(invent_words(chance, 30)) for _ in range(8))
     texts = [body, f"{menu}\n{body}\nCopyright 2020. All rights reserved.", f"{body}\n{menus}"]
-    judged = rows(judge_documents(corpus(spark, texts), model), "doc_id", "base_failed", "kept", "content")
+    shown = ("doc_id", "base_failed", "kept", "content")
+    judged = rows(judge_documents(corpus(spark, texts), model), *shown)
     assert judged == [(0, False, True, body), (1, False, True, body), (2, False, False, body)]
 
 
@@ -86,7 +87,8 @@ def test_neighbours_decide_a_doubtful_line(spark, model):
 def test_odd_rows_clashing_columns_and_an_empty_corpus(spark):
     untrained = fit_line_model(table(spark, []))
     text = prose(random.Random(5), 3)
-    frame = with_clashes(table(spark, [(1, None), (2, ""), (None, text), (None, text)]), "kept", "lot")
+    documents = [(1, None), (2, ""), (None, text), (None, text)]
+    frame = with_clashes(table(spark, documents), "kept", "lot")
     assert rows(judge_documents(frame, untrained), "doc_id", "kept", "content_share", "lot") == [
         (1, False, 0, "mine"),
         (2, False, 0, "mine"),

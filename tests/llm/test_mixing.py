@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -80,10 +80,11 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
     frame = with_clashes(table(spark, documents, SCHEMA), "size", "copies", "document")
     plan = plan_mix(frame, fixed_weights({"a": 1, "b": 1}))
-    assert rows(plan, "doc_id", "size", "copies") == [(1, 0, 3), (2, 0, 0), (3, 100_000, 1), (4, 2, 3)]
+    planned = rows(plan, "doc_id", "size", "copies")
+    assert planned == [(1, 0, 3), (2, 0, 0), (3, 100_000, 1), (4, 2, 3)]
     mix = take_mix(frame, plan)
     assert mix.columns == frame.columns
-    assert Counter(rows(mix, "doc_id", "copies")) == {(1, "mine"): 3, (3, "mine"): 1, (4, "mine"): 3}
+    assert rows(mix, "doc_id", "copies") == [(n, "mine") for n in (1, 1, 1, 3, 4, 4, 4)]
 
 
 def test_no_documents(spark):

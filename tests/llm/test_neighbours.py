@@ -20,7 +20,8 @@ def test_probing_finds_every_code_within_the_radius(least):
     for query in range(0, 400, 57):
         distances = (bits != bits[query]).sum(axis=1)
         radius = np.sort(distances)[:least][-1]
-        assert np.array_equal(index.nearest(codes[query], least), np.flatnonzero(distances <= radius))
+        within = np.flatnonzero(distances <= radius)
+        assert np.array_equal(index.nearest(codes[query], least), within)
 
 
 def test_learning_turns_the_sample_towards_the_corners():

@@ -61,8 +61,7 @@ def test_sequences_hold_exactly_the_documents_ids(spark, vocabulary, ids_of):
     placed = packed.collect()
     sequences = dict(join_sequences(packed).select("sequence_id", "ids").collect())
     found = [
-        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
-        for row in placed
+        (*row[:3], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed
     ]
     expected = [
         (doc_id, piece, start, np.array(ids[start : start + 64], "<u4").tobytes())

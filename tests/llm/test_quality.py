@@ -14,7 +14,8 @@ LABELS = "doc_id long, quality int"
 def labelled_texts(seed: int, count: int) -> tuple[list[str], list[int]]:
     chance = random.Random(seed)
     labels = [int(chance.random() < 0.7) for _ in range(count)]
-    return [prose(chance, chance.randint(1, 9)) if good else junk(chance) for good in labels], labels
+    texts = [prose(chance, chance.randint(1, 9)) if good else junk(chance) for good in labels]
+    return texts, labels
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,8 @@ def folder(data_root) -> str:
 
 @pytest.fixture(scope="module")
 def documents(folder) -> pd.DataFrame:
-    texts, labels = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    texts = pd.read_parquet(f"{folder}/documents.parquet")
+    labels = pd.read_parquet(f"{folder}/labels.parquet")
     return texts.merge(labels, how="left").sort_values("doc_id")
 
 
@@ -115,7 +116,8 @@ def test_query_equals_its_definition(spark, folder, query, definition):
 
 def test_rule_verdicts(per_document):
     judged = per_document(queries.rule_verdicts)
-    assert list(judged[list(COUNTS)].itertuples(index=False)) == list(map(plain_counts, judged.text))
+    counts = judged[list(COUNTS)].itertuples(index=False)
+    assert list(counts) == list(map(plain_counts, judged.text))
     assert not judged.kept[judged.base_failed].any()
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[0] < 0.1 and kept[1] > 0.99
