@@ -44,6 +44,7 @@ KINDS = {
     ),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", f"{_DIGITS} RLIKE '^.{{9,15}}$'", _DIGITS),
 }
+_UNBROKEN_CARD = r"(?<![0-9])(?:(?<=[0-9][\x20-])[0-9]{12,}+|[0-9]{12,}+(?=[\x20-][0-9]))"
 
 
 def as_spans(found: str, kind: str, value: str = "value") -> str:
@@ -59,9 +60,14 @@ def may_identify(text: str) -> str:
 
 
 def identifiers(text: str) -> str:
-    """The sorted `SPANS` of all kinds in a text; none for null. Different kinds may overlap."""
-    found = ", ".join(
-        as_spans(matches(text, kind.pattern, kind.valid), name, kind.canonical)
-        for name, kind in KINDS.items()
-    )
-    return f"if({may_identify(text)}, sort_array(concat({found})), cast(array() AS {SPANS}))"
+    """The sorted `SPANS` of all kinds in a text; none for null. Different kinds may overlap.
+
+    A card number that stands next to other digits is swallowed by a longer match, which then fails.
+    If it is written in one piece it is still found, as a span of the kind `number`.
+    """
+    found = {name: matches(text, kind.pattern, kind.valid) for name, kind in KINDS.items()}
+    spans = [as_spans(found[name], name, kind.canonical) for name, kind in KINDS.items()]
+    unbroken = matches(text, _UNBROKEN_CARD, KINDS["card"].valid)
+    spans.append(as_spans(f"array_except({unbroken}, {found['card']})", "number"))
+    ordered = f"sort_array(concat({', '.join(spans)}))"
+    return f"if({may_identify(text)}, {ordered}, cast(array() AS {SPANS}))"

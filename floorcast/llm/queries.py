@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorcast.functions.sql import one_of
 from floorcast.llm import (
     jaccard,
     language,
@@ -63,10 +64,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
 
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    by_pattern = f"filter(spans, s -> {one_of('s.kind', KINDS)})"
     return pii.sanitise(documents, spans="spans").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
-        f"""sha2({listed("filter(spans, s -> s.kind != 'term')")}, 256) AS base_sha256""",
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
 
