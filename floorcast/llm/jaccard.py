@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates
-from floorcast.llm import segment_index
-from floorcast.llm.arrays import combine, row_sums, to_lists
+from floorcast.llm.arrays import combine, from_lists, row_sums, to_lists
 from floorcast.llm.components import smallest_reachable
 from floorcast.llm.documents import one_row_per_id
 from floorcast.llm.screening import shared_segments
+from floorcast.llm.segment_index import join_block
+from floorcast.llm.set_blocks import seat_families, seat_strangers
 from floorcast.llm.signatures import Scheme
-from floorcast.llm.tasks import Columns, map_batches, text_slices
+from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import broadcast_if_small
@@ -57,67 +58,71 @@ def _exact_classes(texts: DataFrame, scheme: Scheme) -> DataFrame:
     return materialize(classes.drop(*copied.columns))
 
 
+def _merged(frame: DataFrame, roots: DataFrame, column: str = "component_id") -> DataFrame:
+    """Move each id in a column on to its root."""
+    moved = frame.join(broadcast_if_small(roots.withColumnRenamed("node", column)), column, "left")
+    return with_expressions(moved, **{column: f"coalesce(root, {column})"}).drop("root")
+
+
 def _suspects(texts: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct sets that may have a partner, each with a likely one.
+    """The distinct sets that may have a partner, each with the `family` that it resembles.
 
     `merit` says how common a set's segments are. It is highest in the middle of a family.
     """
     [shingles] = classes.selectExpr("coalesce(sum(n_shingles), 0)").first()
-    shared = shared_segments(texts, scheme, buckets=1 + shingles // _SHINGLES_PER_BUCKET)
-    return materialize(
+    shared = materialize(shared_segments(texts, scheme, 1 + shingles // _SHINGLES_PER_BUCKET))
+    families = smallest_reachable(shared.where("partner IS NOT NULL").select("doc_id", "partner"))
+    suspects = (
         classes.where("doc_id = component_id")
         .join(shared, "doc_id", "left")
         .where("exists(arrays_zip(bands, spares), b -> coalesce(shared[b.bands], 0) > b.spares)")
-        .selectExpr(
-            "doc_id",
-            "coalesce(partner, doc_id) AS partner",
-            "coalesce(common, 0) / filled AS merit",
-            "array_min(spares) < 0 AS sparse",
-        )
-        .join(classes.selectExpr("doc_id AS partner", "component_id"), "partner")
-        .selectExpr("doc_id", "component_id AS partner", "merit", "sparse")
+        .selectExpr("doc_id", "n_shingles", "doc_id AS family", "nvl(common, 0) / filled AS merit")
     )
+    return materialize(_merged(suspects, families, "family"))
 
 
-def _sets_of(texts: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
+def _sets_of(texts: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in text_slices(batches):
             shingles, offsets = scheme.shingle_sets(part["text"])
             lists = to_lists(shingles.view(np.int64), offsets)
-            yield {"doc_id": part["doc_id"], "merit": part["merit"], "shingles": lists}
+            yield {"doc_id": part["doc_id"], "block": part["cell"], "shingles": lists}
 
-    wanted = texts.join(broadcast_if_small(suspects.select("doc_id", "merit")), "doc_id")
-    sets = map_batches(wanted, shingle, "doc_id long, merit double, shingles array<long>")
-    return with_expressions(materialize(sets), component_id="doc_id")
+    homes = broadcast_if_small(seats.where("resident").select("doc_id", "cell"))
+    schema = "doc_id long, block long, shingles array<long>"
+    sets = materialize(map_batches(texts.join(homes, "doc_id"), shingle, schema))
+    return with_expressions(sets, component_id="doc_id")
 
 
-def _link(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """Verify pairs on their whole sets, and give the new root of each component that this merges."""
-    others = sets.selectExpr("doc_id AS partner", "component_id AS other", "shingles AS others")
-    distinct = pairs.select("doc_id", "partner").where("doc_id != partner").distinct()
-    apart = distinct.join(sets, "doc_id").join(others, "partner").where("component_id != other")
-    shared, whole = scheme.threshold.as_integer_ratio()
-    overlap = f"{whole + shared}L * size(array_intersect(shingles, others))"
-    similar = apart.where(f"{overlap} >= {shared}L * (size(shingles) + size(others))")
-    return smallest_reachable(similar.select("component_id", "other"))
+def _join_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
+    """Join the sets in each cell, and give the new root of each component that this merges."""
 
+    def join(cell: pa.Table) -> Columns:
+        shingles, offsets = from_lists(cell["shingles"])
+        before, met = cell["component_id"].to_numpy(), cell["met"].to_numpy()
+        after = join_block(scheme, shingles.view(np.uint64), offsets, before, met)
+        return {"before": before[before != after], "after": after[before != after]}
 
-def _merged(frame: DataFrame, roots: DataFrame) -> DataFrame:
-    """Move each `component_id` on to its root."""
-    moves = broadcast_if_small(roots.withColumnRenamed("node", "component_id"))
-    moved = frame.join(moves, "component_id", "left")
-    return with_expressions(moved, component_id="coalesce(root, component_id)").drop("root")
+    seated = sets.join(broadcast_if_small(seats), "doc_id")
+    return smallest_reachable(map_groups(seated, ["cell"], join, "before long, after long"))
 
 
-def similarity_classes(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5, block_shingles: int = 100_000
+) -> DataFrame:
     """Per document, `n_shingles` and `component_id`, the smallest id that links lead to from it.
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at least
-    `threshold`. The classes are exact, as far as 64-bit shingle hashes are; see `signatures` for
-    the filter. Equal sets are merged first, and `screening` rules out those without a partner. The
-    rest are verified against a few likely partners, which joins groups of near copies with work
-    in proportion to their size. The full `segment_index` then finds every link between the
-    components so far; links inside one are never listed.
+    `threshold`. The classes are exact, as far as 64-bit shingle hashes are. Every step rests on the
+    pigeonhole filter of `signatures`:
+
+    1. Equal sets are merged, and `screening` rules out those that cannot have a partner.
+    2. The rest are grouped by the segments they share into blocks of about `block_shingles`, each
+       of which is joined through its `segment_index`.
+    3. Segments that still lead from one block and component to another send sets to visit there.
+
+    The block size affects only the work. For a group of copies or near copies, that grows with its
+    size; for one whose members just miss the threshold, it grows with the square, within tasks.
 
     A null text, or one without words, has no shingles and links with nothing. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
@@ -125,19 +130,13 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.75, width: int
     scheme = Scheme(width, Fraction(threshold).limit_denominator(10_000))
     texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")
     classes = _exact_classes(texts, scheme)
-    suspects = _suspects(texts, classes, scheme)
-    sets = _sets_of(texts, suspects, scheme)
-    merges = [_link(suspects, sets, scheme)]
-    sets = _merged(sets, merges[-1])
-
-    unsettled = materialize(segment_index.unsettled(sets, scheme))
-    # A set with fewer filled segments than units can have a partner without sharing any.
-    remaining = unsettled.select("doc_id").union(suspects.where("sparse").select("doc_id"))
-    sets = materialize(sets.join(broadcast_if_small(remaining), "doc_id", "left_semi"))
-    merges.append(_link(unsettled, sets, scheme))
-    sets = _merged(sets, merges[-1])
-
-    merges.append(_link(segment_index.candidates(sets, scheme), sets, scheme))
+    seats = materialize(seat_families(_suspects(texts, classes, scheme), block_shingles))
+    sets = _sets_of(texts, seats, scheme)
+    within_blocks = _join_cells(sets, seats, scheme)
+
+    sets = _merged(sets, within_blocks)
+    seats = materialize(seat_strangers(sets, scheme, block_shingles))
+    merges = [within_blocks, _join_cells(sets, seats, scheme)]
     return reduce(_merged, merges, classes).select("doc_id", "n_shingles", "component_id")
 
 

@@ -60,7 +60,8 @@ def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -
         keys[crowded] = combine(keys[crowded], ids[:1])
 
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        # In the order of their documents, the ids form runs that the shuffle compresses away.
+        order = np.argsort(bucket << 32 | source)
         rows = run_offsets(bucket[order])
         yield {
             "bucket": bucket[order[rows[:-1]]],
@@ -87,22 +88,23 @@ def _count_shared(bucket: pa.Table) -> Columns:
 def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame:
     """For each document that shares a segment, at most how many are `shared`, as a map by band.
 
-    `partner` is the earlier document that is the first holder of most of them, or null. `common`
-    counts them too, but gives a segment with n holders the weight 1 - 1/n.
+    `common` counts them too, but gives a segment with n holders the weight 1 - 1/n. `partner` is
+    the earlier document that is the first holder of most of them, if those are a fair part.
     """
     packed = "bucket long, keys array<int>, ids array<long>, bands array<tinyint>"
     postings = map_batches(texts, partial(_postings, scheme, buckets), packed)
     counted = "doc_id long, band int, partner long, shared long, common double"
     sums = {"shared": "sum(shared)", "common": "sum(common)"}
-    likeliest = {"partner": "max_by(partner, if(partner < doc_id, shared, NULL))"}
+    likeliest = {"partner": "max_by(partner, votes)", "votes": "max(votes)"}
     by_band = {"shared": "map_from_entries(collect_list(struct(band, shared)))"}
     return (
         map_groups(postings, ["bucket"], _count_shared, counted)
         .groupBy("doc_id", "band", "partner")
-        .agg(*aggregates(**sums))
+        .agg(*aggregates(**sums, votes="if(partner < doc_id, sum(shared), 0)"))
         .repartition("doc_id")
         .groupBy("doc_id", "band")
         .agg(*aggregates(**sums | likeliest))
         .groupBy("doc_id")
-        .agg(*aggregates(**sums | likeliest | by_band))
+        .agg(*aggregates(**sums | likeliest | by_band, most="max(shared)"))
+        .selectExpr("doc_id", "shared", "common", "if(4 * votes >= most, partner, NULL) AS partner")
     )

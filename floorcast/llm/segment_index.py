@@ -1,143 +1,78 @@
-"""The inverted index of segments and deletions, and the search for candidate pairs in it.
-
-It works on `sets`: a frame of `doc_id`, `shingles`, and the `component_id` known so far. Only pairs
-from different components are of interest, so a key that one component has to itself costs nothing.
-"""
+"""The exact similarity join of one bounded block of sets, through an index of their signatures."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from floorcast.functions.sql import aggregates
-from floorcast.llm.arrays import from_lists, owners_of
+from floorcast.llm.arrays import offsets_of, owners_of, ranges, row_sums
 from floorcast.llm.signatures import Scheme
-from floorcast.llm.tasks import Columns, map_batches, sized_slices
-from floorcast.operators.execution import materialize
-from floorcast.operators.frames import with_expressions
-
-_SHINGLES_PER_SLICE = 100_000
-_PARTNERS_TO_TRY = 3
-_OF_THE_SET = ("doc_id", "component_id", "merit")
-_ENTRY = (
-    "doc_id long, component_id long, merit double, key long, whole boolean, size long, band int,"
-    " home boolean, segment int, spare int"
-)
-
-
-def _entries(scheme: Scheme, full: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The index rows of sets: their filled segments, or if `full` all, with every deletion.
 
-    In the full index a segment offers two units, and a set looks only for partners up to its own
-    size; `spare` is how many of the units on offer it can leave out.
-    """
-    for batch in batches:
-        lengths = pc.list_value_length(batch["shingles"])
-        for part in sized_slices(batch, lengths, _SHINGLES_PER_SLICE):
-            shingles, offsets = from_lists(part["shingles"])
-            segments = scheme.segments(shingles.view(np.uint64), offsets)
-            sizes = np.diff(offsets)[segments.owner]
-            places = np.flatnonzero(segments.filled | full)
-            keys, wholes, spare = segments.keys[places], len(places), segments.spare()
-            if full:
-                places = np.append(places, segments.segment_of)
-                keys = np.append(keys, segments.deletion_keys())
-                partners = np.minimum(sizes, (1 << segments.band) - 1)
-                spare = 2 * np.diff(segments.offsets) - scheme.max_difference(sizes, partners) - 1
-            entry = owners_of(segments.offsets)[places]
-            yield {name: part[name].take(segments.owner[entry]) for name in _OF_THE_SET} | {
-                "key": keys.view(np.int64),
-                "whole": np.arange(len(keys)) < wholes,
-                "size": sizes[entry],
-                "band": segments.band[entry],
-                "home": segments.home[entry],
-                "segment": places - segments.offsets[entry],
-                "spare": spare[entry],
-            }
-
-
-def _contested(sets: DataFrame, scheme: Scheme, full: bool, **summary: str) -> DataFrame:
-    """The index rows whose key occurs in several components, with a `summary` of the key's list."""
-    entries = map_batches(sets, partial(_entries, scheme, full), _ENTRY)
-    mixed = "min(component_id) < max(component_id)"
-    lists = entries.groupBy("key").agg(*aggregates(mixed=mixed, **summary)).where("mixed")
-    return entries.join(lists.drop("mixed").hint("rebalance"), "key")
 
+class SegmentIndex:
+    """Inverted lists of whole segments and of deletions, and each set's cheapest probes of them.
 
-def unsettled(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The `doc_id` of each set that may link to another component, with a few to try as `partner`.
-
-    Each list is led by the set with the highest `merit`; the partners lead most of the set's lists.
+    A segment's first unit looks for it among whole segments. Its second also looks for it among
+    deletions, and for its own deletions among whole segments. A unit costs the lengths of the lists
+    read so far for its segment, and every set allocates its units where they cost least.
     """
-    leaders = "sort_array(collect_list(struct(count, partner)), false).partner"
-    return (
-        _contested(sets, scheme, full=False, partner="max_by(doc_id, merit)")
-        .groupBy("doc_id", "band", "spare", "partner")
-        .count()
-        .groupBy("doc_id", "band", "spare")
-        .agg(*aggregates(shared="sum(count)", leaders=leaders))
-        .where("shared > spare")
-        .selectExpr("doc_id", f"explode(slice(leaders, 1, {_PARTNERS_TO_TRY})) AS partner")
-    )
-
-
-def _with_slack(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """Make `merit` a set's part of the permitted difference, less the shingles that only it has.
-
-    Such shingles differ in every pair, so the merits of two similar sets add up to 0 or more. That
-    clears a family of documents from one template, each with too much of its own, without pairs.
-    """
-    held = sets.selectExpr("doc_id", "explode(shingles) AS shingle").groupBy("shingle")
-    own = held.agg(*aggregates(doc_id="min(doc_id)", holders="count(*)")).where("holders = 1")
-    counted = sets.join(own.groupBy("doc_id").count(), "doc_id", "left")
-    shared, whole = scheme.threshold.as_integer_ratio()
-    slack = f"{whole - shared}D * size(shingles) - {whole + shared}D * coalesce(count, 0)"
-    return with_expressions(counted, merit=slack)
-
-
-def _probes(index: DataFrame) -> DataFrame:
-    """Allocate each set's units to its cheapest segments, and list the look-ups that they need.
-
-    One unit looks for the segment among whole segments. A second also looks for it among deletions,
-    and for its deletions among whole segments. A unit costs the lengths of the lists read so far
-    for its segment; the dearest units are left out.
-    """
-    look_ups = index.selectExpr("*", "explode(array_distinct(array(true, NOT whole))) AS in_whole")
-    priced = with_expressions(
-        look_ups.repartition("doc_id", "band"),
-        unit="if(whole AND in_whole, 1, 2)",
-        length="if(in_whole, n_whole - int(whole), n_deleted)",
-    ).selectExpr("*", "sum(length) OVER (PARTITION BY doc_id, band, segment ORDER BY unit) AS cost")
-    dearest = "dense_rank() OVER (PARTITION BY doc_id, band ORDER BY cost DESC, unit DESC, segment)"
-    chosen = with_expressions(priced, dearest=dearest).where("dearest > spare AND length > 0")
-    return chosen.selectExpr("key", "in_whole AS whole", "size", *_OF_THE_SET)
-
-
-def candidates(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """Pairs of `doc_id` and `partner`, among them all similar ones from different components.
 
-    The larger set probes for the smaller. It first meets the components in a list, so it never
-    walks the members of its own.
+    def __init__(self, scheme: Scheme, shingles: np.ndarray, offsets: np.ndarray) -> None:
+        segments = scheme.segments(shingles, offsets)
+        count, entry = len(segments.keys), owners_of(segments.offsets)
+        keys = np.append(segments.keys, segments.deletion_keys())
+        key_no = np.unique(keys, return_inverse=True)[1]
+        segment = np.append(np.arange(count), segments.segment_of)
+
+        # List 2k holds the sets with key k as a whole segment, and list 2k + 1 as a deletion.
+        at_home = segments.home[entry[segment]]
+        listed_in = (2 * key_no + (np.arange(len(keys)) >= count))[at_home]
+        self._lengths = np.bincount(listed_in, minlength=2 * len(keys))
+        self._starts = offsets_of(self._lengths)
+        self._holders = segments.owner[entry[segment[at_home]]][np.argsort(listed_in)]
+
+        look_ups = np.append(2 * key_no, 2 * key_no[:count] + 1)
+        unit = 2 * np.append(segment, np.arange(count)) + (np.arange(len(look_ups)) >= count)
+        costs = np.bincount(unit, self._lengths[look_ups]).reshape(-1, 2).cumsum(axis=1)
+        cheapest_first = np.lexsort((costs.ravel(), entry.repeat(2)))
+        sizes = np.diff(offsets)[segments.owner]
+        needed = scheme.max_difference(sizes, np.minimum(sizes, (1 << segments.band) - 1)) + 1
+        allocated = np.isin(unit, cheapest_first[ranges(2 * segments.offsets[:-1], needed)])
+
+        prober = segments.owner[entry[unit[allocated] // 2]]
+        bounds = offsets_of(np.bincount(prober, minlength=len(offsets) - 1))
+        self._probes = np.split(look_ups[allocated][np.argsort(prober)], bounds[1:-1])
+
+    def candidates(self, number: int) -> np.ndarray:
+        """Some sets, among them every one that is similar to this set and not larger."""
+        lists = self._probes[number]
+        met = self._holders[ranges(self._starts[lists], self._lengths[lists])]
+        return np.flatnonzero(np.bincount(met))
+
+
+def join_block(
+    scheme: Scheme, shingles: np.ndarray, offsets: np.ndarray, roots: np.ndarray, met: np.ndarray
+) -> np.ndarray:
+    """The least of the `roots` that each set reaches through similar sets.
+
+    Candidates are verified on their whole sets. Those are skipped that already share a root, or
+    that have the same value in `met` because they were compared before.
     """
-    lists = {"n_whole": "count_if(whole)", "n_deleted": "count_if(NOT whole)", "best": "max(merit)"}
-    contested = _contested(materialize(_with_slack(sets, scheme)), scheme, full=True, **lists)
-    index = materialize(contested.where("n_whole > 0 AND merit + best >= 0"))
-    listed = index.where("home").selectExpr(
-        "key", "whole", "component_id AS other", "struct(size, doc_id, merit) AS member"
-    )
-    components = listed.groupBy("key", "whole", "other").agg(*aggregates(best="max(member.merit)"))
-    shared, whole = scheme.threshold.as_integer_ratio()
-    return (
-        _probes(index)
-        .join(components, ["key", "whole"])
-        .where("other != component_id AND merit + best >= 0")
-        .join(listed, ["key", "whole", "other"])
-        .where("(member.size, member.doc_id) < (size, doc_id) AND merit + member.merit >= 0")
-        .where(f"{whole} * member.size >= {shared} * size")
-        .selectExpr("doc_id", "member.doc_id AS partner")
-    )
+    index = SegmentIndex(scheme, shingles, offsets)
+    roots, sizes = roots.copy(), np.diff(offsets)
+    tokens = np.unique(shingles, return_inverse=True)[1]
+    last_holder = np.full(len(tokens), -1)
+    order = np.argsort(-sizes)
+    turn = np.argsort(order)
+    for number in order.tolist():
+        others = index.candidates(number)
+        new = (roots[others] != roots[number]) & (met[others] != met[number])
+        others = others[new & (turn[others] > turn[number])]
+        if not len(others):
+            continue
+        last_holder[tokens[offsets[number] : offsets[number + 1]]] = number
+        held = last_holder[tokens[ranges(offsets[others], sizes[others])]] == number
+        difference = sizes[number] + sizes[others] - 2 * row_sums(held, offsets_of(sizes[others]))
+        similar = others[difference <= scheme.max_difference(sizes[number], sizes[others])]
+        linked = roots[np.append(similar, number)]
+        roots[np.isin(roots, linked)] = linked.min()
+    return roots
