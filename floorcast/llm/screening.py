@@ -32,6 +32,33 @@ _SLICES_PER_FLUSH = 8
 _CROWD = 8
 # No set is in this band, so a delegate's posting adds nothing to the counts of its set.
 _DELEGATE_BAND = 0
+_VOTE = ["doc_id", "band", "partner"]
+_POSTINGS = "bucket long, key array<int>, doc_id array<long>, band array<tinyint>"
+_VOTES = (
+    "bucket long, doc_id array<long>, band array<tinyint>, partner array<long>, shared array<int>,"
+    " common array<float>"
+)
+
+
+def _packed(columns: dict[str, np.ndarray], hashes: np.ndarray, buckets: int) -> Columns:
+    """The entries as one row of lists per bucket, dealt out by the high bits of their hashes.
+
+    Within a row they are in the order of their ids, whose runs the shuffle then compresses away.
+    """
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((columns["doc_id"], bucket))
+    rows = run_offsets(bucket[order])
+    lists = {name: to_lists(values[order], rows) for name, values in columns.items()}
+    return lists | {"bucket": bucket[order[rows[:-1]]]}
+
+
+def _unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {name: from_lists(rows[name])[0] for name in rows.column_names if name != "bucket"}
+
+
+def _tally(votes: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    sums = pa.table(votes).group_by(_VOTE, False).aggregate([("shared", "sum"), ("common", "sum")])
+    return dict(zip([*_VOTE, "shared", "common"], (column.to_numpy() for column in sums.columns)))
 
 
 def _keys_of(scheme: Scheme, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +69,7 @@ def _keys_of(scheme: Scheme, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
 
 
 def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The postings of all non-empty segments, as one row per bucket for every few megabytes of text.
+    """The postings of all non-empty segments, as one row per bucket for every few megabytes.
 
     Postings that already form a crowd here are salted, and only a delegate goes to the key's own
     bucket. Keys are cut to 32 bits within their bucket, which at worst keeps a set that might have
@@ -58,31 +85,21 @@ def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -
         keys = keys[source]
         crowded = ranges(runs[crowds], np.diff(runs)[crowds])
         keys[crowded] = combine(keys[crowded], ids[:1])
-
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        # In the order of their documents, the ids form runs that the shuffle compresses away.
-        order = np.argsort(bucket << 32 | source)
-        rows = run_offsets(bucket[order])
-        yield {
-            "bucket": bucket[order[rows[:-1]]],
-            "keys": to_lists(keys[order].astype(np.int32), rows),
-            "ids": to_lists(ids[source[order]], rows),
-            "bands": to_lists(bands[order], rows),
-        }
+        postings = {"key": keys.astype(np.int32), "doc_id": ids[source], "band": bands}
+        yield _packed(postings, keys, buckets)
 
 
-def _count_shared(bucket: pa.Table) -> Columns:
+def _count_shared(buckets: int, rows: pa.Table) -> Columns:
     """For each set, how many of its keys recur in this bucket, by their first holder."""
-    keys, ids, bands = (from_lists(bucket[name])[0] for name in ("keys", "ids", "bands"))
+    keys, ids, bands = _unpacked(rows).values()
     order = np.argsort(keys)
     holders = np.diff(run_offsets(keys[order]))
     shared, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
     firsts = np.minimum.reduceat(ids[shared], offsets_of(holders)[:-1])
     key = {"doc_id": ids[shared], "band": bands[shared], "partner": np.repeat(firsts, holders)}
     common = np.repeat(1 - 1 / holders, holders) * (key["band"] != _DELEGATE_BAND)
-    hits = pa.table(key | {"common": common})
-    sums = hits.group_by(list(key), False).aggregate([("common", "count"), ("common", "sum")])
-    return dict(zip([*key, "shared", "common"], (part.combine_chunks() for part in sums.columns)))
+    votes = _tally(key | {"shared": np.ones(len(shared), np.int32), "common": common})
+    return _packed(votes, combine(votes["doc_id"].view(np.uint64), 0), buckets)
 
 
 def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame:
@@ -91,16 +108,15 @@ def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame
     `common` counts them too, but gives a segment with n holders the weight 1 - 1/n. `partner` is
     the earlier document that is the first holder of most of them, if those are a fair part.
     """
-    packed = "bucket long, keys array<int>, ids array<long>, bands array<tinyint>"
-    postings = map_batches(texts, partial(_postings, scheme, buckets), packed)
+    postings = map_batches(texts, partial(_postings, scheme, buckets), _POSTINGS)
+    votes = map_groups(postings, ["bucket"], partial(_count_shared, buckets), _VOTES)
     counted = "doc_id long, band int, partner long, shared long, common double"
     sums = {"shared": "sum(shared)", "common": "sum(common)"}
     likeliest = {"partner": "max_by(partner, votes)", "votes": "max(votes)"}
     by_band = {"shared": "map_from_entries(collect_list(struct(band, shared)))"}
     return (
-        map_groups(postings, ["bucket"], _count_shared, counted)
-        .groupBy("doc_id", "band", "partner")
-        .agg(*aggregates(**sums, votes="if(partner < doc_id, sum(shared), 0)"))
+        map_groups(votes, ["bucket"], lambda rows: _tally(_unpacked(rows)), counted)
+        .selectExpr("*", "if(partner < doc_id, shared, 0) AS votes")
         .repartition("doc_id")
         .groupBy("doc_id", "band")
         .agg(*aggregates(**sums | likeliest))
