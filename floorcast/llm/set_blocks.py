@@ -25,7 +25,9 @@ from floorcast.operators.keyed import broadcast_if_small
 _LOAD = "greatest(n_shingles, 50)"
 _SHINGLES_PER_SLICE = 100_000
 _OF_THE_SET = ("doc_id", "block", "component_id")
-_SEGMENT = "doc_id long, block long, component_id long, n_shingles long, band int, spare int, key long"
+_SEGMENT = (
+    "doc_id long, block long, component_id long, n_shingles long, band int, spare int, key long"
+)
 
 
 def seat_families(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -77,30 +79,36 @@ def _contested(sets: DataFrame, scheme: Scheme) -> DataFrame:
 def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> DataFrame:
     """Seat together all sets of different `block` and `component_id` that may be similar.
 
-    A set probes those of its contested segments that the fewest blocks hold, and visits the blocks
-    that it finds below its own. Probes meet blocks, never single sets, and pass over those that
-    hold only their own component. A block with many visitors receives them in several cells.
+    The few sets with contested segments leave their blocks nearly empty, so those are first folded
+    into as many as they fill. A set then probes the segments that the fewest of these hold, and
+    visits the ones that it finds below its own. Probes meet blocks, never single sets, and pass
+    over those with only their own component. Many visitors are received in several sittings.
     """
     contested = _contested(sets, scheme)
+    remaining = materialize(contested.select("doc_id", "n_shingles", "block").distinct())
+    [blocks] = remaining.selectExpr(f"1 + coalesce(sum({_LOAD}), 0) DIV {block_shingles}").first()
+    own = f"block % {blocks}"
+
     sole = aggregates(sole="if(min(component_id) = max(component_id), min(component_id), NULL)")
-    hosts = materialize(contested.groupBy("key", contested["block"].alias("host")).agg(*sole))
+    hosts = materialize(with_expressions(contested, host=own).groupBy("key", "host").agg(*sole))
     costs = hosts.groupBy("key").count().hint("rebalance")
     cheapest = "row_number() OVER (PARTITION BY doc_id, band ORDER BY count, key)"
     visits = materialize(
         with_expressions(contested.join(costs, "key"), cheapest=cheapest)
         .where("cheapest <= probes")
         .join(hosts, "key")
-        .where("host < block AND NOT sole <=> component_id")
+        .where(f"host < {own} AND NOT sole <=> component_id")
         .select("doc_id", "n_shingles", "block", "host")
         .distinct()
     )
     needed = aggregates(sittings=f"ceil(sum({_LOAD}) / {block_shingles})")
     sittings = visits.groupBy("host").agg(*needed).hint("rebalance")
-    residents = contested.selectExpr("doc_id", "block", "block AS host").distinct()
 
     def seated(guests: DataFrame, sitting: str) -> DataFrame:
-        placed = with_expressions(guests.join(sittings, "host"), sitting=sitting)
-        return placed.selectExpr("doc_id", "xxhash64(host, sitting) AS cell", "block AS met")
+        placed = guests.join(sittings, "host", "left").fillna({"sittings": 1})
+        return with_expressions(placed, sitting=sitting).selectExpr(
+            "doc_id", "xxhash64(host, sitting) AS cell", "block AS met"
+        )
 
-    every_sitting = "explode(sequence(0L, sittings - 1))"
-    return seated(visits, "pmod(xxhash64(doc_id), sittings)").union(seated(residents, every_sitting))
+    residents = seated(with_expressions(remaining, host=own), "explode(sequence(0L, sittings - 1))")
+    return residents.union(seated(visits, "pmod(xxhash64(doc_id), sittings)"))
