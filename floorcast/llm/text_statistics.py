@@ -33,6 +33,7 @@ _CLASS_OF_BYTE = np.array(
     np.uint8,
 )
 REPEAT_WINDOW = 5
+_VARIETY_WORDS = 100
 
 
 def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -51,9 +52,11 @@ def character_counts(words: Words) -> dict[str, np.ndarray]:
 
 
 def distinct_words(words: Words) -> np.ndarray:
-    """The number of different words in each text."""
+    """Each text's different words, counted afresh every 100, lest long texts look monotonous."""
+    stretch = (np.arange(len(words.starts)) - words.offsets[words.owners]) // _VARIETY_WORDS
+    hashes = combine(words.hashes, stretch)
     owner_bits = np.uint64(len(words.counts).bit_length())
-    keys = np.sort(words.hashes >> owner_bits | words.owners.view(np.uint64) << 64 - owner_bits)
+    keys = np.sort(hashes >> owner_bits | words.owners.view(np.uint64) << 64 - owner_bits)
     return row_sums(np.append(True, keys[1:] != keys[:-1]), words.offsets)
 
 
