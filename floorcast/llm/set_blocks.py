@@ -76,31 +76,40 @@ def _contested(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return materialize(counted.where("probes > 0"))
 
 
-def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> DataFrame:
-    """Seat together all sets of different `block` and `component_id` that may be similar.
+def _visits(contested: DataFrame) -> DataFrame:
+    """Each set with every `host` below its `home` that its probes find.
 
-    The few sets with contested segments leave their blocks nearly empty, so those are first folded
-    into as many as they fill. A set then probes the segments that the fewest of these hold, and
-    visits the ones that it finds below its own. Probes meet blocks, never single sets, and pass
-    over those with only their own component. Many visitors are received in several sittings.
+    A set probes the segments that the fewest hosts hold, and only one of those that lead to the
+    very same hosts. Probes meet hosts, never single sets, and pass over any that holds the segment
+    only in their own component.
     """
-    contested = _contested(sets, scheme)
-    remaining = materialize(contested.select("doc_id", "n_shingles", "block").distinct())
-    [blocks] = remaining.selectExpr(f"1 + coalesce(sum({_LOAD}), 0) DIV {block_shingles}").first()
-    own = f"block % {blocks}"
-
     sole = aggregates(sole="if(min(component_id) = max(component_id), min(component_id), NULL)")
-    hosts = materialize(with_expressions(contested, host=own).groupBy("key", "host").agg(*sole))
-    costs = hosts.groupBy("key").count().hint("rebalance")
-    cheapest = "row_number() OVER (PARTITION BY doc_id, band ORDER BY count, key)"
-    visits = materialize(
-        with_expressions(contested.join(costs, "key"), cheapest=cheapest)
+    hosts = materialize(contested.groupBy("key", contested["home"].alias("host")).agg(*sole))
+    routes = aggregates(cost="count(*)", route="bit_xor(xxhash64(host, sole))")
+    priced = contested.join(hosts.groupBy("key").agg(*routes).hint("rebalance"), "key")
+    cheapest = "row_number() OVER (PARTITION BY doc_id, band ORDER BY cost, route, key)"
+    return (
+        with_expressions(priced, cheapest=cheapest)
         .where("cheapest <= probes")
+        .dropDuplicates(["doc_id", "band", "route"])
         .join(hosts, "key")
-        .where(f"host < {own} AND NOT sole <=> component_id")
+        .where("host < home AND NOT sole <=> component_id")
         .select("doc_id", "n_shingles", "block", "host")
         .distinct()
     )
+
+
+def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> DataFrame:
+    """Seat together all sets of different `block` and `component_id` that may be similar.
+
+    The few sets with contested segments leave their blocks nearly empty, so those are first folded
+    into as many hosts as they fill. A host with many visitors receives them in several sittings.
+    """
+    contested = _contested(sets, scheme)
+    remaining = materialize(contested.select("doc_id", "n_shingles", "block").distinct())
+    [hosts] = remaining.selectExpr(f"1 + coalesce(sum({_LOAD}), 0) DIV {block_shingles}").first()
+    home = f"block % {hosts}"
+    visits = materialize(_visits(with_expressions(contested, home=home)))
     needed = aggregates(sittings=f"ceil(sum({_LOAD}) / {block_shingles})")
     sittings = visits.groupBy("host").agg(*needed).hint("rebalance")
 
@@ -110,5 +119,5 @@ def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> Data
             "doc_id", "xxhash64(host, sitting) AS cell", "block AS met"
         )
 
-    residents = seated(with_expressions(remaining, host=own), "explode(sequence(0L, sittings - 1))")
+    residents = seated(with_expressions(remaining, host=home), "explode(sequence(0, sittings - 1))")
     return residents.union(seated(visits, "pmod(xxhash64(doc_id), sittings)"))
