@@ -1,26 +1,22 @@
-"""A quality classifier made of weighted rules (RuleFit; Friedman and Popescu, 2008)."""
+"""A quality classifier made of weighted rules over the statistics of a text."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorcast.functions.sql import array_of, literal, sum_of
+from floorcast.functions.sql import literal, sum_of
 from floorcast.llm import text_statistics
 from floorcast.llm.arrays import row_sums
+from floorcast.llm.rulefit import Rule, grow_rules, lasso_logistic
 from floorcast.llm.tasks import Columns, with_text_columns
 from floorcast.llm.text_statistics import share
 from floorcast.llm.words import Words
-from floorcast.operators.execution import materialize
 
 _CHARACTER_CLASSES = ("upper", "digit", "symbol", "stop", "exclamation", "comma", "other")
 STATISTICS = (
@@ -34,8 +30,6 @@ STATISTICS = (
 )
 KEEP_FROM = 0.3
 
-_SPLIT = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
 
 def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.of(texts)
@@ -65,29 +59,6 @@ def with_statistics(documents: DataFrame, column: str = "statistics") -> DataFra
     return with_text_columns(documents, compute, f"{column} struct<{fields}>")
 
 
-@dataclass(frozen=True, order=True)
-class Rule:
-    """A conjunction of conditions, each a statistic, `<=` or `>`, and a threshold."""
-
-    conditions: tuple[tuple[str, str, float], ...]
-
-    def sql(self, statistics: str = "statistics") -> str:
-        return " AND ".join(
-            f"{statistics}.{name} {comparison} {literal(threshold)}"
-            for name, comparison, threshold in self.conditions
-        )
-
-
-def tree_rules(description: str) -> Iterator[Rule]:
-    """The path to every node of the trees in an MLlib description, less redundant conditions."""
-    path: dict[int, tuple[tuple[str, str], float]] = {}
-    for indent, feature, comparison, threshold in _SPLIT.findall(description):
-        path = {depth: split for depth, split in path.items() if depth < len(indent)}
-        path[len(indent)] = (STATISTICS[int(feature)], comparison), float(threshold)
-        tightest = dict(path.values())
-        yield Rule(tuple(sorted((*test, value) for test, value in tightest.items())))
-
-
 @dataclass(frozen=True)
 class RuleEnsemble:
     """The log odds of good quality: the intercept, plus the weight of every rule that holds."""
@@ -123,24 +94,20 @@ def _unused_name(frame: DataFrame) -> str:
     return "statistics".ljust(1 + max(map(len, frame.columns)), "_")
 
 
-def _vectors(sample: DataFrame, features: list[str]) -> DataFrame:
-    return sample.select("label", array_to_vector(F.expr(array_of(features))).alias("features"))
-
-
 def fit_rules(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
     trees: int = 20,
     depth: int = 3,
-    penalty: float = 0.001,
+    penalty: float = 0.0002,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Learn from the documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
-    A forest of shallow trees proposes rules, one per path, and a logistic regression with the lasso
-    `penalty` weighs them, leaving most at zero. Both see at most `max_examples` documents, chosen
-    by hash and held in one partition, so the model does not depend on the cluster's size.
+    Shallow trees propose rules, one per path, and a logistic regression with the lasso `penalty`
+    weighs them, leaving most at zero. Both see only the statistics of at most `max_examples`
+    documents, chosen by hash, so the model does not depend on the cluster's size.
 
     Null ids and labels teach nothing, and repeated rows count once. Without examples of both kinds,
     the model has no rules and gives every text the smoothed share of good ones.
@@ -154,17 +121,14 @@ def fit_rules(
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = with_statistics(labelled).select("lot", "label", "statistics").distinct()
-    sample = materialize(examples.orderBy(*examples.columns).limit(max_examples))
-
-    good, bad = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    rules = []
-    if good and bad:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-        grown = forest.fit(_vectors(sample, [f"statistics.{name}" for name in STATISTICS]))
-        rules = sorted(set(tree_rules(grown.toDebugString)))
+    collected = examples.orderBy(*examples.columns).limit(max_examples).toArrow().flatten()
+    sample = {name: collected[f"statistics.{name}"].to_numpy() for name in STATISTICS}
+    marks = collected["label"].to_numpy()
+
+    good, bad = marks.sum(), len(marks) - marks.sum()
+    rules = grow_rules(sample, marks, trees, depth, seed) if good and bad else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-4)
-    fitted = lasso.fit(materialize(_vectors(sample, [f"double({rule.sql()})" for rule in rules])))
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    holds = np.column_stack([rule.holds(sample) for rule in rules])
+    intercept, weights = lasso_logistic(holds, marks, penalty)
+    return RuleEnsemble(intercept, {rules[n]: float(weights[n]) for n in np.flatnonzero(weights)})

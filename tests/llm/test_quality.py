@@ -2,9 +2,11 @@ import math
 import operator
 import random
 
+import numpy as np
 import pytest
 
-from floorcast.llm.quality import Rule, RuleEnsemble, fit_rules, tree_rules, with_statistics
+from floorcast.llm.quality import RuleEnsemble, fit_rules, with_statistics
+from floorcast.llm.rulefit import Rule, grow_rules, lasso_logistic
 from tests.llm.corpora import corpus, junk, prose, table, with_clashes
 from tests.support import rows
 
@@ -40,25 +42,19 @@ def test_unseen_texts_are_told_apart_by_a_sum_of_rules(spark, model):
         assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
-def test_every_path_of_every_tree_becomes_a_rule():
-    description = """
-  Tree 0 (weight 1.0):
-    If (feature 0 <= 9.5)
-     If (feature 0 <= 2.5E-4)
-      Predict: 0.0
-     Else (feature 0 > 2.5E-4)
-      Predict: 1.0
-    Else (feature 0 > 9.5)
-     Predict: 1.0
-  Tree 1 (weight 1.0):
-    Predict: 1.0
-"""
-    assert list(tree_rules(description)) == [
-        Rule((("n_words", "<=", 9.5),)),
-        Rule((("n_words", "<=", 0.00025),)),
-        Rule((("n_words", "<=", 9.5), ("n_words", ">", 0.00025))),
-        Rule((("n_words", ">", 9.5),)),
-    ]
+def test_a_planted_conjunction_is_the_one_rule_that_the_lasso_keeps():
+    chance = np.random.default_rng(1)
+    sample = {name: chance.integers(10, size=2000).astype(float) for name in "abcd"}
+    planted = Rule((("a", ">", 3.5), ("c", "<=", 6.5)))
+    labels = (planted.holds(sample) ^ (chance.random(2000) < 0.03)).astype(float)
+    rules = grow_rules(sample, labels, trees=20, depth=3, seed=0)
+    holds = np.column_stack([rule.holds(sample) for rule in rules])
+    intercept, weights = lasso_logistic(holds, labels, penalty=0.02)
+    assert len(rules) > 50 and [rules[n] for n in np.flatnonzero(weights)] == [planted]
+
+    # At the optimum, no rule's gradient exceeds the penalty.
+    gradient = (1 / (1 + np.exp(-intercept - holds @ weights)) - labels) @ holds / 2000
+    assert np.abs(gradient).max() == pytest.approx(0.02, rel=0.01)
 
 
 def test_statistics_of_a_known_text(spark):
