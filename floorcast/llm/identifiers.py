@@ -56,7 +56,7 @@ def as_spans(found: str, kind: str, value: str = "value") -> str:
 
 def may_identify(text: str) -> str:
     """A cheap test that every text with an identifier passes."""
-    return f"(contains({text}, '@') OR {text} RLIKE '[0-9]')"
+    return f"((contains({text}, '@') OR {text} RLIKE '[0-9][ ().0-9-]{{6}}') IS TRUE)"
 
 
 def identifiers(text: str) -> str:

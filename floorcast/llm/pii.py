@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, literal, one_of
-from floorcast.llm.identifiers import as_spans, identifiers
+from floorcast.llm.identifiers import as_spans, identifiers, may_identify
 from floorcast.llm.spans import matches, rewritten
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import evaluate_once, with_expressions
@@ -125,10 +125,10 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     )
 
 
-def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
-    rows = documents.selectExpr("struct(*) AS document", "xxhash64(text) AS content")
-    judged = rows.join(revealing_terms(documents, policy).hint("rebalance"), "content", "left")
-    located = _with_entities(judged.selectExpr("document", "document.text", "verdicts"), policy)
+def _sanitised(rows: DataFrame, verdicts: DataFrame, policy: Policy) -> DataFrame:
+    """The rows with their `text` rewritten, and the `spans` that this changed."""
+    keyed = with_expressions(rows, content="xxhash64(text)")
+    located = _with_entities(keyed.join(verdicts.hint("rebalance"), "content", "left"), policy)
     hits = matches("blanked", _TERM, "map_contains_key(verdicts, xxhash64(lower(value)))")
     with_terms = f"sort_array(concat(entities, {as_spans(hits, 'term')}))"
     spans = f"if(verdicts IS NULL, entities, {with_terms})"
@@ -138,11 +138,11 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
         WHEN span.kind != 'term' THEN concat('[', upper(span.kind), ']')
         WHEN verdicts[xxhash64(lower(span.value))] THEN concat({stem}, '*')
         ELSE '[REMOVED]' END"""
-    return evaluate_once(located, spans=spans).selectExpr(
-        "document",
-        f"{rewritten('text', 'spans', replacement)} AS text",
-        "transform(spans, span -> struct(span.kind, span.start, span.stop)) AS spans",
-    )
+    return with_expressions(
+        evaluate_once(located, spans=spans),
+        text=rewritten("text", "spans", replacement),
+        spans="transform(spans, span -> struct(span.kind, span.start, span.stop))",
+    ).select(*rows.columns, "spans")
 
 
 def sanitise(
@@ -158,8 +158,12 @@ def sanitise(
     A null text stays null and has no spans. Every row is kept, with all its other columns; repeated
     rows add to frequencies but not to support. No rows give no rows.
     """
-    result = _sanitised(documents, policy)
-    document = result["document"].withField("text", result["text"])
-    if spans:
-        document = document.withField(spans, result["spans"])
-    return result.select(document.alias("document")).select("document.*")
+    documents = documents.drop(spans) if spans else documents
+    # Other columns travel under numbers, so that their names cannot clash with working columns.
+    names = documents.columns
+    rows = documents.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
+    # Only texts that may hold an entity are shuffled to meet their verdicts.
+    suspect = "true" if policy.protected_terms else may_identify("text")
+    changed = _sanitised(rows.where(suspect), revealing_terms(rows, policy), policy)
+    result = changed.union(rows.where(f"NOT {suspect}").selectExpr("*", "array()"))
+    return result.toDF(*names, spans) if spans else result.drop("spans").toDF(*names)
