@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as classes of linked documents."""
+"""An exact Jaccard self-join on word shingles, reported as classes of documents or counts of links."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from floorcast.llm.arrays import combine, from_lists, row_sums, to_lists
 from floorcast.llm.components import smallest_reachable
 from floorcast.llm.documents import one_row_per_id
 from floorcast.llm.screening import shared_segments
-from floorcast.llm.segment_index import join_block
+from floorcast.llm.segment_index import count_block, join_block
 from floorcast.llm.set_blocks import seat_families, seat_strangers
 from floorcast.llm.signatures import Scheme
 from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
@@ -103,10 +103,27 @@ def _join_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
         after = join_block(scheme, shingles.view(np.uint64), offsets, before, met)
         return {"before": before[before != after], "after": after[before != after]}
 
-    seated = sets.join(broadcast_if_small(seats), "doc_id")
+    seated = sets.join(broadcast_if_small(seats.select("doc_id", "cell", "met")), "doc_id")
     return smallest_reachable(map_groups(seated, ["cell"], join, "before long, after long"))
 
 
+def _count_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
+    """For each set and cell, the `copies` of the sets that it is linked to there."""
+
+    def count(cell: pa.Table) -> Columns:
+        shingles, offsets = from_lists(cell["shingles"])
+        copies = cell["copies"].to_numpy()
+        met = np.column_stack([cell["met"].to_numpy(), cell["party"].to_numpy()])
+        links = count_block(scheme, shingles.view(np.uint64), offsets, copies, met)
+        return {"doc_id": cell["doc_id"].to_numpy()[links > 0], "links": links[links > 0]}
+
+    return map_groups(sets.join(seats, "doc_id"), ["cell"], count, "doc_id long, links long")
+
+
+def _scheme(threshold: float, width: int) -> Scheme:
+    return Scheme(width, Fraction(threshold).limit_denominator(10_000))
+
+
 def similarity_classes(
     documents: DataFrame, threshold: float = 0.75, width: int = 5, block_shingles: int = 100_000
 ) -> DataFrame:
@@ -127,7 +144,7 @@ def similarity_classes(
     A null text, or one without words, has no shingles and links with nothing. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
     """
-    scheme = Scheme(width, Fraction(threshold).limit_denominator(10_000))
+    scheme = _scheme(threshold, width)
     texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")
     classes = _exact_classes(texts, scheme)
     seats = materialize(seat_families(_suspects(texts, classes, scheme), block_shingles))
@@ -140,6 +157,35 @@ def similarity_classes(
     return reduce(_merged, merges, classes).select("doc_id", "n_shingles", "component_id")
 
 
+def link_counts(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5, block_shingles: int = 100_000
+) -> DataFrame:
+    """Per document, `n_shingles` and `n_links`: how many other documents it is linked to directly.
+
+    Links and odd rows are as in `similarity_classes`; a text without words has 0 links. The counts
+    tell a tight group of copies from a chain of texts that drift apart.
+
+    Equal sets are joined once and weigh as many as they are. Each link between different sets is
+    verified and counted in exactly one bounded task, which emits sums and no pairs. Unlike for the
+    classes no link can be skipped, so the work for a group of near copies grows with its square.
+    """
+    scheme = _scheme(threshold, width)
+    texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")
+    classes = _exact_classes(texts, scheme)
+    homes = seat_families(_suspects(texts, classes, scheme), block_shingles).where("resident")
+    sets = _sets_of(texts, materialize(homes), scheme)
+    at_home = sets.selectExpr("doc_id", "block AS cell", "doc_id AS met", "doc_id AS party")
+    seats = at_home.unionByName(seat_strangers(sets, scheme, block_shingles))
+
+    originals = classes.selectExpr("component_id AS doc_id")
+    copies = originals.groupBy("doc_id").agg(*aggregates(copies="count(*)"))
+    to_others = _count_cells(sets, seats.join(copies, "doc_id"), scheme)
+    links = to_others.union(copies.selectExpr("doc_id", "copies - 1")).toDF("component_id", "links")
+    totals = links.groupBy("component_id").agg(*aggregates(n_links="sum(links)"))
+    counted = classes.join(totals.hint("rebalance"), "component_id")
+    return counted.select("doc_id", "n_shingles", "n_links")
+
+
 def drop_near_copies(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Of each of the `similarity_classes`, the row with the smallest id, with all its columns."""
     unique = one_row_per_id(documents)

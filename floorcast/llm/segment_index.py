@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 from floorcast.llm.arrays import offsets_of, owners_of, ranges, row_sums
@@ -49,30 +51,64 @@ class SegmentIndex:
         return np.flatnonzero(np.bincount(met))
 
 
-def join_block(
-    scheme: Scheme, shingles: np.ndarray, offsets: np.ndarray, roots: np.ndarray, met: np.ndarray
-) -> np.ndarray:
-    """The least of the `roots` that each set reaches through similar sets.
+def _links(
+    scheme: Scheme,
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    wanted: Callable[[int, np.ndarray], np.ndarray],
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set, largest first, with the later ones that prove similar on their whole sets.
 
-    Candidates are verified on their whole sets. Those are skipped that already share a root, or
-    that have the same value in `met` because they were compared before.
+    `wanted` marks those of a set's candidates that are to be verified at all.
     """
-    index = SegmentIndex(scheme, shingles, offsets)
-    roots, sizes = roots.copy(), np.diff(offsets)
+    index, sizes = SegmentIndex(scheme, shingles, offsets), np.diff(offsets)
     tokens = np.unique(shingles, return_inverse=True)[1]
     last_holder = np.full(len(tokens), -1)
     order = np.argsort(-sizes)
     turn = np.argsort(order)
     for number in order.tolist():
         others = index.candidates(number)
-        new = (roots[others] != roots[number]) & (met[others] != met[number])
-        others = others[new & (turn[others] > turn[number])]
+        others = others[wanted(number, others) & (turn[others] > turn[number])]
         if not len(others):
             continue
         last_holder[tokens[offsets[number] : offsets[number + 1]]] = number
         held = last_holder[tokens[ranges(offsets[others], sizes[others])]] == number
         difference = sizes[number] + sizes[others] - 2 * row_sums(held, offsets_of(sizes[others]))
-        similar = others[difference <= scheme.max_difference(sizes[number], sizes[others])]
+        yield number, others[difference <= scheme.max_difference(sizes[number], sizes[others])]
+
+
+def join_block(
+    scheme: Scheme, shingles: np.ndarray, offsets: np.ndarray, roots: np.ndarray, met: np.ndarray
+) -> np.ndarray:
+    """The least of the `roots` that each set reaches through similar sets.
+
+    Candidates are skipped that already share a root, or that have the same value in `met` because
+    they were compared before.
+    """
+    roots = roots.copy()
+
+    def unsettled(number: int, others: np.ndarray) -> np.ndarray:
+        return (roots[others] != roots[number]) & (met[others] != met[number])
+
+    for number, similar in _links(scheme, shingles, offsets, unsettled):
         linked = roots[np.append(similar, number)]
         roots[np.isin(roots, linked)] = linked.min()
     return roots
+
+
+def count_block(
+    scheme: Scheme, shingles: np.ndarray, offsets: np.ndarray, copies: np.ndarray, met: np.ndarray
+) -> np.ndarray:
+    """For each set, the sum of the `copies` of the sets that are similar to it.
+
+    `met` has one row per set. A pair that agrees in any of its columns is counted elsewhere.
+    """
+    links = np.zeros(len(copies), np.int64)
+
+    def uncounted(number: int, others: np.ndarray) -> np.ndarray:
+        return (met[others] != met[number]).all(axis=1)
+
+    for number, similar in _links(scheme, shingles, offsets, uncounted):
+        links[number] += copies[similar].sum()
+        links[similar] += copies[number]
+    return links

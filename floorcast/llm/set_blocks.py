@@ -104,6 +104,9 @@ def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> Data
 
     The few sets with contested segments leave their blocks nearly empty, so those are first folded
     into as many hosts as they fill. A host with many visitors receives them in several sittings.
+
+    Two sets may share several cells, but if they are similar, there is exactly one in which their
+    `party` differs: visitors form one party, and so do the residents after the first sitting.
     """
     contested = _contested(sets, scheme)
     remaining = materialize(contested.select("doc_id", "n_shingles", "block").distinct())
@@ -113,11 +116,16 @@ def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> Data
     needed = aggregates(sittings=f"ceil(sum({_LOAD}) / {block_shingles})")
     sittings = visits.groupBy("host").agg(*needed).hint("rebalance")
 
-    def seated(guests: DataFrame, sitting: str) -> DataFrame:
+    def seated(guests: DataFrame, sitting: str, party: str) -> DataFrame:
         placed = guests.join(sittings, "host", "left").fillna({"sittings": 1})
         return with_expressions(placed, sitting=sitting).selectExpr(
-            "doc_id", "xxhash64(host, sitting) AS cell", "block AS met"
+            "doc_id", "xxhash64(host, sitting) AS cell", "block AS met", f"{party} AS party"
         )
 
-    residents = seated(with_expressions(remaining, host=home), "explode(sequence(0, sittings - 1))")
-    return residents.union(seated(visits, "pmod(xxhash64(doc_id), sittings)"))
+    residents = seated(
+        with_expressions(remaining, host=home),
+        sitting="explode(sequence(0, sittings - 1))",
+        party="xxhash64('resident', if(sitting = 0, doc_id, NULL))",
+    )
+    visitors = seated(visits, "pmod(xxhash64(doc_id), sittings)", "xxhash64('visitor')")
+    return residents.union(visitors)

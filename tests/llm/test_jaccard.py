@@ -1,7 +1,8 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from floorcast.llm import jaccard
 from floorcast.llm.components import smallest_reachable
-from floorcast.llm.jaccard import drop_near_copies, similarity_classes
+from floorcast.llm.jaccard import drop_near_copies, link_counts, similarity_classes
 from floorcast.llm.segment_index import SegmentIndex, join_block
 from floorcast.llm.signatures import Scheme
 from tests.llm.corpora import corpus, edited, invent_words, table, with_clashes, words_of
@@ -24,7 +25,7 @@ def roots_of(count: int, links) -> list[int]:
     return roots
 
 
-def brute_force(texts: list[str | None], threshold: float, width: int) -> list[tuple]:
+def sets_and_links(texts: list[str | None], threshold: float, width: int) -> tuple[list, list]:
     sets, (shared, whole) = [], Fraction(str(threshold)).as_integer_ratio()
     for text in texts:
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -35,6 +36,11 @@ def brute_force(texts: list[str | None], threshold: float, width: int) -> list[t
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if (both := len(a & b)) and whole * both >= shared * (len(a) + len(b) - both)
     ]
+    return sets, links
+
+
+def brute_force(texts: list[str | None], threshold: float, width: int) -> list[tuple]:
+    sets, links = sets_and_links(texts, threshold, width)
     return list(zip(range(len(sets)), map(len, sets), roots_of(len(sets), links)))
 
 
@@ -78,6 +84,27 @@ def test_classes_equal_brute_force_at_any_block_size(spark, threshold, block_shi
     assert rows(found) == brute_force(texts, threshold, 5)
 
 
+@pytest.mark.parametrize(
+    ("threshold", "block_shingles"), [(0.75, 100_000), (0.75, 300), (0.4, 900)]
+)
+def test_link_counts_equal_brute_force_at_any_block_size(spark, threshold, block_shingles):
+    chance = random.Random(7)
+    words = invent_words(chance, 90)
+    family = [" ".join(edited(chance, words, chance.randint(1, 3))) for _ in range(60)]
+    texts = [*borderline_texts(block_shingles), *family, *family[:9], None, None, "", ""]
+    sets, links = sets_and_links(texts, threshold, 5)
+    counts = Counter(chain.from_iterable(links))
+    found = link_counts(corpus(spark, texts), threshold, block_shingles=block_shingles)
+    assert rows(found) == [(n, len(shingles), counts[n]) for n, shingles in enumerate(sets)]
+
+
+def test_link_counts_of_odd_rows(spark):
+    documents = [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, "c")]
+    frame = with_clashes(table(spark, documents), "n_links", "copies", "party")
+    assert rows(link_counts(frame)) == [(1, 1, 1), (2, 1, 1), (3, 1, 0)]
+    assert rows(link_counts(table(spark, []))) == []
+
+
 def test_a_large_group_of_near_copies_is_split_but_not_paired_off(spark, monkeypatch):
     chance, join_cells, cells = random.Random(8), jaccard._join_cells, []
 
