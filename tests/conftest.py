@@ -21,7 +21,8 @@ SMALL_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", SMALL_DATA_SETTINGS)
+    """A local session that tries a failed task once more, as a cluster would."""
+    session = build_session("local[*,2]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
