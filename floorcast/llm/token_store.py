@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
@@ -25,10 +26,13 @@ _IDS_PER_READ = 1 << 21
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path. Hadoop leaves local paths unescaped, so they skip parsing."""
+    """Arrow's file system for a path as Hadoop writes it.
+
+    Hadoop leaves local paths unescaped, so they skip parsing, and has its own schemes for S3.
+    """
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def write_tokens(

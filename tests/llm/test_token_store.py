@@ -1,11 +1,13 @@
 import io
 import random
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pytest
 import zstandard
 
+from floorcast.llm import token_store
 from floorcast.llm.planes import PlaneReader, PlaneWriter
 from floorcast.llm.token_store import read_tokens, write_tokens
 from tests.llm.corpora import prose, table, with_clashes
@@ -77,3 +79,10 @@ def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path, vocab
     assert rows(read_tokens(spark, str(tmp_path / "store"))) == []
     with pytest.raises(FileExistsError):
         write_tokens(table(spark, [(1, "a")]), str(tmp_path / "store"), vocabulary)
+
+
+@pytest.mark.parametrize(("hadoop", "arrow"), [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_hadoop_schemes_are_translated_for_arrow(hadoop, arrow):
+    with mock.patch.object(token_store, "fs") as systems:
+        token_store._locate(f"{hadoop}://made-up/tokens")
+    systems.FileSystem.from_uri.assert_called_once_with(f"{arrow}://made-up/tokens")
