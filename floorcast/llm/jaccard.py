@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as classes of documents or counts of links."""
+"""An exact Jaccard self-join on word shingles, reported as classes or as counts of links."""
 
 from __future__ import annotations
 
