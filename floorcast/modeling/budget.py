@@ -21,7 +21,7 @@ class Budget:
     max_trees: int | None = None
     """A limit on trees per model, which is offset by a higher learning rate."""
     step_trees: int | None = None
-    """A limit on the trees of all models of one step, such as a search; small steps lose none."""
+    """A limit on the trees of all models that one selection, validation or search compares."""
     seed: int = 42
     concurrent_fits: int = 8
 
@@ -36,6 +36,10 @@ class Budget:
         share = self.step_trees and max(self.step_trees // max(parts, 1), 1)
         return replace(self, step_trees=share)
 
+    def outside_search(self) -> Budget:
+        """The budget of a model whose settings are given, which `step_trees` does not limit."""
+        return replace(self, step_trees=None)
+
     @property
     def tree_limit(self) -> int | None:
         """The most trees for a model that has this budget to itself."""

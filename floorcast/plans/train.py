@@ -128,7 +128,7 @@ def fit_missing_models(split: Split, warehouse: Warehouse, budget: Budget) -> No
         if not labels or not split.train_rows:
             return
         preparation = Preparation(split, labels=labels)
-        settings = FAMILIES[0].typical(budget.divided_by(len(labels)))
+        settings = FAMILIES[0].typical(budget.outside_search())
 
         def fit(label: str) -> None:
             data = TrainingSet.from_split(preparation.full_encoding(label), split)

@@ -200,6 +200,12 @@ def test_the_default_budget_is_the_full_one_unless_the_environment_lowers_it(mon
     assert FAMILIES[0].typical(budget.divided_by(90)).trees == 10
 
 
+def test_only_max_trees_limits_a_model_outside_a_search():
+    shared = Budget(step_trees=30).outside_search()
+    assert [family.typical(shared).trees for family in FAMILIES] == [300, 300, 500]
+    assert FAMILIES[0].typical(Budget(max_trees=4, step_trees=3).outside_search()).trees == 4
+
+
 def test_search_ranges_can_be_given(training_set):
     families = with_ranges({"long_run": {"trees": 2, "depth": [1, 2]}})
     (challenger,) = tuning.train_challengers([training_set], Budget(trials=2, folds=1), families)
