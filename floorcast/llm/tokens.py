@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -12,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from floorcast.llm.arrays import offsets_of, ranges
+from floorcast.llm.arrays import offsets_of
+from floorcast.llm.word_table import WordTable
 from floorcast.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -48,7 +48,6 @@ _WORDWISE_STEPS = {
 }
 _LATIN_1_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SLOT_BITS = 22
-_MAX_REMEMBERED_IDS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,8 @@ class _TextEncoder:
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 
-def _punctuation_after_letter(data: np.ndarray) -> np.ndarray:
+def punctuation_after_letter(data: np.ndarray) -> np.ndarray:
+    """Which neighbouring bytes are an ASCII letter and then one that sorts before the digits."""
     folded = data[:-1] | 0x20
     return (folded >= ord("a")) & (folded <= ord("z")) & (data[1:] < ord("0"))
 
@@ -98,12 +98,7 @@ class _WordEncoder(_TextEncoder):
             for code in range(256)
             if _LATIN_1_LETTERS.fullmatch(chr(code))
         }
-        self._forget()
-
-    def _forget(self) -> None:
-        self._hashes = np.zeros(1 << _SLOT_BITS, np.uint64)
-        self._places = np.zeros((1 << _SLOT_BITS, 2), np.int32)
-        self._ids = array("I")
+        self._table = WordTable(self.ids_of, _SLOT_BITS)
 
     def ids_of(self, text: str) -> list[int]:
         """A run of plain letters is one piece, so it can go straight to the merge rules."""
@@ -112,27 +107,9 @@ class _WordEncoder(_TextEncoder):
         tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
         return [token.id for token in tokens]
 
-    def _remember(self, words: list[str]) -> np.ndarray:
-        """Tokenise the words, and return where each one's ids start and how many they are."""
-        ends = [len(self._ids)]
-        for word in words:
-            self._ids.extend(self.ids_of(word))
-            ends.append(len(self._ids))
-        return np.column_stack([ends[:-1], np.diff(ends)])
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._ids) > _MAX_REMEMBERED_IDS:
-            self._forget()
-        words = Words.of(texts, _punctuation_after_letter)
-        slots = (words.hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-        places = self._places.take(slots, axis=0)
-        unknown = np.flatnonzero(self._hashes[slots] != words.hashes)
-        _, first, again = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
-        new = unknown[first]
-        places[unknown] = self._remember(words.spelled(new))[again]
-        self._hashes[slots[new]], self._places[slots[new]] = words.hashes[new], places[new]
-        ids = np.frombuffer(self._ids, np.uint32)[ranges(*places.T)]
-        return ids.astype(ID_TYPE, copy=False), offsets_of(places[:, 1])[words.offsets]
+        ids, offsets = self._table.encode(Words.of(texts, punctuation_after_letter))
+        return ids.astype(ID_TYPE, copy=False), offsets
 
 
 @lru_cache(maxsize=1)
