@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorcast.functions.sql import one_of
+from floorcast.functions.sql import array_of, literal, named, one_of
 from floorcast.llm import (
+    alignment,
+    chat,
     jaccard,
     language,
     line_labels,
@@ -18,16 +20,23 @@ from floorcast.llm import (
     quality,
     substrings,
     token_store,
+    whitening,
 )
+from floorcast.llm.chat_template import Template
 from floorcast.llm.identifiers import KINDS
 from floorcast.llm.tokens import Vocabulary
-from floorcast.operators.execution import scratch_folder
+from floorcast.operators.execution import materialize, scratch_folder
+from floorcast.operators.frames import evaluate_once
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 1
 QUERY_EVERY = 100
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
@@ -35,9 +44,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer file in the given folder, or in the one that `TOKENIZER_DIR` names."""
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The corpus's vocabulary, from the given folder or the one that `TOKENIZER_DIR` names."""
-    return Vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
+    """The vocabulary in which the corpus is packed and stored."""
+    return Vocabulary(tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +146,52 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     judged = line_labels.judge_documents(documents, line_labels.fit_line_model(documents))
     return judged.drop("text", "content")
+
+
+def conversation_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations for fine-tuning, and fingerprint what their ids and masks read back as.
+
+    The loss covers exactly the assistant's texts.
+    """
+    setup = tokenizer_path(BYTE_TOKENIZER_FILE), Template(learn_closing=False)
+    formatted = chat.format_conversations(turns, *setup)
+    return chat.fingerprints(chat.read_conversations(formatted, *setup))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four leading whitened components, with the share of variance they explain.
+
+    Embeddings are put on a grid of 1/256, and the whitening is fitted on each grid point once, so
+    that copies do not bend it. `deviation` is n^2 times a point's squared distance from the mean
+    of those n points. It is exact, or null where it exceeds a long.
+    """
+    embeddings = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    on_grid = f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry))) AS embedding"
+    points = embeddings.selectExpr("vec_id", on_grid)
+    distinct = materialize(points.select("embedding").distinct())
+    model = whitening.fit_whitening(distinct, WHITENED_COMPONENTS)
+
+    n = f"{model.fitted_on.count}L"
+    sums = array_of(f"try_cast({total} AS bigint)" for total in model.fitted_on.sums)
+    offset = f"try_subtract(try_multiply({n}, coalesce(entry, 0)), total)"
+    offsets = f"zip_with(embedding, CAST({sums} AS array<bigint>), (entry, total) -> {offset})"
+    squares = f"aggregate({offsets}, 0L, (sum, each) -> try_add(sum, try_multiply(each, each)))"
+    shares = f"CAST({array_of(map(literal, model.explained.tolist()))} AS array<double>)"
+    whitened = model.apply(evaluate_once(points, deviation=squares), output="embedding")
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(embedding)").selectExpr(
+        "vec_id",
+        *named(component="pos + 1", n=n, deviation="deviation", whitened="col"),
+        f"{shares}[pos] AS explained",
+        f"{literal(whitening.identity_error(model.apply(distinct)))} AS identity_error",
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how typically so."""
+    paths = map(tokenizer_path, (BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE))
+    counts = ("n_a", "n_b", "n_groups")
+    documents = read_table(spark, folder, "documents")
+    aligned = alignment.align_tokens(documents, *paths, outputs=(*counts, "groups", "links"))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    scored = alignment.score_links(aligned.selectExpr("doc_id", *counts, "links", digest))
+    return scored.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")

@@ -8,9 +8,12 @@ import pandas as pd
 import pytest
 
 from floorcast.llm import definitions, queries
+from tests.llm.test_alignment import plain_summaries
+from tests.llm.test_chat import plain_fingerprints
 from tests.llm.test_line_labels import COUNTS, plain_counts
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_pii import RULES, plain_spans
+from tests.llm.test_whitening import assert_plain_components
 from tests.support import assert_same_rows, rows, run_sql
 
 
@@ -121,3 +124,19 @@ def test_rule_verdicts(per_document):
     assert not judged.kept[judged.base_failed].any()
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[0] < 0.1 and kept[1] > 0.99
+
+
+def test_conversation_round_trip(spark, folder):
+    turns = queries.read_table(spark, folder, "conversations")
+    found = {row.conv_id: row[1:5] for row in queries.conversation_round_trip(turns).collect()}
+    assert found == plain_fingerprints(turns.collect())
+
+
+def test_whitened_components(spark, folder):
+    embeddings = pd.read_parquet(f"{folder}/embeddings.parquet").set_index("vec_id").embedding
+    assert_plain_components(queries.whitened_components(spark, folder).toPandas(), dict(embeddings))
+
+
+def test_token_alignments(spark, folder, documents):
+    expected = plain_summaries(list(zip(documents.doc_id, documents.text)))
+    assert rows(queries.token_alignments(spark, folder)) == expected
