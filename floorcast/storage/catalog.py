@@ -44,6 +44,19 @@ CURRENT_NOTICES = _per_auction(
     payload_id="bigint",
     row_no="int",
 )
+REJECTED_NOTICES = Table(
+    "rejected_notices",
+    {
+        "payload_id": "bigint",
+        "polled": "boolean",
+        "fetch_date": "date",
+        "row_no": "int",
+        "reject_reason": "string",
+    },
+    key=("payload_id", "polled"),
+    dated_by="fetch_date",
+)
+"""What the register's refresh set aside: whole payloads (null `row_no`) or single entries."""
 PRICE_BARS = _per_session(
     "price_bars", **typed("double", *c.BAR_MEASURES), payload_id="bigint", **_FETCHED
 )
@@ -97,9 +110,11 @@ PAGE_FAILURES = Table(
 )
 
 
-def taken_from(source: Table) -> Table:
-    """The ids of the fetches of a source that have been parsed."""
-    return Table(f"taken_{source.name}", typed("bigint", *source.key), source.key)
+def ledger_of(source: Table) -> Table:
+    """The files of a source that each run read, and from which day on it left any fetch unread."""
+    file = {"file": "string", **typed("bigint", "file_bytes", "changed_micros")}
+    taken = {"taken_on": "date", "fetch_count": "bigint", "resume_on": "date"}
+    return Table(f"files_of_{source.name}", file | taken)
 
 
 def rejects_of(source: Table) -> Table:
@@ -152,8 +167,8 @@ WATCHED_LISTINGS = _per_auction("watched_listings", terms="bigint")
 
 # What the processing stage hands to training and prediction.
 
-ALL_FEATURES = _stage_output(
-    "all_features",
+FEATURE_TABLE = _per_auction(
+    "feature_table",
     listing_date="date",
     security_name="string",
     **{
@@ -161,9 +176,10 @@ ALL_FEATURES = _stage_output(
         **typed("int", *c.DERIVED_COUNTS),
         "max_bid_lots": "bigint",
     },
-    **typed("string", "status", "split"),
-    pos="bigint",
+    status="string",
 )
+ALL_FEATURES = _stage_output("all_features", **FEATURE_TABLE.columns, split="string", pos="bigint")
+"""The feature table as the last processing split it. Every completed auction moves the split."""
 PREDICT_TABLE = _stage_output("predict_table", status="string", **typed("double", *c.FEATURES))
 POWER_FITS = Table(
     "power_fits",
@@ -205,6 +221,18 @@ TRAINING_LOG = Table(
     key=("attempt_id",),
     required=("attempt_id", "trained_at", "label_name"),
 )
+SEARCH_TRIALS = Table(
+    "search_trials",
+    {
+        **typed("string", "data_version", "label_name", "fitted_settings"),
+        "fold": "int",
+        "model_family": "string",
+        **typed("bigint", "train_rows", "validation_rows"),
+        **typed("double", "baseline_rmse", "fold_rmse"),
+        "scored_in": "int",
+    },
+    key=("data_version", "label_name", "fitted_settings", "fold"),
+)
 TRAINING_REPORT = Table(
     "training_report",
     {

@@ -31,6 +31,17 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def paths_below(self, folder: str, depth: int) -> list[str]:
+        """The visible entries exactly `depth` levels under a folder, relative to it."""
+        paths = self.names_in(folder)
+        for _ in range(depth - 1):
+            paths = [f"{top}/{name}" for top in paths for name in self.names_in(f"{folder}/{top}")]
+        return paths
+
+    def qualified(self, path: str) -> str:
+        """A path with the scheme and authority of this file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -19,7 +19,10 @@ class Table:
     """What identifies a row, or the group of rows that an update replaces. Files sort by it."""
     required: tuple[str, ...] = ()
     dated_by: str | None = None
-    """The date column by whose month or year the table is partitioned, if it is."""
+    """The date column by whose month or year the table is partitioned, if it is.
+
+    Each period is divided further into buckets, by a hash of the first column of the key.
+    """
     partition_unit: str | None = None
     """'month' or 'year', if it must not be left to the warehouse."""
 
@@ -27,6 +30,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def key_schema(self) -> str:
+        return ", ".join(f"{name} {self.columns[name]}" for name in self.key)
+
     def columns_of_type(self, data_type: str) -> list[str]:
         return [name for name, declared in self.columns.items() if declared == data_type]
 

@@ -3,16 +3,20 @@
 Plain Parquet cannot be updated in place, and overwriting a folder shows readers half a table. So
 every write goes to a new folder, and a numbered JSON manifest says which folders are current::
 
-    <root>/<table>/<write id>/<partition>/part-*.parquet
+    <root>/<table>/<write id>/<period>/<bucket>/part-*.parquet
     <root>/manifests/00000007.json
 
 Creating the next manifest publishes all writes of a transaction at once. A job that fails before
 then leaves only folders that no reader looks at.
+
+An update rewrites only the partitions that it touches. A partition is one bucket of keys in one
+period, and is named like '2024-03/5'. Where partitions are asked for, '2024-03' means all of them.
 """
 
 from __future__ import annotations
 
 import copy
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence, Set
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.functions.dates import period_label
 from floorcast.operators.execution import concurrently, materialize, scratch_folder
-from floorcast.operators.frames import parameter_frame
+from floorcast.operators.frames import parameter_frame, with_expressions
 from floorcast.operators.keyed import last_per_key, replace_by_keys, without_keys
 from floorcast.storage.files import Files
 from floorcast.storage.table import Table
@@ -32,10 +36,22 @@ Manifest = dict[str, Any]
 Partitions = dict[str, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+KEY_BUCKETS = 8
+UNDATED = "undated"
+
 _WHOLE_TABLE = "all"
+_BUCKET_COLUMN = "key_bucket"
 _PUBLISHING = threading.Lock()
 
 
+def period_of(partition: str) -> str:
+    return partition.partition("/")[0]
+
+
+def _among(partition: str, named: Set[str]) -> bool:
+    return partition in named or period_of(partition) in named
+
+
 class MissingTableError(LookupError):
     """The table was never created. It is an error so that it cannot pass for an empty table."""
 
@@ -57,9 +73,15 @@ class Snapshot:
         return table.name in self.manifest["tables"]
 
     def read(self, table: Table, partitions: Set[str] | None = None) -> DataFrame:
-        """A table in its declared schema; with `partitions`, only those months or years."""
+        """A table in its declared schema; with `partitions`, only those."""
         return self._scan(table.name, table.schema, partitions)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """`read` for a log, which has no rows until its first entry creates it."""
+        if self.has(table):
+            return self.read(table)
+        return parameter_frame(self.spark, [], table.schema)
+
     def folders(self, table: Table) -> Partitions:
         """A table's folders by partition, which differ after every write; none if it is absent."""
         return self._partitions(table.name) if self.has(table) else {}
@@ -88,21 +110,30 @@ class Snapshot:
                 basePath=self.warehouse.path(name), ignoreInvalidPartitionPaths=True
             )
             rows = reader.parquet(*paths) if paths else parameter_frame(session, [], schema)
-            rows.createTempView(name)
+            rows.drop(_BUCKET_COLUMN).createTempView(name)
         return session.sql(text, args=parameters)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions of a table that rows fall into; the calendar bounds their number."""
         if not table.dated_by:
             return {_WHOLE_TABLE}
-        periods = rows.selectExpr(self._period(table)).distinct()
-        return {period for (period,) in periods.collect()}
+        found = rows.selectExpr(*self._partitioning(table).values()).distinct().collect()
+        return {"/".join(map(str, partition)) for partition in found}
+
+    def period(self, table: Table) -> str:
+        """The expression for the period in which a dated table keeps a row."""
+        return f"coalesce({period_label(table.dated_by, self._unit(table))}, '{UNDATED}')"
 
     def _unit(self, table: Table) -> str:
         return table.partition_unit or self.manifest["partition_unit"]
 
-    def _period(self, table: Table) -> str:
-        return f"coalesce({period_label(table.dated_by, self._unit(table))}, 'undated')"
+    def _partitioning(self, table: Table) -> dict[str, str]:
+        """The levels of a dated table's folders, each with its expression."""
+        levels = {self._period_column(table): self.period(table)}
+        if table.key and (buckets := self.manifest.get("key_buckets", 1)) > 1:
+            leading = f"CAST({table.key[0]} AS {table.columns[table.key[0]]})"
+            levels[_BUCKET_COLUMN] = f"pmod(xxhash64({leading}), {buckets})"
+        return levels
 
     def _period_column(self, table: Table) -> str | None:
         return table.dated_by and f"{table.dated_by}_{self._unit(table)}"
@@ -116,7 +147,7 @@ class Snapshot:
         return [
             self.warehouse.path(folder)
             for partition, folders in self._partitions(name).items()
-            if wanted is None or partition in wanted
+            if wanted is None or _among(partition, wanted)
             for folder in folders
         ]
 
@@ -153,9 +184,9 @@ class Transaction(Snapshot):
         """Put `rows` in place of some partitions, and return all partitions that changed."""
         self.create(table)
         stored, written = self._partitions(table.name), self._write(table, rows)
-        if trespassed := (written.keys() & stored.keys()) - partitions:
+        kept = {name: folders for name, folders in stored.items() if not _among(name, partitions)}
+        if trespassed := written.keys() & kept.keys():
             raise ValueError(f"rows for {table.name} fall into other partitions: {trespassed}")
-        kept = {name: folders for name, folders in stored.items() if name not in partitions}
         self._set(table, {**kept, **written})
         return {*partitions, *written}
 
@@ -225,40 +256,56 @@ class Transaction(Snapshot):
         if not table.dated_by:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives each period files of a useful size and splits a crowded period.
-        column = self._period_column(table)
+        # Rebalancing gives each partition files of a useful size and splits a crowded one.
+        levels = self._partitioning(table)
         (
-            rows.selectExpr("*", f"{self._period(table)} AS {column}")
-            .hint("rebalance", column)
-            .sortWithinPartitions(column, *table.key)
-            .write.partitionBy(column)
+            with_expressions(rows, **levels)
+            .hint("rebalance", *levels)
+            .sortWithinPartitions(*levels, *table.key)
+            .write.partitionBy(*levels)
             .parquet(path)
         )
-        names = self.warehouse.files.names_in(path)
-        return {name.removeprefix(f"{column}="): [f"{folder}/{name}"] for name in names}
+        return {
+            re.sub("[^/=]+=", "", below): [f"{folder}/{below}"]
+            for below in self.warehouse.files.paths_below(path, depth=len(levels))
+        }
 
 
 class Warehouse:
     """The stored tables under one root folder, to be written by one application at a time.
 
-    `partition_unit` applies to a new warehouse; an existing one keeps the unit it was made with.
+    `partition_unit` and `key_buckets` apply to a new warehouse; an existing one keeps those that it
+    was made with. Choose so many buckets that a period of the largest table gives each a file of a
+    few hundred megabytes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_unit: str = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_unit: str = "month",
+        key_buckets: int = KEY_BUCKETS,
+    ) -> None:
+        if key_buckets < 1:
+            raise ValueError("a period has at least one bucket")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_unit = partition_unit
+        self._layout = {"partition_unit": partition_unit, "key_buckets": key_buckets}
         self.files = Files(spark, self.root)
         names = self.files.names_in(self.path("manifests"))
         self._version = int(names[-1].removesuffix(".json")) if names else 0
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, key_buckets: int = 1) -> Warehouse:
         """A new, empty warehouse in the shared checkpoint folder.
 
         A one-off load touches all of history, so months would only give it more and smaller files.
         """
-        return cls(spark, scratch_folder(spark, "warehouse"), partition_unit="year")
+        return cls(spark, scratch_folder(spark, "warehouse"), "year", key_buckets)
+
+    def reopened(self) -> Warehouse:
+        """This warehouse as a new process would find it."""
+        return Warehouse(self.spark, self.root, **self._layout)
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
@@ -270,8 +317,7 @@ class Warehouse:
             version += 1
         self._version = version
         if not version:
-            blank = {"partition_unit": self.partition_unit, "tables": {}, "notes": {}}
-            return Snapshot(self, version, blank)
+            return Snapshot(self, version, {**self._layout, "tables": {}, "notes": {}})
         return Snapshot(self, version, self.files.read_json(self._manifest_path(version)))
 
     def read(self, table: Table) -> DataFrame:

@@ -25,12 +25,12 @@ def _touched_by(bars: DataFrame, auctions: DataFrame) -> DataFrame:
 
 
 def _recompute(transaction: Transaction, auctions: DataFrame) -> None:
-    """Replace the auctions' stored features, reading only the periods and securities they need."""
-    ends = with_look_back(auctions).selectExpr("explode(array(first_day, last_day)) AS trade_date")
-    periods = transaction.partitions_of(PRICE_BARS, ends)
-    if periods:
+    """Replace the auctions' stored features, reading only the partitions that they need."""
+    ends = "explode(array(first_day, last_day)) AS trade_date"
+    needed = with_look_back(auctions).selectExpr("code", ends)
+    if partitions := transaction.partitions_of(PRICE_BARS, needed):
         theirs = key_prefilter(auctions.select("code"))
-        bars = theirs(transaction.read(PRICE_BARS, periods))
+        bars = theirs(transaction.read(PRICE_BARS, partitions))
         transaction.upsert(PRICES, price_features(auctions, bars))
 
 

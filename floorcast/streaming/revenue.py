@@ -25,17 +25,17 @@ def _versions(reports: DataFrame) -> DataFrame:
 def _handle(transaction: Transaction, pages: DataFrame) -> None:
     usable = revenue_reports(pages.where(HAS_REVENUE_TABLE))
     arrived = _versions(with_expressions(usable, page_count="1L"))
-    periods = transaction.merge(
+    partitions = transaction.merge(
         REVENUE_VERSIONS, arrived, lambda known, new: _versions(known.unionByName(new))
     )
     months = last_per_key(
-        transaction.read(REVENUE_VERSIONS, periods),
+        transaction.read(REVENUE_VERSIONS, partitions),
         MONTH_KEY,
         _NEWEST,
         page_count="sum(page_count)",
         revenue_versions="count(revenue)",
     )
-    transaction.replace_partitions(TRACKED_REVENUE, periods, months)
+    transaction.replace_partitions(TRACKED_REVENUE, partitions, months)
 
 
 def follow_revenue(

@@ -50,4 +50,4 @@ def landing_of(spark, tmp_path) -> Callable[[made_up.Tables], Landing]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), key_buckets=2)

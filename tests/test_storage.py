@@ -8,7 +8,7 @@ import pytest
 from floorcast.operators.frames import parameter_frame
 from floorcast.storage.csv_snapshot import read_snapshot, write_snapshot
 from floorcast.storage.table import Table
-from floorcast.storage.warehouse import ConflictError, MissingTableError, Warehouse
+from floorcast.storage.warehouse import ConflictError, MissingTableError, Warehouse, period_of
 from tests.support import rows
 
 COLUMNS = {"code": "string", "day": "date", "price": "double"}
@@ -48,16 +48,30 @@ def test_append_keeps_repeats_and_replacing_with_nothing_empties(warehouse, quot
     assert rows(earlier.read(table)) == [row, row]
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, warehouse, quotes):
-    warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0), ("a", MARCH, 2.0), ("b", MARCH, 3.0))})
-    january_files = warehouse.snapshot().read(QUOTES, {"2024-01"}).inputFiles()
-    reopened = Warehouse(spark, warehouse.root, partition_unit="year")
-    with reopened.transaction() as transaction:
-        assert transaction.upsert(QUOTES, quotes(("a", MARCH, None))) == {"2024-03"}
-        assert transaction.upsert(QUOTES, quotes()) == set()
-        assert ("a", MARCH, 2.0) in rows(warehouse.read(QUOTES))
-    assert rows(warehouse.read(QUOTES)) == [("a", JANUARY, 1), ("a", MARCH, None), ("b", MARCH, 3)]
-    assert warehouse.snapshot().read(QUOTES, {"2024-01"}).inputFiles() == january_files
+def test_a_one_key_upsert_rewrites_one_bucket_and_can_be_repeated(spark, tmp_path, quotes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    stored = [(str(code), day, 1.0) for code in range(80) for day in (JANUARY, MARCH)]
+    warehouse.replace({QUOTES: quotes(*stored)})
+    expected = [(*row[:2], None) if row[:2] == ("7", MARCH) else row for row in sorted(stored)]
+    reopened = Warehouse(spark, warehouse.root, partition_unit="year", key_buckets=3)
+    for _ in range(2):
+        before = warehouse.snapshot()
+        with reopened.transaction() as transaction:
+            (bucket,) = transaction.upsert(QUOTES, quotes(("7", MARCH, None)))
+            assert transaction.upsert(QUOTES, quotes()) == set()
+            assert warehouse.snapshot().version == before.version
+        old, new = before.folders(QUOTES), warehouse.snapshot().folders(QUOTES)
+        assert len(new) == 16 and [name for name in new if new[name] != old[name]] == [bucket]
+        assert rows(warehouse.read(QUOTES)) == expected
+    assert period_of(bucket) == "2024-03"
+    assert before.read(QUOTES, {bucket}).count() < 20 < before.read(QUOTES, {"2024-03"}).count()
+
+
+def test_a_warehouse_from_before_there_were_buckets_keeps_whole_periods(warehouse, quotes):
+    manifest = {"partition_unit": "month", "tables": {}, "notes": {}}
+    warehouse.files.write_json(warehouse.path("manifests/00000001.json"), manifest)
+    with warehouse.transaction() as transaction:
+        assert transaction.upsert(QUOTES, quotes(("a", MARCH, 1.0))) == {"2024-03"}
 
 
 def test_a_write_is_unused_only_once_all_its_partitions_are_superseded(warehouse, quotes):
@@ -72,7 +86,7 @@ def test_a_write_is_unused_only_once_all_its_partitions_are_superseded(warehouse
 def test_rows_cannot_displace_a_partition_that_was_not_named(warehouse, quotes):
     warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0))})
     with pytest.raises(ValueError, match="2024-01"), warehouse.transaction() as transaction:
-        transaction.replace_partitions(QUOTES, {"2024-03"}, quotes(("b", JANUARY, 2.0)))
+        transaction.replace_partitions(QUOTES, {"2024-03"}, quotes(("a", date(2024, 1, 9), 2.0)))
 
 
 def test_overlapping_transactions_conflict_only_on_the_same_table(warehouse, quotes):
@@ -125,6 +139,7 @@ def test_sql_prunes_periods_and_leaves_the_callers_views_alone(spark, warehouse,
     march.explain()
     assert re.search(r"PartitionFilters: \[[^]]*day_month#\d+ = 2024-03", capsys.readouterr().out)
     assert rows(march) == [("b",)]
+    assert snapshot.sql("FROM quotes SELECT *").columns == [*COLUMNS, "day_month"]
     assert snapshot.sql("FROM quotes JOIN plain USING (code) SELECT *").count() == 3
     assert spark.table("quotes").count() == 7 and not spark.catalog.tableExists("plain")
 
@@ -132,7 +147,8 @@ def test_sql_prunes_periods_and_leaves_the_callers_views_alone(spark, warehouse,
 def test_deleting_keys_may_empty_a_period(warehouse, quotes):
     warehouse.replace({QUOTES: quotes(("a", JANUARY, 1.0), ("a", MARCH, 2.0))})
     with warehouse.transaction() as transaction:
-        assert transaction.delete(QUOTES, quotes(("a", MARCH, None))) == {"2024-03"}
+        (emptied,) = transaction.delete(QUOTES, quotes(("a", MARCH, None)))
+    assert period_of(emptied) == "2024-03"
     assert rows(warehouse.read(QUOTES)) == [("a", JANUARY, 1.0)]
 
 
