@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -89,3 +90,27 @@ def run_together(
 ) -> list[Result]:
     """`concurrently` for jobs that take no argument."""
     return concurrently(spark, lambda job: job(), jobs, threads)
+
+
+def as_finished(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], threads: int = 8
+) -> Iterator[list[Result]]:
+    """Run jobs side by side, and hand out the results that have come in since the last were taken.
+
+    Jobs are drawn only a little ahead, which bounds the results that wait in memory. After a
+    failure no more are drawn; it is raised once the results of all others have been handed out.
+    """
+    jobs, unclaimed, failures = iter(jobs), set(), []
+    run = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(threads) as pool:
+        while True:
+            for job in islice(jobs, 0 if failures else 2 * threads - len(unclaimed)):
+                unclaimed.add(pool.submit(run(lambda job: job()), job))
+            if not unclaimed:
+                break
+            done, unclaimed = wait(unclaimed, return_when=FIRST_COMPLETED)
+            failures += filter(None, (future.exception() for future in done))
+            if results := [future.result() for future in done if not future.exception()]:
+                yield results
+    if failures:
+        raise failures[0]
