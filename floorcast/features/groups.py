@@ -100,6 +100,13 @@ class AuctionFrames:
         return widen(spine, (self.groups[table] for table in (FINANCIALS, REVENUE, PRICES)))
 
 
+def group_rows(landing: Landing, terms: DataFrame, run_date: date, table: Table) -> DataFrame:
+    """The rows that a run date gives some `auction_terms` in one of the `PER_AUCTION_TABLES`."""
+    if table is OUTCOMES:
+        return auction_outcomes(listed_by(terms, run_date), landing.read(LISTED_BARS))
+    return FEATURE_GROUPS[table](landing, as_of(terms.select(*KEY), run_date))
+
+
 def frames_from_landing(
     landing: Landing, run_date: date, tables: Sequence[Table] = PER_AUCTION_TABLES
 ) -> AuctionFrames:
@@ -108,13 +115,8 @@ def frames_from_landing(
     The groups share no source, so they run as concurrent jobs.
     """
     terms = materialize(auction_terms(landing.read(BID_INFO)))
-    auctions = as_of(terms.select(*KEY), run_date)
 
     def compute(table: Table) -> DataFrame:
-        if table is OUTCOMES:
-            rows = auction_outcomes(listed_by(terms, run_date), landing.read(LISTED_BARS))
-        else:
-            rows = FEATURE_GROUPS[table](landing, auctions)
-        return materialize(rows)
+        return materialize(group_rows(landing, terms, run_date, table))
 
     return AuctionFrames(terms, dict(zip(tables, concurrently(landing.spark, compute, tables))))

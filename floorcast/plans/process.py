@@ -8,8 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import FEATURES, LABELS
-from floorcast.features.groups import PER_AUCTION_TABLES, AuctionFrames
-from floorcast.features.register import auction_terms
+from floorcast.features.groups import AuctionFrames
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import Encoding, TrainingSet
 from floorcast.modeling.power import PowerTransforms
@@ -17,7 +16,9 @@ from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.splits import Split, chronological_split
 from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.frames import parameter_frame
+from floorcast.plans.feature_upkeep import refresh_feature_table
 from floorcast.storage import catalog
+from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Snapshot, Warehouse
 
 
@@ -28,15 +29,21 @@ def split_feature_table(frames: AuctionFrames) -> Split:
 
 
 def process(warehouse: Warehouse, budget: Budget) -> None:
-    """Build the feature table from the stored tables, and store it with the training sets."""
-    snapshot = warehouse.snapshot()
-    terms = auction_terms(snapshot.read(catalog.REGISTER))
-    frames = AuctionFrames(terms, {table: snapshot.read(table) for table in PER_AUCTION_TABLES})
-    store_training_sets(split_feature_table(frames), warehouse, budget)
+    """Bring the stored feature table up to date, and publish it with the training sets."""
+    with warehouse.transaction() as transaction:
+        refresh_feature_table(transaction)
+        split = chronological_split(transaction.read(catalog.FEATURE_TABLE))
+        transaction.replace_all(_training_tables(split, budget))
 
 
 def store_training_sets(split: Split, warehouse: Warehouse, budget: Budget) -> None:
-    """Fit transforms and selections on the train rows; publish them with all that they shape."""
+    """Publish the training sets of a feature table that is not the warehouse's own."""
+    warehouse.replace(_training_tables(split, budget))
+
+
+def _training_tables(split: Split, budget: Budget) -> dict[Table, DataFrame]:
+    """The transforms and selections that the train rows give, with all the tables they shape."""
+    spark = split.table.sparkSession
     preparation = Preparation(split)
     encodings = preparation.selected_encodings(budget)
     examples = {
@@ -45,15 +52,13 @@ def store_training_sets(split: Split, warehouse: Warehouse, budget: Budget) -> N
         for part in ("train", "test")
     }
     selections = {encoding.label: encoding.features for encoding in encodings}
-    warehouse.replace(
-        {
-            catalog.ALL_FEATURES: split.table,
-            catalog.PREDICT_TABLE: preparation.transforms.apply(split.rows("predict"), FEATURES),
-            **examples,
-            catalog.POWER_FITS: preparation.transforms.to_frame(warehouse.spark),
-            catalog.SELECTED_FEATURES: selection_frame(warehouse.spark, selections),
-        }
-    )
+    return {
+        catalog.ALL_FEATURES: split.table,
+        catalog.PREDICT_TABLE: preparation.transforms.apply(split.rows("predict"), FEATURES),
+        **examples,
+        catalog.POWER_FITS: preparation.transforms.to_frame(spark),
+        catalog.SELECTED_FEATURES: selection_frame(spark, selections),
+    }
 
 
 def selection_frame(spark: SparkSession, selections: Mapping[str, Sequence[str]]) -> DataFrame:
