@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.dashboard import Dashboard
 from floorcast.functions.dates import PERIOD_UNITS
 from floorcast.modeling.boosting import Family, with_ranges
-from floorcast.modeling.budget import QUICK, Budget, default_budget
+from floorcast.modeling.budget import BRIEF, FULL, QUICK, Budget
 from floorcast.plans.daily import STAGES, run_daily
 from floorcast.queries.directory import QUERIES
 from floorcast.queries.inputs import RUN_DATE
 from floorcast.reports.exploration import MEASURES
 from floorcast.session import build_session
 from floorcast.sources.landing import Landing
-from floorcast.storage.warehouse import Warehouse
+from floorcast.storage.warehouse import KEY_BUCKETS, Warehouse
 from floorcast.streaming.launch import STREAMS, launch
 
+_BUDGETS = {"full": FULL, "brief": BRIEF, "quick": QUICK}
 _BUDGET_OPTIONS = [field.name for field in fields(Budget)]
 _VIEWS = {name: view for name, view in getmembers(Dashboard, isfunction) if name[0] != "_"}
 
@@ -49,27 +50,32 @@ def _arguments(job: Callable, options: argparse.Namespace) -> dict:
     return given
 
 
-def _budget(options: argparse.Namespace) -> Budget:
+def _budget(job: Callable, options: argparse.Namespace) -> Budget:
+    """The budget that was named, or else the job's own, with any single figures overridden."""
     given = {name: getattr(options, name) for name in _BUDGET_OPTIONS}
     overrides = {name: value for name, value in given.items() if value is not None}
-    return replace(QUICK if options.quick else default_budget(), **overrides)
+    return replace(options.budget or signature(job).parameters["budget"].default, **overrides)
 
 
 def _families(text: str) -> tuple[Family, ...]:
     return with_ranges(json.loads(text))
 
 
+def _writable(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, key_buckets=options.key_buckets)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run stages of the daily job."""
-    landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    training = {"budget": _budget(options), **_arguments(run_daily, options)}
+    landing, warehouse = Landing(spark, options.landing), _writable(spark, options)
+    training = {"budget": _budget(run_daily, options), **_arguments(run_daily, options)}
     ran = run_daily(landing, warehouse, options.run_date, options.stages or STAGES, **training)
     print("ran:", ", ".join(ran))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep stored tables current from arriving files."""
-    inbox, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    inbox, warehouse = Landing(spark, options.landing), _writable(spark, options)
     launch(options.name, inbox, warehouse, options.run_date, options.interval).awaitTermination()
 
 
@@ -89,8 +95,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job or report straight from the landed tables."""
     query = QUERIES[options.name]
-    general = {"run_date": options.run_date, "budget": _budget(options)}
-    needed = {name: value for name, value in general.items() if name in signature(query).parameters}
+    parameters = signature(query).parameters
+    needed = {"run_date": options.run_date} if "run_date" in parameters else {}
+    if "budget" in parameters:
+        needed["budget"] = _budget(query, options)
     _deliver(query(spark, options.landing, **needed, **_arguments(query, options)), options)
 
 
@@ -119,12 +127,17 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = _option("--landing", required=True, help="folder of the landed tables")
     warehouse = _option("--warehouse", required=True, help="folder of stored tables and models")
+    layout = _option("--key-buckets", type=int, default=KEY_BUCKETS, help="of a new warehouse")
     run_date = _option("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     output = _option("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     codes = _option("--code", dest="codes", action="append", help="a security; may be repeated")
 
-    training = _option("--quick", action="store_true", help="start from the quick search budget")
+    training = argparse.ArgumentParser(add_help=False)
+    for name, budget in _BUDGETS.items():
+        training.add_argument(
+            f"--{name}", action="store_const", dest="budget", const=budget, help="search budget"
+        )
     for name in _BUDGET_OPTIONS:
         training.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the budget")
     training.add_argument("--retrain-after", type=int, help="completed auctions between trainings")
@@ -132,10 +145,10 @@ def _parser() -> argparse.ArgumentParser:
         "--families", type=_families, help='ranges to search, as {"long_run": {"depth": [4, 6]}}'
     )
 
-    run = command("run", _run, landing, warehouse, run_date, training)
+    run = command("run", _run, landing, warehouse, layout, run_date, training)
     run.add_argument("stages", nargs="*", metavar="stage", help=f"{', '.join(STAGES)}; default all")
 
-    stream = command("stream", _stream, landing, warehouse, run_date)
+    stream = command("stream", _stream, landing, warehouse, layout, run_date)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from floorcast.functions.dates import PERIOD_UNITS
+from floorcast.modeling.trials import TrialLog
+from floorcast.plans.champions import describe_champions
 from floorcast.plans.predict import stored_predictions
 from floorcast.reports import auctions, exploration, models
 from floorcast.reports.display_names import COLUMN_HEADINGS, DISPLAY_NAMES
@@ -56,6 +58,14 @@ class Dashboard:
         leading = models.leading_features(self.snapshot.read(SELECTED_FEATURES), count)
         return leading.replace(DISPLAY_NAMES) if readable else leading
 
+    def champions(self) -> DataFrame:
+        """Each reigning model's size, settings and features, and its error on the test auctions."""
+        return describe_champions(self.snapshot)
+
+    def search_trials(self) -> DataFrame:
+        """Every fold score that a search has stored, those of one still running included."""
+        return TrialLog(self.snapshot.warehouse).read()
+
     def backtest_series(self) -> DataFrame:
         """Each label's actual and predicted values in date order."""
         return models.label_series(self.snapshot.read(BACKTEST))

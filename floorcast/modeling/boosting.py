@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcast.functions.sql import aggregates, array_of, literal
-from floorcast.modeling.budget import Budget
 from floorcast.operators.frames import with_expressions
 
+# MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.
+_STEP_PER_RATE = 1 / 2
+
+# Doubled residuals have four times the gain. Per unit of penalty, a split must therefore lower its
+# node's mean squared error by 1/512 of the label's variance.
+_GAIN_PER_PENALTY = 1 / 128
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -26,18 +35,35 @@ class Settings:
     min_leaf_rows: int
     row_share: float = 1.0
     feature_share: float = 1.0
+    split_penalty: float | None = None
+    """The gain that a split must reach, if any."""
     seed: int = 42
 
-    def within(self, budget: Budget) -> Settings:
-        """These settings with the budget's seed and no more than its trees, learning faster."""
-        trees = min(self.trees, budget.tree_limit or self.trees)
+    def shortened(self, trees: int | None) -> Settings:
+        """A cheap stand-in for these settings: no more than so many trees, learning faster."""
+        trees = min(self.trees, trees or self.trees)
         rate = min(1.0, self.learning_rate * math.sqrt(self.trees / trees))
-        return replace(self, trees=trees, learning_rate=rate, seed=budget.seed)
+        return replace(self, trees=trees, learning_rate=rate)
+
+    def to_json(self) -> str:
+        return json.dumps({key: value for key, value in asdict(self).items() if value is not None})
+
+    def parameters(self, regressor: GBTRegressor) -> dict[Param, float | str]:
+        return {
+            regressor.maxIter: self.trees,
+            regressor.stepSize: self.learning_rate * _STEP_PER_RATE,
+            regressor.maxDepth: self.depth,
+            regressor.minInstancesPerNode: self.min_leaf_rows,
+            regressor.subsamplingRate: float(self.row_share),
+            regressor.featureSubsetStrategy: str(float(self.feature_share)),
+            regressor.minInfoGain: (self.split_penalty or 0) * _GAIN_PER_PENALTY,
+            regressor.seed: self.seed,
+        }
 
 
 @dataclass(frozen=True)
 class Family:
-    """The ranges, ends included, in which a family's settings are searched."""
+    """The size of a family's models, and the ranges, ends included, of their other settings."""
 
     name: str
     trees: int
@@ -46,8 +72,9 @@ class Family:
     row_share: tuple[float, float] = (0.5, 0.8)
     learning_rate: tuple[float, float] = (0.01, 0.05)
     feature_share: tuple[float, float] = (0.6, 0.8)
+    split_penalty: tuple[float, float] | None = None
 
-    def typical(self, budget: Budget) -> Settings:
+    def typical(self, seed: int = Settings.seed) -> Settings:
         """The middle of every range."""
         return Settings(
             self.name,
@@ -57,11 +84,13 @@ class Family:
             min_leaf_rows=sum(self.min_leaf_rows) // 2,
             row_share=sum(self.row_share) / 2,
             feature_share=sum(self.feature_share) / 2,
-        ).within(budget)
+            split_penalty=self.split_penalty and sum(self.split_penalty) / 2,
+            seed=seed,
+        )
 
-    def draw(self, budget: Budget) -> list[Settings]:
-        """The budget's number of random settings; the same ones for the same seed."""
-        generator = random.Random(f"{self.name}/{budget.seed}")
+    def draw(self, count: int, seed: int = Settings.seed) -> list[Settings]:
+        """Random settings. For one seed, a larger count only adds further ones."""
+        generator = random.Random(f"{self.name}/{seed}")
         return [
             Settings(
                 self.name,
@@ -71,15 +100,17 @@ class Family:
                 min_leaf_rows=generator.randint(*self.min_leaf_rows),
                 row_share=generator.uniform(*self.row_share),
                 feature_share=generator.uniform(*self.feature_share),
-            ).within(budget)
-            for _ in range(budget.trials)
+                split_penalty=self.split_penalty and generator.uniform(*self.split_penalty),
+                seed=seed,
+            )
+            for _ in range(count)
         ]
 
 
 # MLlib has no penalty on leaf values, so every family is regularised by its leaf size.
 FAMILIES = (
     Family("small_leaves", trees=300, depth=(3, 4)),
-    Family("subsampled", trees=300, depth=(3, 5), min_leaf_rows=(5, 15)),
+    Family("subsampled", trees=300, depth=(3, 5), min_leaf_rows=(5, 15), split_penalty=(0.1, 5.0)),
     Family("long_run", trees=500, depth=(3, 5), min_leaf_rows=(5, 15), row_share=(1.0, 1.0)),
 )
 
@@ -90,20 +121,28 @@ def with_ranges(ranges: Mapping[str, Mapping[str, int | Sequence[float]]]) -> tu
     return tuple(replace(known[name], **changes) for name, changes in ranges.items())
 
 
+class Scale(NamedTuple):
+    """A label's mean and standard deviation on some train rows.
+
+    Trees learn the standardised label. So a tree whose sample of rows happens to be empty predicts
+    the mean, and a split penalty means the same for every label.
+    """
+
+    mean: float = 0.0
+    spread: float = 1.0
+
+
 @dataclass(frozen=True)
 class Vectorizer:
     """Makes MLlib's `features` vector from the array `feature_values`, which may have gaps.
 
     MLlib's trees reject gaps, so each takes its feature's median on the train rows. An auction
     that lacks a feature is then predicted like a typical one, and the missing-data flags still
-    tell the trees that something was missing.
-
-    It also knows each label's mean on those rows. Trees learn the distance from it, so that a tree
-    whose sample of rows happens to be empty predicts the mean.
+    tell the trees that something was missing. It also knows each label's scale on those rows.
     """
 
     medians: tuple[float, ...]
-    means: dict[str, float]
+    scales: dict[str, Scale]
 
     @classmethod
     def fit(
@@ -116,15 +155,20 @@ class Vectorizer:
 
         values = f"posexplode(concat({array_of(labels)}, feature_values)) AS (element, value)"
         summary = aggregates(
-            medians=by_end("percentile_approx(value, 0.5, 1000)"), means=by_end("avg(value)")
+            medians=by_end("percentile_approx(value, 0.5, 1000)"),
+            means=by_end("avg(value)"),
+            spreads=by_end("stddev_pop(value)"),
         )
         found = sorted(train.selectExpr("pos", values).groupBy("element").agg(*summary).collect())
         return {
             # MLlib needs at least one feature, so an empty selection becomes a single constant.
-            # Rounding a mean removes the noise that the order of summing leaves in it.
+            # Rounding removes the noise that the order of summing leaves in a scale.
             end: cls(
                 tuple(row.medians[number] for row in found[len(labels) :]) or (0.0,),
-                {label: round(row.means[number], 9) for label, row in zip(labels, found)},
+                {
+                    label: Scale(round(row.means[number], 9), round(row.spreads[number], 9) or 1.0)
+                    for label, row in zip(labels, found)
+                },
             )
             for number, end in enumerate(ends)
         }
@@ -137,28 +181,44 @@ class Vectorizer:
 
 @dataclass(frozen=True)
 class Trees:
-    """Boosted trees that predict a label's distance from its `mean`."""
+    """Boosted trees that predict a label in the units of its `scale`."""
 
     ensemble: GBTRegressionModel
-    mean: float
+    scale: Scale
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, mean: float, settings: Settings) -> Trees:
-        """Fit on rows that have been through a `Vectorizer`."""
-        regressor = GBTRegressor(
-            maxIter=settings.trees,
-            # MLlib fits each tree to twice the residual, so half the step gives the usual rate.
-            stepSize=settings.learning_rate / 2,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(settings.feature_share),
-            seed=settings.seed,
-        )
-        centred = examples.selectExpr("features", f"{label} - {literal(mean)} AS label")
-        return cls(regressor.fit(centred), mean)
+    def fit_each(
+        cls, examples: DataFrame, label: str, scale: Scale, settings: Sequence[Settings]
+    ) -> Iterator[tuple[int, Trees]]:
+        """Fit each of the settings on rows that have been through a `Vectorizer`.
+
+        Every `next` makes one fit and gives it with its index. Threads may call it side by side.
+        """
+        standardised = f"({label} - {literal(scale.mean)}) / {literal(scale.spread)} AS label"
+        regressor = GBTRegressor()
+        maps = [one.parameters(regressor) for one in settings]
+        fits = regressor.fitMultiple(examples.selectExpr("features", standardised), maps)
+        # A generator would refuse a second thread; `map` is as thread-safe as what it wraps.
+        return map(lambda fit: (fit[0], cls(fit[1], scale)), fits)
+
+    @classmethod
+    def fit(cls, examples: DataFrame, label: str, scale: Scale, settings: Settings) -> Trees:
+        return next(cls.fit_each(examples, label, scale, [settings]))[1]
+
+    @property
+    def count(self) -> int:
+        return self.ensemble.getNumTrees
+
+    @property
+    def learning_rate(self) -> float:
+        return self.ensemble.getStepSize() / _STEP_PER_RATE
+
+    @property
+    def split_penalty(self) -> float | None:
+        return self.ensemble.getMinInfoGain() / _GAIN_PER_PENALTY or None
 
     def apply(self, examples: DataFrame, output: str) -> DataFrame:
         """Add the prediction to rows that have been through a `Vectorizer`."""
-        predicted = {output: f"prediction + {literal(self.mean)}"}
+        mean, spread = map(literal, self.scale)
+        predicted = {output: f"prediction * {spread} + {mean}"}
         return with_expressions(self.ensemble.transform(examples), **predicted).drop("prediction")

@@ -2,59 +2,40 @@
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from floorcast.modeling.splits import FOLDS
 
-BUDGET_VARIABLE = "FLOORCAST_BUDGET"
-
 
 @dataclass(frozen=True)
 class Budget:
+    """Limits on the models that are fitted only to be compared. None shrinks one that is kept."""
+
     trials: int = 40
     """Settings tried per label and model family."""
     folds: int = FOLDS
     """Folds used; with fewer than all, the latest ones, which have the most training rows."""
     shuffles: int = 10
     """Shuffles per feature when measuring importance."""
-    max_trees: int | None = None
-    """A limit on trees per model, which is offset by a higher learning rate."""
-    step_trees: int | None = None
-    """A limit on the trees of all models that one selection, validation or search compares."""
+    search_trees: int | None = None
+    """A limit on the trees with which settings are scored, offset by a higher learning rate."""
+    probe_trees: int | None = None
+    """The same for the models that measure importance."""
     seed: int = 42
     concurrent_fits: int = 8
 
     def __post_init__(self) -> None:
         counts = [self.trials, self.folds, self.shuffles, self.concurrent_fits]
-        counts += [limit for limit in (self.max_trees, self.step_trees) if limit is not None]
+        counts += [limit for limit in (self.search_trees, self.probe_trees) if limit is not None]
         if min(counts) < 1 or self.folds > FOLDS:
             raise ValueError(f"counts must be positive and folds at most {FOLDS}: {self}")
 
-    def divided_by(self, parts: int) -> Budget:
-        """This budget with an equal share of its `step_trees`."""
-        share = self.step_trees and max(self.step_trees // max(parts, 1), 1)
-        return replace(self, step_trees=share)
-
-    def outside_search(self) -> Budget:
-        """The budget of a model whose settings are given, which `step_trees` does not limit."""
-        return replace(self, step_trees=None)
-
-    @property
-    def tree_limit(self) -> int | None:
-        """The most trees for a model that has this budget to itself."""
-        return min(filter(None, (self.max_trees, self.step_trees)), default=None)
-
 
 FULL = Budget()
-"""The production search: about 1,800 fits of 300 to 500 trees."""
-
-QUICK = Budget(trials=2, folds=2, shuffles=2, max_trees=4)
-"""The same steps over the same rows, for trying a job out."""
+"""The production search: 1,800 fits of 300 to 500 trees, which take hours."""
 
+BRIEF = Budget(trials=2, search_trees=8)
+"""The whole feature selection, and a search of minutes on all five folds."""
 
-def default_budget() -> Budget:
-    """`FULL`, but for what `FLOORCAST_BUDGET` overrides in the form `trials=10,max_trees=100`."""
-    overrides = os.environ.get(BUDGET_VARIABLE, "")
-    entries = (entry.split("=") for entry in overrides.split(",") if entry)
-    return replace(FULL, **{name.strip(): int(value) for name, value in entries})
+QUICK = Budget(trials=2, folds=2, shuffles=2, search_trees=4, probe_trees=4)
+"""The same steps over the same rows, for trying a job out."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.columns import KEY
 from floorcast.functions.numbers import finite
 from floorcast.functions.sql import aggregates, array_of, named
-from floorcast.modeling.boosting import Settings, Trees, Vectorizer
+from floorcast.modeling.boosting import Scale, Settings, Trees, Vectorizer
 from floorcast.modeling.power import PowerFit, PowerTransforms
-from floorcast.modeling.splits import Fold, Split, expanding_folds, lay_out
+from floorcast.modeling.splits import FOLDS, Fold, Split, expanding_folds, lay_out
+from floorcast.operators.execution import materialize
 from floorcast.operators.frames import with_expressions
 from floorcast.storage.files import Files
 
@@ -52,6 +55,8 @@ class LabelModel:
     vectorizer: Vectorizer
     settings: Settings
     trees: Trees
+    cv_score: float | None = None
+    """The score with which the settings won a search, if they did."""
 
     def predict_examples(self, examples: DataFrame) -> DataFrame:
         """Add `predicted`, on the label's own scale; null if it cannot be turned back."""
@@ -74,8 +79,9 @@ class LabelModel:
             "features": self.encoding.features,
             "transforms": [asdict(fit) for name, fit in fits.items() if name in used],
             "medians": self.vectorizer.medians,
-            "mean": self.trees.mean,
+            **self.trees.scale._asdict(),
             "settings": asdict(self.settings),
+            "cv_score": self.cv_score,
             "rmse": rmse,
         }
         Files(spark, folder).write_json(f"{folder}/model.json", description)
@@ -84,15 +90,44 @@ class LabelModel:
     def load(cls, spark: SparkSession, folder: str) -> LabelModel:
         description = Files(spark, folder).read_json(f"{folder}/model.json")
         transforms = PowerTransforms(PowerFit(**fit) for fit in description["transforms"])
-        mean = description.get("mean", 0.0)
+        scale = Scale(**{name: description[name] for name in Scale._fields if name in description})
         return cls(
             Encoding(description["label"], tuple(description["features"]), transforms),
-            Vectorizer(tuple(description["medians"]), {"label_value": mean}),
+            Vectorizer(tuple(description["medians"]), {"label_value": scale}),
             Settings(**description["settings"]),
-            Trees(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"), mean),
+            Trees(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"), scale),
+            description.get("cv_score"),
         )
 
 
+@dataclass(frozen=True, eq=False)
+class PreparedFold:
+    """A fold's rows as stored vectors, on which any number of settings can be fitted and scored."""
+
+    encoding: Encoding
+    fold: Fold
+    vectors: DataFrame
+    scale: Scale
+
+    def fit_each(self, settings: Sequence[Settings]) -> Iterator[tuple[int, Trees]]:
+        """`Trees.fit_each` on the rows that the fold trains on."""
+        train = self.vectors.where(self.fold.trains_on)
+        return Trees.fit_each(train, "label_value", self.scale, settings)
+
+    def validation_rmse(self, models: Sequence[Trees]) -> list[float | None]:
+        """The validation errors of some models, on the label's own scale, in one pass."""
+        scored = self.vectors.where(self.fold.validates_on)
+        outputs = [f"predicted_{number}" for number in range(len(models))]
+        for trees, output in zip(models, outputs, strict=True):
+            scored = trees.apply(scored, output)
+        one_by_one = f"posexplode({array_of(outputs)}) AS (number, value)"
+        stacked = scored.selectExpr("raw_label", one_by_one)
+        restored = self.encoding.transforms.inverse(self.encoding.label, "value")
+        by_model = with_expressions(stacked, predicted=restored).groupBy("number")
+        errors = by_model.agg(*aggregates(error=rmse("predicted", "raw_label")))
+        return [error for _, error in sorted(errors.collect())]
+
+
 class TrainingSet:
     """A label's train examples, checkpointed for repeated fitting, and its test examples.
 
@@ -114,26 +149,43 @@ class TrainingSet:
         train, test = (encoding.examples(split.rows(part)) for part in ("train", "test"))
         return cls(encoding, train, test, split.train_rows)
 
-    def fit(self, settings: Settings, fold: Fold | None = None) -> LabelModel:
+    @cached_property
+    def version(self) -> str:
+        """A digest of all that a validation score depends on in these examples."""
+        row_hash = "xxhash64(to_json(struct(pos, feature_values, raw_label, label_value)))"
+        content = self.train.selectExpr("count(*)", f"bit_xor({row_hash})").first()
+        way_back = self.encoding.transforms.inverse(self.encoding.label, "value")
+        return hashlib.sha256(repr((*content, way_back)).encode()).hexdigest()[:32]
+
+    @cached_property
+    def baselines(self) -> dict[Fold, float]:
+        """Each fold's validation error when the mean of its train labels is always predicted."""
+
+        def error(fold: Fold) -> str:
+            seen, unseen = (f"FILTER (WHERE {on})" for on in (fold.trains_on, fold.validates_on))
+            bias = f"avg(raw_label) {unseen} - avg(raw_label) {seen}"
+            return f"sqrt(var_pop(raw_label) {unseen} + pow({bias}, 2))"
+
+        folds = expanding_folds(self.train_rows)
+        errors = self.train.selectExpr(*map(error, folds)).first() if folds else ()
+        return dict(zip(folds, errors, strict=True))
+
+    def prepare(self, fold: Fold) -> PreparedFold:
+        """Store a fold's vectors, so that the many jobs of a fit carry no plan but their own."""
+        vectorizer = self._vectorizers[fold.train_rows]
+        rows = self.train.where(f"{fold.trains_on} OR {fold.validates_on}")
+        vectors = vectorizer.apply(rows).select("pos", "features", "raw_label", "label_value")
+        scale = vectorizer.scales["label_value"]
+        return PreparedFold(self.encoding, fold, materialize(vectors), scale)
+
+    def fit(
+        self, settings: Settings, fold: Fold | None = None, cv_score: float | None = None
+    ) -> LabelModel:
         """Fit on all train examples, or on those that a fold trains on."""
-        end = (fold or self).train_rows
-        vectorizer = self._vectorizers[end]
-        examples = vectorizer.apply(self.train.where(f"pos < {end}"))
-        trees = Trees.fit(examples, "label_value", vectorizer.means["label_value"], settings)
-        return LabelModel(self.encoding, vectorizer, settings, trees)
-
-    def validation_rmse(self, models: Sequence[LabelModel], fold: Fold) -> list[float | None]:
-        """The validation errors of a fold's models, on the label's own scale, in one pass."""
-        scored = self._vectorizers[fold.train_rows].apply(self.train.where(fold.validates_on))
-        outputs = [f"predicted_{number}" for number in range(len(models))]
-        for model, output in zip(models, outputs, strict=True):
-            scored = model.trees.apply(scored, output)
-        one_by_one = f"posexplode({array_of(outputs)}) AS (number, value)"
-        stacked = scored.selectExpr("raw_label", one_by_one)
-        restored = self.encoding.transforms.inverse(self.encoding.label, "value")
-        by_model = with_expressions(stacked, predicted=restored).groupBy("number")
-        errors = by_model.agg(*aggregates(error=rmse("predicted", "raw_label")))
-        return [error for _, error in sorted(errors.collect())]
+        fold = fold or Fold(FOLDS, self.train_rows, validation_rows=0)
+        _, trees = next(self.prepare(fold).fit_each([settings]))
+        vectorizer = self._vectorizers[fold.train_rows]
+        return LabelModel(self.encoding, vectorizer, settings, trees, cv_score)
 
 
 def rmse(predicted: str, actual: str) -> str:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from floorcast.columns import FEATURES, LABELS
 from floorcast.modeling.budget import Budget
-from floorcast.modeling.model import Encoding
-from floorcast.modeling.power import fit_power_transforms
+from floorcast.modeling.model import Encoding, TrainingSet
+from floorcast.modeling.power_stage import SkewCorrection
 from floorcast.modeling.selection import (
     Importance,
     independent_features,
@@ -18,7 +18,7 @@ from floorcast.modeling.selection import (
     select_features,
 )
 from floorcast.modeling.splits import Split, expanding_folds, lay_out
-from floorcast.operators.execution import materialize
+from floorcast.operators.execution import concurrently, materialize
 
 
 class Preparation:
@@ -33,7 +33,7 @@ class Preparation:
         self._columns = (*features, *labels)
         train = split.rows("train").selectExpr("pos", *self._columns)
         self._train = lay_out(train, split.train_rows)
-        self.transforms = fit_power_transforms(self._train, self._columns)
+        self.transforms = SkewCorrection(self._columns).fit(self._train).transforms
 
     @cached_property
     def transformed_train(self) -> DataFrame:
@@ -53,6 +53,14 @@ class Preparation:
             for label, importances in self.importances(budget).items()
         ]
 
+    def training_sets(self, budget: Budget) -> list[TrainingSet]:
+        """Per label, the split's examples with its selected features."""
+        return concurrently(
+            self.split.table.sparkSession,
+            lambda encoding: TrainingSet.from_split(encoding, self.split),
+            self.selected_encodings(budget),
+        )
+
     def full_encoding(self, label: str) -> Encoding:
         """A label's encoding with every feature."""
         return Encoding(label, self.features, self.transforms)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
@@ -16,8 +14,9 @@ from floorcast.modeling.boosting import Settings, Trees, Vectorizer
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Fold
 from floorcast.operators.correlation import pairwise_correlations
-from floorcast.operators.execution import concurrently
+from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.frames import parameter_frame, with_expressions
+from floorcast.operators.permutation import permuted
 
 MAX_CORRELATION = 0.9
 SELECTION_SIZE = 30
@@ -70,22 +69,15 @@ class Importance:
         return fmean(self.by_fold)
 
 
-def shuffled_positions(fold: Fold, shuffles: int, seed: int) -> list[str]:
-    """Expressions that each permute the `pos` of a fold's validation rows.
+def probe_settings(budget: Budget) -> Settings:
+    return replace(PROBE, seed=budget.seed).shortened(budget.probe_trees)
 
-    A random map i -> (a * i + b) mod n with a coprime to n is a permutation that sends each row
-    anywhere with equal chance, and it needs no sort.
-    """
-    size = fold.validation_rows
-    generator = random.Random(f"{seed}/{fold.number}")
-    offset = f"CAST(pos - {fold.train_rows} AS decimal(19, 0))"
-    permutations = []
-    while len(permutations) < shuffles:
-        stride, shift = generator.randrange(size), generator.randrange(size)
-        if math.gcd(stride, size) == 1:
-            moved = f"bigint(pmod({offset} * {stride} + {shift}, {size}))"
-            permutations.append(f"{fold.train_rows} + {moved}")
-    return permutations
+
+def shuffled_positions(fold: Fold, shuffles: int, seed: int) -> list[str]:
+    """Expressions that each permute the `pos` of a fold's validation rows in their own way."""
+    offset = f"pos - {fold.train_rows}"
+    keys = (f"{seed}/{fold.number}/{shuffle}" for shuffle in range(shuffles))
+    return [f"{fold.train_rows} + {permuted(offset, fold.validation_rows, key)}" for key in keys]
 
 
 def _error_rises(
@@ -137,15 +129,20 @@ def permutation_importance(
     """
     if not folds:
         return {label: [] for label in labels}
-    spark, settings = train.sparkSession, PROBE.within(budget.divided_by(len(folds) * len(labels)))
+    spark, settings = train.sparkSession, probe_settings(budget)
     values = train.selectExpr("pos", *labels, f"{array_of(features)} AS feature_values")
     vectorizers = Vectorizer.fit(values, labels, [fold.train_rows for fold in folds])
 
+    def prepare(fold: Fold) -> DataFrame:
+        vectors = vectorizers[fold.train_rows].apply(values.where(fold.trains_on))
+        return materialize(vectors.select("features", *labels))
+
+    examples = dict(zip(folds, concurrently(spark, prepare, folds), strict=True))
+
     def fit(task: tuple[Fold, str]) -> Trees:
         fold, label = task
-        vectorizer = vectorizers[fold.train_rows]
-        examples = vectorizer.apply(values.where(fold.trains_on))
-        return Trees.fit(examples, label, vectorizer.means[label], settings)
+        scale = vectorizers[fold.train_rows].scales[label]
+        return Trees.fit(examples[fold], label, scale, settings)
 
     tasks = list(product(folds, labels))
     fitted = dict(zip(tasks, concurrently(spark, fit, tasks, budget.concurrent_fits), strict=True))

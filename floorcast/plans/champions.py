@@ -5,11 +5,21 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from floorcast.columns import LABELS
+from floorcast.functions.sql import array_of, literal, named
 from floorcast.modeling.model import LabelModel
+from floorcast.modeling.model import rmse as rmse_of
 from floorcast.operators.execution import concurrently
+from floorcast.operators.frames import parameter_frame, union_all
+from floorcast.storage.catalog import ALL_FEATURES
 from floorcast.storage.warehouse import Snapshot, Transaction
 
+_DESCRIPTION = """label_name string, model_family string, tree_count int, learning_rate double,
+    split_penalty double, feature_names array<string>, settings string, cv_score double,
+    train_rows bigint, test_rows bigint, test_rmse double, baseline_rmse double"""
+
 
 @dataclass(frozen=True)
 class Champion:
@@ -48,3 +58,37 @@ def load_models(snapshot: Snapshot) -> dict[str, LabelModel]:
 
     folders = [folder for label in LABELS if (folder := champion_of(snapshot, label).folder)]
     return {model.encoding.label: model for model in concurrently(snapshot.spark, load, folders)}
+
+
+def describe_champions(snapshot: Snapshot) -> DataFrame:
+    """What each saved champion really is, and how it does on the present test rows.
+
+    Size, rate and penalty are asked of the loaded trees, not of the settings saved beside them. The
+    error is measured afresh from untransformed rows, as the prediction stage reads them.
+    """
+    table = snapshot.read(ALL_FEATURES)
+    means = named(**{label: f"avg({label})" for label in LABELS})
+    train = table.where("split = 'train'").selectExpr("count(*) AS train_rows", *means).first()
+
+    def describe(label: str, model: LabelModel) -> DataFrame:
+        facts = {
+            "label_name": label,
+            "model_family": model.settings.family,
+            "tree_count": model.trees.count,
+            "learning_rate": model.trees.learning_rate,
+            "split_penalty": model.trees.split_penalty,
+            "settings": model.settings.to_json(),
+            "cv_score": model.cv_score,
+            "train_rows": train.train_rows,
+        }
+        columns = named(
+            **{name: literal(fact) for name, fact in facts.items()},
+            feature_names=array_of(map(literal, model.encoding.features)),
+            test_rows="count(*)",
+            test_rmse=rmse_of("predicted", label),
+            baseline_rmse=rmse_of(f"double({literal(train[label])})", label),
+        )
+        return model.predict(table.where("split = 'test'")).selectExpr(*columns)
+
+    described = [describe(*champion) for champion in load_models(snapshot).items()]
+    return union_all([parameter_frame(snapshot.spark, [], _DESCRIPTION), *described])

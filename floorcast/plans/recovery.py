@@ -1,8 +1,8 @@
-"""A recovery drill for the collection stage, and the audit that shows its result to be whole."""
+"""Recovery drills for the collection and the search, and audits of what they leave stored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 
@@ -12,8 +12,13 @@ from floorcast.columns import ALL_COMPLETE, KEY
 from floorcast.features.groups import PER_AUCTION_TABLES
 from floorcast.features.register import auction_terms
 from floorcast.functions.sql import aggregates, literal
+from floorcast.modeling.boosting import Family
+from floorcast.modeling.budget import Budget
+from floorcast.modeling.trials import TrialLog
+from floorcast.modeling.tuning import cross_validate, draw_candidates
 from floorcast.operators.frames import union_all, with_expressions
 from floorcast.plans.collect import Collection, advancing, storing
+from floorcast.plans.process import load_training_sets
 from floorcast.storage.catalog import MARKET, PRICES, REGISTER
 from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Snapshot, Warehouse
@@ -38,8 +43,7 @@ def stop_before(announcements: set[str]) -> Callable[[str], None]:
 
 def _restarted(collection: Collection) -> Collection:
     """The same job as a new process would set it up, knowing only what is stored."""
-    old = collection.warehouse
-    return replace(collection, warehouse=Warehouse(old.spark, old.root, old.partition_unit))
+    return replace(collection, warehouse=collection.warehouse.reopened())
 
 
 def rehearse_recovery(collection: Collection) -> None:
@@ -54,6 +58,28 @@ def rehearse_recovery(collection: Collection) -> None:
     _restarted(collection).run()
 
 
+def rehearse_search(warehouse: Warehouse, budget: Budget, families: Sequence[Family]) -> DataFrame:
+    """Stop the search on the stored training sets half way, restart it, and then run it again.
+
+    Each run knows only what is stored. Returns the `TrialLog.report` after the last.
+    """
+
+    def stop_half_way(number: int, total: int) -> None:
+        if 2 * number > total:
+            raise Stopped(f"before fit {number} of {total}")
+
+    def run(**options) -> DataFrame:
+        reopened = warehouse.reopened()
+        candidates = draw_candidates(load_training_sets(reopened.snapshot()), budget, families)
+        cross_validate(candidates, budget, TrialLog(reopened), **options)
+        return TrialLog(reopened).report(candidates)
+
+    with suppress(Stopped):
+        run(announce=stop_half_way)
+    run()
+    return run()
+
+
 def stored_row_counts(snapshot: Snapshot) -> DataFrame:
     """Rows and distinct auctions per table of the stage and status of the auction."""
 

@@ -18,27 +18,22 @@ from floorcast.modeling.model import TrainingSet
 from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.promotion import RETRAIN_AFTER, beats, champion_scores, retraining_need
 from floorcast.modeling.splits import Split
+from floorcast.modeling.trials import TrialLog
 from floorcast.modeling.tuning import Challenger, train_challengers
 from floorcast.operators.execution import concurrently, run_together
 from floorcast.operators.frames import parameter_frame, union_all
 from floorcast.plans.champions import Champion, champion_of, crown, set_champion
 from floorcast.plans.process import load_training_sets
 from floorcast.storage.catalog import EVALUATION_RESULTS, REGISTER, TRAINING_LOG, TRAINING_REPORT
-from floorcast.storage.warehouse import Snapshot, Transaction, Warehouse
+from floorcast.storage.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def training_log(snapshot: Snapshot) -> DataFrame:
-    """The logged attempts; none in a warehouse that has never trained."""
-    if snapshot.has(TRAINING_LOG):
-        return snapshot.read(TRAINING_LOG)
-    return parameter_frame(snapshot.spark, [], TRAINING_LOG.schema)
-
-
 def training_is_due(warehouse: Warehouse, after: int = RETRAIN_AFTER) -> bool:
     snapshot = warehouse.snapshot()
-    return retraining_need(snapshot.read(REGISTER), training_log(snapshot), after).first().due
+    log = snapshot.read_or_empty(TRAINING_LOG)
+    return retraining_need(snapshot.read(REGISTER), log, after).first().due
 
 
 def import_training_log(log: DataFrame, warehouse: Warehouse) -> None:
@@ -52,20 +47,28 @@ def import_training_log(log: DataFrame, warehouse: Warehouse) -> None:
 def train(
     warehouse: Warehouse, run_date: date, budget: Budget, families: Sequence[Family] = FAMILIES
 ) -> None:
-    """Train on the stored training sets. The attempt is logged even if nothing is promoted."""
+    """Train on the stored training sets. A stopped search goes on from the scores it has stored."""
     with warehouse.transaction() as transaction:
         completed = transaction.read(REGISTER).where(IS_COMPLETE).count()
-        challengers = train_challengers(load_training_sets(transaction), budget, families)
-        to_beat = {label: champion_of(transaction, label).rmse for label in LABELS}
-        winners = [one for one in challengers if beats(one.test_rmse, to_beat[one.label])]
-        logger.info("promoted: %s", [winner.label for winner in winners] or "none")
-        run_together(
-            warehouse.spark,
-            partial(_store_report, transaction, challengers, completed, to_beat),
-            partial(_store_evaluations, transaction, winners),
-            partial(_log_attempts, transaction, challengers, completed, run_date),
-            *(partial(crown, transaction, one.model, one.test_rmse, run_date) for one in winners),
-        )
+        sets = load_training_sets(transaction)
+        challengers = train_challengers(sets, budget, families, TrialLog(warehouse))
+        hold_contests(transaction, challengers, completed, run_date)
+
+
+def hold_contests(
+    transaction: Transaction, challengers: Sequence[Challenger], completed: int, run_date: date
+) -> None:
+    """Crown the challengers that clearly win. The attempt is logged even if none does."""
+    to_beat = {label: champion_of(transaction, label).rmse for label in LABELS}
+    winners = [one for one in challengers if beats(one.test_rmse, to_beat[one.label])]
+    logger.info("promoted: %s", [winner.label for winner in winners] or "none")
+    run_together(
+        transaction.spark,
+        partial(_store_report, transaction, challengers, completed, to_beat),
+        partial(_store_evaluations, transaction, winners),
+        partial(_log_attempts, transaction, challengers, completed, run_date),
+        *(partial(crown, transaction, one.model, one.test_rmse, run_date) for one in winners),
+    )
 
 
 def _store_report(
@@ -81,7 +84,7 @@ def _store_report(
             one.test_rows,
             completed,
             one.family,
-            one.family_scores[one.family],
+            one.cv_score,
             one.test_rmse,
             one.baseline_rmse,
             to_beat[one.label],
@@ -108,7 +111,8 @@ def _log_attempts(
     transaction: Transaction, challengers: Sequence[Challenger], completed: int, run_date: date
 ) -> None:
     """Log every label, even a skipped one, since the log's count gates the next training."""
-    last_id = training_log(transaction).selectExpr("coalesce(max(attempt_id), 0)").first()[0]
+    log = transaction.read_or_empty(TRAINING_LOG)
+    last_id = log.selectExpr("coalesce(max(attempt_id), 0)").first()[0]
     families = {one.label: one.family for one in challengers}
     errors = {one.label: one.test_rmse for one in challengers}
     trained_at = datetime.combine(run_date, time())
@@ -121,17 +125,16 @@ def _log_attempts(
     )
 
 
-def fit_missing_models(split: Split, warehouse: Warehouse, budget: Budget) -> None:
+def fit_missing_models(split: Split, warehouse: Warehouse, family: Family = FAMILIES[0]) -> None:
     """Give each label without a saved model an untuned one, so that prediction can start."""
     with warehouse.transaction() as transaction:
         labels = [label for label in LABELS if not champion_of(transaction, label).folder]
         if not labels or not split.train_rows:
             return
         preparation = Preparation(split, labels=labels)
-        settings = FAMILIES[0].typical(budget.outside_search())
 
         def fit(label: str) -> None:
             data = TrainingSet.from_split(preparation.full_encoding(label), split)
-            crown(transaction, data.fit(settings), rmse=None)
+            crown(transaction, data.fit(family.typical()), rmse=None)
 
-        concurrently(warehouse.spark, fit, labels, budget.concurrent_fits)
+        concurrently(warehouse.spark, fit, labels)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -14,15 +14,19 @@ from floorcast.features.register import IS_COMPLETE
 from floorcast.functions.sql import literal, named
 from floorcast.modeling.boosting import FAMILIES, Family
 from floorcast.modeling.budget import Budget
-from floorcast.modeling.promotion import RETRAIN_AFTER, retraining_need
+from floorcast.modeling.preparation import Preparation
+from floorcast.modeling.promotion import RETRAIN_AFTER
 from floorcast.modeling.splits import chronological_split
+from floorcast.modeling.tuning import Challenger, train_challengers
+from floorcast.operators.execution import concurrently
 from floorcast.operators.frames import union_all
 from floorcast.plans.champions import champion_of, load_models
 from floorcast.plans.predict import with_predictions
-from floorcast.plans.process import store_training_sets
-from floorcast.plans.train import train, training_log
-from floorcast.storage.catalog import REGISTER, TRAINING_REPORT, WALK_FORWARD
-from floorcast.storage.warehouse import Warehouse
+from floorcast.plans.train import hold_contests
+from floorcast.storage.catalog import WALK_FORWARD
+from floorcast.storage.warehouse import Snapshot, Warehouse
+
+_CONCURRENT_TRAININGS = 3
 
 
 def known_at(rows: DataFrame, cutoff: date) -> DataFrame:
@@ -31,6 +35,33 @@ def known_at(rows: DataFrame, cutoff: date) -> DataFrame:
     return rows.where(f"{IS_COMPLETE} AND bid_start < {settled} AND listing_date < {settled}")
 
 
+def _training_days(completed: Mapping[date, int], retrain_after: int) -> list[date]:
+    days, last_count = [], 0
+    for day, count in completed.items():
+        if count - last_count >= retrain_after:
+            days.append(day)
+            last_count = count
+    return days
+
+
+def _forecasts(
+    snapshot: Snapshot, auctions: DataFrame, challengers: Sequence[Challenger], **facts: object
+) -> DataFrame:
+    """The stored champions' predictions, one row per auction and label, beside the given facts."""
+    scored = with_predictions(auctions, load_models(snapshot))
+    errors = {one.label: one.test_rmse for one in challengers}
+
+    def of_label(label: str) -> DataFrame:
+        champion = champion_of(snapshot, label)
+        reign = {"champion_cutoff": champion.since, "champion_rmse": champion.rmse}
+        known = {**facts, **reign, "label_name": label, "challenger_rmse": errors.get(label)}
+        stated = {name: literal(fact) for name, fact in known.items()}
+        columns = named(**stated, actual=label, predicted=f"predicted_{label}")
+        return scored.selectExpr(*KEY, *columns)
+
+    return union_all(map(of_label, LABELS))
+
+
 def walk_forward(
     register: DataFrame,
     table: DataFrame,
@@ -42,41 +73,35 @@ def walk_forward(
 ) -> DataFrame:
     """Forecast the completed auctions of a feature table with the champions of their own time.
 
-    At each cutoff the processing and training stages run, if they are due, on what was known then;
-    `warehouse` must be an empty one. The champions that are stored afterwards forecast the auctions
-    that start from this cutoff until the next.
+    At each cutoff where training is due, challengers are trained on what was known then. They do
+    not depend on earlier ones, so several trainings run at once; only their contests are held in
+    order, in `warehouse`, which must be empty. The champions that are stored after a cutoff
+    forecast the auctions that start from then until the next.
     """
+    spark, days = warehouse.spark, sorted(set(cutoffs))
+    counts = concurrently(spark, lambda day: known_at(register, day).count(), days)
+    completed = dict(zip(days, counts, strict=True))
+
+    def train(day: date) -> list[Challenger]:
+        preparation = Preparation(chronological_split(known_at(table, day)))
+        return train_challengers(preparation.training_sets(budget), budget, families)
+
+    due = _training_days(completed, retrain_after)
+    trained = dict(zip(due, concurrently(spark, train, due, _CONCURRENT_TRAININGS), strict=True))
     with warehouse.transaction() as transaction:
         transaction.create(WALK_FORWARD)
-    for cutoff, until in pairwise([*sorted(set(cutoffs)), date.max]):
-        known = known_at(register, cutoff)
-        need = retraining_need(known, training_log(warehouse.snapshot()), retrain_after).first()
-        errors = {}
-        if need.due:
-            warehouse.replace({REGISTER: known})
-            store_training_sets(chronological_split(known_at(table, cutoff)), warehouse, budget)
-            train(warehouse, cutoff, budget, families)
-            report = warehouse.read(TRAINING_REPORT)
-            errors = dict(report.select("label_name", "challenger_rmse").collect())
-
+    for day, until in pairwise([*days, date.max]):
         with warehouse.transaction() as transaction:
-            period = f"bid_start >= {literal(cutoff)} AND bid_start < {literal(until)}"
-            completed = table.where(IS_COMPLETE).where(period)
-            scored = with_predictions(completed, load_models(transaction))
-            forecasts = []
-            for label in LABELS:
-                champion = champion_of(transaction, label)
-                facts = {
-                    "label_name": label,
-                    "cutoff": cutoff,
-                    "completed_count": need.completed_count,
-                    "trained": need.due,
-                    "challenger_rmse": errors.get(label),
-                    "champion_cutoff": champion.since,
-                    "champion_rmse": champion.rmse,
-                }
-                stated = {name: literal(fact) for name, fact in facts.items()}
-                columns = named(**stated, actual=label, predicted=f"predicted_{label}")
-                forecasts.append(scored.selectExpr(*KEY, *columns))
-            transaction.append(WALK_FORWARD, union_all(forecasts))
+            if day in trained:
+                hold_contests(transaction, trained[day], completed[day], day)
+            period = f"bid_start >= {literal(day)} AND bid_start < {literal(until)}"
+            forecasts = _forecasts(
+                transaction,
+                table.where(IS_COMPLETE).where(period),
+                trained.get(day, ()),
+                cutoff=day,
+                completed_count=completed[day],
+                trained=day in trained,
+            )
+            transaction.append(WALK_FORWARD, forecasts)
     return warehouse.read(WALK_FORWARD)

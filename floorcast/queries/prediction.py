@@ -1,8 +1,11 @@
-"""Predictions for open auctions, and the backtest on completed ones."""
+"""Predictions for open auctions, and the backtest on completed ones.
+
+Except in the daily run, the models are untuned ones of the given `family`, in its full size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.columns import KEY
 from floorcast.dashboard import Dashboard
 from floorcast.features.register import IS_OPEN
-from floorcast.modeling.budget import Budget, default_budget
+from floorcast.modeling.boosting import FAMILIES, Family
+from floorcast.modeling.budget import BRIEF, Budget
 from floorcast.operators.execution import run_together
 from floorcast.plans.daily import run_daily
 from floorcast.plans.predict import backtest_rows, predict, stored_predictions
@@ -26,67 +30,67 @@ from floorcast.storage.warehouse import Warehouse
 SAMPLE_CODES = ("0000777", "777")
 
 
-def _ready_to_predict(landing: Landing, run_date: date, budget: Budget | None) -> Warehouse:
+def _ready_to_predict(landing: Landing, run_date: date, family: Family) -> Warehouse:
     """A scratch warehouse with the feature table and a saved model per label."""
     warehouse = Warehouse.scratch(landing.spark)
     split = full_split(landing, run_date)
     run_together(
         landing.spark,
         lambda: warehouse.replace({ALL_FEATURES: split.table}),
-        lambda: fit_missing_models(split, warehouse, budget or default_budget()),
+        lambda: fit_missing_models(split, warehouse, family),
     )
     return warehouse
 
 
-def _open_predictions(landing: Landing, run_date: date, budget: Budget | None) -> DataFrame:
-    warehouse = _ready_to_predict(landing, run_date, budget)
+def _open_predictions(landing: Landing, run_date: date, family: Family) -> DataFrame:
+    warehouse = _ready_to_predict(landing, run_date, family)
     predict(warehouse, backtest=False)
     return stored_predictions(warehouse.snapshot())
 
 
 def score_open_auctions(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """The stored predicted markups of every auction that is not yet complete."""
-    predictions = _open_predictions(Landing(spark, data_dir), run_date, budget)
+    predictions = _open_predictions(Landing(spark, data_dir), run_date, family)
     return predictions.selectExpr(*KEY, "status", "gap_pct", *PREDICTIONS)
 
 
 def price_quotes(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """The estimated lowest and average winning bid and first close of every open auction."""
-    return quotes(_open_predictions(Landing(spark, data_dir), run_date, budget))
+    return quotes(_open_predictions(Landing(spark, data_dir), run_date, family))
 
 
 def auction_outlook(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """All that a bidder weighs for each open auction: terms, price estimates and fundamentals."""
-    return outlook(_open_predictions(Landing(spark, data_dir), run_date, budget))
+    return outlook(_open_predictions(Landing(spark, data_dir), run_date, family))
 
 
 def security_lookup(
     spark: SparkSession,
     data_dir: str,
     run_date: date = RUN_DATE,
-    budget: Budget | None = None,
+    family: Family = FAMILIES[0],
     codes: Iterable[str] | None = None,
 ) -> DataFrame:
     """Estimates and fundamentals for some codes; by default two samples and the next auction's."""
     landing = Landing(spark, data_dir)
     if codes is None:
         codes = (*SAMPLE_CODES, *next_codes(landing.read(BID_INFO), run_date))
-    warehouse = _ready_to_predict(landing, run_date, budget)
+    warehouse = _ready_to_predict(landing, run_date, family)
     predict(warehouse, backtest=False)
     return Dashboard(warehouse.snapshot()).securities(codes)
 
 
 def backtest(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """The saved models' predictions for every completed auction, beside what really happened."""
-    warehouse = _ready_to_predict(Landing(spark, data_dir), run_date, budget)
+    warehouse = _ready_to_predict(Landing(spark, data_dir), run_date, family)
     predict(warehouse, open_auctions=False)
     snapshot = warehouse.snapshot()
     if not snapshot.has(BACKTEST):
@@ -95,31 +99,35 @@ def backtest(
 
 
 def backtest_series(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """The backtest as one series per label in date order, for charts."""
-    return models.label_series(backtest(spark, data_dir, run_date, budget))
+    return models.label_series(backtest(spark, data_dir, run_date, family))
 
 
 def backtest_mean_error(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """Each completed auction's error averaged over the labels, and the largest of them."""
-    return models.mean_errors(backtest(spark, data_dir, run_date, budget))
+    return models.mean_errors(backtest(spark, data_dir, run_date, family))
 
 
 def backtest_accuracy(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, family: Family = FAMILIES[0]
 ) -> DataFrame:
     """Each label's errors on the train and the test auctions, beside those of guessing the mean."""
-    return models.accuracy(backtest(spark, data_dir, run_date, budget))
+    return models.accuracy(backtest(spark, data_dir, run_date, family))
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, budget: Budget | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    budget: Budget = BRIEF,
+    families: Sequence[Family] = FAMILIES,
 ) -> DataFrame:
     """Run all four stages from an empty warehouse, and show the open auctions' predictions."""
     warehouse = Warehouse.scratch(spark)
-    run_daily(Landing(spark, data_dir), warehouse, run_date, budget=budget or default_budget())
+    run_daily(Landing(spark, data_dir), warehouse, run_date, budget=budget, families=families)
     predictions = stored_predictions(warehouse.snapshot()).where(IS_OPEN)
     return predictions.selectExpr(*KEY, "status", "floor_price", "gap_pct", *PREDICTIONS)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from inspect import signature
 from pathlib import Path
 
@@ -10,12 +11,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from floorcast.modeling.boosting import FAMILIES
 from floorcast.modeling.budget import QUICK
 from floorcast.operators.frames import parameter_frame
 from floorcast.queries.definitions import sql_for
 from floorcast.queries.directory import QUERIES
 from floorcast.storage.table import Table
 
+SMALL_FAMILIES = tuple(replace(family, trees=4, learning_rate=(0.1, 0.4)) for family in FAMILIES)
+SMALL_MODELS = {
+    "budget": QUICK,
+    "selection_budget": QUICK,
+    "families": SMALL_FAMILIES,
+    "family": SMALL_FAMILIES[0],
+}
+
 
 def frame_of(spark: SparkSession, table: Table, records: Iterable[dict]) -> DataFrame:
     """Rows of a declared table; the columns that a record leaves out are null."""
@@ -72,13 +82,13 @@ def by_sql(folder: str, name: str) -> tuple[list[str], list[tuple]]:
 
 
 def run_queries(
-    spark: SparkSession, folder: str, names: Iterable[str]
+    spark: SparkSession, folder: str, names: Iterable[str], options: dict = SMALL_MODELS
 ) -> dict[str, Future[pa.Table]]:
     """Run queries a few at a time. A failure surfaces only when its own result is asked for."""
 
     def run(query: Callable[..., DataFrame]) -> pa.Table:
-        options = {"budget": QUICK} if "budget" in signature(query).parameters else {}
-        return query(spark, folder, **options).toArrow()
+        taken = {name: options[name] for name in options.keys() & signature(query).parameters}
+        return query(spark, folder, **taken).toArrow()
 
     with ThreadPoolExecutor(3) as pool:
         return {name: pool.submit(run, QUERIES[name]) for name in names}

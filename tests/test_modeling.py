@@ -9,17 +9,22 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 
 from floorcast.modeling import promotion, selection, splits, tuning
 from floorcast.modeling.boosting import FAMILIES, with_ranges
-from floorcast.modeling.budget import BUDGET_VARIABLE, FULL, QUICK, Budget, default_budget
+from floorcast.modeling.budget import QUICK, Budget
 from floorcast.modeling.model import Encoding, LabelModel, TrainingSet
 from floorcast.modeling.power import PowerFit, PowerTransforms, fit_power_transforms
+from floorcast.modeling.power_stage import SkewCorrection
 from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.selection import Importance
 from floorcast.modeling.skew import skew_profile
 from floorcast.modeling.splits import Fold, Split, chronological_split, expanding_folds
+from floorcast.modeling.trials import PENALTY
 from floorcast.operators.frames import parameter_frame, with_expressions
+from floorcast.operators.permutation import permuted
 from floorcast.storage.catalog import REGISTER, TRAINING_LOG
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, rows
@@ -141,6 +146,19 @@ def test_values_outside_the_range_of_the_transform_have_no_inverse(spark):
     assert [row[0] for row in back.collect()] == [pytest.approx(1), None, None]
 
 
+def test_the_skew_correction_is_a_pipeline_stage_that_survives_saving(spark, tmp_path):
+    frame = doubles(spark, x=np.random.default_rng(3).lognormal(size=200), even=np.arange(200.0))
+    stages = [SkewCorrection(frame.columns, 0.5), VectorAssembler(inputCols=["x"], outputCol="v")]
+    Pipeline(stages=stages).save(str(tmp_path / "plan"))
+    plan = Pipeline.load(str(tmp_path / "plan"))
+    assert plan.getStages()[0].getThreshold() == 0.5
+    plan.fit(frame).save(str(tmp_path / "fitted"))
+    fitted = PipelineModel.load(str(tmp_path / "fitted"))
+    expected = fit_power_transforms(frame, frame.columns).apply(frame)
+    assert rows(fitted.transform(frame).drop("v")) == rows(expected) != rows(frame)
+    assert_same_rows(rows(fitted.stages[0].restore(expected)), rows(frame))
+
+
 def test_a_dropped_feature_still_drops_later_ones(spark):
     a, other = np.random.default_rng(7).normal(size=(2, 2000))
     frame = doubles(spark, a=a, b=a + 0.35 * other, c=a + 0.8 * other, flat=np.ones(2000))
@@ -155,6 +173,23 @@ def test_shuffles_are_permutations_of_the_validation_rows(spark, size):
     assert [sorted(column) for column in zip(*moved, strict=True)] == [[*range(40, 40 + size)]] * 4
 
 
+def test_a_shuffle_is_a_bijection_that_leaves_no_order_or_spacing(spark):
+    size = 20_011
+    shuffles = spark.range(size).selectExpr(*(permuted("id", size, key) for key in "aab"))
+    moved, again, other = (column.to_numpy() for column in shuffles.toArrow().columns)
+    assert np.array_equal(np.sort(moved), np.arange(size)) and np.array_equal(moved, again)
+    for unrelated in (np.arange(size), np.roll(moved, 1), other):
+        assert abs(np.corrcoef(moved, unrelated)[0, 1]) < 0.03 and (moved == unrelated).sum() < 8
+    # The steps of a random order take about 1 - 1/e of all values; those of a linear map take one.
+    assert len(set(np.diff(moved) % size)) / size == pytest.approx(1 - 1 / math.e, abs=0.02)
+
+
+def test_a_shuffle_stays_in_range_for_the_largest_sizes(spark):
+    size = 2**62 + 1
+    moved = rows(spark.range(size - 50, size), permuted("id", size, "key"))
+    assert len(set(moved)) == 50 and all(0 <= place < size for (place,) in moved)
+
+
 def test_importance_finds_the_planted_feature(preparation):
     measured = preparation.importances(replace(QUICK, folds=3))["avg_markup"]
     importances = {item.feature: item for item in measured}
@@ -175,35 +210,31 @@ def test_selection_rules():
 
 @pytest.mark.parametrize("family", FAMILIES, ids=lambda family: family.name)
 def test_drawn_settings_are_distinct_repeatable_and_in_range(family):
-    drawn = family.draw(FULL)
+    drawn = family.draw(40)
     assert len(set(drawn)) == 40
-    assert drawn == family.draw(FULL) != family.draw(replace(FULL, seed=1))
+    assert drawn == family.draw(50)[:40] != family.draw(40, seed=1)
     for name in ("learning_rate", "depth", "min_leaf_rows", "row_share", "feature_share"):
         low, high = getattr(family, name)
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
     assert {settings.trees for settings in drawn} == {family.trees}
+    penalties = {settings.split_penalty for settings in drawn}
+    if family.name == "subsampled":
+        assert 0.1 <= min(penalties) < 1 and 4 < max(penalties) <= 5
+    else:
+        assert penalties == {None}
 
 
 def test_a_budget_rejects_impossible_counts():
-    for options in ({"trials": 0}, {"folds": 6}, {"max_trees": 0}):
+    for options in ({"trials": 0}, {"folds": 6}, {"search_trees": 0}, {"probe_trees": 0}):
         with pytest.raises(ValueError):
             Budget(**options)
 
 
-def test_the_default_budget_is_the_full_one_unless_the_environment_lowers_it(monkeypatch):
-    monkeypatch.delenv(BUDGET_VARIABLE, raising=False)
-    assert default_budget() == FULL and FULL.divided_by(1800).tree_limit is None
-    monkeypatch.setenv(BUDGET_VARIABLE, "trials=2, step_trees=900")
-    budget = default_budget()
-    assert budget == Budget(trials=2, step_trees=900)
-    assert FAMILIES[0].typical(budget.divided_by(3)) == FAMILIES[0].typical(FULL)
-    assert FAMILIES[0].typical(budget.divided_by(90)).trees == 10
-
-
-def test_only_max_trees_limits_a_model_outside_a_search():
-    shared = Budget(step_trees=30).outside_search()
-    assert [family.typical(shared).trees for family in FAMILIES] == [300, 300, 500]
-    assert FAMILIES[0].typical(Budget(max_trees=4, step_trees=3).outside_search()).trees == 4
+def test_shortened_settings_learn_faster_and_are_never_longer():
+    settings = FAMILIES[0].typical()
+    assert settings.shortened(None) == settings.shortened(999) == settings
+    short = settings.shortened(3)
+    assert (short.trees, short.learning_rate) == (3, pytest.approx(0.3))
 
 
 def test_search_ranges_can_be_given(training_set):
@@ -214,13 +245,13 @@ def test_search_ranges_can_be_given(training_set):
 
 
 def test_a_full_model_of_300_trees_is_better_than_a_quick_one(preparation, training_set):
-    def error(budget: Budget, trees: int) -> float:
-        model = training_set.fit(FAMILIES[0].typical(budget))
+    def error(trees: int) -> float:
+        model = training_set.fit(FAMILIES[0].typical().shortened(trees))
         assert model.trees.ensemble.getNumTrees == trees
         scored = model.predict(preparation.split.rows("test")).toPandas()
         return brute_force.rmse(scored.predicted, scored.avg_markup)
 
-    assert error(FULL, 300) < error(QUICK, 4)
+    assert error(300) < error(4)
 
 
 def test_a_fit_on_several_partitions_does_not_depend_on_the_cores(preparation, monkeypatch):
@@ -231,7 +262,7 @@ def test_a_fit_on_several_partitions_does_not_depend_on_the_cores(preparation, m
         split = replace(preparation.split, table=preparation.split.table.repartition(cores))
         data = TrainingSet.from_split(preparation.full_encoding("avg_markup"), split)
         assert data.train.rdd.getNumPartitions() == 4
-        model = data.fit(FAMILIES[1].typical(QUICK))
+        model = data.fit(FAMILIES[1].typical().shortened(4))
         return rows(model.predict_examples(data.test), "pos", "predicted")
 
     assert_same_rows(predictions(2), predictions(16))
@@ -248,7 +279,8 @@ def test_a_fold_learns_nothing_from_the_rows_after_it(preparation):
     def measured(table) -> tuple:
         split = replace(preparation.split, table=table)
         data = TrainingSet.from_split(encoding, split)
-        (error,) = data.validation_rmse([data.fit(FAMILIES[1].typical(QUICK), fold)], fold)
+        model = data.fit(FAMILIES[1].typical().shortened(4), fold)
+        (error,) = data.prepare(fold).validation_rmse([model.trees])
         train = splits.lay_out(preparation.transforms.apply(split.rows("train")), 348)
         found = selection.permutation_importance(train, ["signal"], ["avg_markup"], [fold], QUICK)
         return error, found["avg_markup"][0].mean
@@ -260,7 +292,7 @@ def test_a_fold_learns_nothing_from_the_rows_after_it(preparation):
 def test_a_reloaded_model_predicts_the_same_and_beats_the_mean(
     spark, tmp_path, preparation, training_set
 ):
-    model = training_set.fit(FAMILIES[1].typical(replace(QUICK, max_trees=12)))
+    model = training_set.fit(FAMILIES[1].typical().shortened(12))
     model.save(spark, str(tmp_path / "model"))
     test = preparation.split.rows("test")
     predictions = model.predict(test).toPandas()
@@ -272,9 +304,8 @@ def test_a_reloaded_model_predicts_the_same_and_beats_the_mean(
 
 
 def test_cross_validation_equals_fitting_each_fold_by_hand(training_set):
-    settings, folds = FAMILIES[0].typical(QUICK), expanding_folds(348, QUICK.folds)
-    (trial,) = tuning.cross_validate([(training_set, settings)], QUICK)
-    baselines = tuning.mean_predictor_rmse(training_set.train, folds)
+    settings, folds = FAMILIES[0].typical().shortened(4), expanding_folds(348, QUICK.folds)
+    (trial,) = tuning.cross_validate([tuning.candidate(training_set, settings, QUICK)], QUICK)
     for fold in folds:
         model = training_set.fit(settings, fold)
         scored = model.predict_examples(training_set.train).orderBy("pos").toPandas()
@@ -282,7 +313,7 @@ def test_cross_validation_equals_fitting_each_fold_by_hand(training_set):
         by_hand = brute_force.rmse(unseen.predicted, unseen.raw_label)
         assert trial.fold_rmse[fold] == pytest.approx(by_hand)
         by_mean = brute_force.rmse(seen.raw_label.mean(), unseen.raw_label)
-        assert baselines[fold] == pytest.approx(by_mean)
+        assert training_set.baselines[fold] == pytest.approx(by_mean)
     assert trial.score == pytest.approx(np.mean(list(trial.fold_rmse.values())))
 
 
@@ -290,8 +321,9 @@ def test_a_prediction_without_an_inverse_is_penalised(training_set):
     cramped = PowerTransforms([PowerFit("avg_markup", 5, -2.0, 0.0, 1.0, 0.0)])
     encoding = replace(training_set.encoding, transforms=cramped)
     data = TrainingSet(encoding, training_set.train, training_set.test, training_set.train_rows)
-    (trial,) = tuning.cross_validate([(data, FAMILIES[0].typical(QUICK))], replace(QUICK, folds=1))
-    assert trial.score == tuning.PENALTY
+    candidate = tuning.candidate(data, FAMILIES[0].typical(), replace(QUICK, folds=1))
+    (trial,) = tuning.cross_validate([candidate], QUICK)
+    assert trial.score == PENALTY
 
 
 def test_test_rows_influence_nothing(preparation):
@@ -309,8 +341,8 @@ def test_one_train_row_gives_a_model_but_no_challenger(spark, features):
     data = TrainingSet.from_split(Encoding("avg_markup", features, PowerTransforms([])), split)
     (only_label,) = data.train.select("raw_label").first()
     for family in FAMILIES:
-        model = data.fit(family.typical(QUICK))
-        assert model.settings == family.typical(QUICK)
+        model = data.fit(family.typical().shortened(4))
+        assert model.settings == family.typical().shortened(4)
         assert model.predict_examples(data.test).first().predicted == pytest.approx(only_label)
     assert tuning.train_challengers([data], QUICK) == []
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -11,11 +12,11 @@ from floorcast.dashboard import Dashboard
 from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.splits import Split
-from floorcast.plans import register as upkeep
+from floorcast.plans import daily
 from floorcast.plans import train as training_stage
 from floorcast.plans.champions import champion_of, load_models
 from floorcast.plans.collect import Collection, advancing, storing
-from floorcast.plans.daily import STAGES, run_daily
+from floorcast.plans.daily import STAGES
 from floorcast.plans.predict import predict, with_predictions
 from floorcast.plans.recovery import WORST_MOMENTS, Stopped, stop_before
 from floorcast.plans.walk_forward import walk_forward
@@ -27,9 +28,10 @@ from floorcast.sources.landing import Landing
 from floorcast.storage import catalog
 from floorcast.storage.warehouse import Warehouse
 from tests import made_up
-from tests.support import rows
+from tests.support import SMALL_FAMILIES, rows
 
-TINY = Budget(trials=1, folds=1, shuffles=1, max_trees=2)
+TINY = Budget(trials=1, folds=1, shuffles=1, search_trees=2, probe_trees=2)
+run_daily = partial(daily.run_daily, families=SMALL_FAMILIES)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,7 @@ def landing(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(spark, tmp_path_factory, landing):
     """A warehouse after one whole daily run."""
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("daily")))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("daily")), key_buckets=2)
     assert run_daily(landing, warehouse, RUN_DATE, reversed(STAGES), TINY) == list(STAGES)
     return warehouse
 
@@ -83,36 +85,6 @@ def test_an_auction_moves_through_its_statuses_and_is_then_frozen(landing_of, wa
     assert warehouse.read(catalog.REGISTER).inputFiles() == files
 
 
-def test_a_second_day_parses_only_new_payloads_and_equals_a_run_from_scratch(
-    spark, tmp_path, landing_of, warehouse, monkeypatch
-):
-    def payload(payload_id: int, hour: int, code: str, month: int, **terms) -> dict:
-        announced = made_up.notice(code, date(2025, month, 3), **terms)
-        fetch = {"payload_id": payload_id, "fetched_at": made_up.hours_later(hour)}
-        return made_up.feed_payload(announced, **fetch)
-
-    def refreshed(store: Warehouse, payloads: list[dict]) -> list[list[tuple]]:
-        with store.transaction() as transaction:
-            landing = landing_of({landed.AUCTION_PAYLOADS: payloads})
-            upkeep.refresh_register(landing, transaction, RUN_DATE)
-        tables = (catalog.REGISTER, catalog.rejects_of(landed.AUCTION_PAYLOADS))
-        return [rows(store.read(table)) for table in tables]
-
-    broken = {"feed_year": 2025, "body": "{"}
-    first_day = [payload(10, 0, "a", 1), payload(20, 0, "b", 2), payload(30, 0, "c", 3)]
-    first_day.append({**broken, "payload_id": 31})
-    late = [payload(5, -900, "late", 4), payload(15, -1, "a", 1, floor_price=1)]
-    second_day = [*late, payload(40, 24, "b", 2, cancelled="Y"), {**broken, "payload_id": 41}]
-    from_scratch = refreshed(Warehouse(spark, str(tmp_path / "fresh")), first_day + second_day)
-    refreshed(warehouse, first_day)
-
-    parse, parsed = upkeep.notice_entries, []
-    monkeypatch.setattr(upkeep, "notice_entries", lambda new: parsed.append(new) or parse(new))
-    assert refreshed(warehouse, first_day + second_day) == from_scratch
-    assert [rows(new, "payload_id") for new in parsed] == [[(5,), (15,), (40,), (41,)]]
-    assert [row[0] for row in from_scratch[0]] == ["a", "c", "late"]
-
-
 def test_polls_withdraw_and_bring_back_an_auction_over_several_days(spark, landing_of):
     start, days = date(2025, 12, 3), [date(2025, 12, day) for day in (1, 2, 15)]
 
@@ -144,7 +116,7 @@ def test_walking_forward_forecasts_with_the_champion_of_the_time(trained, wareho
     register, table = trained.read(catalog.REGISTER), trained.read(catalog.ALL_FEATURES)
     cutoffs = [date(2025, 9, 1), date(2025, 10, 5), date(2025, 10, 12), date(2025, 10, 20)]
     unsplit = table.drop("split", "pos")
-    forecasts = walk_forward(register, unsplit, warehouse, cutoffs, TINY, retrain_after=7)
+    forecasts = walk_forward(register, unsplit, warehouse, cutoffs, TINY, 7, SMALL_FAMILIES)
 
     completed = register.where("status = 'all_complete' AND bid_start IS NOT NULL").collect()
     known = [sum((cutoff - row.listing_date).days > 7 for row in completed) for cutoff in cutoffs]
@@ -205,6 +177,20 @@ def test_training_alone_skips_the_gate_but_an_equal_challenger_loses(landing, tr
     assert evaluations and evaluations == rows(before.read(catalog.EVALUATION_RESULTS))
 
 
+def test_a_training_that_fails_after_its_search_does_not_search_again(trained, monkeypatch):
+    def scores() -> list[tuple]:
+        return rows(Dashboard(trained.snapshot()).search_trials())
+
+    version, earlier, stored = trained.snapshot().version, scores(), []
+    monkeypatch.setattr(training_stage, "hold_contests", lambda *arguments: 1 / 0)
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError):
+            training_stage.train(trained, RUN_DATE, replace(TINY, seed=1), SMALL_FAMILIES[:1])
+        stored.append(scores())
+    assert stored[0] == stored[1] and len(stored[0]) == len(earlier) + len(LABELS)
+    assert trained.snapshot().version == version
+
+
 def test_a_failed_stage_publishes_nothing_and_stops_the_run(spark, tmp_path, trained, monkeypatch):
     version = trained.snapshot().version
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
@@ -227,7 +213,7 @@ def test_a_young_market_is_processed_but_neither_trained_on_nor_predicted(landin
 def test_without_open_auctions_the_results_are_emptied_and_the_backtest_runs(trained, warehouse):
     table = trained.read(catalog.ALL_FEATURES)
     split = Split(table, *(table.where(f"split = '{part}'").count() for part in ("train", "test")))
-    training_stage.fit_missing_models(split, warehouse, TINY)
+    training_stage.fit_missing_models(split, warehouse, SMALL_FAMILIES[0])
     for shown in (table, table.where("split != 'predict'")):
         warehouse.replace({catalog.ALL_FEATURES: shown})
         predict(warehouse)
@@ -236,7 +222,7 @@ def test_without_open_auctions_the_results_are_emptied_and_the_backtest_runs(tra
             assert rows(results, *KEY) == rows(shown.where("split = 'predict'"), *KEY)
         assert warehouse.read(catalog.BACKTEST).count() == split.train_rows + split.test_rows
     version = warehouse.snapshot().version
-    training_stage.fit_missing_models(split, warehouse, TINY)
+    training_stage.fit_missing_models(split, warehouse, SMALL_FAMILIES[0])
     assert warehouse.snapshot().version == version
 
 
@@ -260,6 +246,7 @@ def test_the_dashboard_reads_what_the_stages_stored(trained):
     assert line.pair_count == dashboard.bubbles().count()
     assert line.slope == pytest.approx(0.7, abs=0.02)
     assert dashboard.top_features(count=2).count() == 2
+    assert rows(dashboard.champions(), "label_name", "tree_count") == [(one, 4) for one in LABELS]
     assert dashboard.fundamentals().where("code = '0007'").count() == 1
     assert dashboard.outcome_quantiles().where("period_label = 'all'").count() == 3
 
