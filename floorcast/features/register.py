@@ -60,19 +60,16 @@ def as_of(auctions: DataFrame, run_date: date) -> DataFrame:
     return with_expressions(auctions, computed_on=today, asof_date=f"least(bid_start, {today})")
 
 
-def open_rows(notices: DataFrame, run_date: date) -> DataFrame:
-    """Notices as register rows at the start of their life."""
-    return notices.selectExpr(
-        *NOTICE_TYPES,
-        "payload_id",
-        *named(update_time=f"CAST({literal(run_date)} AS timestamp_ntz)", status=literal(CRAWLING)),
-    )
+def open_rows(notices: DataFrame, update_time: str) -> DataFrame:
+    """Notices as register rows at the start of their life, stamped with an expression."""
+    life = named(update_time=f"CAST({update_time} AS timestamp_ntz)", status=literal(CRAWLING))
+    return notices.selectExpr(*NOTICE_TYPES, "payload_id", *life)
 
 
 def rebuild_register(register: DataFrame, notices: DataFrame, run_date: date) -> DataFrame:
     """Keep the frozen rows, and replace all others by the notices of auctions not frozen."""
     frozen = register.where(IS_FROZEN)
-    return union_all([frozen, open_rows(without_keys(notices, frozen, KEY), run_date)])
+    return union_all([frozen, open_rows(without_keys(notices, frozen, KEY), literal(run_date))])
 
 
 def restate(register: DataFrame, changed: DataFrame, live: DataFrame, run_date: date) -> DataFrame:
@@ -91,6 +88,19 @@ def restate(register: DataFrame, changed: DataFrame, live: DataFrame, run_date:
     return union_all([without_keys(register, changed, KEY), restated])
 
 
+def overruling(notices: DataFrame, register: DataFrame) -> DataFrame:
+    """Those of the newest notices of their auctions to which the register must yield.
+
+    It never does for a frozen auction, nor for imported rows that were updated since the notice was
+    fetched. A row that came from a notice always yields, as that notice is no longer the newest.
+    """
+    standing = aggregates(
+        frozen=f"bool_or({IS_FROZEN})", updated="max(update_time) FILTER (WHERE payload_id IS NULL)"
+    )
+    judged = notices.join(register.groupBy(*KEY).agg(*standing), list(KEY), "left")
+    return judged.where("(frozen OR fetched_at <= updated) IS NOT TRUE").drop("frozen", "updated")
+
+
 def due_for_features(register: DataFrame) -> DataFrame:
     return auction_keys(register.where(_NEEDS_FEATURES))
 

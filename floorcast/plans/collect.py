@@ -83,7 +83,8 @@ class Collection:
         register = transaction.read(REGISTER)
         due = lifecycle.due_for_labels(register, self.run_date)
         wanted = self._with_backfill(due, transaction, OUTCOMES)
-        terms = lifecycle.auction_terms(register).join(wanted, list(KEY), "left_semi")
+        nearby = transaction.read(REGISTER, transaction.partitions_of(REGISTER, wanted))
+        terms = lifecycle.auction_terms(nearby).join(wanted, list(KEY), "left_semi")
         listed = materialize(listed_by(terms, self.run_date))
         self.announce(storing(OUTCOMES))
         transaction.upsert(OUTCOMES, auction_outcomes(listed, self.landing.read(LISTED_BARS)))

@@ -1,13 +1,12 @@
 """Keeping the stored register in step with the auction feed, daily or batch by batch.
 
-Both ways share a table of each auction's newest notice, cancellations included. So no payload need
+All ways share a table of each auction's newest notice, cancellations included. So no payload need
 be parsed on a later day, and an old one that lands late neither overwrites nor revives anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence, Set
-from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -15,15 +14,23 @@ from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY
 from floorcast.features.groups import PER_AUCTION_TABLES
-from floorcast.features.register import IS_FROZEN, auction_keys, rebuild_register, restate
+from floorcast.features.register import (
+    IS_FROZEN,
+    auction_keys,
+    open_rows,
+    overruling,
+    rebuild_register,
+    restate,
+)
 from floorcast.functions.sql import literal
 from floorcast.operators.execution import cached, concurrently, materialize, run_together
 from floorcast.operators.frames import union_all, with_expressions
-from floorcast.operators.keyed import key_prefilter, without_keys
+from floorcast.operators.keyed import without_keys
+from floorcast.plans.intake import pending
 from floorcast.sources.auction_feed import live_ipos, notice_entries
-from floorcast.sources.fetches import accepted, rejected
+from floorcast.sources.fetches import accepted
 from floorcast.sources.landing import AUCTION_PAYLOADS, AUCTION_POLLS, BID_INFO, Landing
-from floorcast.storage.catalog import CURRENT_NOTICES, REGISTER, rejects_of, taken_from
+from floorcast.storage.catalog import CURRENT_NOTICES, REGISTER, REJECTED_NOTICES
 from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Transaction
 
@@ -31,47 +38,34 @@ from floorcast.storage.warehouse import Transaction
 _NEWEST_NOTICE = ("fetched_at", "polled", "payload_id", "-row_no")
 
 
-def _notices_in(entries: DataFrame, feed: Table) -> DataFrame:
-    return with_expressions(accepted(entries), polled=literal(feed is AUCTION_POLLS))
-
-
-def _unread(landing: Landing, transaction: Transaction, feed: Table) -> tuple[DataFrame, DataFrame]:
-    """The ids and the entries of a feed's payloads that were not taken in yet, however old.
-
-    If the ids are too many to broadcast, others in their range are parsed again, which is harmless.
-    """
-    payloads = landing.read(feed)
-    if not transaction.has(taken_from(feed)):
-        return payloads.select(*feed.key), notice_entries(payloads)
-    taken = transaction.read(taken_from(feed))
-    new = materialize(without_keys(payloads.select(*feed.key), taken, feed.key))
-    return new, notice_entries(payloads.transform(key_prefilter(new)))
-
-
-def _take_in(landing: Landing, transaction: Transaction, feeds: Sequence[Table]) -> set[str]:
-    """Merge new payloads into the current notices, and return the periods that they touched."""
-    notices, records = [], []
-    with ExitStack() as caches:
-        for feed in feeds:
-            ids, entries = _unread(landing, transaction, feed)
-            caches.enter_context(cached(entries))
-            notices.append(_notices_in(entries, feed))
-            rejects = rejected(entries.join(ids, "payload_id", "left_semi"), "payload_id")
-            records += [
-                partial(transaction.append, taken_from(feed), ids),
-                partial(transaction.append, rejects_of(feed), rejects),
-            ]
-        arrived = union_all(notices)
-        merge = partial(transaction.upsert_latest, CURRENT_NOTICES, arrived, _NEWEST_NOTICE)
-        return run_together(landing.spark, merge, *records)[0]
-
-
-def _store(transaction: Transaction, periods: Set[str], rows: DataFrame) -> None:
-    """Replace some periods of the register; auctions that leave it lose their other rows too."""
-    before = auction_keys(transaction.read(REGISTER, periods))
-    transaction.replace_partitions(REGISTER, periods, rows)
+def _entries(payloads: DataFrame, feed: Table) -> DataFrame:
+    return with_expressions(notice_entries(payloads), polled=literal(feed is AUCTION_POLLS))
+
+
+def _take_in(
+    landing: Landing, transaction: Transaction, run_date: date, feeds: Sequence[Table]
+) -> set[str]:
+    """Merge the feeds' new files into the current notices; returns the partitions that changed."""
+    intakes = [intake for feed in feeds if (intake := pending(landing, transaction, feed))]
+    if not intakes:
+        return set()
+    with cached(union_all(_entries(one.fetches, one.source) for one in intakes)) as entries:
+        set_aside = entries.where("reject_reason IS NOT NULL")
+        rejects = with_expressions(set_aside, fetch_date="date(fetched_at)")
+        return run_together(
+            landing.spark,
+            partial(transaction.upsert_latest, CURRENT_NOTICES, accepted(entries), _NEWEST_NOTICE),
+            partial(transaction.upsert, REJECTED_NOTICES, rejects),
+            *(partial(intake.record, transaction, run_date) for intake in intakes),
+        )[0]
+
+
+def _store(transaction: Transaction, partitions: Set[str], rows: DataFrame) -> None:
+    """Replace some partitions of the register; auctions that leave it lose their other rows too."""
+    before = auction_keys(transaction.read(REGISTER, partitions))
+    transaction.replace_partitions(REGISTER, partitions, rows)
     if tables := [table for table in PER_AUCTION_TABLES if transaction.folders(table)]:
-        withdrawn = materialize(without_keys(before, transaction.read(REGISTER, periods), KEY))
+        withdrawn = materialize(without_keys(before, transaction.read(REGISTER, partitions), KEY))
         if not withdrawn.isEmpty():
             concurrently(transaction.spark, lambda one: transaction.delete(one, withdrawn), tables)
 
@@ -84,29 +78,51 @@ def refresh_register(
 ) -> None:
     """Rebuild all open auctions from the feeds, and set aside what the feeds got wrong.
 
-    The first run imports the landed register. Later ones read only the periods that have an open
-    auction or a new notice, and rewrite none that stays wholly frozen.
+    The first run imports the landed register. Later ones scan only the feeds' new files, read only
+    the partitions with an open auction or a new notice, and rewrite none that stays wholly frozen.
     """
-    touched = _take_in(landing, transaction, feeds)
+    touched = _take_in(landing, transaction, run_date, feeds)
     if not transaction.has(REGISTER):
         notices = live_ipos(transaction.read(CURRENT_NOTICES))
         transaction.replace(REGISTER, rebuild_register(landing.read(BID_INFO), notices, run_date))
         return
     unsettled = transaction.read(REGISTER).where(f"NOT {IS_FROZEN}")
-    periods = transaction.partitions_of(REGISTER, unsettled)
-    frozen = transaction.read(REGISTER, periods | touched).where(IS_FROZEN)
-    notices = live_ipos(transaction.read(CURRENT_NOTICES, periods | touched))
+    partitions = transaction.partitions_of(REGISTER, unsettled)
+    frozen = transaction.read(REGISTER, partitions | touched).where(IS_FROZEN)
+    notices = live_ipos(transaction.read(CURRENT_NOTICES, partitions | touched))
     unfrozen = materialize(without_keys(notices, frozen, KEY))
-    periods |= transaction.partitions_of(REGISTER, unfrozen)
-    register = transaction.read(REGISTER, periods)
-    _store(transaction, periods, rebuild_register(register, unfrozen, run_date))
+    partitions |= transaction.partitions_of(REGISTER, unfrozen)
+    register = transaction.read(REGISTER, partitions)
+    _store(transaction, partitions, rebuild_register(register, unfrozen, run_date))
+
+
+def _news(transaction: Transaction, payloads: DataFrame, feed: Table) -> tuple[set[str], DataFrame]:
+    """Store a batch's notices; returns their partitions, and those that are the newest so far."""
+    arrived = accepted(_entries(payloads, feed))
+    partitions = transaction.upsert_latest(CURRENT_NOTICES, arrived, _NEWEST_NOTICE)
+    current = transaction.read(CURRENT_NOTICES, partitions)
+    own = current.where(f"polled = {literal(feed is AUCTION_POLLS)}")
+    newest = own.join(payloads.select("payload_id"), "payload_id", "left_semi")
+    return partitions, materialize(newest)
 
 
 def apply_payloads(transaction: Transaction, payloads: DataFrame, run_date: date) -> None:
     """Restate just the auctions for which some feed payloads hold the newest notice so far."""
-    arrived = _notices_in(notice_entries(payloads), AUCTION_PAYLOADS)
-    periods = transaction.upsert_latest(CURRENT_NOTICES, arrived, _NEWEST_NOTICE)
-    current = transaction.read(CURRENT_NOTICES, periods).where("NOT polled")
-    changed = materialize(current.join(payloads.select("payload_id"), "payload_id", "left_semi"))
-    register = transaction.read(REGISTER, periods)
-    _store(transaction, periods, restate(register, changed, live_ipos(changed), run_date))
+    partitions, changed = _news(transaction, payloads, AUCTION_PAYLOADS)
+    register = transaction.read(REGISTER, partitions)
+    _store(transaction, partitions, restate(register, changed, live_ipos(changed), run_date))
+
+
+def apply_polls(transaction: Transaction, polls: DataFrame) -> None:
+    """Let some polls replace or withdraw the open auctions about which they are the latest word.
+
+    A cancellation may be lifted by the next poll, so feature rows stay when an auction leaves.
+    """
+    partitions, newest = _news(transaction, polls, AUCTION_POLLS)
+    decisive = overruling(newest, transaction.read(REGISTER, partitions))
+
+    def overrule(register: DataFrame, notices: DataFrame) -> DataFrame:
+        fresh = open_rows(live_ipos(notices), update_time="fetched_at")
+        return union_all([without_keys(register, notices, KEY), fresh])
+
+    transaction.merge(REGISTER, decisive, overrule)

@@ -2,7 +2,8 @@
 
 Each file in `sql` is one SELECT over the landed tables. It may also read other files by their
 names, which it then lists in a comment line that starts with `-- uses:`. To apply a whole
-definition to tables of its own making instead, it writes `{{name}}`.
+definition to tables of its own making instead, it writes `{{name}}`, or `{{name@2025-12-05}}` to
+apply it on another run date.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _USES = "-- uses:"
+_NESTED = re.compile(r"\{\{(\w+)(?:@([\d-]+))?\}\}")
+_RUN_DATE = re.compile(r"DATE '[\d-]+' AS run_date")
 
 DEFINED = frozenset(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
 
@@ -29,9 +32,11 @@ def _dependencies(name: str) -> dict[str, list[str]]:
     return graph
 
 
-def sql_for(name: str) -> str:
+def sql_for(name: str, run_date: str | None = None) -> str:
     """One self-contained statement: the named file, with all that it uses ahead of it."""
     order = TopologicalSorter(_dependencies(name)).static_order()
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in order)
-    steps = re.sub(r"\{\{(\w+)\}\}", lambda nested: sql_for(nested[1]), steps)
+    if run_date:
+        steps = _RUN_DATE.sub(f"DATE '{run_date}' AS run_date", steps)
+    steps = _NESTED.sub(lambda nested: sql_for(nested[1], nested[2] or run_date), steps)
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.plans import ingest
-from floorcast.queries.inputs import RUN_DATE, all_auctions
+from floorcast.queries.inputs import RUN_DATE, UPDATE_BUCKETS, all_auctions
 from floorcast.reports import monitoring
 from floorcast.sources.auction_feed import header_usage
 from floorcast.sources.landing import AUCTION_PAYLOADS, LISTED_BARS, Landing
@@ -53,7 +53,7 @@ def extract_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_listed_bars(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The current bar of each listed security and day, after loading all fetches in batches."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, UPDATE_BUCKETS)
     fetches = Landing(spark, data_dir).read(LISTED_BARS)
     for batch in ingest.landing_batches(fetches, "bar_id", batches):
         ingest.merge_listed_bars(batch, warehouse)

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from floorcast.features.groups import frames_from_landing
+from floorcast.features.groups import frames_from_landing, group_rows
 from floorcast.features.labels import auction_outcomes, listed_by
 from floorcast.features.register import as_of, auction_keys, auction_terms
 from floorcast.features.table import assemble, cap_growth
 from floorcast.modeling.splits import Split
-from floorcast.operators.execution import materialize
+from floorcast.operators.execution import materialize, run_together
 from floorcast.plans.process import split_feature_table
 from floorcast.sources.landing import BID_INFO, LISTED_BARS, Landing
-from floorcast.storage.catalog import MARKET, OUTCOMES
+from floorcast.storage.catalog import MARKET, OUTCOMES, REGISTER
 from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Warehouse
 
 RUN_DATE = date(2025, 12, 15)
 """The default run date. No query reads the clock, so that its result can be reproduced."""
 
+UPDATE_BUCKETS = 4
+"""The key buckets of a scratch warehouse whose tables are updated after they were loaded."""
+
 
 def all_auctions(landing: Landing, run_date: date) -> DataFrame:
     """Every registered auction with its `asof_date`."""
@@ -57,3 +62,17 @@ def stored(table: Table, rows: DataFrame) -> DataFrame:
     with warehouse.transaction() as transaction:
         transaction.upsert(table, rows)
     return warehouse.read(table)
+
+
+def stocked(landing: Landing, run_date: date, tables: Iterable[Table]) -> Warehouse:
+    """A scratch warehouse with the landed register, and all its auctions' rows in some tables."""
+    warehouse, register = Warehouse.scratch(landing.spark, UPDATE_BUCKETS), landing.read(BID_INFO)
+    terms = materialize(auction_terms(register))
+    with warehouse.transaction() as transaction:
+
+        def store(table: Table) -> None:
+            transaction.replace(table, group_rows(landing, terms, run_date, table))
+
+        stores = (partial(store, table) for table in tables)
+        run_together(landing.spark, partial(transaction.replace, REGISTER, register), *stores)
+    return warehouse

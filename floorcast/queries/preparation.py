@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import DERIVED_FEATURES, FEATURES, KEY, LABELS, MARKET_FEATURES
 from floorcast.features import table as cleaning
-from floorcast.features.groups import FEATURE_GROUPS, PER_AUCTION_TABLES, frames_from_landing
+from floorcast.features.groups import (
+    FEATURE_GROUPS,
+    PER_AUCTION_TABLES,
+    focus_on,
+    frames_from_landing,
+    group_rows,
+)
+from floorcast.features.register import as_of, auction_terms
 from floorcast.functions.numbers import finite, rounded
 from floorcast.functions.sql import array_of, count_true, literal, named
 from floorcast.modeling import skew, splits
@@ -16,18 +23,29 @@ from floorcast.modeling.power import PowerTransforms
 from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.selection import collinearity
 from floorcast.operators.correlation import pairwise_correlations
-from floorcast.operators.execution import materialize
+from floorcast.operators.execution import concurrently, materialize
 from floorcast.operators.frames import union_all, with_expressions
+from floorcast.plans.feature_upkeep import refresh_feature_table
 from floorcast.queries.inputs import (
     RUN_DATE,
     all_auctions,
     full_split,
     full_table,
+    stocked,
     stored,
     usable_auctions,
 )
+from floorcast.reports.collection import row_changes
 from floorcast.sources.landing import Landing
-from floorcast.storage.catalog import FINANCIALS, MARKET, OUTCOMES, POWER_FITS, REVENUE
+from floorcast.storage.catalog import (
+    FEATURE_TABLE,
+    FINANCIALS,
+    MARKET,
+    OUTCOMES,
+    POWER_FITS,
+    REGISTER,
+    REVENUE,
+)
 from floorcast.storage.table import Table
 
 _FIT_PARAMETERS = ("power_lambda", "fit_mean", "fit_std")
@@ -87,6 +105,28 @@ def feature_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return full_table(Landing(spark, data_dir), run_date)
 
 
+def feature_table_upkeep(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days_between: int = 10
+) -> DataFrame:
+    """A stored feature table of some days ago brought up to date, with what changed in each row."""
+    landing, earlier = Landing(spark, data_dir), run_date - timedelta(days_between)
+    warehouse = stocked(landing, earlier, PER_AUCTION_TABLES)
+    with warehouse.transaction() as transaction:
+        refresh_feature_table(transaction)
+    before = warehouse.snapshot()
+    unsettled = f"greatest(bid_start, listing_date) > {literal(earlier)}"
+    due = materialize(auction_terms(before.read(REGISTER)).where(unsettled))
+    sources = focus_on(landing, as_of(due, run_date))
+    with warehouse.transaction() as transaction:
+        concurrently(
+            spark,
+            lambda table: transaction.upsert(table, group_rows(sources, due, run_date, table)),
+            PER_AUCTION_TABLES,
+        )
+        refresh_feature_table(transaction)
+    return row_changes(before, warehouse.snapshot(), FEATURE_TABLE)
+
+
 def chronological_split(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which auctions are for training, for testing and to be predicted."""
     return _label_split(spark, data_dir, run_date).table.selectExpr(*KEY, "split", "pos")

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import ALL_COMPLETE, CHRONOLOGICAL, KEY, LABELS, NOTICE_TYPES
 from floorcast.features.groups import PER_AUCTION_TABLES
-from floorcast.features.register import advance_statuses, auction_terms, due_tasks
+from floorcast.features.register import IS_OPEN, advance_statuses, auction_terms, due_tasks
 from floorcast.features.table import assemble
 from floorcast.functions.dates import period_label
-from floorcast.functions.sql import literal
+from floorcast.functions.sql import literal, named
+from floorcast.operators.execution import scratch_folder
 from floorcast.operators.frames import union_all, with_expressions
 from floorcast.operators.keyed import without_keys
 from floorcast.operators.ordering import number_rows
 from floorcast.plans import collect
 from floorcast.plans import register as upkeep
-from floorcast.plans.ingest import store_clean_register
+from floorcast.plans.ingest import landing_batches, store_clean_register
 from floorcast.plans.recovery import rehearse_recovery, stored_row_counts
 from floorcast.queries.inputs import RUN_DATE
 from floorcast.reports.auctions import UNDERWRITER_RESULTS, in_progress
@@ -26,7 +27,7 @@ from floorcast.reports.collection import collection_state
 from floorcast.reports.monitoring import restated_after_freezing
 from floorcast.sources import auction_feed
 from floorcast.sources.landing import AUCTION_PAYLOADS, AUCTION_POLLS, BID_INFO, Landing
-from floorcast.storage.catalog import CLEAN_REGISTER, REGISTER
+from floorcast.storage.catalog import CLEAN_REGISTER, REGISTER, ledger_of
 from floorcast.storage.warehouse import Warehouse
 
 RUN_DATES = (date(2025, 11, 14), date(2025, 11, 25), date(2025, 12, 5), RUN_DATE)
@@ -87,6 +88,27 @@ def refresh_register(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return warehouse.read(REGISTER).drop("row_id", "payload_id")
 
 
+def refresh_register_by_file(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 3
+) -> DataFrame:
+    """The open auctions after each day on which feed files landed, and the payloads it read."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    inbox = Landing(spark, scratch_folder(spark, "inbox"))
+    warehouse.replace({REGISTER: landing.read(BID_INFO)})
+    deliveries = landing_batches(landing.read(AUCTION_PAYLOADS), "payload_id", days)
+    states, shown = [], (*KEY, "listing_date", "floor_price", "avg_win_price", "payload_id")
+    for number, payloads in enumerate(deliveries, start=1):
+        day = run_date - timedelta(days - number)
+        payloads.write.parquet(f"{inbox.path(AUCTION_PAYLOADS)}/{day}")
+        with warehouse.transaction() as transaction:
+            upkeep.refresh_register(inbox, transaction, day)
+        taken = warehouse.read(ledger_of(AUCTION_PAYLOADS)).where(f"taken_on = {literal(day)}")
+        (read,) = taken.selectExpr("coalesce(sum(fetch_count), 0)").first()
+        facts = named(run_date=literal(day), payloads_read=f"{read}L")
+        states.append(warehouse.read(REGISTER).where(IS_OPEN).selectExpr(*facts, *shown))
+    return union_all(states)
+
+
 def advance_status(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each register row's status before and after a day's two status updates were stored."""
     register = Landing(spark, data_dir).read(BID_INFO)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import KEY, LABELS
+from floorcast.features.groups import FEATURE_GROUPS
 from floorcast.features.register import IS_OPEN
 from floorcast.operators.execution import materialize
-from floorcast.queries.inputs import RUN_DATE, all_auctions, listed_auctions
+from floorcast.queries.inputs import RUN_DATE, all_auctions, listed_auctions, stocked
+from floorcast.reports.collection import register_changes
 from floorcast.sources import landing as landed
 from floorcast.sources.landing import Landing
 from floorcast.storage import catalog
 from floorcast.storage.warehouse import Warehouse
 from floorcast.streaming.labels import follow_listed_bars
 from floorcast.streaming.prices import follow_prices
-from floorcast.streaming.register import follow_auction_feed
+from floorcast.streaming.register import follow_auction_feed, follow_polls
 from floorcast.streaming.replay import replay
 from floorcast.streaming.revenue import follow_revenue
 from floorcast.streaming.throttling import follow_page_failures
@@ -39,6 +41,17 @@ def stream_register_refresh(
     return still_open.selectExpr(*KEY, *terms, *prices, "payload_id")
 
 
+def stream_live_register(
+    spark: SparkSession, data_dir: str, stored_on: date = RUN_DATE - timedelta(10)
+) -> DataFrame:
+    """Which auctions of a stocked store the arriving polls change, and which they leave alone."""
+    landing = Landing(spark, data_dir)
+    warehouse = stocked(landing, stored_on, FEATURE_GROUPS)
+    before = warehouse.snapshot()
+    replay(landing, [landed.AUCTION_POLLS], lambda inbox: follow_polls(inbox, warehouse))
+    return register_changes(before, warehouse.snapshot())
+
+
 def stream_price_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

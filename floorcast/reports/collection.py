@@ -1,14 +1,16 @@
-"""What a run of the collection stage left in the warehouse."""
+"""What a run or a stream changed in the warehouse, from the snapshots before and after it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from floorcast.columns import KEY, LABELS
-from floorcast.features.register import auction_keys, auction_terms
-from floorcast.functions.sql import aggregates
+from floorcast.features.register import IS_FROZEN, auction_keys, auction_terms
+from floorcast.functions.sql import aggregates, named
 from floorcast.operators.frames import union_all
+from floorcast.operators.keyed import first_per_key
 from floorcast.storage.catalog import FINANCIALS, MARKET, OUTCOMES, PRICES, REGISTER, REVENUE
+from floorcast.storage.table import Table
 from floorcast.storage.warehouse import Snapshot
 
 _SAMPLED = {
@@ -40,3 +42,49 @@ def collection_state(before: Snapshot, after: Snapshot) -> DataFrame:
     } | {name: f"max({name})" for columns in _SAMPLED.values() for name in columns}
     merged = union_all(facts).groupBy(*KEY).agg(*aggregates(**summary, known="count(remains) > 0"))
     return merged.where("known").drop("known")
+
+
+def register_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """What became of each auction, with its first register row and some features afterwards.
+
+    The `outcome` is 'frozen', 'kept', 'withdrawn', 'replaced' or 'added'.
+    """
+    shown = ("status", "update_time", "listing_date", "floor_price", "avg_win_price")
+
+    def auctions(snapshot: Snapshot, **extra: str) -> DataFrame:
+        dated = snapshot.read(REGISTER).where("bid_start IS NOT NULL")
+        origin = "struct(row_id, payload_id, update_time) AS origin"
+        return first_per_key(dated.selectExpr(*KEY, *shown, origin), KEY, ["origin"], **extra)
+
+    earlier = auctions(before, frozen=f"bool_or({IS_FROZEN})")
+    both = earlier.selectExpr(*KEY, "frozen", "origin AS old_origin").join(
+        auctions(after, register_rows="count(*)"), list(KEY), "full"
+    )
+    features = {table: _SAMPLED[table][0] for table in (PRICES, FINANCIALS, REVENUE, MARKET)}
+    for table, name in features.items():
+        both = both.join(after.read(table).select(*KEY, name), list(KEY), "left")
+    outcome = """CASE WHEN origin IS NULL THEN 'withdrawn'
+                      WHEN old_origin IS NULL THEN 'added'
+                      WHEN NOT origin <=> old_origin THEN 'replaced'
+                      WHEN frozen THEN 'frozen' ELSE 'kept' END"""
+    return both.selectExpr(
+        *KEY,
+        *named(outcome=outcome, register_rows="coalesce(register_rows, 0)"),
+        *shown,
+        *(f"if(origin IS NULL, NULL, {name}) AS {name}" for name in features.values()),
+    )
+
+
+def row_changes(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """A table's rows afterwards, each with its `change`: 'added', 'revised' or 'unchanged'.
+
+    Only the partitions that were rewritten are compared.
+    """
+    old, new = before.folders(table), after.folders(table)
+    rewritten = {partition for partition in new if new[partition] != old.get(partition)}
+    earlier = before.read(table, rewritten).selectExpr(*table.key, "struct(*) AS earlier")
+    later = after.read(table, rewritten).selectExpr(*table.key, "struct(*) AS later")
+    change = "if(earlier IS NULL, 'added', if(earlier <=> later, 'unchanged', 'revised')) AS change"
+    compared = later.join(earlier, list(table.key), "left").selectExpr("later.*", change)
+    untouched = after.read(table, new.keys() - rewritten)
+    return compared.union(untouched.selectExpr("*", "'unchanged'"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcast.columns import NOTICE_TYPES
 from floorcast.functions.numbers import nan_to_null
-from floorcast.functions.sql import literal
+from floorcast.functions.sql import literal, named
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import Transform
 from floorcast.storage import catalog
@@ -73,6 +73,13 @@ PER_SECURITY_TABLES = (PRICE_PAYLOADS, *PAGE_TABLES, LISTED_BARS)
 DAILY_TABLES = (LISTED_BARS, INSTITUTIONAL_TOTALS, MARGIN_TOTALS, INDEX_BARS)
 ALL_TABLES = (BID_INFO, *RAW_TABLES, *DAILY_TABLES, TRAINING_RUNS)
 
+FILE_COLUMNS = {
+    "file": "_metadata.file_path",
+    "file_bytes": "_metadata.file_size",
+    "changed_micros": "unix_micros(_metadata.file_modification_time)",
+}
+"""What identifies a landed file and its content."""
+
 
 def fetch_order(table: Table) -> tuple[str, ...]:
     """The order in which a table's newest fetch sorts last."""
@@ -90,6 +97,8 @@ class Landing:
     folder: str
     filters: tuple[tuple[Table, Transform], ...] = ()
     """What `read` applies to some tables, to skip rows that cannot matter to the job at hand."""
+    last_day: date | None = None
+    """If given, what was fetched after this day counts as not having landed yet."""
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -100,13 +109,27 @@ class Landing:
 
     def at_end_of(self, day: date) -> Landing:
         """This landing without what was fetched after a day. Untimed tables stay whole."""
-        fetched = f"fetched_at < CAST({literal(day + timedelta(1))} AS timestamp_ntz)"
-        timed = [table for table in (*ALL_TABLES, AUCTION_POLLS) if "fetched_at" in table.columns]
-        return self.filtered(dict.fromkeys(timed, lambda rows: rows.where(fetched)))
+        return replace(self, last_day=day)
+
+    def has_reached(self, moment: str) -> str:
+        """The condition that a date or time is not after the landing's last day."""
+        if not self.last_day:
+            return "true"
+        return f"({moment} < CAST({literal(self.last_day + timedelta(1))} AS timestamp_ntz))"
+
+    def files(self, table: Table) -> DataFrame:
+        """The `FILE_COLUMNS` of a table's files, none of which is opened for this."""
+        listed = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr(*named(**FILE_COLUMNS))
+
+    def read_by_file(self, table: Table) -> DataFrame:
+        """All rows, however late, with their `FILE_COLUMNS`. A filter on `file` skips files."""
+        return _without_nan(self._scan(table).selectExpr("*", *named(**FILE_COLUMNS)), table)
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        frame = reader.parquet(self.path(table), recursiveFileLookup=True)
+        frame = self._scan(table)
+        if self.last_day and "fetched_at" in table.columns:
+            frame = frame.where(self.has_reached("fetched_at"))
         for filtered, keep in self.filters:
             if filtered is table:
                 frame = keep(frame)
@@ -122,6 +145,10 @@ class Landing:
         )
         return _without_nan(reader.parquet(self.path(table)), table)
 
+    def _scan(self, table: Table) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
+
 
 def _without_nan(frame: DataFrame, table: Table) -> DataFrame:
     doubles = {name: nan_to_null(name) for name in table.columns_of_type("double")}

@@ -14,11 +14,11 @@ from floorcast.storage.catalog import REGISTER
 from floorcast.storage.warehouse import Snapshot, Warehouse
 from floorcast.streaming.labels import follow_listed_bars
 from floorcast.streaming.prices import follow_prices
-from floorcast.streaming.register import follow_auction_feed
+from floorcast.streaming.register import follow_auction_feed, follow_polls
 from floorcast.streaming.revenue import follow_revenue
 from floorcast.streaming.throttling import follow_page_failures
 
-STREAMS = ("register", "prices", "labels", "revenue", "page_failures")
+STREAMS = ("register", "polls", "prices", "labels", "revenue", "page_failures")
 
 
 def launch(
@@ -36,6 +36,8 @@ def launch(
         case "register":
             register = warehouse.read(REGISTER)
             return follow_auction_feed(inbox, register, warehouse, run_date, interval)
+        case "polls":
+            return follow_polls(inbox, warehouse, interval)
         case "prices":
             return follow_prices(inbox, auctions, warehouse, interval)
         case "labels":

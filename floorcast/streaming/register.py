@@ -1,7 +1,8 @@
-"""The register's open auctions, kept current from the auction feed."""
+"""The register's open auctions, kept current from the auction feed and from its polls."""
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 from functools import partial
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorcast.features.register import IS_FROZEN
-from floorcast.plans.register import apply_payloads
-from floorcast.sources.landing import AUCTION_PAYLOADS, Landing
+from floorcast.plans.register import apply_payloads, apply_polls
+from floorcast.sources.landing import AUCTION_PAYLOADS, AUCTION_POLLS, Landing
 from floorcast.storage.catalog import REGISTER
 from floorcast.storage.warehouse import Warehouse
 from floorcast.streaming.runner import start_stream
 
+_REGISTER_TURN = threading.Lock()
+
 
 def follow_auction_feed(
     inbox: Landing,
@@ -33,5 +36,18 @@ def follow_auction_feed(
         if not transaction.has(REGISTER):
             transaction.replace(REGISTER, register.where(IS_FROZEN))
 
-    handle = partial(apply_payloads, run_date=run_date)
-    return start_stream(inbox.stream(AUCTION_PAYLOADS), warehouse, "register", handle, interval)
+    payloads, handle = inbox.stream(AUCTION_PAYLOADS), partial(apply_payloads, run_date=run_date)
+    return start_stream(payloads, warehouse, "register", handle, interval, _REGISTER_TURN)
+
+
+def follow_polls(
+    inbox: Landing, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Apply the polls of the auctions under way to a register that is already stored.
+
+    An auction's newest notice becomes its only row, back at the start of its life, or withdraws it.
+    Frozen auctions, those updated since their last poll, and all feature rows are left alone. The
+    result depends neither on the order in which polls arrive nor on how they are batched.
+    """
+    polls = inbox.stream(AUCTION_POLLS)
+    return start_stream(polls, warehouse, "polls", apply_polls, interval, _REGISTER_TURN)

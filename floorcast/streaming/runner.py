@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,7 @@ class Roster:
 
 
 def commit_once(
-    warehouse: Warehouse, name: str, handle: BatchHandler
+    warehouse: Warehouse, name: str, handle: BatchHandler, turn: AbstractContextManager
 ) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that commits each batch together with its number.
 
@@ -47,7 +48,7 @@ def commit_once(
     note = f"stream/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as transaction:
+        with turn, warehouse.transaction() as transaction:
             if batch_id > transaction.note(note, -1):
                 handle(transaction, batch)
                 transaction.set_note(note, batch_id)
@@ -59,12 +60,20 @@ def commit_once(
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, interval: str | None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: BatchHandler,
+    interval: str | None,
+    turn: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
-    """Start or resume a stream: every `interval`, or without one until it has caught up."""
+    """Start or resume a stream: every `interval`, or without one until it has caught up.
+
+    Streams that write the same table share a lock as their `turn`.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(commit_once(warehouse, name, handle))
+        rows.writeStream.foreachBatch(commit_once(warehouse, name, handle, turn))
         .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(**trigger)

@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 
 from floorcast.queries.definitions import sql_for
-from floorcast.queries.inputs import RUN_DATE
 from floorcast.queries.register import RUN_DATES, multi_day_refresh
 from floorcast.sources.landing import ALL_TABLES, AUCTION_PAYLOADS, BID_INFO
 from tests.support import assert_same_rows, rows
@@ -27,7 +26,7 @@ def collected_from_scratch(folder: Path, day) -> list[tuple]:
             seen = f"fetched_at::DATE <= '{day}'" if "fetched_at" in table.columns else "true"
             visible = f"FROM ({source}) WHERE {seen} AND {table is not BID_INFO}"
             connection.sql(f"CREATE VIEW {table.name} AS {visible}")
-        one_day = sql_for("collected_auctions").replace(f"'{RUN_DATE}'", f"'{day}'")
+        one_day = sql_for("collected_auctions", day.isoformat())
         return connection.execute(f"SELECT {SHOWN} FROM ({one_day})", {"day": day}).fetchall()
 
 
