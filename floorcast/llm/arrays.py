@@ -48,6 +48,11 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The positions of `sizes`, cut into runs whose sizes add up to about `limit`."""
+    return np.split(np.arange(len(sizes)), run_offsets(offsets_of(sizes)[:-1] // limit)[1:-1])
+
+
 def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in at least one of the half-open ranges."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)

@@ -1,18 +1,22 @@
-"""Binary codes for vectors, and exact search among codes by multi-index hashing."""
+"""Binary codes for vectors, and exact search among codes by multi-index hashing.
+
+A code is split into m substrings, each with a hash table (Norouzi, Punjani and Fleet, 2012). Step s
+of a search looks up, in table s mod m, the substrings that differ from the query's in s div m bits.
+By the pigeonhole principle, the steps from 0 to r meet every code within Hamming distance r.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
-from floorcast.llm.arrays import offsets_of, ranges
-
-SUBSTRING_BITS = 16
+from floorcast.llm.arrays import bounded_runs, offsets_of, ranges
 
-_SUBSTRINGS = np.arange(1 << SUBSTRING_BITS)
-# _FLIPS[d] holds every way to change exactly d bits of a substring.
-_FLIPS = [_SUBSTRINGS[np.bitwise_count(_SUBSTRINGS) == d] for d in range(SUBSTRING_BITS + 1)]
+_MIN_SUBSTRING_BITS = 8
+_LOOK_UPS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -47,40 +51,125 @@ class Quantiser:
             axes.append(components @ rotation)
         return cls(centre, np.hstack(axes)[:, :bits])
 
+    @classmethod
+    def unlearned(cls, width: int, bits: int) -> Quantiser:
+        """Random axes through the origin, the same wherever they are made."""
+        return cls(np.zeros(width), np.random.default_rng(width).standard_normal((width, bits)))
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """One row of 64-bit words per vector."""
         return np.packbits((vectors - self.centre) @ self.axes > 0, axis=1).view(np.uint64)
 
 
-class MultiIndex:
-    """A hash table for each 16-bit substring of the codes (Norouzi, Punjani and Fleet, 2012)."""
+@cache
+def _masks_by_weight(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.bitwise_count(np.arange(1 << bits))
+    return np.argsort(weights, kind="stable"), offsets_of(np.bincount(weights))
+
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        self._tables = [
-            (offsets_of(np.bincount(part, minlength=len(_SUBSTRINGS))), np.argsort(part))
-            for part in codes.view(np.uint16).T
-        ]
+def _flipped(
+    values: np.ndarray, bits: int, flips: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every way to change up to `flips` bits of each value: which value, and what it becomes."""
+    masks, offsets = _masks_by_weight(bits)
+    ways = offsets[np.clip(flips + 1, 0, bits + 1)]
+    for some in bounded_runs(ways, _LOOK_UPS_AT_ONCE):
+        owners = np.repeat(some, ways[some])
+        yield owners, values[owners] ^ masks[ranges(np.zeros_like(some), ways[some])]
 
-    def nearest(self, code: np.ndarray, least: int) -> np.ndarray:
-        """Every code within the smallest Hamming radius that holds `least` codes, or all there are.
 
-        With m tables, step r probes table r mod m at distance r div m. A code that no step up to r
-        has met differs from the query in more than r bits, by the pigeonhole principle.
+@dataclass(frozen=True)
+class Substrings:
+    """How codes are split among `tables`. A table is cut into cells by all but `cell_bits` bits."""
+
+    bits: int
+    tables: int
+    cell_bits: int
+
+    @classmethod
+    def suiting(cls, codes: int, bits: int, cell_bits: int) -> Substrings:
+        """Substrings just long enough that a bucket holds about one of so many codes."""
+        return cls(bits, -(-bits // max(codes.bit_length(), _MIN_SUBSTRING_BITS)), cell_bits)
+
+    def _span(self, table: int) -> range:
+        return range(table * self.bits // self.tables, (table + 1) * self.bits // self.tables)
+
+    def suffix_bits(self, table: int) -> int:
+        return min(len(self._span(table)), self.cell_bits)
+
+    def of(self, codes: np.ndarray, table: int) -> np.ndarray:
+        span = self._span(table)
+        word, shift = divmod(span.start, 64)
+        values = codes[:, word] >> np.uint64(shift)
+        if shift + len(span) > 64:
+            values |= codes[:, word + 1] << np.uint64(64 - shift)
+        return values.view(np.int64) & ((1 << len(span)) - 1)
+
+    def prefixes(self, codes: np.ndarray, table: int) -> np.ndarray:
+        return self.of(codes, table) >> self.suffix_bits(table)
+
+    def flips(self, table: int, reach: np.ndarray) -> np.ndarray:
+        """How many bits the steps up to `reach` change at most in a table; -1 if none is in it."""
+        return (reach - table) // self.tables
+
+    def cells_within(
+        self, codes: np.ndarray, table: int, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which of the codes has to visit which prefix of a table."""
+        prefix_bits = len(self._span(table)) - self.suffix_bits(table)
+        return _flipped(self.prefixes(codes, table), prefix_bits, self.flips(table, reach))
+
+    def first_table(self, differences: np.ndarray) -> np.ndarray:
+        """The table in which a search first meets a code that differs in these bits."""
+        weights = [np.bitwise_count(self.of(differences, table)) for table in range(self.tables)]
+        return np.argmin(weights, axis=0)
+
+
+class Cell:
+    """Some codes whose substring in a table starts with one prefix, bucketed by its other bits."""
+
+    def __init__(self, layout: Substrings, table: int, prefix: int, codes: np.ndarray) -> None:
+        self._layout, self._table, self._prefix = layout, table, prefix
+        self._bits = layout.suffix_bits(table)
+        suffixes = self._suffixes(codes)
+        self._sizes = np.bincount(suffixes, minlength=1 << self._bits)
+        self._starts, self._members = offsets_of(self._sizes), np.argsort(suffixes, kind="stable")
+        self._codes = codes[self._members]
+
+    def __len__(self) -> int:
+        return len(self._codes)
+
+    def _suffixes(self, codes: np.ndarray) -> np.ndarray:
+        return self._layout.of(codes, self._table) & ((1 << self._bits) - 1)
+
+    def _met(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        spent = np.bitwise_count(self._layout.prefixes(queries, self._table) ^ self._prefix)
+        flips = self._layout.flips(self._table, reach) - spent
+        for asking, buckets in _flipped(self._suffixes(queries), self._bits, flips):
+            starts, sizes = self._starts[buckets], self._sizes[buckets]
+            for some in bounded_runs(sizes, _LOOK_UPS_AT_ONCE):
+                yield np.repeat(asking[some], sizes[some]), ranges(starts[some], sizes[some])
+
+    def probe(
+        self, queries: np.ndarray, reach: np.ndarray, radius: np.ndarray, most: np.ndarray
+    ) -> np.ndarray:
+        """Three rows: which query meets which code by step `reach`, and their Hamming distance.
+
+        A query gets its `most` nearest within its `radius`. A pair is reported only by the table
+        that meets it first, so by no more than one cell of the whole index.
         """
-        substrings = code.view(np.uint16).tolist()
-        unseen = SUBSTRING_BITS * len(substrings) + 1
-        distances = np.full(len(self._codes), unseen, np.uint16)
-        counts = np.zeros(unseen, np.int64)
-        for radius in range(unseen):
-            if counts.sum() < len(distances):
-                flipped, table = divmod(radius, len(substrings))
-                offsets, members = self._tables[table]
-                buckets = _FLIPS[flipped] ^ substrings[table]
-                met = members[ranges(offsets[buckets], offsets[buckets + 1] - offsets[buckets])]
-                new = met[distances[met] == unseen]
-                distances[new] = np.bitwise_count(self._codes[new] ^ code).sum(axis=1)
-                counts += np.bincount(distances[new], minlength=unseen)
-            if counts[: radius + 1].sum() >= min(least, len(distances)):
-                break
-        return np.flatnonzero(distances <= radius)
+        found = []
+        for asking, met in self._met(queries, reach):
+            differences = queries.take(asking, axis=0) ^ self._codes.take(met, axis=0)
+            distances = sum(np.bitwise_count(differences).T.astype(np.int32))
+            near = np.flatnonzero(distances <= radius[asking])
+            own = near[self._layout.first_table(differences[near]) == self._table]
+            hits = np.stack([asking[own], self._members[met[own]], distances[own]])
+            found.append(_nearest_hits(hits, most))
+        return _nearest_hits(np.hstack(found), most)
+
+
+def _nearest_hits(hits: np.ndarray, most: np.ndarray) -> np.ndarray:
+    hits = hits[:, np.lexsort((hits[2], hits[0]))]
+    places = np.arange(hits.shape[1]) - hits[0].searchsorted(hits[0])
+    return hits[:, places < most[hits[0]]]

@@ -2,85 +2,170 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from floorcast.llm.arrays import from_lists
-from floorcast.llm.hamming import MultiIndex, Quantiser
-from floorcast.llm.tasks import expose_package
+from floorcast.functions.sql import aggregates, literal
+from floorcast.llm.arrays import from_lists, run_offsets, to_binaries, to_lists
+from floorcast.llm.hamming import Cell, Quantiser, Substrings
+from floorcast.llm.tasks import Columns, expose_package, map_batches, sized_slices
+from floorcast.llm.words import bytes_of
+from floorcast.operators.execution import materialize
+from floorcast.operators.frames import union_all, with_expressions
+from floorcast.operators.keyed import broadcast_if_small
 
-Shortlist = Callable[[np.ndarray], np.ndarray]
-"""The rows of a shard that are worth measuring against a query vector."""
-
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A task holds about `shard_rows` indexed vectors and answers about `block_rows` queries."""
-
-    shard_rows: int = 16_384
-    block_rows: int = 8_192
+_CELL = ["width", "table_no", "prefix"]
+_CELL_SCHEMA = "width int, table_no int, prefix long"
+_QUERY = ["query_id", "width"]
+_HITS = "query_id long, width int, vec_id long, distance int, final boolean"
+_VALUES_PER_SLICE = 1 << 20
+_BROADCAST_VALUES = 1 << 23
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    return usable.selectExpr("bigint(vec_id) AS vec_id", "size(embedding) AS width", "embedding")
 
 
-def _matrix(vectors: pa.Table) -> np.ndarray:
+def _matrix(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
     return from_lists(vectors["embedding"])[0].astype(np.float64).reshape(vectors.num_rows, -1)
 
 
-class _Search:
-    """Queries and corpus, reduced to their usable vectors of the corpus's commonest length."""
-
-    def __init__(self, queries: DataFrame, corpus: DataFrame) -> None:
-        lengths = _usable(corpus).groupBy(F.size("embedding").alias("length")).count()
-        length, self.rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        self.queries = _usable(queries).where(f"size(embedding) = {length}")
-        self.corpus = _usable(corpus).where(f"size(embedding) = {length}")
-
-    def run(self, index: Callable[[np.ndarray], Shortlist], k: int, layout: Layout) -> DataFrame:
-        """Let every block of queries meet every shard, and merge the shards' `k` best."""
-        expose_package(self.corpus.sparkSession)
-        shards = max(1, -(-self.rows // layout.shard_rows))
-        blocks = max(1, -(-self.queries.count() // layout.block_rows))
-
-        def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-            found = []
-            if asked.num_rows and held.num_rows:
-                ids, vectors = held["vec_id"].to_numpy(), _matrix(held)
-                shortlist = index(vectors)
-                for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked)):
-                    rows = shortlist(query)
-                    rows = rows[ids[rows] != query_id]
-                    scores = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-                    order = np.lexsort((ids[rows], scores))
-                    best = order[np.sort(np.unique(ids[rows][order], return_index=True)[1])[:k]]
-                    columns = [np.full(len(best), query_id), ids[rows][best], scores[best]]
-                    found.append(pa.record_batch(columns, _FOUND))
-            return pa.Table.from_batches(found, _FOUND).combine_chunks()
-
-        def cells(vectors: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-            return vectors.selectExpr(
-                "*",
-                f"pmod(xxhash64(vec_id), {count}) AS {own}",
-                f"explode(sequence(0L, {others - 1})) AS {other}",
-            )
-
-        asked = cells(self.queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-        held = cells(self.corpus, "shard", shards, "block", blocks).groupBy("shard", "block")
-        found = asked.cogroup(held).applyInArrow(search, "query_id long, vec_id long, score double")
-        rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-        ranked = found.selectExpr("query_id", rank, "vec_id", "score")
-        return ranked.where(f"rank <= {k}").distinct()
+def _by_width(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for width in pc.unique(batch["width"]).to_pylist():
+            yield width, batch.filter(pc.equal(batch["width"], width))
+
+
+def _codes(column: pa.Array | pa.ChunkedArray, bits: int) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return bytes_of(whole)[0].copy().view(np.uint64).reshape(-1, bits // 64)
+
+
+def _encoded(vectors: DataFrame, learned: Mapping[int, Quantiser], bits: int) -> DataFrame:
+    """Each vector's `code` and `content` hash. A width that no sample had gets random axes."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        slices = (sized_slices(batch, batch["width"], _VALUES_PER_SLICE) for batch in batches)
+        for width, own in _by_width(chain.from_iterable(slices)):
+            codes = (learned.get(width) or Quantiser.unlearned(width, bits)).encode(_matrix(own))
+            code = to_binaries(codes.ravel(), np.arange(len(own) + 1) * codes.shape[1])
+            yield {name: own[name] for name in ("vec_id", "width", "content")} | {"code": code}
+
+    hashed = with_expressions(vectors, content="xxhash64(embedding)")
+    return map_batches(hashed, encode, "vec_id long, width int, content long, code binary")
+
+
+def _postings(layout: Substrings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each code once per table, packed into one row for each cell and batch."""
+    for width, own in _by_width(batches):
+        ids, codes = own["vec_id"].to_numpy(), _codes(own["code"], layout.bits)
+        for table in range(layout.tables):
+            prefixes = layout.prefixes(codes, table)
+            order = np.argsort(prefixes, kind="stable")
+            runs = run_offsets(prefixes[order])
+            yield {
+                "width": np.full(len(runs) - 1, width),
+                "table_no": np.full(len(runs) - 1, table),
+                "prefix": prefixes[order[runs[:-1]]],
+                "vec_ids": to_lists(ids[order], runs),
+                "codes": to_binaries(codes[order].ravel(), runs * codes.shape[1]),
+            }
+
+
+def _probes(layout: Substrings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each query once for every cell that its steps up to `reach` can look into."""
+    for batch in batches:
+        codes, reach = _codes(batch["code"], layout.bits), batch["reach"].to_numpy()
+        for table in range(layout.tables):
+            for asking, prefixes in layout.cells_within(codes, table, reach):
+                columns = dict(zip(batch.schema.names, batch.take(asking).columns))
+                yield columns | {"table_no": np.full(len(asking), table), "prefix": prefixes}
+
+
+def _search_cell(layout: Substrings, scouted: int, asked: pa.Table, held: pa.Table) -> pa.Table:
+    """All codes within the radius of a query that has reached it; else the `scouted` nearest."""
+    if not asked.num_rows or not held.num_rows:
+        return pa.table({})
+    table, prefix = (held[name][0].as_py() for name in ("table_no", "prefix"))
+    cell = Cell(layout, table, prefix, _codes(held["codes"], layout.bits))
+    reach, radius = asked["reach"].to_numpy(), asked["radius"].to_numpy()
+    most = np.where(reach == radius, len(cell), scouted)
+    asking, members, distances = cell.probe(_codes(asked["code"], layout.bits), reach, radius, most)
+    found = {
+        "vec_id": from_lists(held["vec_ids"])[0][members],
+        "distance": distances.astype(np.int32),
+        "final": (reach == radius)[asking],
+    }
+    return pa.table({name: asked[name].take(asking) for name in _QUERY} | found)
+
+
+class _Index:
+    """Hash tables of code substrings, cut by their leading bits into cells of bounded size."""
+
+    def __init__(self, codes: DataFrame, bits: int, cell_bits: int) -> None:
+        codes = materialize(codes)
+        self.layout = Substrings.suiting(codes.count(), bits, cell_bits)
+        schema = f"{_CELL_SCHEMA}, vec_ids array<long>, codes binary"
+        postings = map_batches(codes, partial(_postings, self.layout), schema)
+        needed = aggregates(salts=f"ceil(sum(size(vec_ids)) / {2 << cell_bits})")
+        self._cells = broadcast_if_small(materialize(postings.groupBy(*_CELL).agg(*needed)))
+        salted = postings.join(self._cells, _CELL)
+        self._postings = with_expressions(salted, salt="pmod(xxhash64(vec_ids[0]), salts)")
+
+    def search(self, queries: DataFrame, scouted: int) -> DataFrame:
+        """Send each query to the cells that it needs, and to every share of a crowded one."""
+        schema = f"{_CELL_SCHEMA}, query_id long, code binary, reach int, radius int"
+        probes = map_batches(queries, partial(_probes, self.layout), schema)
+        every_salt = "explode(sequence(0L, salts - 1))"
+        repeated = with_expressions(probes.join(self._cells, _CELL), salt=every_salt)
+        # Codes are few bytes for much work, so adaptive execution must not merge these tasks.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asked, held = (
+            side.toDF(*side.columns).repartition(tasks, *_CELL, "salt").groupBy(*_CELL, "salt")
+            for side in (repeated, self._postings)
+        )
+        search = partial(_search_cell, self.layout, scouted)
+        return asked.cogroup(held).applyInArrow(lambda left, right: search(left, right), _HITS)
+
+
+def _candidates(index: _Index, asked: DataFrame, least: int, margin: float) -> DataFrame:
+    """For each query, every code within a radius a little beyond that of its `least` nearest.
+
+    Each pass looks twice as far as the last, and so tightens the bound on a query's radius. The
+    pass that can reach as far as this bound is the query's final one.
+    """
+    bits = index.layout.bits
+    noise = f"sqrt((distance + 1) * (1 - distance / {bits}))"
+    widened = f"int(ceil(distance + {literal(float(margin))} * {noise})) AS bound"
+    place = "row_number() OVER (PARTITION BY query_id, width ORDER BY distance)"
+    waiting, found = with_expressions(asked, radius=str(bits)), []
+    for doublings in count(1):
+        horizon = (index.layout.tables << doublings) - 1
+        reaching = with_expressions(waiting, reach=f"least(radius, {horizon})")
+        hits = materialize(index.search(reaching, least))
+        found.append(hits.where("final").select(*_QUERY, "vec_id"))
+        ranked = with_expressions(hits.where("NOT final"), place=place)
+        bounds = ranked.where(f"place = {least}").selectExpr(*_QUERY, widened)
+        unfinished = waiting.where(f"radius > {horizon}").join(bounds, _QUERY, "left")
+        tightened = unfinished.selectExpr(*_QUERY, "code", "least(radius, bound) AS radius")
+        waiting = materialize(tightened)
+        if waiting.isEmpty():
+            return union_all(found)
+
+
+def _nearest(scored: DataFrame, k: int) -> DataFrame:
+    pairs = scored.groupBy("query_id", "vec_id").agg(*aggregates(score="min(score)"))
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+    return pairs.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def nearest_neighbours(
@@ -88,38 +173,83 @@ def nearest_neighbours(
     corpus: DataFrame,
     k: int = 10,
     bits: int = 256,
-    shortlist: int = 512,
+    margin: float = 2.0,
     sample_rows: int = 4096,
-    layout: Layout = Layout(),
+    cell_bits: int = 16,
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and the distance `score`.
 
     Both frames have `vec_id` and `embedding`. The codes are learned from at most `sample_rows`
-    vectors, chosen by hash, but every vector is indexed. In each shard, the Hamming radius grows
-    until it holds `shortlist` codes; all codes within it are then ranked by their true distance.
-    Shards are dealt by id, so copies of one vector never pile up in a task.
-
-    A query does not find its own id, ties go to the smaller id, and a repeated row counts once.
-    Rows take no part if their id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the corpus's commonest. Other columns are ignored,
-    and without queries or corpus there are no rows.
-    """
-    search = _Search(queries, corpus)
-    sample = search.corpus.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-    quantiser = Quantiser.fit(np.unique(_matrix(sample), axis=0), bits) if search.rows else None
+    vectors, chosen by hash, but every vector is indexed. Only codes are shuffled to the index, of
+    which a task holds about 2^`cell_bits`, and a query visits only the cells that it probes.
+
+    A query's radius is the Hamming distance of its `k`-th nearest code, plus `margin` standard
+    deviations of the noise in that distance. All codes within it are ranked by their true distance.
+    The radius, and so the work, is small where vectors cluster; among uniform ones it is not.
 
-    def index(vectors: np.ndarray) -> Shortlist:
-        tables = MultiIndex(quantiser.encode(vectors))
-        return lambda query: tables.nearest(quantiser.encode(query[None])[0], max(shortlist, k + 1))
+    A query meets the vectors of its own length, but not its own id. Ties go to the smaller id, so
+    of many equal vectors only the first `k` + 1 can be found, and only these are entered. A
+    repeated row counts once. Rows take no part if their id or vector is null, or if the vector is
+    zero or has a null or non-finite component. Other columns are ignored; no rows give no rows.
+    """
+    queries, corpus = _usable(queries), _usable(corpus)
+    sample = corpus.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    learned = {
+        width: Quantiser.fit(np.unique(_matrix(own), axis=0), bits)
+        for width, own in _by_width(sample.combine_chunks().to_batches())
+    }
+    among_equals = "dense_rank() OVER (PARTITION BY content, code ORDER BY vec_id)"
+    codes = with_expressions(_encoded(corpus, learned, bits), place=among_equals)
+    index = _Index(codes.where(f"place <= {k + 1}").distinct(), bits, cell_bits)
 
-    return search.run(index, k, layout)
+    asked = _encoded(queries, learned, bits).selectExpr("vec_id AS query_id", "width", "code")
+    asked = materialize(asked.distinct())
+    pairs = _candidates(index, asked, k + 1, margin)
+    [widest] = asked.selectExpr("coalesce(max(width), 1)").first()
+    origins = broadcast_if_small(queries.toDF(*_QUERY, "origin"), _BROADCAST_VALUES // widest)
+    both = pairs.where("query_id != vec_id").join(corpus, ["vec_id", "width"]).join(origins, _QUERY)
+    offsets = "zip_with(embedding, origin, (x, y) -> double(x) - y)"
+    distance = f"sqrt(aggregate({offsets}, 0D, (sum, offset) -> sum + offset * offset))"
+    return _nearest(with_expressions(both, score=distance), k)
 
 
 def exact_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int = 10, layout: Layout = Layout()
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int = 10,
+    shard_rows: int = 16_384,
+    block_rows: int = 8_192,
 ) -> DataFrame:
-    """The result that `nearest_neighbours` approximates, by measuring every vector."""
-    return _Search(queries, corpus).run(lambda held: lambda _: np.arange(len(held)), k, layout)
+    """What `nearest_neighbours` approximates, to measure its recall on a sample of the queries.
+
+    Every block of about `block_rows` queries meets every shard of about `shard_rows` vectors.
+    """
+    expose_package(corpus.sparkSession)
+    queries, corpus = _usable(queries), _usable(corpus)
+    shards, blocks = corpus.count() // shard_rows + 1, queries.count() // block_rows + 1
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not asked.num_rows or not held.num_rows:
+            return pa.table({})
+        ids, vectors, found = held["vec_id"].to_numpy(), _matrix(held), []
+        for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked)):
+            scores = np.sqrt(np.square(vectors - query).sum(axis=1))
+            order = np.lexsort((ids, scores))
+            order = order[ids[order] != query_id]
+            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+            own = {"query_id": np.full(len(best), query_id)}
+            found.append(pa.table(own | {"vec_id": ids[best], "score": scores[best]}))
+        return pa.concat_tables(found).combine_chunks()
+
+    def cells(vectors: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
+        placed = {own: f"pmod(xxhash64(vec_id), {parts})"}
+        repeated = {other: f"explode(sequence(0L, {others - 1}))"}
+        return with_expressions(vectors, **placed, **repeated).groupBy("width", "shard", "block")
+
+    asked = cells(queries, "block", blocks, "shard", shards)
+    held = cells(corpus, "shard", shards, "block", blocks)
+    schema = "query_id long, vec_id long, score double"
+    return _nearest(asked.cogroup(held).applyInArrow(search, schema), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -3,25 +3,43 @@ import math
 import numpy as np
 import pytest
 
-from floorcast.llm.hamming import MultiIndex, Quantiser
-from floorcast.llm.neighbours import Layout, exact_neighbours, nearest_neighbours, recall
+from floorcast.llm.hamming import Cell, Quantiser, Substrings
+from floorcast.llm.neighbours import exact_neighbours, nearest_neighbours, recall
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows, rows
 
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize("least", [1, 7, 150, 5000])
-def test_probing_finds_every_code_within_the_radius(least):
+def plain_neighbours(vectors: np.ndarray) -> list[tuple]:
+    expected = []
+    for query in range(0, len(vectors), 100):
+        distances = np.linalg.norm(vectors - vectors[query], axis=1)
+        nearest = [n for n in np.argsort(distances, kind="stable")[:11].tolist() if n != query]
+        expected += [(query, rank, n, distances[n]) for rank, n in enumerate(nearest[:10], 1)]
+    return expected
+
+
+@pytest.mark.parametrize("radius", [0, 5, 25, 60, 128])
+def test_probing_finds_every_code_within_the_radius_exactly_once(radius):
     chance = np.random.default_rng(1)
     bits = (chance.random((8, 128)) < 0.5).repeat(50, axis=0) ^ (chance.random((400, 128)) < 0.1)
-    codes = np.packbits(bits, axis=1).view(np.uint64)
-    index = MultiIndex(codes)
-    for query in range(0, 400, 57):
-        distances = (bits != bits[query]).sum(axis=1)
-        radius = np.sort(distances)[:least][-1]
-        within = np.flatnonzero(distances <= radius)
-        assert np.array_equal(index.nearest(codes[query], least), within)
+    codes, layout = np.packbits(bits, axis=1).view(np.uint64), Substrings.suiting(400, 128, 5)
+    queries, found, visits = np.arange(0, 400, 57), [], 0
+    limit, unlimited = np.full(len(queries), radius), np.full(len(queries), 400)
+    for number in range(layout.tables):
+        ((asking, prefixes),) = layout.cells_within(codes[queries], number, limit)
+        visits += len(asking)
+        for prefix in set(prefixes):
+            members = np.flatnonzero(layout.prefixes(codes, number) == prefix)
+            visitors = queries[asking[prefixes == prefix]]
+            cell = Cell(layout, number, prefix, codes[members])
+            who, whom, distances = cell.probe(codes[visitors], limit[0], limit, unlimited)
+            found += zip(visitors[who], members[whom], distances)
+    distances = (bits[:, None] != bits).sum(axis=2)
+    pairs = [(query, other, distances[query, other]) for query in queries for other in range(400)]
+    assert sorted(found) == [pair for pair in pairs if pair[2] <= radius]
+    assert radius >= layout.tables or visits == len(queries) * (radius + 1)
 
 
 def test_learning_turns_the_sample_towards_the_corners():
@@ -34,32 +52,39 @@ def test_learning_turns_the_sample_towards_the_corners():
     assert spread(20) > 1.1 * spread(0)
 
 
-def test_recall_against_brute_force_over_several_shards_and_blocks(spark):
+def test_recall_among_uniform_vectors_of_which_a_third_are_copies(spark):
     vectors = np.random.default_rng(3).standard_normal((6000, 48))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[::3] = vectors[0]
-    corpus = table(spark, enumerate(vectors.tolist()), SCHEMA)
-    queries, layout = corpus.where("vec_id % 100 = 0"), Layout(shard_rows=3000, block_rows=40)
-
-    expected = []
-    for query in range(0, 6000, 100):
-        distances = np.linalg.norm(vectors - vectors[query], axis=1)
-        nearest = [n for n in np.argsort(distances, kind="stable")[:11].tolist() if n != query]
-        expected += [(query, rank, n, distances[n]) for rank, n in enumerate(nearest[:10], 1)]
-    exact = exact_neighbours(queries, corpus, layout=layout)
-    found = nearest_neighbours(queries, corpus, shortlist=150, layout=layout)
+    corpus, expected = table(spark, enumerate(vectors.tolist()), SCHEMA), plain_neighbours(vectors)
+    queries = corpus.where("vec_id % 100 = 0")
+    exact = exact_neighbours(queries, corpus, shard_rows=3000, block_rows=40)
+    found = nearest_neighbours(queries, corpus)
     assert_same_rows(rows(exact), expected)
     assert recall(found, exact) >= 0.9
     assert rows(found.where("query_id = 300")) == [row for row in expected if row[0] == 300]
 
 
-def test_odd_rows_and_clashing_columns(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
+def test_recall_among_clusters_with_many_cells_and_a_crowded_one(spark):
+    chance = np.random.default_rng(4)
+    vectors = chance.standard_normal((400, 32))[chance.integers(400, size=24_000)]
+    vectors[1::3] = vectors[1]
+    vectors += 0.25 * chance.standard_normal(vectors.shape)
+    corpus = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = nearest_neighbours(corpus.where("vec_id % 100 = 0"), corpus, cell_bits=11)
+    expected = {(query, other) for query, _, other, _ in plain_neighbours(vectors)}
+    assert len(expected.intersection(rows(found, "query_id", "vec_id"))) >= 0.9 * len(expected)
+
+
+def test_every_length_is_searched_by_itself_amid_odd_rows_and_clashing_columns(spark):
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     vectors = [(0, [1.0, 0.0]), (2, [4.0, 4.0]), (1, [4.0, -4.0]), (1, [4.0, -4.0])]
     vectors += [(None, [1.0, 0.0]), *enumerate(unusable, start=10)]
-    corpus = with_clashes(table(spark, vectors, SCHEMA), "score", "shard", "rank")
-    found = nearest_neighbours(corpus.where("vec_id = 0 OR vec_id >= 10"), corpus)
-    assert rows(found) == [(0, 1, 1, 5.0), (0, 2, 2, 5.0)]
+    vectors += [(3, [1.0, 2.0, 2.0]), (20, [2.0, 4.0, 4.0])]
+    vectors += [(4, [-1.0]), (21, [6.0]), (22, [1.0] * 9)]
+    corpus = with_clashes(table(spark, vectors, SCHEMA), "score", "width", "rank", "code")
+    found = nearest_neighbours(corpus.where("vec_id = 0 OR vec_id >= 10"), corpus, sample_rows=2)
+    assert rows(found) == [(0, 1, 1, 5.0), (0, 2, 2, 5.0), (20, 1, 3, 3.0), (21, 1, 4, 7.0)]
 
 
 @pytest.mark.parametrize("vectors", [[], [(0, [1.0])]])
