@@ -41,6 +41,19 @@ def _towards_stars(links: DataFrame) -> DataFrame:
     return _with_least(materialize(large.distinct())).selectExpr(moved, "least AS root").distinct()
 
 
+def _downwards(links: DataFrame) -> DataFrame:
+    ends = ", ".join(links.columns)
+    return links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
+
+
+def smallest_reachable_in_sql(links: DataFrame) -> DataFrame:
+    """`smallest_reachable` by rewiring alone. It needs no Python worker, but more rounds."""
+    links = _downwards(links).where("node != root").distinct()
+    while not _are_stars(links := materialize(links)):
+        links = _towards_stars(links)
+    return links
+
+
 def smallest_reachable(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """`node` and `root`, the smallest id in its component, for every node that is not that root.
 
@@ -48,8 +61,7 @@ def smallest_reachable(links: DataFrame, block_links: int = BLOCK_LINKS) -> Data
     tasks, and then rewires all links towards small ids, until every component is a star. Chains
     take a logarithmic number of rounds, and no task sees more than a block of a component.
     """
-    ends = ", ".join(links.columns)
-    links = links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
+    links = _downwards(links)
     while True:
         links = materialize(links)
         blocks = max(1, -(-links.count() // block_links))

@@ -13,24 +13,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from floorcast.functions.sql import aggregates, literal, one_of
+from floorcast.functions.sql import aggregates, literal, named, one_of
+from floorcast.llm.components import smallest_reachable_in_sql
 from floorcast.llm.identifiers import as_spans, identifiers, may_identify
-from floorcast.llm.spans import matches, rewritten
+from floorcast.llm.spans import let, matches, rewritten
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import evaluate_once, with_expressions
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTERS}]+"
 
+# A text's sketch is the smallest hashes of its five-word shingles. Texts are compared if they share
+# one of the first few, and count as one witness if they share half of their sketches. At a
+# similarity of 0.75 or more they nearly always do both.
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 32
+_SKETCH_KEYS = 6
+
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and how much a term may reveal of it.
 
     A term is sanitised from `max_disclosure` on, provided that it meets the entity in at least
-    `min_support` different texts. It is generalised to its first `stem_length` characters if that
-    stem is common enough to stay below the same limit, and is removed otherwise. Besides the
-    identifiers that are found by pattern, the single words in `protected_terms` are entities too.
+    `min_support` texts that are not near copies of each other. It is generalised to its first
+    `stem_length` characters if that stem is common enough to stay below the same limit, and is
+    removed otherwise. Besides the identifiers that are found by pattern, the single words in
+    `protected_terms` are entities too.
     """
 
     max_disclosure: float = 0.9
@@ -50,9 +59,13 @@ def _with_entities(rows: DataFrame, policy: Policy) -> DataFrame:
     return with_expressions(evaluate_once(rows, entities=entities), blanked=blanked)
 
 
+def _words(text: str) -> str:
+    """The terms of a text in lower case and in order, and perhaps the empty string."""
+    return f"split(lower({text}), {literal(f'[^{_TERM_CHARACTERS}]+')})"
+
+
 def _terms(text: str) -> str:
-    """The distinct terms of a text in lower case, and perhaps the empty string."""
-    return f"array_distinct(split(lower({text}), {literal(f'[^{_TERM_CHARACTERS}]+')}))"
+    return f"array_distinct({_words(text)})"
 
 
 def _term_counts(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -69,75 +82,119 @@ def _term_counts(rows: DataFrame, policy: Policy) -> DataFrame:
     return counts.join(stems.hint("rebalance"), "stem").drop("stem")
 
 
-def _sightings(rows: DataFrame, policy: Policy) -> DataFrame:
-    """One row per distinct text, entity in it that has enough support, and term in it.
-
-    Entities that occur in exactly the same texts share one `entity` key. A repeated list of
-    thousands of addresses therefore costs no more than one address.
-    """
+def _mentioning_texts(rows: DataFrame) -> DataFrame:
+    """Each different text with an entity: its `content` hash, `copies`, `names` and `blanked`."""
     mentioning = rows.where("size(entities) > 0").selectExpr(
         "xxhash64(text) AS content",
         "array_distinct(transform(entities, span -> xxhash64(span.kind, span.value))) AS names",
-        f"transform({_terms('blanked')}, word -> xxhash64(word)) AS terms",
+        "blanked",
     )
-    alike = aggregates(copies="count(*)", names="first(names)", terms="first(terms)")
-    texts = materialize(mentioning.groupBy("content").agg(*alike))
-    mentions = texts.selectExpr("content", "copies", "explode(names) AS name")
-    counted = aggregates(n_entity="sum(copies)", support="count(*)", entity="bit_xor(content)")
-    entities = mentions.groupBy("name").agg(*counted).where(f"support >= {policy.min_support}")
-    held = mentions.join(entities.hint("rebalance"), "name").select("content", "entity", "n_entity")
-    return (
-        held.distinct()
-        .join(texts, "content")
-        .selectExpr("content", "copies", "entity", "n_entity", "explode(terms) AS term")
+    alike = aggregates(copies="count(*)", names="first(names)", blanked="first(blanked)")
+    return materialize(mentioning.groupBy("content").agg(*alike))
+
+
+def _witnesses(texts: DataFrame) -> DataFrame:
+    """Each `content` with a `witness` key that it shares with its near copies, and its `size`."""
+    starts = f"sequence(1, greatest(size(words_) - {_SHINGLE_WORDS - 1}, 1))"
+    shingles = f"transform({starts}, at_ -> xxhash64(slice(words_, at_, {_SHINGLE_WORDS})))"
+    smallest = f"slice(sort_array(array_distinct({shingles})), 1, {_SKETCH_SIZE})"
+    sketch = let(smallest, words_=f"array_remove({_words('blanked')}, '')")
+    sketched = materialize(texts.selectExpr("content", *named(size="length(blanked)", own=sketch)))
+    keyed = with_expressions(sketched, key=f"explode(slice(own, 1, {_SKETCH_KEYS}))")
+    earliest = aggregates(first="min(content)", other="min_by(own, content)")
+    firsts = keyed.groupBy("key").agg(*earliest)
+    alike = "content != first AND 2 * size(array_intersect(own, other)) >= size(own)"
+    links = keyed.join(firsts.hint("rebalance"), "key").where(alike).select("content", "first")
+    roots = smallest_reachable_in_sql(links).withColumnRenamed("node", "content")
+    witness = "coalesce(root, content) AS witness"
+    return sketched.join(roots, "content", "left").selectExpr("content", "size", witness)
+
+
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row per text and `entity` in it that has enough witnesses, of which one is `bulkiest`.
+
+    Entities that occur in exactly the same texts share one key. A repeated list of thousands of
+    addresses therefore costs no more than one address.
+    """
+    each = texts.selectExpr("content", "copies", "explode(names) AS name")
+    counted = aggregates(n_entity="sum(copies)", texts="count(*)", entity="bit_xor(content)")
+    entities = each.groupBy("name").agg(*counted).where(f"texts >= {policy.min_support}")
+    merged = each.join(entities.hint("rebalance"), "name").drop("name", "texts")
+    held = materialize(merged.distinct())
+    witnesses = _witnesses(texts.join(held, "content", "left_semi"))
+    witnessed = materialize(held.join(witnesses, "content"))
+    summary = aggregates(
+        support="count(DISTINCT witness)", bulkiest="max_by(witness, struct(size, witness))"
     )
+    supported = witnessed.groupBy("entity").agg(*summary).where(f"support >= {policy.min_support}")
+    return materialize(witnessed.join(supported.drop("support").hint("rebalance"), "entity"))
+
+
+def _sightings(mentions: DataFrame, terms: DataFrame, possible: str, policy: Policy) -> DataFrame:
+    """One row per text, and pair of entity and term in it that is `possible` and may have support.
+
+    A pair with two witnesses occurs outside the entity's bulkiest one. So pairs are formed only
+    there, and merely looked up in the bulkiest, which may be a directory of all entities and terms.
+    """
+    spared = "witness = bulkiest" if policy.min_support > 1 else "false"
+    formed = materialize(mentions.where(f"NOT {spared}").join(terms, "content").where(possible))
+    asked = formed.select("entity", "term").distinct().join(mentions.where(spared), "entity")
+    return materialize(formed.unionByName(asked.join(terms, ["content", "term"])))
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For each `content` (a text's hash), the hashes of its terms that reveal an entity in it.
+    """For each `content` (a text's hash), as `hits` the terms that reveal an entity in it.
 
-    `verdicts` maps each such term to whether its stem may stay. All counts cover the whole corpus.
+    A hit has a `start`, a `stop`, and the `value` to put there. All counts cover the whole corpus.
     """
     total = float(documents.count())
-    rows = _with_entities(documents.select("text"), policy)
-    sightings = materialize(_sightings(rows, policy))
 
     def reveals(together: str, alone: str) -> str:
         bits = f"{literal(float(policy.max_disclosure))} * log({literal(total)} / n_entity)"
         gained = f"log({together} * {literal(total)} / {alone} / n_entity)"
         return f"({gained} > 1e-9 AND {gained} >= {bits} - 1e-9)"
 
-    stem_reveals = reveals("least(n_entity, n_stem)", "n_stem")
-    pairs = sightings.groupBy("entity", "n_entity", "term")
+    rows = _with_entities(documents.select("text"), policy)
+    texts = _mentioning_texts(rows)
+    mentions = _mentions(texts, policy)
+    terms = materialize(
+        texts.join(mentions, "content", "left_semi")
+        .selectExpr("content", f"explode({_terms('blanked')}) AS word")
+        .selectExpr("content", "xxhash64(word) AS term")
+        .join(_term_counts(rows, policy).hint("rebalance"), "term")
+    )
+    sightings = _sightings(mentions, terms, reveals("least(n_entity, n_term)", "n_term"), policy)
+    vague = f"NOT {reveals('least(n_entity, n_stem)', 'n_stem')} AS vague"
     revealing = (
-        pairs.agg(*aggregates(n_both="sum(copies)", support="count(*)"))
-        .where(f"support >= {policy.min_support}")
-        .join(_term_counts(rows, policy), "term")
-        .where(reveals("n_both", "n_term"))
-        .selectExpr("entity", "term", f"NOT {stem_reveals} AS vague")
+        sightings.groupBy("entity", "n_entity", "term", "n_term", "n_stem")
+        .agg(*aggregates(n_both="sum(copies)", support="count(DISTINCT witness)"))
+        .where(f"support >= {policy.min_support} AND {reveals('n_both', 'n_term')}")
+        .selectExpr("entity", "term", vague)
+    )
+    by_text = sightings.join(materialize(revealing), ["entity", "term"]).groupBy("content", "term")
+    verdicts = materialize(by_text.agg(*aggregates(vague="every(vague)")))
+
+    located = texts.join(verdicts, "content", "left_semi").selectExpr(
+        "content", f"inline_outer({matches('blanked', _TERM)})"
     )
-    return (
-        sightings.join(materialize(revealing), ["entity", "term"])
-        .groupBy("content", "term")
-        .agg(*aggregates(vague="every(vague)"))
+    replacement = f"if(vague, concat(left(value, {policy.stem_length}), '*'), '[REMOVED]')"
+    return materialize(
+        with_expressions(located, term="xxhash64(lower(value))")
+        .join(verdicts, ["content", "term"])
         .groupBy("content")
-        .agg(*aggregates(verdicts="map_from_entries(collect_list(struct(term, vague)))"))
+        .agg(*aggregates(hits=f"collect_list(struct(start, stop, {replacement} AS value))"))
     )
 
 
-def _sanitised(rows: DataFrame, verdicts: DataFrame, policy: Policy) -> DataFrame:
+def _sanitised(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """The rows with their `text` rewritten, and the `spans` that this changed."""
     keyed = with_expressions(rows, content="xxhash64(text)")
-    located = _with_entities(keyed.join(verdicts.hint("rebalance"), "content", "left"), policy)
-    hits = matches("blanked", _TERM, "map_contains_key(verdicts, xxhash64(lower(value)))")
-    with_terms = f"sort_array(concat(entities, {as_spans(hits, 'term')}))"
-    spans = f"if(verdicts IS NULL, entities, {with_terms})"
-    stem = f"left(span.value, {policy.stem_length})"
-    replacement = f"""CASE
+    located = _with_entities(keyed.join(revealing, "content", "left"), policy)
+    spans = f"if(hits IS NULL, entities, sort_array(concat(entities, {as_spans('hits', 'term')})))"
+    replacement = """CASE
         WHEN span.start < reached THEN ''
-        WHEN span.kind != 'term' THEN concat('[', upper(span.kind), ']')
-        WHEN verdicts[xxhash64(lower(span.value))] THEN concat({stem}, '*')
-        ELSE '[REMOVED]' END"""
+        WHEN span.kind = 'term' THEN span.value
+        ELSE concat('[', upper(span.kind), ']') END"""
     return with_expressions(
         evaluate_once(located, spans=spans),
         text=rewritten("text", "spans", replacement),
@@ -155,8 +212,9 @@ def sanitise(
     without an entity is never changed. If `spans` names a column, it receives the `kind`, `start`
     and `stop` of all changes, in code points of the original text, replacing any column so named.
 
-    A null text stays null and has no spans. Every row is kept, with all its other columns; repeated
-    rows add to frequencies but not to support. No rows give no rows.
+    A null text stays null and has no spans. Every row is kept, with all its other columns; exact
+    and near copies add to frequencies but not to support. A long text is rewritten whole, in memory
+    of some tens of times its size. No rows give no rows.
     """
     documents = documents.drop(spans) if spans else documents
     # Other columns travel under numbers, so that their names cannot clash with working columns.

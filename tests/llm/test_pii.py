@@ -5,8 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from floorcast.llm import pii, queries, tasks
 from floorcast.llm.pii import Policy, sanitise
-from tests.llm.corpora import corpus, table, with_clashes
+from tests.llm.corpora import corpus, edited, table, with_clashes
 from tests.support import rows
 
 
@@ -121,7 +122,30 @@ def test_disclosure_equals_pointwise_mutual_information_counted_by_hand(spark):
         assert {text[start:stop] for _, start, stop in spans} == expected | terms & protected
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_near_copies_are_one_witness_and_a_term_from_two_is_masked(spark, tmp_path):
+    chance = random.Random(3)
+    words = [f"rare{n}" for n in range(20_000)]
+    copies = [f"Marlowe ann@example.com {' '.join(edited(chance, words, 200))}" for _ in range(3)]
+    texts = [*copies, "ask ann@example.com for Marlowe", *(f"ask for item {n}" for n in range(50))]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.personal_data(spark, str(tmp_path)), "doc_id", "spans") == list(
+        enumerate([*["term:0:7,email:8:23"] * 3, "email:4:19,term:24:31", *[""] * 50])
+    )
+
+
+def test_a_directory_is_not_crossed_with_itself(spark, monkeypatch):
+    entries = [f"person{n} u{n}@example.com" for n in range(2000)]
+    texts = ["\n".join(entries), *(f"greetings to {entry}" for entry in entries)]
+    find, seen = pii._sightings, []
+    monkeypatch.setattr(pii, "_sightings", lambda *given: seen.append(find(*given)) or seen[0])
+    masked = [text for text, _ in sanitised(spark, texts)]
+    assert masked[0].split("\n") == ["[REMOVED] [EMAIL]"] * 2000
+    assert set(masked[1:]) == {"greetings to [REMOVED] [EMAIL]"}
+    assert seen[0].count() == 2 * len(entries)
+
+
+def test_odd_rows_and_clashing_columns_without_python_workers(spark, monkeypatch):
+    monkeypatch.delattr(tasks, "expose_package")
     documents = [(1, None), (2, ""), (None, "a@b.c"), (None, "a@b.c")]
     frame = with_clashes(table(spark, documents), "spans", "content", "document", "verdicts")
     result = sanitise(frame)
