@@ -49,8 +49,8 @@ class ChainField:
         features: np.ndarray,
         labels: np.ndarray,
         offsets: np.ndarray,
-        weight_penalty: float = 1e-5,
-        transition_penalty: float = 2e-3,
+        weight_penalty: float = 3e-5,
+        transition_penalty: float = 1e-3,
         steps: int = 80,
     ) -> ChainField:
         """Maximise the likelihood of the known labels of ragged sequences, summing over the rest.

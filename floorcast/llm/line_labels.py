@@ -1,8 +1,13 @@
-"""Quality rules, with a sequence model that tells content lines from boilerplate."""
+"""Quality rules, with a sequence model that tells content lines from boilerplate.
+
+The model is given no list of phrases. The corpus shows which lines recur across unrelated
+documents; the model does not see that, and has to learn from it how boilerplate is worded.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,8 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from floorcast.functions.sql import aggregates
 from floorcast.llm import text_statistics
-from floorcast.llm.arrays import from_lists, offsets_of, owners_of, row_sums, run_offsets, to_lists
+from floorcast.llm.arrays import (
+    combine,
+    from_lists,
+    offsets_of,
+    owners_of,
+    row_sums,
+    run_offsets,
+    to_lists,
+)
 from floorcast.llm.crf import UNLABELLED, ChainField
 from floorcast.llm.documents import lot
 from floorcast.llm.tasks import Columns, map_batches, text_slices, with_text_columns
@@ -22,28 +36,22 @@ CONTENT, BOILERPLATE = 0, 1
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Phrases of legal notices and site navigation.
-_NOTICE = (
-    "all rights reserved|copyright|©|licensed under|released under|privacy policy|terms of"
-    "|cookie|javascript|sign in|log in|subscribe|click here|read more"
-)
 _LINES_PER_SEQUENCE = 32
+_PAIR_SLOTS = 1 << 18
+# Shorter lines recur by chance, and a longer one is a paragraph, whose wording is not learned.
+_PHRASE_WORDS = range(3, 65)
+_MIN_HOLDERS = 5
 _JUDGED = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, kept boolean, content_share double, content string"
 )
 
 
-def line_features(lines: pa.Array, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """What the model sees of each line. `offsets` divides the lines among their texts."""
-    words = Words.of(lines)
+def line_shapes(lines: pa.Array, words: Words, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """What each line looks like. `offsets` divides the lines among their texts."""
     characters = text_statistics.character_counts(words)
     marks = characters["symbol"] + characters["exclamation"]
-
-    def matches(pattern: str) -> np.ndarray:
-        found = pc.match_substring_regex(lines, pattern, ignore_case=True)
-        return found.to_numpy(zero_copy_only=False)
-
+    sentence = pc.match_substring_regex(lines, r"[.?。][\"”')]?\s*$")
     return {
         "bias": np.ones(len(lines)),
         "length": np.minimum(np.log1p(words.counts) / np.log(50), 1),
@@ -51,52 +59,130 @@ def line_features(lines: pa.Array, offsets: np.ndarray) -> dict[str, np.ndarray]
         "upper": share(characters["upper"], characters["word_chars"]),
         "digits": share(characters["digit"], characters["word_chars"]),
         "monotony": 1 - share(text_statistics.distinct_words(words), words.counts),
-        "sentence": matches(r"[.?。][\"”')]?\s*$"),
-        "notice": matches(_NOTICE) & (words.counts <= 20),
+        "sentence": sentence.to_numpy(zero_copy_only=False),
         "repeated": text_statistics.repeated_lines(lines, offsets),
         "at_edge": np.isin(np.arange(len(lines)), np.append(offsets, offsets - 1)),
     }
 
 
-def seed_labels(features: dict[str, np.ndarray]) -> np.ndarray:
-    """Labels for the lines that leave no doubt. The model learns the rest from their neighbours."""
-    long = features["length"] > 0.55
-    junk = (features["marks"] > 0.8) | (features["upper"] > 0.6) | (features["monotony"] > 0.8)
-    prose = features["sentence"] & (features["marks"] < 0.2) & ~features["repeated"]
-    doubtless = [features["notice"] | long & junk, long & prose]
-    return np.select(doubtless, [BOILERPLATE, CONTENT], UNLABELLED)
+def _is_phrase(words: Words) -> np.ndarray:
+    return (words.counts >= _PHRASE_WORDS.start) & (words.counts < _PHRASE_WORDS.stop)
+
+
+@dataclass(frozen=True)
+class LineFeatures:
+    """A matrix with a row per line: its `shapes`, then a sparse part for its word `pairs`."""
+
+    shapes: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    # Makes NumPy leave `vector @ features` to this class.
+    __array_ufunc__ = None
+
+    @classmethod
+    def of(cls, shapes: dict[str, np.ndarray], words: Words) -> LineFeatures:
+        following = np.roll(words.hashes, -1)
+        following[words.offsets[1:] - 1] = 0
+        phrase = _is_phrase(words)
+        pairs = combine(words.hashes, following)[phrase[words.owners]] % np.uint64(_PAIR_SLOTS)
+        matrix = np.column_stack(list(shapes.values()))
+        return cls(matrix, pairs.astype(np.int32), words.counts * phrase)
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.shapes), self.shapes.shape[1] + _PAIR_SLOTS
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        of_shapes, of_pairs = np.split(weights, [-_PAIR_SLOTS])
+        owners = owners_of(offsets_of(self.pair_counts))
+        wording = np.bincount(owners, of_pairs.take(self.pairs), len(self.shapes))
+        return self.shapes @ of_shapes + share(wording, np.sqrt(self.pair_counts))
 
+    def __rmatmul__(self, by_line: np.ndarray) -> np.ndarray:
+        by_pair = np.repeat(share(by_line, np.sqrt(self.pair_counts)), self.pair_counts)
+        return np.append(by_line @ self.shapes, np.bincount(self.pairs, by_pair, _PAIR_SLOTS))
 
-def _matrix(features: dict[str, np.ndarray]) -> np.ndarray:
-    return np.column_stack(list(features.values()))
+
+def evident_labels(shapes: dict[str, np.ndarray]) -> np.ndarray:
+    """Labels for plain sentences and plain junk. The rest are learned from their neighbours."""
+    long = shapes["length"] > 0.55
+    junk = (shapes["marks"] > 0.8) | (shapes["upper"] > 0.6) | (shapes["monotony"] > 0.8)
+    prose = shapes["sentence"] & (shapes["marks"] < 0.2) & ~shapes["repeated"]
+    return np.select([long & junk, long & prose], [BOILERPLATE, CONTENT], UNLABELLED)
+
+
+def _line_hashes(words: Words) -> np.ndarray:
+    places = np.arange(len(words.starts)) - words.offsets[words.owners]
+    return row_sums(combine(words.hashes, places).view(np.int64), words.offsets)
+
+
+def recurring_lines(documents: DataFrame, hashes: np.ndarray, min_holders: float) -> np.ndarray:
+    """Those of some lines' hashes that occur in at least `min_holders` unrelated documents.
+
+    Documents are related if their least five-word shingle is the same. Most members of a group of
+    copies or near copies agree in it, so a line is passed over if most of its holders do.
+    """
+    wanted = pa.array(hashes)
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in text_slices(batches):
+            lines, offsets = text_statistics.lines_of(part["text"])
+            words, texts = Words.of(lines), owners_of(offsets)
+            starts, shingles = words.windows(text_statistics.REPEAT_WINDOW)
+            least = np.full(part.num_rows, np.iinfo(np.int64).max)
+            np.minimum.at(least, texts[words.owners[starts]], shingles.view(np.int64))
+            found = _line_hashes(words)
+            chosen = _is_phrase(words) & pc.is_in(found, wanted).to_numpy(zero_copy_only=False)
+            yield {"line": found[chosen], "kin": least[texts[chosen]]}
+
+    held = map_batches(documents.select("text"), holders, "line long, kin long")
+    recurs = aggregates(recurs=f"count(*) >= {min_holders} AND 2 * max(count) <= sum(count)")
+    by_line = held.groupBy("line", "kin").count().groupBy("line").agg(*recurs)
+    return by_line.where("recurs").toArrow()["line"].to_numpy()
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in text_slices(batches):
         lines, offsets = text_statistics.lines_of(part["text"])
-        features, owners = line_features(lines, offsets), owners_of(offsets)
-        piece = (np.arange(len(lines)) - offsets[owners]) // _LINES_PER_SEQUENCE
-        cuts = run_offsets(owners, piece)
+        words, owners = Words.of(lines), owners_of(offsets)
+        shapes = line_shapes(lines, words, offsets)
+        features = LineFeatures.of(shapes, words)
+        cuts = run_offsets(owners, (np.arange(len(lines)) - offsets[owners]) // _LINES_PER_SEQUENCE)
         yield {
-            "features": to_lists(_matrix(features).ravel(), cuts * len(features)),
-            "labels": to_lists(seed_labels(features), cuts),
+            "shapes": to_lists(features.shapes.ravel(), cuts * len(shapes)),
+            "pairs": to_lists(features.pairs, offsets_of(features.pair_counts)[cuts]),
+            "pair_counts": to_lists(features.pair_counts, cuts),
+            "hashes": to_lists(_line_hashes(words), cuts),
+            "labels": to_lists(evident_labels(shapes), cuts),
         }
 
 
-def fit_line_model(documents: DataFrame, max_sequences: int = 3000) -> ChainField:
-    """Train the line model on the `seed_labels` of a corpus; it needs no hand-labelled lines.
+def fit_line_model(
+    documents: DataFrame, max_sequences: int = 3000, min_share: float = 0.001
+) -> ChainField:
+    """Train the line model on a corpus; it needs no hand-labelled lines.
 
-    The sample is at most `max_sequences` runs of up to 32 lines, chosen by hash from all documents.
-    A corpus without lines gives a model that calls everything content.
+    The sample is at most `max_sequences` runs of up to 32 lines, chosen by hash. A line in it is
+    labelled boilerplate if a share `min_share` of all documents, and at least five, hold it without
+    being copies of each other. Other lines have their `evident_labels`.
+
+    A null text has no lines, and a repeated row may be sampled twice. A corpus without lines gives
+    a model that calls everything content.
     """
-    rate = max_sequences / max(documents.count(), 1)
-    drawn = documents.where(f"{lot('doc_id')} < {rate}").select("text")
-    sequences = map_batches(drawn, _sequences, "features array<double>, labels array<int>")
-    ordered = sequences.selectExpr("*", "xxhash64(features) AS lot").orderBy("lot")
-    sample = ordered.limit(max_sequences).toArrow()
-    labels, offsets = from_lists(sample["labels"])
-    width = len(line_features(pa.array([], pa.string()), offsets[:1]))
-    return ChainField.fit(from_lists(sample["features"])[0].reshape(-1, width), labels, offsets)
+    total = documents.count()
+    drawn = documents.where(f"{lot('doc_id')} < {max_sequences / max(total, 1)}").select("text")
+    schema = """shapes array<double>, pairs array<int>, pair_counts array<int>, hashes array<long>,
+        labels array<int>"""
+    sequences = map_batches(drawn, _sequences, schema).selectExpr("*", "xxhash64(hashes) AS lot")
+    sample = sequences.orderBy("lot").limit(max_sequences).drop("lot").toArrow()
+    (shapes, _), (pairs, _), (counts, _), (hashes, _), (labels, offsets) = map(from_lists, sample)
+
+    recurring = recurring_lines(documents, hashes, max(_MIN_HOLDERS, min_share * total))
+    labels = np.where(np.isin(hashes, recurring), BOILERPLATE, labels)
+    no_lines = pa.array([], pa.string())
+    width = len(line_shapes(no_lines, Words.of(no_lines), offsets[:1]))
+    return ChainField.fit(LineFeatures(shapes.reshape(-1, width), pairs, counts), labels, offsets)
 
 
 def _judge(model: ChainField, min_content_share: float, texts: pa.Array) -> Columns:
@@ -106,8 +192,9 @@ def _judge(model: ChainField, min_content_share: float, texts: pa.Array) -> Colu
     failed = (words.counts < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words.counts)
 
     lines, offsets = text_statistics.lines_of(texts)
-    features = line_features(lines, offsets)
-    is_content = model.decode(_matrix(features), offsets) == CONTENT
+    line_words = Words.of(lines)
+    shapes = line_shapes(lines, line_words, offsets)
+    is_content = model.decode(LineFeatures.of(shapes, line_words), offsets) == CONTENT
     lengths = pc.utf8_length(lines).to_numpy()
     content_share = share(row_sums(lengths * is_content, offsets), row_sums(lengths, offsets))
     content = to_lists(lines.filter(is_content), offsets_of(is_content)[offsets])
@@ -115,7 +202,7 @@ def _judge(model: ChainField, min_content_share: float, texts: pa.Array) -> Colu
         "n_words": words.counts,
         "word_chars": characters["word_chars"],
         "n_symbols": characters["symbol"],
-        "n_dup_lines": row_sums(features["repeated"], offsets),
+        "n_dup_lines": row_sums(shapes["repeated"], offsets),
         "n_repeat_words": repeats,
         "base_failed": failed,
         "kept": ~failed & (content_share >= min_content_share),

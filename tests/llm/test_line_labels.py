@@ -7,10 +7,22 @@ import pytest
 
 from floorcast.llm.crf import ChainField, expectations
 from floorcast.llm.line_labels import fit_line_model, judge_documents
-from tests.llm.corpora import corpus, invent_words, junk, prose, table, with_clashes, words_of
+from tests.llm.corpora import (
+    corpus,
+    edited,
+    invent_words,
+    junk,
+    prose,
+    table,
+    with_clashes,
+    words_of,
+)
 from tests.support import rows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+# These footers are made up for the tests.
+FOOTERS = ("Brought to you by friends of the valley.", "See our terms of use and cookie policy.")
+ARTICLE = prose(random.Random(0), 10)
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -54,6 +66,8 @@ def model(spark) -> ChainField:
     chance = random.Random(1)
     texts = [prose(chance, 6) + "\nAll rights reserved." * (n % 4 == 0) for n in range(200)]
     texts += ["\n".join(junk(chance) for _ in range(4)) for _ in range(40)]
+    texts += [f"{prose(chance, 5)}\n{footer}" for footer in FOOTERS for _ in range(8)]
+    texts += [" ".join(edited(chance, ARTICLE.split(" "), 2)) for _ in range(60)]
     return fit_line_model(corpus(spark, [*texts, None, "", prose(chance, 100)]))
 
 
@@ -76,6 +90,17 @@ def test_the_share_of_content_decides(spark, model):
     assert judged == [(0, False, True, body), (1, False, True, body), (2, False, False, body)]
 
 
+def test_boilerplate_is_what_unrelated_documents_repeat_not_what_uses_its_words(spark, model):
+    sentences = [
+        "In terms of rainfall the valley was far wetter this spring than anyone had expected.",
+        "She baked one large cookie for each of the children before they left for school.",
+    ]
+    body = prose(random.Random(6), 3)
+    texts = [*sentences, ARTICLE, *(f"{body}\n{footer}" for footer in FOOTERS)]
+    judged = rows(judge_documents(corpus(spark, texts), model), "doc_id", "kept", "content")
+    assert [row[1:] for row in judged] == [(True, text) for text in (*texts[:3], body, body)]
+
+
 def test_neighbours_decide_a_doubtful_line(spark, model):
     chance = random.Random(4)
     menu = " | ".join(invent_words(chance, 20))
