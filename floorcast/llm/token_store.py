@@ -6,7 +6,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,11 @@ _IDS_PER_READ = 1 << 21
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it.
+    """Arrow's file system for a path as Hadoop has qualified it.
 
     Hadoop leaves local paths unescaped, so they skip parsing, and has its own schemes for S3.
     """
-    if urlsplit(path).scheme in ("", "file"):
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), path.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
@@ -60,7 +59,9 @@ def write_tokens(
     files = Files(documents.sparkSession, path)
     if files.exists(path):
         raise FileExistsError(path)
-    files.make_folder(f"{path}/shards")
+    # Only the session knows which file system a path without a scheme means.
+    shard_folder = files.qualified(f"{path}/shards")
+    files.make_folder(shard_folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = text_slices(batches)
@@ -68,7 +69,7 @@ def write_tokens(
             return
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex[:12]}.planes"
-        system, folder = _locate(f"{path}/shards")
+        system, folder = _locate(shard_folder)
         with system.open_output_stream(f"{folder}/{name}") as sink:
             writer = PlaneWriter(sink, vocabulary.id_bits(), block_ids, plane_bits)
             for part in chain([first], parts):
@@ -106,9 +107,10 @@ def read_tokens(spark: SparkSession, path: str, where: str = "true") -> DataFram
     `ids` holds little-endian unsigned 32-bit integers. `where` is a condition on the first three
     columns; it is applied to the index, so only the blocks of matching documents are fetched.
     """
+    shard_folder = Files(spark, path).qualified(f"{path}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        system, folder = _locate(f"{path}/shards")
+        system, folder = _locate(shard_folder)
         for batch in batches:
             names = batch["file"].to_numpy(zero_copy_only=False)
             portions = np.cumsum(batch["n_tokens"].to_numpy()) // _IDS_PER_READ
