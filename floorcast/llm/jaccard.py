@@ -139,10 +139,12 @@ def similarity_classes(
     3. Segments that still lead from one block and component to another send sets to visit there.
 
     The block size affects only the work. For a group of copies or near copies, that grows with its
-    size; for one whose members just miss the threshold, it grows with the square, within tasks.
+    size. For one whose members just miss the threshold, such as pages made from one template, both
+    the comparisons and the shuffle of step 3 grow with the square.
 
     A null text, or one without words, has no shingles and links with nothing. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
+    A task holds a long text whole, and needs about 12 times its size.
     """
     scheme = _scheme(threshold, width)
     texts = one_row_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "text")

@@ -111,6 +111,7 @@ class LanguageModel:
         go to the first language by code point. A null text, one without a letter, and every text
         of a model that learned no language are `und`, with score 0. Each row is judged by its own
         whole text, repeated or not. Columns so named are replaced, and no rows give no rows.
+        A task holds a long text whole, and needs about 25 times its size.
         """
         schema = "lang_pred string, score double, ambiguous boolean"
         return with_text_columns(

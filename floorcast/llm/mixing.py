@@ -100,8 +100,9 @@ def plan_mix(
     the end, so a source misses its target by at most half the size of one document.
 
     Gives `doc_id`, `source`, `size`, `source_size`, `target` and `copies`. The result depends on
-    the rows and the seed, not on their partitioning. A null text has size 0, and null is a source
-    of its own. Ids count as in `one_row_per_id`. Other columns are ignored; no rows give no rows.
+    the rows and the seed, not on their partitioning; so does the draw between documents with equal
+    claims. A null text has size 0, a long one is only counted, and null is a source of its own. Ids
+    count as in `one_row_per_id`. Other columns are ignored; no rows give no rows.
     """
     if block_documents < 4 * cube.CONSTRAINTS:
         raise ValueError("blocks this small would not shrink the problem")

@@ -78,6 +78,7 @@ class RuleEnsemble:
         """Add a `score` from 0 to 1 to every row, repeated or not, replacing any column so named.
 
         Only the text counts, and a null one scores like an empty one. No rows give no rows.
+        A task holds a long text whole, and needs about 20 times its size.
         """
         column = _unused_name(documents)
         scored = with_statistics(documents, column).withColumn("score", self.probability(column))

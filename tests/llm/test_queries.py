@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from floorcast.llm import definitions, queries
+from tests.llm.corpora import words_of
 from tests.llm.test_alignment import plain_summaries
 from tests.llm.test_chat import plain_fingerprints
 from tests.llm.test_line_labels import COUNTS, plain_counts
@@ -47,6 +48,9 @@ def checksum(ids: list[int]) -> int:
 
 def test_source_mix(per_document):
     mix = per_document(queries.source_mix)
+    assert mix["size"].tolist() == [len(words_of(text)) for text in mix.text]
+    assert mix.source_size.tolist() == mix.groupby("source")["size"].transform("sum").tolist()
+    assert set(mix.taken / mix["size"]) <= {0, 1, 2, 3}
     sources = mix.groupby("source").agg({"taken": "sum", "target": "first"})
     weights = np.resize([5, 2, 1], len(sources))
     assert sources.target.tolist() == pytest.approx(weights / weights.sum() * mix["size"].sum())
@@ -60,6 +64,18 @@ def test_predicted_languages(per_document):
     assert (unseen.lang_pred == unseen.lang).mean() >= 0.99
 
 
+@pytest.mark.parametrize("query", [queries.predicted_languages, queries.quality_scores])
+def test_nothing_is_learned_from_held_out_rows(spark, data_root, tmp_path, query):
+    folder = data_root / "sf0.001"
+    spoilers = [("documents", "lang", str.upper), ("labels", "quality", lambda good: 1 - good)]
+    for name, column, spoil in spoilers:
+        table = pd.read_parquet(folder / f"{name}.parquet")
+        held_out = table.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0)
+        table[column] = table[column].mask(held_out, table[column].map(spoil))
+        table.to_parquet(tmp_path / f"{name}.parquet")
+    assert_same_rows(rows(query(spark, str(tmp_path))), rows(query(spark, str(folder))))
+
+
 def test_personal_data(per_document):
     for row in per_document(queries.personal_data).itertuples():
         spans = [":".join(map(str, span)) for span in plain_spans(row.text)]
@@ -84,7 +100,8 @@ def test_packed_pieces(spark, folder, documents, ids_of):
     assert count_gapless_sequences(packed, 4096) <= sum(row.length for row in packed) // 4096 + 2
 
 
-def test_nearest_vectors(spark, folder):
+def test_nearest_vectors(spark, data_root):
+    folder = str(data_root / "sf0.1")
     embeddings = pd.read_parquet(f"{folder}/embeddings.parquet").set_index("vec_id").embedding
     vectors = pd.DataFrame(np.stack(embeddings).astype(float), embeddings.index)
     found, hits = queries.nearest_vectors(spark, folder).toPandas().sort_values("rank"), []
