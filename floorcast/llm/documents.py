@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates
 
+_COPIES_PER_STEP = 100_000
+
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """The corpus as operators see it that tell documents apart by `doc_id`.
@@ -22,6 +24,21 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(*greatest).select("document.*")
 
 
+def numbered_copies(documents: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and `text`, with a `copy` number from 0 among the rows equal in both.
+
+    Only the ids are read to find out whether any repeats; if none does, no text is shuffled.
+    """
+    [unique] = documents.selectExpr("count(*) = count(DISTINCT doc_id)").first()
+    if unique:
+        return documents.selectExpr("doc_id", "text", "0L AS copy")
+    # Counting up in two steps keeps a very large count from becoming one very large array.
+    firsts = f"explode(sequence(0L, count - 1, {_COPIES_PER_STEP})) AS first"
+    copies = f"explode(sequence(first, least(first + {_COPIES_PER_STEP}, count) - 1)) AS copy"
+    counted = documents.groupBy("doc_id", "text").count()
+    return counted.selectExpr("*", firsts).selectExpr("doc_id", "text", copies)
+
+
 def lot(*columns: str) -> str:
     """SQL for a number from 0 to below 1 that looks random, yet depends only on the columns."""
     return f"(pmod(xxhash64({', '.join(columns)}), {1 << 53}) / {1 << 53})"

@@ -10,17 +10,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from floorcast.functions.sql import aggregates
+from floorcast.functions.sql import aggregates, struct_of
 from floorcast.llm.arrays import offsets_of, owners_of, to_binaries
 from floorcast.llm.bin_evolution import Island
+from floorcast.llm.documents import numbered_copies
 from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
 from floorcast.llm.tokens import Vocabulary
 from floorcast.operators.execution import materialize
+from floorcast.operators.frames import with_expressions
+from floorcast.operators.keyed import broadcast_if_small
 
-_ISLAND = (
-    "shard long, island int, origin int, items array<long>, lengths array<int>,"
-    " packings array<array<int>>"
-)
+_ISLAND = "shard long, island int, origin int, lengths array<int>, packings array<array<int>>"
+_IDENTITY = ("doc_id", "piece", "copy", "length")
+_MOST_ALIKE = 64
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,10 @@ class Evolution:
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Tokenise the texts, and cut those of over `capacity` ids into full pieces and a rest.
 
-    Gives `doc_id`, `piece`, `start`, `length` and `ids` (little-endian unsigned 32-bit integers).
-    A null or empty text is the end id alone. Every row counts as a document of its own, even if it
-    is repeated or its id is null. Other columns are ignored.
+    Gives `doc_id`, `piece`, `start`, `length`, `ids` (little-endian unsigned 32-bit integers) and
+    `copy`, which tells repeated rows apart. A null or empty text is the end id alone. Every row is
+    a document of its own, even if its id is null. A task holds a long text whole, and needs some
+    tens of times its size. Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -59,10 +62,11 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
                 "start": piece * capacity,
                 "length": np.diff(cuts),
                 "ids": to_binaries(ids, cuts),
+                "copy": part["copy"].take(owner),
             }
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(documents.select("doc_id", "text"), cut, schema)
+    schema = "doc_id long, piece int, start long, length long, ids binary, copy long"
+    return map_batches(numbered_copies(documents), cut, schema)
 
 
 def _first_list(group: pa.Table, column: str) -> np.ndarray:
@@ -85,58 +89,56 @@ def _run_epoch(capacity: int, search: Evolution, epoch: int, group: pa.Table) ->
         "shard": [shard] * 2,
         "island": [number, (number + 1) % search.islands],
         "origin": [number] * 2,
-        "items": [_first_list(group, "items")] * 2,
         "lengths": [island.lengths] * 2,
         "packings": [population, population[:1]],
     }
 
 
-def _lay_out(capacity: int, shards: int, group: pa.Table) -> Columns:
-    """Place the items of a shard as the best packing of any of its islands says."""
+def _lay_out(capacity: int, group: pa.Table) -> Columns:
+    """The bin and offset of each item of a shard, by the best packing of any of its islands."""
     island = Island(_first_list(group, "lengths"), capacity, np.random.default_rng(0))
     best = min(_packings(group), key=island.cost)
     order = np.argsort(best, kind="stable")
-    bins = best[order].astype(np.int64)
-    return {
-        "item": _first_list(group, "items")[order],
-        "sequence_id": bins * shards + group["shard"][0].as_py(),
-        "offset": offsets_of(island.lengths[order])[:-1] - offsets_of(island.loads(best))[bins],
-    }
-
+    offsets = offsets_of(island.lengths[order])[:-1] - offsets_of(island.loads(best))[best[order]]
+    shard = group["shard"][0].as_py()
+    return {"shard": [shard], "bins": [best], "offsets": [offsets[np.argsort(order)]]}
 
-def pack(pieces: DataFrame, capacity: int, search: Evolution = Evolution()) -> DataFrame:
-    """Add a `sequence_id` and a gapless `offset` to rows with a `length` from 1 to `capacity`.
-
-    The pieces are dealt evenly into shards, whatever their source or content, so the shards are
-    alike and each loses less than one sequence to rounding. Every island of every shard is a Spark
-    group that runs a grouping genetic algorithm; between epochs, a shuffle takes each island's best
-    packing to the next island of its ring. No shard does worse than best-fit decreasing.
 
-    Repeated rows are placed separately. Other columns are carried along, unless they bear one of
-    the two new names. No rows give no rows; a length that is null or out of range is an error.
-    """
-    numbered = materialize(
+def _dealt(pieces: DataFrame, capacity: int, shard_pieces: int) -> tuple[DataFrame, int]:
+    """Each `piece` with a hash of its identity as `item` and with its `shard`; and their number."""
+    identity = ", ".join(name for name in _IDENTITY if name in pieces.columns)
+    keyed = materialize(
         pieces.drop("sequence_id", "offset").selectExpr(
-            "monotonically_increasing_id() AS item", "struct(*) AS piece"
+            f"xxhash64({identity}) AS item",
+            "monotonically_increasing_id() AS row_no",
+            "struct(*) AS piece",
         )
     )
-    total, fitting = numbered.selectExpr(
-        "count(*)", f"count_if(piece.length BETWEEN 1 AND {capacity})"
-    ).first()
+    in_range = f"piece.length BETWEEN 1 AND {capacity}"
+    counted = aggregates(rows="count(*)", fitting=f"count_if({in_range})")
+    counts = materialize(keyed.groupBy("item").agg(*counted))
+    total, fitting = counts.selectExpr("nvl(sum(rows), 0)", "nvl(sum(fitting), 0)").first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
-    shards = max(1, -(-total // search.shard_pieces))
+    shards = max(1, -(-total // shard_pieces))
+    crowds = broadcast_if_small(counts.where(f"rows > {_MOST_ALIKE}"))
+    told_apart = "if(rows IS NULL, item, xxhash64(item, row_no)) AS item"
+    items = keyed.join(crowds, "item", "left").selectExpr(told_apart, "piece")
+    return with_expressions(items, shard=f"pmod(item, {shards})"), shards
+
 
+def _placed(pieces: DataFrame, capacity: int, search: Evolution) -> DataFrame:
+    """Each `piece` with its place. The search sees only lengths; the pieces are shuffled once."""
+    items, shards = _dealt(pieces, capacity, search.shard_pieces)
+    in_order = "sort_array(collect_list(struct(item, int(piece.length) AS length))).length"
     islands = (
-        numbered.selectExpr(f"pmod(xxhash64(item), {shards}) AS shard", "item", "piece.length")
-        .groupBy("shard")
-        .agg(*aggregates(held="sort_array(collect_list(struct(item, int(length) AS length)))"))
+        items.groupBy("shard")
+        .agg(*aggregates(lengths=in_order))
         .selectExpr(
             "shard",
             f"explode(sequence(0, {search.islands - 1})) AS island",
             "0 AS origin",
-            "held.item AS items",
-            "held.length AS lengths",
+            "lengths",
             "cast(array() AS array<array<int>>) AS packings",
         )
         .repartition("shard", "island")
@@ -144,25 +146,64 @@ def pack(pieces: DataFrame, capacity: int, search: Evolution = Evolution()) -> D
     for epoch in range(search.epochs):
         step = partial(_run_epoch, capacity, search, epoch)
         islands = map_groups(islands, ["shard", "island"], step, _ISLAND)
-    places = map_groups(
+    layouts = map_groups(
         islands.where("size(packings) = 1"),
         ["shard"],
-        partial(_lay_out, capacity, shards),
-        "item long, sequence_id long, offset long",
+        partial(_lay_out, capacity),
+        "shard long, bins array<long>, offsets array<long>",
+    )
+    number = "row_number() OVER (PARTITION BY shard ORDER BY item, piece.length) - 1"
+    return (
+        with_expressions(items, number=number)
+        .join(layouts, "shard")
+        .selectExpr(
+            "shard",
+            "piece",
+            f"bins[number] * {shards} + shard AS sequence_id",
+            "offsets[number] AS offset",
+        )
     )
-    return numbered.join(places, "item").select("piece.*", "sequence_id", "offset")
 
 
-def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and each piece's document and offset."""
-    pieces = "sort_array(collect_list(struct(offset, doc_id, ids)))"
+def pack(pieces: DataFrame, capacity: int, search: Evolution = Evolution()) -> DataFrame:
+    """Add a `sequence_id` and a gapless `offset` to rows with a `length` from 1 to `capacity`.
+
+    The pieces are dealt evenly into shards, whatever their source or content, so the shards are
+    alike and each loses less than one sequence to rounding. Every island of every shard is a Spark
+    group that runs a grouping genetic algorithm; between epochs, a shuffle takes each island's best
+    packing to the next island of its ring. No shard does worse than best-fit decreasing.
+
+    A hash of `doc_id`, `piece`, `copy` and `length`, as far as the rows have them, deals the pieces
+    and settles ties between equal lengths. So the layout does not depend on how the rows were
+    partitioned, unless over 64 agree in all of these; those are dealt by their position instead.
+
+    Repeated rows are placed separately. Other columns are carried along, unless they bear one of
+    the two new names. No rows give no rows; a length that is null or out of range is an error.
+    """
+    return _placed(pieces, capacity, search).select("piece.*", "sequence_id", "offset")
+
+
+def training_sequences(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int, search: Evolution = Evolution()
+) -> DataFrame:
+    """`cut_pieces` and `pack` them into rows to train on, with one shuffle of the ids.
+
+    Gives `sequence_id`, `n_tokens`, the joined `ids`, and the `pieces` in order, each with its
+    `offset`, `length`, `doc_id`, `copy` and `piece` number. Odd rows count as in those two.
+    """
+    placed = _placed(cut_pieces(documents, vocabulary, capacity), capacity, search)
+    fields = ("offset", "length", "doc_id", "copy", "piece")
+    gathered = aggregates(
+        n_tokens="sum(length)", held=f"sort_array(collect_list({struct_of([*fields, 'ids'])}))"
+    )
     return (
-        packed.groupBy("sequence_id")
-        .agg(*aggregates(pieces=pieces))
+        placed.select("shard", "sequence_id", "offset", "piece.*")
+        .groupBy("shard", "sequence_id")
+        .agg(*gathered)
         .selectExpr(
             "sequence_id",
-            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-            "pieces.doc_id AS doc_ids",
-            "pieces.offset AS offsets",
+            "n_tokens",
+            "aggregate(held.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
+            f"transform(held, one -> {struct_of(f'one.{name}' for name in fields)}) AS pieces",
         )
     )

@@ -101,16 +101,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
+    documents = read_table(spark, folder, "documents")
     pieces = packing.cut_pieces(documents, vocabulary(), SEQUENCE_TOKENS)
-    digests = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return packing.pack(digests, SEQUENCE_TOKENS)
-
-
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The `sequence_layout` of all documents."""
-    return sequence_layout(read_table(spark, folder, "documents"))
+    digests = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return packing.pack(digests, SEQUENCE_TOKENS).selectExpr("* EXCEPT (copy)", "copy")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

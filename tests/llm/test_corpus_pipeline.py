@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import edited, junk, prose, table, with_clashes
-from tests.llm.test_packing import count_gapless_sequences
+from tests.llm.test_packing import documents_in, plain_copies
 from tests.support import rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,7 +33,8 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, ids_of, m
     folder, output = land(spark, tmp_path / "in", texts, labels), str(tmp_path / "out")
 
     packed = corpus_pipeline.run(spark, folder, output).collect()
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = f"{output}/{corpus_pipeline.input_version(spark, folder)}"
+    stages = [spark.read.parquet(f"{stored}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     good, unique, sanitised, mixed = (rows(stage, "doc_id", "text") for stage in stages)
     columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
     assert [stage.dtypes for stage in stages] == [columns] * 4
@@ -41,14 +42,43 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, ids_of, m
     assert unique == list((clean | private).items())
     assert dict(sanitised) == clean | {100: private[100].replace("ann@example.com", "[EMAIL]")}
     assert set(mixed) < set(sanitised) and max(Counter(mixed).values()) <= 3
-    assert sum(row.length for row in packed) == sum(len(ids_of(text)) for _, text in mixed)
-    assert count_gapless_sequences(packed, 4096) < len(packed)
+    assert documents_in(packed, 4096) == plain_copies(mixed, ids_of) and len(packed) < len(mixed)
 
     finished = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
     assert sorted(corpus_pipeline.run(spark, folder, output).collect()) == sorted(packed)
 
 
+def test_a_changed_input_is_not_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    folder, output = land(spark, tmp_path / "in", [(1, "one")], []), str(tmp_path / "out")
+    first = corpus_pipeline.run(spark, folder, output)
+    first.write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert (first.count(), corpus_pipeline.run(spark, folder, output).count()) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [1, 2, 3, 3, 4, None]),
+        ("near_copies", [1, 2, 3]),
+        ("personal_data", [1, 2, 3, 3, 4, None]),
+        ("mix", [1, 2, 3, 4]),
+        ("pack", [1, 2, 3, 3, 4, None]),
+    ],
+)
+@pytest.mark.usefixtures("vocabulary")
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, expected):
+    texts = [(1, None), (2, ""), (3, "Said twice."), (3, "Said twice."), (4, "Said twice.")]
+    folder = land(spark, tmp_path, [*texts, (None, "No id.")], [(1, 1), (3, 1)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    one_source = docs.selectExpr("* EXCEPT (source)", "string(NULL) AS source")
+    result = dict(corpus_pipeline.STAGES)[name](spark, one_source, folder)
+    ids = "explode(pieces.doc_id)" if name == "pack" else "doc_id"
+    assert [doc_id for (doc_id,) in rows(result, ids)] == expected
+    assert name == "pack" or result.dtypes == one_source.dtypes
+
+
 @pytest.mark.usefixtures("vocabulary")
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, land(spark, tmp_path, [], []))) == []

@@ -1,11 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from floorcast.llm.bin_evolution import UNPLACED, Island
-from floorcast.llm.packing import Evolution, cut_pieces, join_sequences, pack
+from floorcast.llm.packing import Evolution, cut_pieces, pack, training_sequences
 from tests.llm.corpora import prose, table, with_clashes
 from tests.support import rows
 
@@ -19,6 +20,38 @@ def count_gapless_sequences(packed: list, capacity: int) -> int:
     return len(filled)
 
 
+def documents_in(sequences: list, capacity: int) -> dict[tuple, list[int]]:
+    """The ids of each copy of each document, put together again from gapless sequences."""
+    pieces = defaultdict(dict)
+    for sequence in sequences:
+        ids, reached = np.frombuffer(sequence.ids, "<u4").tolist(), 0
+        for piece in sequence.pieces:
+            assert piece.offset == reached
+            reached += piece.length
+            pieces[piece.doc_id, piece["copy"]][piece.piece] = ids[piece.offset : reached]
+        assert reached == len(ids) == sequence.n_tokens <= capacity
+    return {copy: [n for at in range(len(own)) for n in own[at]] for copy, own in pieces.items()}
+
+
+def plain_copies(documents: list[tuple], ids_of) -> dict[tuple, list[int]]:
+    copies = Counter(documents).items()
+    return {(doc_id, n): ids_of(text) for (doc_id, text), count in copies for n in range(count)}
+
+
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The optimum, which filling one bin after the other reaches in some order of the items."""
+
+    def bins(order: tuple[int, ...]) -> int:
+        opened = room = 0
+        for length in order:
+            if length > room:
+                opened, room = opened + 1, capacity
+            room -= length
+        return opened
+
+    return min(map(bins, permutations(lengths)))
+
+
 def triplets(count: int) -> list[int]:
     """Lengths that fill `count` bins of 1,000 exactly, three at a time, which misleads best fit."""
     chance = random.Random(1)
@@ -55,23 +88,35 @@ def test_sequences_hold_exactly_the_documents_ids(spark, vocabulary, ids_of):
     documents += [(200, None), (201, ""), (202, "a " * 63), (203, "a " * 64), (None, "no id")]
     documents += [(204, prose(chance, 600)), *[documents[0]] * 100]
     frame = with_clashes(table(spark, documents), "length", "ids")
-    pieces = with_clashes(cut_pieces(frame, vocabulary, 64), "offset", "item", "shard")
-    packed = pack(pieces, 64, Evolution(shard_pieces=300))
-
-    placed = packed.collect()
-    sequences = dict(join_sequences(packed).select("sequence_id", "ids").collect())
-    found = [
-        (*row[:3], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed
-    ]
-    expected = [
-        (doc_id, piece, start, np.array(ids[start : start + 64], "<u4").tobytes())
-        for doc_id, text in documents
-        if (ids := ids_of(text))
-        for piece, start in enumerate(range(0, len(ids), 64))
-    ]
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
-    assert count_gapless_sequences(placed, 64) <= 1.03 * sum(row.length for row in placed) / 64
-    assert {(row.item, row.shard) for row in placed} == {("mine", "mine")}
+    sequences = training_sequences(frame, vocabulary, 64, Evolution(shard_pieces=300)).collect()
+    assert documents_in(sequences, 64) == plain_copies(documents, ids_of)
+    assert len(sequences) <= 1.03 * sum(row.n_tokens for row in sequences) / 64
+
+
+def test_two_partitionings_give_one_layout_and_other_columns_stay(spark):
+    chance = random.Random(3)
+    lengths = [(doc_id, chance.randint(1, 40)) for doc_id in range(900)]
+    pieces = table(spark, lengths, "doc_id long, length long")
+    pieces = with_clashes(pieces, "offset", "item", "shard")
+    few, many = (pack(pieces.repartition(n), 64, Evolution(shard_pieces=300)) for n in (2, 5))
+    assert rows(few) == rows(many)
+    assert rows(few.select("item", "shard").distinct()) == [("mine", "mine")]
+
+
+def test_a_crowd_of_equal_rows_is_dealt_over_all_shards(spark):
+    pieces = table(spark, [(8,)] * 800, "length long")
+    packed = pack(pieces, 64, Evolution(shard_pieces=200)).collect()
+    by_shard = Counter(row.sequence_id % 4 for row in packed)
+    assert max(by_shard.values()) < 260 and count_gapless_sequences(packed, 64) <= 104
+
+
+def test_one_island_is_optimal_nine_times_in_ten_and_never_over_a_bin_off():
+    chance, excess = np.random.default_rng(1), Counter()
+    for _ in range(40):
+        island = Island(chance.integers(20, 50, 8), 100, chance)
+        best, *_ = island.evolve(island.founders(4), 4, 200)
+        excess[best.max() + 1 - fewest_bins(island.lengths.tolist(), 100)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 0.9 * excess.total()
 
 
 def test_no_documents(spark, vocabulary):
