@@ -1,10 +1,14 @@
-"""From raw documents to packed training sequences, in five stages of `floorcast.llm`."""
+"""From raw documents to packed training sequences, in five stages of `floorcast.llm`.
+
+Every stage reads whole texts. A task holds a long one in memory at some tens of times its size,
+which is the only limit on length.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorcast.llm import jaccard, mixing, pii, queries
+from floorcast.llm import jaccard, mixing, packing, pii, queries
 from floorcast.operators.execution import scratch_folder
 from floorcast.operators.frames import with_expressions
 from floorcast.storage.files import Files
@@ -13,7 +17,8 @@ from floorcast.storage.files import Files
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the rules learned from the labels in `sf_dir` reject.
 
-    A null text is judged as an empty one, and each repeated row by itself. All columns stay.
+    A null text is judged as an empty one, each repeated row by itself, and a score equal to the
+    threshold is enough. All columns stay, and no rows give no rows.
     """
     return queries.quality_model(spark, sf_dir).keep_good(docs)
 
@@ -21,7 +26,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of exact and near copies, with all its columns.
 
-    Null and empty texts are copies of nothing and stay. A repeated id stays once, a null one goes.
+    Null and empty texts are copies of nothing and stay. A repeated id stays once, a null one goes,
+    and no rows give no rows.
     """
     return jaccard.drop_near_copies(docs)
 
@@ -29,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that reveal it, and recount `n_chars`.
 
-    Every row and column stays; a null text stays null.
+    Every row and column stays, repeated or not; a null text stays null, and no rows give no rows.
     """
     return with_expressions(pii.sanitise(docs), n_chars="bigint(length(text))")
 
@@ -38,15 +44,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources meet their weights.
 
     Null is a source of its own, and a null text has no words. A repeated id counts once, and a null
-    one goes. The copies of a document are equal in all columns.
+    one goes. A seeded draw decides between documents with equal claims, alike in every run. The
+    copies of a document are equal in all columns, and no rows give no rows.
     """
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS))
     return mixing.take_mix(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, copies included, in a sequence. A null text is the end id alone."""
-    return queries.sequence_layout(docs)
+    """One row per training sequence: its token ids, and which copy of which document lies where.
+
+    Every row is packed, even with a null id, and a null text is the end id alone. Ties between
+    equal lengths go by a hash of the ids. All other columns are dropped, and no rows give no rows.
+    """
+    return packing.training_sequences(docs, queries.vocabulary(), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -58,19 +69,28 @@ STAGES = [
 ]
 
 
+def input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of the files that the stages read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`; no documents give no rows.
+    """Apply the stages to the documents in `sf_dir`, and return the training sequences.
 
-    Each stage is written to its own Parquet table under `output`, by default a new folder in the
-    shared checkpoint folder. A run on the `output` of an interrupted one skips the finished stages.
+    Each stage is written as Parquet to `<output>/<input_version>/<name>`; by default `output` is a
+    new folder in the shared checkpoint folder. So a run on the `output` of an interrupted one skips
+    the finished stages, unless the input has changed since.
     """
-    output = output or scratch_folder(spark, "corpus")
+    folder = f"{output or scratch_folder(spark, 'corpus')}/{input_version(spark, sf_dir)}"
+    files = Files(spark, folder)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = f"{output}/{name}"
-        if not Files(spark, output).exists(table):
-            draft = scratch_folder(spark, f"_{name}", output)
+        table = f"{folder}/{name}"
+        if not files.exists(table):
+            draft = scratch_folder(spark, f"_{name}", folder)
             stage(spark, docs, sf_dir).write.parquet(draft)
-            Files(spark, output).move(draft, table)
+            files.move(draft, table)
         docs = spark.read.parquet(table)
     return docs
