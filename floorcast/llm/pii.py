@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, literal, named, one_of
-from floorcast.llm.components import smallest_reachable_in_sql
 from floorcast.llm.identifiers import as_spans, identifiers, may_identify
 from floorcast.llm.spans import let, matches, rewritten
 from floorcast.operators.execution import materialize
@@ -24,11 +23,11 @@ _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTERS}]+"
 
 # A text's sketch is the smallest hashes of its five-word shingles. Texts are compared if they share
-# one of the first few, and count as one witness if they share half of their sketches. At a
+# one of the first few, and count as one witness if they share a third of their sketches. At a
 # similarity of 0.75 or more they nearly always do both.
 _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 32
-_SKETCH_KEYS = 6
+_SKETCH_KEYS = 8
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,11 @@ def _terms(text: str) -> str:
     return f"array_distinct({_words(text)})"
 
 
-def _term_counts(rows: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents each term occurs, and at least how many hold a term with its stem."""
+def _with_counts(terms: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
+    """Add in how many of all `rows` each `term` occurs, and at least how many hold its stem.
+
+    Terms too rare to have support are left out.
+    """
     counts = materialize(
         rows.selectExpr(f"explode({_terms('blanked')}) AS word")
         .where("word != ''")
@@ -79,7 +81,7 @@ def _term_counts(rows: DataFrame, policy: Policy) -> DataFrame:
         .where(f"n_term >= {policy.min_support}")
     )
     stems = counts.groupBy("stem").agg(*aggregates(n_stem="max(n_term)"))
-    return counts.join(stems.hint("rebalance"), "stem").drop("stem")
+    return terms.join(counts.join(stems.hint("rebalance"), "stem").drop("stem"), "term")
 
 
 def _mentioning_texts(rows: DataFrame) -> DataFrame:
@@ -94,7 +96,11 @@ def _mentioning_texts(rows: DataFrame) -> DataFrame:
 
 
 def _witnesses(texts: DataFrame) -> DataFrame:
-    """Each `content` with a `witness` key that it shares with its near copies, and its `size`."""
+    """Each `content` with a `witness` key that it shares with its near copies, and its `size`.
+
+    Every text points to the first that it resembles. Among near copies that is nearly always the
+    first of them all, and otherwise one that points there.
+    """
     starts = f"sequence(1, greatest(size(words_) - {_SHINGLE_WORDS - 1}, 1))"
     shingles = f"transform({starts}, at_ -> xxhash64(slice(words_, at_, {_SHINGLE_WORDS})))"
     smallest = f"slice(sort_array(array_distinct({shingles})), 1, {_SKETCH_SIZE})"
@@ -103,11 +109,12 @@ def _witnesses(texts: DataFrame) -> DataFrame:
     keyed = with_expressions(sketched, key=f"explode(slice(own, 1, {_SKETCH_KEYS}))")
     earliest = aggregates(first="min(content)", other="min_by(own, content)")
     firsts = keyed.groupBy("key").agg(*earliest)
-    alike = "content != first AND 2 * size(array_intersect(own, other)) >= size(own)"
-    links = keyed.join(firsts.hint("rebalance"), "key").where(alike).select("content", "first")
-    roots = smallest_reachable_in_sql(links).withColumnRenamed("node", "content")
-    witness = "coalesce(root, content) AS witness"
-    return sketched.join(roots, "content", "left").selectExpr("content", "size", witness)
+    alike = "3 * size(array_intersect(own, other)) >= size(own)"
+    pointer = aggregates(size="max(size)", parent=f"min(if({alike}, first, content))")
+    compared = keyed.join(firsts.hint("rebalance"), "key")
+    pointing = materialize(compared.groupBy("content").agg(*pointer))
+    onwards = pointing.selectExpr("content AS parent", "parent AS witness")
+    return pointing.join(onwards, "parent").drop("parent")
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -157,12 +164,9 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     rows = _with_entities(documents.select("text"), policy)
     texts = _mentioning_texts(rows)
     mentions = _mentions(texts, policy)
-    terms = materialize(
-        texts.join(mentions, "content", "left_semi")
-        .selectExpr("content", f"explode({_terms('blanked')}) AS word")
-        .selectExpr("content", "xxhash64(word) AS term")
-        .join(_term_counts(rows, policy).hint("rebalance"), "term")
-    )
+    hashed = f"explode(transform({_terms('blanked')}, word -> xxhash64(word))) AS term"
+    held = texts.join(mentions, "content", "left_semi").selectExpr("content", hashed)
+    terms = materialize(_with_counts(held, rows, policy))
     sightings = _sightings(mentions, terms, reveals("least(n_entity, n_term)", "n_term"), policy)
     vague = f"NOT {reveals('least(n_entity, n_stem)', 'n_stem')} AS vague"
     revealing = (
