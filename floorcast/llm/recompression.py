@@ -9,15 +9,19 @@ Each symbol carries its context: the span of words that were consulted in formin
 words recur, the symbol recurs. A symbol whose context lies inside a window is interior to it, and
 the window's anchor is its best interior symbol. Equal windows thus always have equal anchors, while
 one anchor serves a long stretch of neighbouring windows.
+
+The highest interior symbols of a span tile it: long ones in the middle, shorter ones further out,
+and bare words only at its ends. Two spans are equal exactly if their tilings are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from floorcast.llm.arrays import combine, run_offsets
+from floorcast.llm.arrays import combine, offsets_of, ranges, row_sums, run_offsets
 
 ROUNDS = 8
 
@@ -85,18 +89,55 @@ def compress_pairs(level: Level, round_no: int) -> Level:
     return Level(names, level.cuts[parts], low[parts[:-1]], high[parts[1:] - 1], new)
 
 
-def anchors(words: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of every window of `width` word hashes; it depends on that window's words alone.
+def recompress(words: np.ndarray) -> list[Level]:
+    """The level of the word hashes themselves, and the two levels of each round."""
+    levels = [word_level(words)]
+    for round_no in range(ROUNDS if len(words) else 0):
+        levels.append(compress_runs(levels[-1], words))
+        levels.append(compress_pairs(levels[-1], round_no))
+    return levels
+
+
+def tilings(
+    levels: list[Level], starts: np.ndarray, stops: np.ndarray
+) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
+    """Tile spans of words from the top down, as a level with each span's first symbol and count.
+
+    Every round extends what the rounds above it have covered, to the left and to the right.
+    """
+    starts, stops = starts.astype(np.int32), stops.astype(np.int32)
+    covered = stops, stops
+    for level in levels[::-2]:
+        first = level.low.searchsorted(starts)
+        stop = np.maximum(level.high.searchsorted(stops, "right"), first)
+        left, right = (level.cuts.searchsorted(edge).clip(first, stop) for edge in covered)
+        yield level, first, left - first
+        yield level, right, stop - right
+        covered = level.cuts[first], level.cuts[stop]
+
+
+def span_names(levels: list[Level], starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Name each span of words by the symbols of its tiling, and by their places in it."""
+    names = np.zeros(len(starts), np.int64)
+    for level, first, counts in tilings(levels, starts, stops):
+        symbols = ranges(first, counts)
+        placed = combine(level.names[symbols], level.cuts[symbols] - starts.repeat(counts))
+        names += row_sums(placed.view(np.int64), offsets_of(counts))
+    return names
+
+
+def anchors(levels: list[Level], width: int) -> np.ndarray:
+    """The anchor of every window of `width` words; it depends on that window's words alone.
 
     A symbol is interior to a range of windows. Each range is entered in a table as two ranges whose
     length is a power of two, and the best entries are then handed down to single windows.
     """
+    words = levels[0].names
     windows = len(words) - width + 1
     if windows < 1:
         return np.empty(0, np.uint64)
     table = np.zeros((width.bit_length(), len(words) + width), np.uint64)
-
-    def offer(level: Level) -> None:
+    for level in levels[1:]:
         reach = width + 1 - (level.high[level.new] - level.low[level.new])
         inside = (reach > 0) & (level.high[level.new] <= len(words)) & (level.low[level.new] >= 0)
         new, reach = level.new[inside], reach[inside]
@@ -106,11 +147,6 @@ def anchors(words: np.ndarray, width: int) -> np.ndarray:
         first = power * table.shape[1] + level.high[new]
         np.maximum.at(table.reshape(-1), first, rank)
         np.maximum.at(table.reshape(-1), first + reach - (1 << power), rank)
-
-    level = word_level(words)
-    for round_no in range(ROUNDS):
-        offer(level := compress_runs(level, words))
-        offer(level := compress_pairs(level, round_no))
     for power in range(len(table) - 1, 0, -1):
         half, below = 1 << power - 1, table[power - 1]
         np.maximum(below, table[power], out=below)

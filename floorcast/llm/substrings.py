@@ -20,12 +20,11 @@ from floorcast.llm.arrays import (
     row_sums,
     run_offsets,
     to_lists,
-    window_hashes,
 )
 from floorcast.llm.documents import one_row_per_id
 from floorcast.llm.tasks import Columns, map_batches, text_slices
 from floorcast.llm.words import Words, to_texts
-from floorcast.operators.execution import materialize
+from floorcast.operators.execution import materialize, scratch_folder
 
 _STRETCH = "name long, doc_id long, start int, windows int"
 _SEGMENT = f"anchor long, {_STRETCH}"
@@ -36,16 +35,17 @@ _CLEANED = (
 
 
 def _segments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each stretch of windows with one anchor, under a name that stands for all its windows."""
+    """Each stretch of windows with one anchor, named by the symbols that tile its words."""
     for part in text_slices(batches):
         words = Words.of(part["text"])
-        starts, names = words.windows(width)
-        anchor, owner = recompression.anchors(words.hashes, width)[starts], words.owners[starts]
+        levels = recompression.recompress(words.hashes)
+        starts = ranges(words.offsets[:-1], np.maximum(words.counts - width + 1, 0))
+        anchor, owner = recompression.anchors(levels, width)[starts], words.owners[starts]
         runs = run_offsets(anchor, owner)
-        first = runs[:-1]
+        first, last = runs[:-1], runs[1:] - 1
         yield {
             "anchor": anchor[first].view(np.int64),
-            "name": row_sums(names.view(np.int64), runs),
+            "name": recompression.span_names(levels, starts[first], starts[last] + width),
             "doc_id": part["doc_id"].take(owner[first]),
             "start": starts[first] - words.offsets[owner[first]],
             "windows": np.diff(runs),
@@ -63,11 +63,14 @@ def _single_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
     for part in text_slices(batches):
         words = Words.of(part["text"])
         starts = np.sort(ranges(*_marked(part, words)))
-        names, owner = window_hashes(words.hashes, width)[starts], words.owners[starts]
+        # A tiling depends on its own words alone, so all others can be left out.
+        needed = np.flatnonzero(covered(starts, starts + width, len(words.starts)))
+        levels, moved = recompression.recompress(words.hashes[needed]), needed.searchsorted(starts)
+        names, owner = recompression.span_names(levels, moved, moved + width), words.owners[starts]
         runs = run_offsets(names, owner, starts - np.arange(len(starts)))
         first = runs[:-1]
         yield {
-            "name": names[first].view(np.int64),
+            "name": names[first],
             "doc_id": part["doc_id"].take(owner[first]),
             "start": starts[first] - words.offsets[owner[first]],
             "windows": np.diff(runs),
@@ -109,6 +112,13 @@ def _shared(rows: DataFrame, key: str, **summary: str) -> DataFrame:
     return rows.join(common.hint("rebalance"), key)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, into Parquet, where they take far less room than a checkpoint."""
+    folder = scratch_folder(rows.sparkSession, "windows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _attach(texts: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
     gathered = aggregates(held="collect_list(struct(start, windows))")
     lists = stretches.groupBy("doc_id").agg(*gathered)
@@ -124,9 +134,9 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     these down, none of which pairs documents:
 
     1. An anchor that no other document has clears all its windows.
-    2. A stretch whose name an earlier document has is a verified repeat as a whole.
-    3. What remains are the first stretches of each name, where one anchor has several. They lie at
-       the ends of repeats, and are compared window by window.
+    2. A stretch that an earlier document tiles with the same symbols is a repeat as a whole.
+    3. What remains are the first stretches of each tiling, where one anchor has several. They lie
+       at the ends of repeats, and their windows are compared one by one, again by their tilings.
 
     Windows are judged on the input, and repeats within one document stay. No repeat is missed;
     a false one needs a collision of 64-bit names. The texts are shuffled once.
@@ -147,7 +157,8 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     firsts = varied.groupBy("name").agg(*aggregates(first_doc="min(doc_id)")).hint("rebalance")
     judged = materialize(varied.join(firsts, "name"))
     unsettled = _attach(texts, judged.where("doc_id = first_doc"), "inner")
-    windows = _shared(map_batches(unsettled, partial(_single_windows, width), _STRETCH), "name")
+    singles = _stored(map_batches(unsettled, partial(_single_windows, width), _STRETCH))
+    windows = _shared(singles, "name")
 
     verdicts = suspects.where("alike").unionByName(judged).drop("alike").unionByName(windows)
     repeats = _attach(texts, verdicts.where("doc_id > first_doc"), "left")

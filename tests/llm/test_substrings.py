@@ -5,6 +5,7 @@ import pytest
 
 from floorcast.llm import recompression
 from floorcast.llm.arrays import run_offsets
+from floorcast.llm.recompression import recompress, span_names, tilings
 from floorcast.llm.substrings import remove_repeats
 from tests.llm.corpora import corpus, edited, invent_words, table, with_clashes, words_of
 from tests.support import rows
@@ -20,22 +21,52 @@ def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize("width", [1, 2, 9, 50])
-@pytest.mark.parametrize("alphabet", [1, 2, 3, 50])
-def test_an_anchor_depends_on_its_window_alone(alphabet, width):
+def repetitive_words(alphabet: int) -> np.ndarray:
     chance = np.random.default_rng(alphabet)
     names = chance.integers(1 << 64, size=alphabet, dtype=np.uint64)
     motifs = (chance.choice(names, chance.integers(1, 9)) for _ in range(40))
-    words = np.concatenate([np.tile(motif, chance.choice([1, 1, 2, 12])) for motif in motifs])
-    anchors = recompression.anchors(words, width)
+    return np.concatenate([np.tile(motif, chance.choice([1, 1, 2, 12])) for motif in motifs])
+
+
+@pytest.mark.parametrize("width", [1, 2, 9, 50])
+@pytest.mark.parametrize("alphabet", [1, 2, 3, 50])
+def test_an_anchor_depends_on_its_window_alone(alphabet, width):
+    words = repetitive_words(alphabet)
+    anchors = recompression.anchors(recompress(words), width)
     assert len(anchors) == len(words) - width + 1
     for at in range(0, len(anchors), 3):
-        assert anchors[at] == recompression.anchors(words[at : at + width], width)[0]
+        assert anchors[at] == recompression.anchors(recompress(words[at : at + width]), width)[0]
+
+
+@pytest.mark.parametrize("width", [1, 2, 9, 50, 130])
+@pytest.mark.parametrize("alphabet", [1, 2, 3, 50])
+def test_spans_have_one_name_exactly_if_they_are_equal(alphabet, width):
+    words = repetitive_words(alphabet)
+    words = np.concatenate([words, words[7:300], words[::-1], words[90:]])
+    starts = np.arange(len(words) - width + 1)
+    names = span_names(recompress(words), starts, starts + width).tolist()
+    spans = [words[at : at + width].tobytes() for at in starts]
+    assert len(set(names)) == len(set(spans)) == len(set(zip(names, spans, strict=True)))
+    for at in starts[::23]:
+        alone = recompress(words[at : at + width])
+        assert span_names(alone, starts[:1], starts[:1] + width).tolist() == [names[at]]
+
+
+def test_a_long_span_is_tiled_by_few_symbols_with_bare_words_only_at_its_ends():
+    levels = recompress(np.random.default_rng(2).integers(1 << 64, size=3000, dtype=np.uint64))
+    tiles = sorted(
+        (level.cuts[symbol], level.cuts[symbol + 1], level is levels[0])
+        for level, [first], [count] in tilings(levels, np.array([500]), np.array([2500]))
+        for symbol in range(first, first + count)
+    )
+    starts, stops, bare = map(np.array, zip(*tiles, strict=True))
+    assert [*starts, 2500] == [500, *stops] and len(tiles) < 300
+    assert not bare[(starts > 510) & (stops < 2490)].any()
 
 
 def test_one_anchor_serves_many_windows():
     words = np.random.default_rng(1).integers(1 << 64, size=50_000, dtype=np.uint64)
-    assert len(run_offsets(recompression.anchors(words, 50))) < len(words) / 12
+    assert len(run_offsets(recompression.anchors(recompress(words), 50))) < len(words) / 12
 
 
 @pytest.mark.parametrize("width", [7, 50])
