@@ -19,6 +19,7 @@ from floorcast.llm.segment_index import count_block, join_block
 from floorcast.llm.set_blocks import seat_families, seat_strangers
 from floorcast.llm.signatures import Scheme
 from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
+from floorcast.llm.templates import as_variants, link_variants, unsettled_families
 from floorcast.operators.execution import materialize
 from floorcast.operators.frames import with_expressions
 from floorcast.operators.keyed import broadcast_if_small
@@ -86,12 +87,13 @@ def _sets_of(texts: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
         for part in text_slices(batches):
             shingles, offsets = scheme.shingle_sets(part["text"])
             lists = to_lists(shingles.view(np.int64), offsets)
-            yield {"doc_id": part["doc_id"], "block": part["cell"], "shingles": lists}
+            kept = {name: part[name] for name in ("doc_id", "family")}
+            yield kept | {"block": part["cell"], "shingles": lists}
 
-    homes = broadcast_if_small(seats.where("resident").select("doc_id", "cell"))
-    schema = "doc_id long, block long, shingles array<long>"
+    homes = broadcast_if_small(seats.where("resident").select("doc_id", "family", "cell"))
+    schema = "doc_id long, family long, block long, shingles array<long>"
     sets = materialize(map_batches(texts.join(homes, "doc_id"), shingle, schema))
-    return with_expressions(sets, component_id="doc_id")
+    return with_expressions(sets, component_id="doc_id", circle="block")
 
 
 def _join_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
@@ -107,6 +109,22 @@ def _join_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
     return smallest_reachable(map_groups(seated, ["cell"], join, "before long, after long"))
 
 
+def _join_variants(
+    sets: DataFrame, scheme: Scheme, block_shingles: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Join the variants of each template, which then form a `circle`; also gives any new roots."""
+    families = materialize(unsettled_families(sets))
+    if families.isEmpty():
+        return sets, []
+    members = sets.join(broadcast_if_small(families), "family")
+    sized = with_expressions(members, n_shingles="bigint(size(shingles))")
+    variants = materialize(as_variants(sized, scheme))
+    roots = smallest_reachable(link_variants(variants, scheme, block_shingles))
+    circles = variants.selectExpr("doc_id", "xxhash64(family) AS wider")
+    widened = _merged(sets, roots).join(broadcast_if_small(circles), "doc_id", "left")
+    return with_expressions(widened, circle="coalesce(wider, circle)").drop("wider"), [roots]
+
+
 def _count_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
     """For each set and cell, the `copies` of the sets that it is linked to there."""
 
@@ -136,11 +154,12 @@ def similarity_classes(
     1. Equal sets are merged, and `screening` rules out those that cannot have a partner.
     2. The rest are grouped by the segments they share into blocks of about `block_shingles`, each
        of which is joined through its `segment_index`.
-    3. Segments that still lead from one block and component to another send sets to visit there.
+    3. A family that fills several blocks is joined on its deviations from one of the `templates`.
+    4. Segments that still lead to an unmet set of another component send sets to visit its block.
 
     The block size affects only the work. For a group of copies or near copies, that grows with its
-    size. For one whose members just miss the threshold, such as pages made from one template, both
-    the comparisons and the shuffle of step 3 grow with the square.
+    size. Pages of one template that just miss the threshold are shuffled once more for every three
+    blocks that their deviations fill, and the list entries that they read grow with the square.
 
     A null text, or one without words, has no shingles and links with nothing. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
@@ -153,9 +172,9 @@ def similarity_classes(
     sets = _sets_of(texts, seats, scheme)
     within_blocks = _join_cells(sets, seats, scheme)
 
-    sets = _merged(sets, within_blocks)
+    sets, among_variants = _join_variants(_merged(sets, within_blocks), scheme, block_shingles)
     seats = materialize(seat_strangers(sets, scheme, block_shingles))
-    merges = [within_blocks, _join_cells(sets, seats, scheme)]
+    merges = [within_blocks, *among_variants, _join_cells(sets, seats, scheme)]
     return reduce(_merged, merges, classes).select("doc_id", "n_shingles", "component_id")
 
 

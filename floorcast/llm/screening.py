@@ -13,6 +13,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates
@@ -26,10 +27,18 @@ from floorcast.llm.arrays import (
     to_lists,
 )
 from floorcast.llm.signatures import Scheme
-from floorcast.llm.tasks import Columns, map_batches, map_groups, text_slices
+from floorcast.llm.tasks import (
+    Columns,
+    map_batches,
+    map_groups,
+    sized_slices,
+    stream_groups,
+    text_slices,
+)
 
 _SLICES_PER_FLUSH = 8
 _CROWD = 8
+_POSTINGS_PER_CHUNK = 2_000_000
 # No set is in this band, so a delegate's posting adds nothing to the counts of its set.
 _DELEGATE_BAND = 0
 _VOTE = ["doc_id", "band", "partner"]
@@ -71,9 +80,9 @@ def _keys_of(scheme: Scheme, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
 def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The postings of all non-empty segments, as one row per bucket for every few megabytes.
 
-    Postings that already form a crowd here are salted, and only a delegate goes to the key's own
-    bucket. Keys are cut to 32 bits within their bucket, which at worst keeps a set that might have
-    been ruled out.
+    Postings that already form a crowd here are salted, and only their first holder goes to the
+    key's own bucket, as a delegate. Keys are cut to 32 bits within their bucket, which at worst
+    keeps a set that might have been ruled out.
     """
     for parts in batched(text_slices(batches), _SLICES_PER_FLUSH):
         keys, ids, bands = map(np.concatenate, zip(*(_keys_of(scheme, part) for part in parts)))
@@ -81,25 +90,50 @@ def _postings(scheme: Scheme, buckets: int, batches: Iterator[pa.RecordBatch]) -
         runs = run_offsets(keys[source])
         crowds = np.flatnonzero(np.diff(runs) > _CROWD)
         bands = np.append(bands[source], np.full(len(crowds), _DELEGATE_BAND, np.int8))
-        source = np.append(source, source[runs[crowds]])
-        keys = keys[source]
+        ids = np.append(ids[source], np.minimum.reduceat(ids[source], runs[:-1])[crowds])
+        keys = keys[np.append(source, source[runs[crowds]])]
         crowded = ranges(runs[crowds], np.diff(runs)[crowds])
         keys[crowded] = combine(keys[crowded], ids[:1])
-        postings = {"key": keys.astype(np.int32), "doc_id": ids[source], "band": bands}
+        postings = {"key": keys.astype(np.int32), "doc_id": ids, "band": bands}
         yield _packed(postings, keys, buckets)
 
 
-def _count_shared(buckets: int, rows: pa.Table) -> Columns:
-    """For each set, how many of its keys recur in this bucket, by their first holder."""
-    keys, ids, bands = _unpacked(rows).values()
-    order = np.argsort(keys)
-    holders = np.diff(run_offsets(keys[order]))
-    shared, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
-    firsts = np.minimum.reduceat(ids[shared], offsets_of(holders)[:-1])
-    key = {"doc_id": ids[shared], "band": bands[shared], "partner": np.repeat(firsts, holders)}
-    common = np.repeat(1 - 1 / holders, holders) * (key["band"] != _DELEGATE_BAND)
-    votes = _tally(key | {"shared": np.ones(len(shared), np.int32), "common": common})
-    return _packed(votes, combine(votes["doc_id"].view(np.uint64), 0), buckets)
+def _chunks(batches: Iterator[pa.RecordBatch], postings: int) -> Iterator[pa.Table]:
+    """The rows in tables of about so many postings."""
+    held, size = [], 0
+    for batch in batches:
+        for part in sized_slices(batch, pc.list_value_length(batch["key"]), postings):
+            held.append(part)
+            size += len(part["key"].flatten())
+            if size >= postings:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _count_shared(
+    buckets: int, chunk_postings: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """For each set, how many of its keys recur in this bucket, by their first holder so far.
+
+    A key that is spread too thinly to form crowds may still have any number of postings. They are
+    therefore read in chunks, and only one posting per key is carried on: a delegate, once counted.
+    """
+    carried = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int8)
+    for rows in _chunks(batches, chunk_postings):
+        keys, ids, bands = map(np.append, carried, _unpacked(rows).values())
+        order = np.argsort(keys)
+        runs = run_offsets(keys[order])
+        holders, firsts = np.diff(runs), np.minimum.reduceat(ids[order], runs[:-1])
+        recurs, one_each = holders > 1, order[runs[:-1]]
+        carried = keys[one_each], firsts, np.where(recurs, _DELEGATE_BAND, bands[one_each])
+
+        shared, holders, firsts = order[recurs.repeat(holders)], holders[recurs], firsts[recurs]
+        key = {"doc_id": ids[shared], "band": bands[shared], "partner": firsts.repeat(holders)}
+        common = np.repeat(1 - 1 / holders, holders) * (key["band"] != _DELEGATE_BAND)
+        votes = _tally(key | {"shared": np.ones(len(shared), np.int32), "common": common})
+        yield _packed(votes, combine(votes["doc_id"].view(np.uint64), 0), buckets)
 
 
 def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame:
@@ -109,7 +143,8 @@ def shared_segments(texts: DataFrame, scheme: Scheme, buckets: int) -> DataFrame
     the earlier document that is the first holder of most of them, if those are a fair part.
     """
     postings = map_batches(texts, partial(_postings, scheme, buckets), _POSTINGS)
-    votes = map_groups(postings, ["bucket"], partial(_count_shared, buckets), _VOTES)
+    count_shared = partial(_count_shared, buckets, _POSTINGS_PER_CHUNK)
+    votes = stream_groups(postings, ["bucket"], count_shared, _VOTES)
     counted = "doc_id long, band int, partner long, shared long, common double"
     sums = {"shared": "sum(shared)", "common": "sum(common)"}
     likeliest = {"partner": "max_by(partner, votes)", "votes": "max(votes)"}

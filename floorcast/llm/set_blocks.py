@@ -24,9 +24,10 @@ from floorcast.operators.keyed import broadcast_if_small
 # What a set adds to a block. The floor bounds the number of sets as well as of shingles.
 _LOAD = "greatest(n_shingles, 50)"
 _SHINGLES_PER_SLICE = 100_000
-_OF_THE_SET = ("doc_id", "block", "component_id")
+_OF_THE_SET = ("doc_id", "block", "circle", "component_id")
 _SEGMENT = (
-    "doc_id long, block long, component_id long, n_shingles long, band int, spare int, key long"
+    "doc_id long, block long, circle long, component_id long, n_shingles long, band int,"
+    " spare int, key long"
 )
 
 
@@ -47,7 +48,8 @@ def seat_families(members: DataFrame, block_shingles: int) -> DataFrame:
         "centre", "family", "explode(sequence(0L, parts - 1))", "false"
     )
     cell = f"pmod(xxhash64(family, part), {blocks}) AS cell"
-    return residents.union(visitors).selectExpr("doc_id", cell, "doc_id AS met", "resident")
+    seats = residents.union(visitors)
+    return seats.selectExpr("doc_id", "family", cell, "doc_id AS met", "resident")
 
 
 def _segments(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -67,9 +69,9 @@ def _segments(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 
 
 def _contested(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The segments that lead to another block and component, of sets that cannot spare them all."""
+    """The segments that lead to another circle and component, of sets that cannot spare all."""
     segments = map_batches(sets, partial(_segments, scheme), _SEGMENT)
-    mixed = aggregates(mixed="min(block) < max(block) AND min(component_id) < max(component_id)")
+    mixed = aggregates(mixed="min(circle) < max(circle) AND min(component_id) < max(component_id)")
     keys = materialize(segments.groupBy("key").agg(*mixed).where("mixed").select("key"))
     excess = "count(*) OVER (PARTITION BY doc_id, band) - spare"
     counted = with_expressions(segments.join(broadcast_if_small(keys), "key"), probes=excess)
@@ -81,11 +83,14 @@ def _visits(contested: DataFrame) -> DataFrame:
 
     A set probes the segments that the fewest hosts hold, and only one of those that lead to the
     very same hosts. Probes meet hosts, never single sets, and pass over any that holds the segment
-    only in their own component.
+    only in their own component, or only in their own circle.
     """
-    sole = aggregates(sole="if(min(component_id) = max(component_id), min(component_id), NULL)")
+    sole = aggregates(
+        sole="if(min(component_id) = max(component_id), min(component_id), NULL)",
+        sole_circle="if(min(circle) = max(circle), min(circle), NULL)",
+    )
     hosts = materialize(contested.groupBy("key", contested["home"].alias("host")).agg(*sole))
-    routes = aggregates(cost="count(*)", route="bit_xor(xxhash64(host, sole))")
+    routes = aggregates(cost="count(*)", route="bit_xor(xxhash64(sole, host, sole_circle))")
     priced = contested.join(hosts.groupBy("key").agg(*routes).hint("rebalance"), "key")
     cheapest = "row_number() OVER (PARTITION BY doc_id, band ORDER BY cost, route, key)"
     return (
@@ -93,14 +98,16 @@ def _visits(contested: DataFrame) -> DataFrame:
         .where("cheapest <= probes")
         .dropDuplicates(["doc_id", "band", "route"])
         .join(hosts, "key")
-        .where("host < home AND NOT sole <=> component_id")
-        .select("doc_id", "n_shingles", "block", "host")
+        .where("host < home AND NOT sole <=> component_id AND NOT sole_circle <=> circle")
+        .select("doc_id", "n_shingles", "circle", "host")
         .distinct()
     )
 
 
 def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> DataFrame:
-    """Seat together all sets of different `block` and `component_id` that may be similar.
+    """Seat together all sets of different `circle` and `component_id` that may be similar.
+
+    The sets of one circle have all met before: in their `block`, or as variants of one template.
 
     The few sets with contested segments leave their blocks nearly empty, so those are first folded
     into as many hosts as they fill. A host with many visitors receives them in several sittings.
@@ -109,7 +116,7 @@ def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> Data
     `party` differs: visitors form one party, and so do the residents after the first sitting.
     """
     contested = _contested(sets, scheme)
-    remaining = materialize(contested.select("doc_id", "n_shingles", "block").distinct())
+    remaining = materialize(contested.select("doc_id", "n_shingles", "block", "circle").distinct())
     [hosts] = remaining.selectExpr(f"1 + coalesce(sum({_LOAD}), 0) DIV {block_shingles}").first()
     home = f"block % {hosts}"
     visits = materialize(_visits(with_expressions(contested, home=home)))
@@ -119,7 +126,7 @@ def seat_strangers(sets: DataFrame, scheme: Scheme, block_shingles: int) -> Data
     def seated(guests: DataFrame, sitting: str, party: str) -> DataFrame:
         placed = guests.join(sittings, "host", "left").fillna({"sittings": 1})
         return with_expressions(placed, sitting=sitting).selectExpr(
-            "doc_id", "xxhash64(host, sitting) AS cell", "block AS met", f"{party} AS party"
+            "doc_id", "xxhash64(host, sitting) AS cell", "circle AS met", f"{party} AS party"
         )
 
     residents = seated(

@@ -91,6 +91,15 @@ class Scheme:
         shared, whole = self.threshold.as_integer_ratio()
         return (sizes + others) * (whole - shared) // (whole + shared)
 
+    @property
+    def slack_per_shingle(self) -> int:
+        return sum(self.threshold.as_integer_ratio())
+
+    def slack(self, sizes: np.ndarray, private: np.ndarray) -> np.ndarray:
+        """A set's share of `max_difference` less its `private` shingles, scaled to be whole."""
+        shared, whole = self.threshold.as_integer_ratio()
+        return sizes * (whole - shared) - private * self.slack_per_shingle
+
     def largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * self.threshold.denominator // self.threshold.numerator
 

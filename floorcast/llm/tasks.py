@@ -85,6 +85,22 @@ def map_groups(
     return frame.groupBy(*key).applyInArrow(apply, schema)
 
 
+def stream_groups(
+    frame: DataFrame,
+    key: list[str],
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """`map_groups` for groups that may not fit in memory, and so arrive batch by batch."""
+    expose_package(frame.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_batch(columns, arrow_schema) for columns in compute(group))
+
+    return frame.groupBy(*key).applyInArrow(apply, schema)
+
+
 def with_text_columns(
     frame: DataFrame,
     compute: Callable[[pa.Array], Columns],

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from floorcast.llm import jaccard
+from floorcast.llm import jaccard, screening, templates
+from floorcast.llm.arrays import offsets_of
 from floorcast.llm.components import smallest_reachable
 from floorcast.llm.jaccard import drop_near_copies, link_counts, similarity_classes
 from floorcast.llm.segment_index import SegmentIndex, join_block
@@ -121,6 +122,83 @@ def test_a_large_group_of_near_copies_is_split_but_not_paired_off(spark, monkeyp
     assert sum(cells) < 10 * len(texts) and max(cells) < len(texts) / 2
 
 
+def test_a_bucket_read_in_chunks_counts_the_same_shared_segments(spark, monkeypatch):
+    texts = corpus(spark, borderline_texts(5)).repartition(8)
+
+    def counts() -> list[tuple]:
+        shared = screening.shared_segments(texts, Scheme(5, Fraction(3, 4)), buckets=2)
+        return rows(shared.selectExpr("doc_id", "explode(shared)").where("key > 0"))
+
+    at_once = counts()
+    monkeypatch.setattr(screening, "_POSTINGS_PER_CHUNK", 1)
+    assert len(at_once) > 200 and counts() == at_once
+
+
+def templated_pages(seed: int, count: int, length: int, changes: range) -> list[str]:
+    """One text with a few words replaced per page; some new words recur, and most do not."""
+    chance = random.Random(seed)
+    template, pages = invent_words(chance, length), []
+    for _ in range(count):
+        page = list(template)
+        for at in chance.sample(range(length), chance.choice(changes)):
+            [page[at]] = invent_words(chance, 1)
+        pages.append(" ".join(page))
+    return pages
+
+
+def test_the_index_of_deviations_misses_no_set_within_reach_and_prunes_the_others():
+    chance = np.random.default_rng(3)
+    universe = chance.integers(-1 << 63, 1 << 63, size=24)
+    sets = [set(chance.choice(universe, chance.integers(0, 14)).tolist()) for _ in range(300)]
+    reach = chance.integers(0, 7, size=len(sets))
+    flat = np.array(list(chain.from_iterable(sets)))
+    index = templates.DeviationIndex(flat, offsets_of(list(map(len, sets))), reach)
+    found = [set(index.candidates(number)) for number in range(len(sets))]
+    pairs = list(combinations(range(len(sets)), 2))
+    within = [(one, other) for one, other in pairs if len(sets[one] ^ sets[other]) <= reach[one]]
+    assert len(within) > 1000 and all(other in found[one] for one, other in within)
+    assert sum(map(len, found)) < len(pairs) * 0.6
+
+
+@pytest.mark.parametrize(("threshold", "block_shingles"), [(0.75, 9000), (0.75, 700), (0.6, 2000)])
+def test_templated_pages_equal_brute_force(spark, threshold, block_shingles):
+    chance = random.Random(block_shingles)
+    pages = templated_pages(1, 400, 120, range(3, 8)) + templated_pages(2, 150, 66, range(2, 5))
+    grown = [
+        " ".join([page, *tail[:count]])
+        for page in pages[:12]
+        for tail in [invent_words(chance, 150)]
+        for count in (30, 75, 135)
+    ]
+    texts = [*pages, *grown, *pages[:5], None]
+    chance.shuffle(texts)
+    expected = brute_force(texts, threshold, 5)
+    assert 10 < len({root for *_, root in expected}) < len(pages) - 10
+    found = similarity_classes(corpus(spark, texts), threshold, block_shingles=block_shingles)
+    assert rows(found) == expected
+
+
+def test_templated_pages_travel_as_deviations_and_visit_no_block(spark, monkeypatch):
+    seat_variants, seat_strangers = templates.seat_variants, jaccard.seat_strangers
+    shipped, visits = [], []
+
+    def weighing(*arguments):
+        seats = seat_variants(*arguments)
+        shipped.extend(seats.selectExpr("sum(size(deviations))").first())
+        return seats
+
+    def counting(*arguments):
+        seats = seat_strangers(*arguments)
+        visits.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(templates, "seat_variants", weighing)
+    monkeypatch.setattr(jaccard, "seat_strangers", counting)
+    for count in (2000, 4000):
+        similarity_classes(corpus(spark, templated_pages(4, count, 200, range(5, 6))))
+    assert visits == [0, 0] and shipped[1] < 2.5 * shipped[0] and shipped[1] < 4000 * 196 / 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = [f"w{n}" for n in range(40_004)]
     documents = [(1, None), (2, ""), (3, " "), (4, "É b"), (5, "é b"), (6, "É\nB"), (6, "É\nB")]
