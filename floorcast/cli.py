@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorcast.dashboard import Dashboard
 from floorcast.functions.dates import PERIOD_UNITS
 from floorcast.modeling.boosting import Family, with_ranges
-from floorcast.modeling.budget import BRIEF, FULL, QUICK, Budget
+from floorcast.modeling.budget import BRIEF, FULL, QUICK, STAGED, Budget
 from floorcast.plans.daily import STAGES, run_daily
 from floorcast.queries.directory import QUERIES
 from floorcast.queries.inputs import RUN_DATE
@@ -25,7 +25,7 @@ from floorcast.sources.landing import Landing
 from floorcast.storage.warehouse import KEY_BUCKETS, Warehouse
 from floorcast.streaming.launch import STREAMS, launch
 
-_BUDGETS = {"full": FULL, "brief": BRIEF, "quick": QUICK}
+_BUDGETS = {"full": FULL, "staged": STAGED, "brief": BRIEF, "quick": QUICK}
 _BUDGET_OPTIONS = [field.name for field in fields(Budget)]
 _VIEWS = {name: view for name, view in getmembers(Dashboard, isfunction) if name[0] != "_"}
 

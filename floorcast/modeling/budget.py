@@ -21,6 +21,8 @@ class Budget:
     """A limit on the trees with which settings are scored, offset by a higher learning rate."""
     probe_trees: int | None = None
     """The same for the models that measure importance."""
+    halving: int | None = None
+    """Score the best one in so many settings again with so many times the trees, up to all."""
     seed: int = 42
     concurrent_fits: int = 8
 
@@ -29,11 +31,16 @@ class Budget:
         counts += [limit for limit in (self.search_trees, self.probe_trees) if limit is not None]
         if min(counts) < 1 or self.folds > FOLDS:
             raise ValueError(f"counts must be positive and folds at most {FOLDS}: {self}")
+        if self.halving is not None and (self.halving < 2 or self.search_trees is None):
+            raise ValueError(f"halving needs a factor of 2 or more, and search_trees: {self}")
 
 
 FULL = Budget()
 """The production search: 1,800 fits of 300 to 500 trees, which take hours."""
 
+STAGED = Budget(search_trees=20, halving=5)
+"""The same settings and folds on a sixth of the trees; two per family are scored in full size."""
+
 BRIEF = Budget(trials=2, search_trees=8)
 """The whole feature selection, and a search of minutes on all five folds."""
 

@@ -73,6 +73,35 @@ def test_a_stopped_search_resumes_without_refitting_and_picks_the_same_winner(
         assert row[2:6] == (fold.number, fold.train_rows, 32, data.baselines[fold])
 
 
+def test_halving_scores_the_best_of_each_family_in_full_size_and_resumes(data, warehouse):
+    families = [replace(PENALISED, trees=3), replace(FAMILIES[0], trees=1)]
+    budget = replace(BUDGET, trials=4, folds=1, search_trees=1, halving=3)
+    candidates, stages = tuning.draw_candidates([data], budget, families), []
+
+    def stop_in_second_stage(number: int, total: int) -> None:
+        if (number, total) == (2, 2):
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        tuning.finalists(candidates, budget, TrialLog(warehouse), stop_in_second_stage)
+    log = TrialLog(warehouse.reopened())
+    found = tuning.finalists(candidates, budget, log, lambda _, total: stages.append(total))
+    assert stages == [1] and log.read().count() == 8 + 2
+
+    first = tuning.cross_validate(candidates, budget, log)
+    cutoff = sorted(trial.score for trial in first[:4])[1]
+    whole = replace(budget, search_trees=None, halving=None)
+    best = [tuning.candidate(data, one.settings, whole) for one in first[:4] if one.score <= cutoff]
+    assert found == tuning.cross_validate(best, whole) + first[4:]
+    assert tuning.finalists([], budget, log) == []
+
+
+@pytest.mark.parametrize("limits", [{"halving": 3}, {"halving": 1, "search_trees": 5}])
+def test_halving_needs_a_first_size_and_a_factor(limits):
+    with pytest.raises(ValueError, match="halving"):
+        Budget(**limits)
+
+
 def test_a_score_is_reused_only_for_the_same_examples_and_settings(data, search):
     def altered(train: dict | None = None, test: dict | None = None) -> TrainingSet:
         seen = with_expressions(data.train, **train or {})
