@@ -19,7 +19,9 @@ from floorcast.operators.frames import parameter_frame
 from floorcast.plans.feature_upkeep import refresh_feature_table
 from floorcast.storage import catalog
 from floorcast.storage.table import Table
-from floorcast.storage.warehouse import Snapshot, Warehouse
+from floorcast.storage.warehouse import Snapshot, Transaction, Warehouse
+
+_LEARNED_FROM = "training_sets/learned_from"
 
 
 def split_feature_table(frames: AuctionFrames) -> Split:
@@ -33,19 +35,37 @@ def process(warehouse: Warehouse, budget: Budget) -> None:
     with warehouse.transaction() as transaction:
         refresh_feature_table(transaction)
         split = chronological_split(transaction.read(catalog.FEATURE_TABLE))
-        transaction.replace_all(_training_tables(split, budget))
+        _update_training_sets(transaction, split, budget)
 
 
 def store_training_sets(split: Split, warehouse: Warehouse, budget: Budget) -> None:
     """Publish the training sets of a feature table that is not the warehouse's own."""
-    warehouse.replace(_training_tables(split, budget))
-
-
-def _training_tables(split: Split, budget: Budget) -> dict[Table, DataFrame]:
-    """The transforms and selections that the train rows give, with all the tables they shape."""
+    with warehouse.transaction() as transaction:
+        _update_training_sets(transaction, split, budget)
+
+
+def _update_training_sets(transaction: Transaction, split: Split, budget: Budget) -> None:
+    """Learn transforms and selections only if the train rows or the selection's budget changed.
+
+    On a day on which no auction completes, the stored ones are applied and nothing is fitted.
+    """
+    train = split.rows("train").selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))")
+    evidence = [*train.first(), budget.folds, budget.shuffles, budget.probe_trees, budget.seed]
+    if transaction.note(_LEARNED_FROM) == evidence:
+        encodings = load_encodings(transaction)
+        transforms = encodings[0].transforms
+    else:
+        preparation = Preparation(split)
+        encodings, transforms = preparation.selected_encodings(budget), preparation.transforms
+    transaction.replace_all(_training_tables(split, transforms, encodings))
+    transaction.set_note(_LEARNED_FROM, evidence)
+
+
+def _training_tables(
+    split: Split, transforms: PowerTransforms, encodings: Sequence[Encoding]
+) -> dict[Table, DataFrame]:
+    """Some transforms and selections, with all the tables that they shape."""
     spark = split.table.sparkSession
-    preparation = Preparation(split)
-    encodings = preparation.selected_encodings(budget)
     examples = {
         catalog.examples_of(encoding.label, part): encoding.examples(split.rows(part))
         for encoding in encodings
@@ -54,9 +74,9 @@ def _training_tables(split: Split, budget: Budget) -> dict[Table, DataFrame]:
     selections = {encoding.label: encoding.features for encoding in encodings}
     return {
         catalog.ALL_FEATURES: split.table,
-        catalog.PREDICT_TABLE: preparation.transforms.apply(split.rows("predict"), FEATURES),
+        catalog.PREDICT_TABLE: transforms.apply(split.rows("predict"), FEATURES),
         **examples,
-        catalog.POWER_FITS: preparation.transforms.to_frame(spark),
+        catalog.POWER_FITS: transforms.to_frame(spark),
         catalog.SELECTED_FEATURES: selection_frame(spark, selections),
     }
 
