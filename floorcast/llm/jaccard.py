@@ -113,7 +113,7 @@ def _join_variants(
     sets: DataFrame, scheme: Scheme, block_shingles: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Join the variants of each template, which then form a `circle`; also gives any new roots."""
-    families = materialize(unsettled_families(sets))
+    families = materialize(unsettled_families(sets, block_shingles))
     if families.isEmpty():
         return sets, []
     members = sets.join(broadcast_if_small(families), "family")
@@ -154,7 +154,7 @@ def similarity_classes(
     1. Equal sets are merged, and `screening` rules out those that cannot have a partner.
     2. The rest are grouped by the segments they share into blocks of about `block_shingles`, each
        of which is joined through its `segment_index`.
-    3. A family that fills several blocks is joined on its deviations from one of the `templates`.
+    3. A large family that stays in pieces is joined on its deviations from one of the `templates`.
     4. Segments that still lead to an unmet set of another component send sets to visit its block.
 
     The block size affects only the work. For a group of copies or near copies, that grows with its

@@ -93,15 +93,18 @@ def join_cell(scheme: Scheme, cell: pa.Table) -> Columns:
     return {"before": merges[0], "after": merges[1]}
 
 
-def unsettled_families(members: DataFrame) -> DataFrame:
-    """The families of several blocks and components, with the largest of those as `main`."""
-    spread = aggregates(members="count(*)", low="min(block)", high="max(block)")
+def unsettled_families(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The families that fill more than a block even without their `main`, or largest, component.
+
+    Fewer stragglers than that cost each member a bounded number of visits, and need no template.
+    """
+    sizes = aggregates(members="count(*)", load="sum(size(shingles))")
     summary = aggregates(
         members="sum(members)",
-        main="max(struct(members, component_id)).component_id",
-        unsettled="count(*) > 1 AND min(low) < max(high)",
+        main="max(struct(load, component_id)).component_id",
+        unsettled=f"sum(load) - max(load) > {block_shingles}",
     )
-    components = members.groupBy("family", "component_id").agg(*spread)
+    components = members.groupBy("family", "component_id").agg(*sizes)
     return components.groupBy("family").agg(*summary).where("unsettled").drop("unsettled")
 
 
