@@ -1,4 +1,8 @@
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +54,42 @@ def test_decoding_corrects_wrong_bits(languages):
     assert model.losses(margins).argmin(axis=1).tolist() == list(range(languages))
 
 
+def chances_by_hand(model: LanguageModel, text: str) -> list[float]:
+    data, grams = re.sub(rb"[^a-z\x80-\xff]", b" ", f"   {text.lower()}   ".encode()), Counter()
+    for stop in range(4, len(data) + 1):
+        hashed = 0
+        for gram in (data[stop - order : stop] for order in range(1, 5)):
+            hashed = (hashed + gram[0]) * 0x9E3779B1 % 2**32
+            if gram[-2:].strip():
+                grams[hashed * len(model.weights) >> 32] += 1
+    margins = sum(math.sqrt(n / grams.total()) * model.weights[gram] for gram, n in grams.items())
+    likelihoods = [
+        math.prod(
+            (1 + math.exp(-bit * min(max(margin, -4), 4))) ** (-2 * weight)
+            for bit, margin, weight in zip(codeword, margins, trust, strict=True)
+        )
+        for codeword, trust in zip(model.code, model.trust, strict=True)
+    ]
+    return [likelihood / sum(likelihoods) for likelihood in likelihoods]
+
+
+def test_predictions_equal_brute_force(spark, model):
+    chance = random.Random(5)
+    words = [word for lang in SYLLABLES for word in invent_words(chance, 30, lang)] + ["É1,X!"] * 9
+    texts = [" ".join(chance.choices(words, k=count)) for count in range(1, 60)]
+    for row in model.predict(corpus(spark, texts)).collect():
+        ranked = sorted(zip(chances_by_hand(model, row.text), model.languages, strict=True))
+        (second, _), (best, language) = ranked[-2:]
+        assert (row.lang_pred, row.ambiguous) == (language, best - second < 0.3)
+        assert row.score == pytest.approx(best, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=model.weights * 0, trust=model.trust * 0)
+    predicted = undecided.predict(corpus(spark, ["даноск"]))
+    assert rows(predicted, "lang_pred", "score", "ambiguous") == [("aa", 0.25, True)]
+
+
 def test_a_profile_does_not_depend_on_the_neighbouring_texts():
     alone, among = ngram_profiles(pa.array(["ab"])), ngram_profiles(pa.array(["xyz", "ab", "q"]))
     assert np.array_equal(alone[0], among[1])

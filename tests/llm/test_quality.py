@@ -1,13 +1,15 @@
 import math
 import operator
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from floorcast.llm.quality import RuleEnsemble, fit_rules, with_statistics
 from floorcast.llm.rulefit import Rule, grow_rules, lasso_logistic
-from tests.llm.corpora import corpus, junk, prose, table, with_clashes
+from tests.llm.corpora import corpus, junk, prose, table, with_clashes, words_of
 from tests.support import rows
 
 LABELS = "doc_id long, quality int"
@@ -57,6 +59,38 @@ def test_a_planted_conjunction_is_the_one_rule_that_the_lasso_keeps():
     assert np.abs(gradient).max() == pytest.approx(0.02, rel=0.01)
 
 
+def counted_by_hand(text: str) -> dict[str, float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    characters, count = "".join(words), len(words)
+    windows = [tuple(words[at : at + 5]) for at in range(count - 4)]
+    times = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
+    distinct = sum(len(set(words[at : at + 100])) for at in range(0, count, 100))
+    classes = {"upper": "A-Z", "digit": "0-9", "symbol": "#*$%&|<>", "stop": ".?"}
+    classes |= {"exclamation": "!", "comma": ",;:"}
+    classes["other"] = f"^a-z\x80-\U0010ffff{''.join(classes.values())}"
+    ratios = {
+        "n_words": (count, 1),
+        "word_length": (len(characters), count),
+        "line_length": (count, len(lines)),
+        "distinct_word_share": (distinct, count),
+        "repeated_word_share": (len(repeated), count),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+    } | {
+        f"{name}_share": (len(re.findall(f"[{members}]", characters)), len(characters))
+        for name, members in classes.items()
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+
+
+def test_statistics_equal_brute_force(spark):
+    chance = random.Random(4)
+    texts = labelled_texts(4, 60)[0] + ["", " \n", "\n".join([prose(chance, 3)] * 3)]
+    texts += ["".join(chance.choices("aZ7é字😀#.!,(\xa0 \t\n\r", k=size)) for size in range(200)]
+    for row in with_statistics(corpus(spark, texts)).collect():
+        assert row.statistics.asDict() == pytest.approx(counted_by_hand(row.text))
+
+
 def test_statistics_of_a_known_text(spark):
     [row] = with_statistics(corpus(spark, ["Ab é#\n\nAb é#"])).collect()
     assert row.statistics.asDict() == dict.fromkeys(row.statistics.asDict(), 0) | {
