@@ -28,6 +28,7 @@ ROUNDS = 8
 # Up to this length, longer symbols make better anchors, because they recur less often by chance.
 _TELLING_WORDS = 7
 _NAME_BITS = np.uint64(60)
+_SPANS_PER_STEP = 1 << 14
 
 
 class Level(NamedTuple):
@@ -119,10 +120,13 @@ def tilings(
 def span_names(levels: list[Level], starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Name each span of words by the symbols of its tiling, and by their places in it."""
     names = np.zeros(len(starts), np.int64)
-    for level, first, counts in tilings(levels, starts, stops):
-        symbols = ranges(first, counts)
-        placed = combine(level.names[symbols], level.cuts[symbols] - starts.repeat(counts))
-        names += row_sums(placed.view(np.int64), offsets_of(counts))
+    for skipped in range(0, len(starts), _SPANS_PER_STEP):
+        some = slice(skipped, skipped + _SPANS_PER_STEP)
+        for level, first, counts in tilings(levels, starts[some], stops[some]):
+            symbols = ranges(first, counts)
+            places = level.cuts[symbols] - starts[some].repeat(counts)
+            placed = combine(level.names[symbols], places).view(np.int64)
+            names[some] += row_sums(placed, offsets_of(counts))
     return names
 
 

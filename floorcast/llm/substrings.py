@@ -144,7 +144,7 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     Gives `doc_id`, the remaining `text`, `n_words`, `n_removed` and the `removed` word spans. A
     null text counts as empty; texts shorter than a window stay whole. Ids count as in
     `one_row_per_id`. Other columns are ignored, and no rows give no rows.
-    A task holds a long text whole, and needs about 25 times its size.
+    A task holds a long text whole, and needs about 40 times its size.
     """
     if width < 1:
         raise ValueError("a window holds at least one word")

@@ -40,7 +40,8 @@ def test_an_anchor_depends_on_its_window_alone(alphabet, width):
 
 @pytest.mark.parametrize("width", [1, 2, 9, 50, 130])
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 50])
-def test_spans_have_one_name_exactly_if_they_are_equal(alphabet, width):
+def test_spans_have_one_name_exactly_if_they_are_equal(alphabet, width, monkeypatch):
+    monkeypatch.setattr(recompression, "_SPANS_PER_STEP", 500)
     words = repetitive_words(alphabet)
     words = np.concatenate([words, words[7:300], words[::-1], words[90:]])
     starts = np.arange(len(words) - width + 1)
