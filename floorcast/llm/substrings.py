@@ -139,7 +139,7 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
        at the ends of repeats, and their windows are compared one by one, again by their tilings.
 
     Windows are judged on the input, and repeats within one document stay. No repeat is missed;
-    a false one needs a collision of 64-bit names. The texts are shuffled once.
+    a false one needs a collision of 64-bit names. The texts are shuffled twice.
 
     Gives `doc_id`, the remaining `text`, `n_words`, `n_removed` and the `removed` word spans. A
     null text counts as empty; texts shorter than a window stay whole. Ids count as in
