@@ -23,11 +23,13 @@ class Budget:
     """The same for the models that measure importance."""
     halving: int | None = None
     """Score the best one in so many settings again with so many times the trees, up to all."""
+    wave: int = 10
+    """Settings tried at once: at random in the first wave, and then guided by the scores so far."""
     seed: int = 42
     concurrent_fits: int = 8
 
     def __post_init__(self) -> None:
-        counts = [self.trials, self.folds, self.shuffles, self.concurrent_fits]
+        counts = [self.trials, self.folds, self.shuffles, self.wave, self.concurrent_fits]
         counts += [limit for limit in (self.search_trees, self.probe_trees) if limit is not None]
         if min(counts) < 1 or self.folds > FOLDS:
             raise ValueError(f"counts must be positive and folds at most {FOLDS}: {self}")
@@ -39,7 +41,7 @@ FULL = Budget()
 """The production search: 1,800 fits of 300 to 500 trees, which take hours."""
 
 STAGED = Budget(search_trees=20, halving=5)
-"""The same settings and folds on a sixth of the trees; two per family are scored in full size."""
+"""As many settings and folds on a sixth of the trees; two per family are scored in full size."""
 
 BRIEF = Budget(trials=2, search_trees=8)
 """The whole feature selection, and a search of minutes on all five folds."""

@@ -20,6 +20,7 @@ PENALTY = 9999.0
 """The score of settings that gave a prediction which cannot be turned back to the label's scale."""
 
 _FOLDERS_BEFORE_COMPACTING = 32
+_BY_FAMILY = "PARTITION BY label_name, model_family"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,19 @@ class Candidate:
     fits: tuple[Fit, ...]
 
 
+class ScoreMemory:
+    """Stands in for a `TrialLog` in a search that need not outlive its process."""
+
+    def __init__(self) -> None:
+        self._errors: dict[Fit, float | None] = {}
+
+    def recall(self, fits: Iterable[Fit]) -> dict[Fit, float | None]:
+        return {fit: self._errors[fit] for fit in fits if fit in self._errors}
+
+    def record(self, errors: Mapping[Fit, float | None]) -> None:
+        self._errors |= errors
+
+
 class TrialLog:
     """The stored fold scores of all searches in a warehouse. One instance serves one run.
 
@@ -97,25 +111,44 @@ class TrialLog:
             if len(folders) >= _FOLDERS_BEFORE_COMPACTING:
                 transaction.replace(SEARCH_TRIALS, transaction.read(SEARCH_TRIALS).coalesce(1))
 
-    def report(self, candidates: Iterable[Candidate]) -> DataFrame:
-        """A finished search as it is stored: per label, family and fold, its trials in order.
-
-        `best_trial` has the lowest mean error over the folds, and is the first of equals.
-        """
+    def _scores_of(self, candidates: Iterable[Candidate]) -> DataFrame:
+        """The stored rows of some candidates, with their `trial`, `settings` and `cv_score`."""
         plan = [
             (*fit.key, one.number, one.settings.to_json()) for one in candidates for fit in one.fits
         ]
         schema = f"{SEARCH_TRIALS.key_schema}, trial int, settings string"
         planned = parameter_frame(self._spark, plan, schema)
-        family = "PARTITION BY label_name, model_family"
         failed, mean = (
-            f"{summary} OVER ({family}, trial ORDER BY fold"
+            f"{summary} OVER ({_BY_FAMILY}, trial ORDER BY fold"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
             for summary in ("bool_or(fold_rmse IS NULL)", "avg(fold_rmse)")
         )
         scores = self.read().join(planned, list(SEARCH_TRIALS.key))
-        scored = with_expressions(scores, cv_score=f"if({failed}, {literal(PENALTY)}, {mean})")
-        judged = with_expressions(scored, best=f"min(struct(cv_score, trial)) OVER ({family})")
+        return with_expressions(scores, cv_score=f"if({failed}, {literal(PENALTY)}, {mean})")
+
+    def progress(self, candidates: Iterable[Candidate], wave: int) -> DataFrame:
+        """A finished search trial by trial, which shows whether further waves would still pay.
+
+        `best_cv_score` is the family's lowest so far, and a trial `improved` on it unless it tied.
+        """
+        trials = self._scores_of(candidates).groupBy("label_name", "model_family", "trial")
+        scored = trials.agg(*aggregates(settings="min(settings)", cv_score="min(cv_score)"))
+        before = f"""min(cv_score) OVER ({_BY_FAMILY} ORDER BY trial
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        return with_expressions(
+            scored,
+            wave=f"int((trial - 1) DIV {wave} + 1)",
+            best_cv_score=f"least(cv_score, {before})",
+            improved=f"(cv_score < {before}) IS NOT FALSE",
+        )
+
+    def report(self, candidates: Iterable[Candidate]) -> DataFrame:
+        """A finished search as it is stored: per label, family and fold, its trials in order.
+
+        `best_trial` has the lowest mean error over the folds, and is the first of equals.
+        """
+        best = f"min(struct(cv_score, trial)) OVER ({_BY_FAMILY})"
+        judged = with_expressions(self._scores_of(candidates), best=best)
         of_the_fold = ("train_rows", "validation_rows", "baseline_rmse")
         summary = aggregates(
             **{name: f"min({name})" for name in (*of_the_fold, "best")},

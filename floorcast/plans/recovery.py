@@ -15,7 +15,7 @@ from floorcast.functions.sql import aggregates, literal
 from floorcast.modeling.boosting import Family
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.trials import TrialLog
-from floorcast.modeling.tuning import cross_validate, draw_candidates
+from floorcast.modeling.tuning import cross_validate, explore
 from floorcast.operators.frames import union_all, with_expressions
 from floorcast.plans.collect import Collection, advancing, storing
 from floorcast.plans.process import load_training_sets
@@ -59,7 +59,7 @@ def rehearse_recovery(collection: Collection) -> None:
 
 
 def rehearse_search(warehouse: Warehouse, budget: Budget, families: Sequence[Family]) -> DataFrame:
-    """Stop the search on the stored training sets half way, restart it, and then run it again.
+    """Stop the search on the stored training sets in mid-wave, restart it, and run it again.
 
     Each run knows only what is stored. Returns the `TrialLog.report` after the last.
     """
@@ -70,8 +70,9 @@ def rehearse_search(warehouse: Warehouse, budget: Budget, families: Sequence[Fam
 
     def run(**options) -> DataFrame:
         reopened = warehouse.reopened()
-        candidates = draw_candidates(load_training_sets(reopened.snapshot()), budget, families)
-        cross_validate(candidates, budget, TrialLog(reopened), **options)
+        sets, log = load_training_sets(reopened.snapshot()), TrialLog(reopened)
+        candidates = explore(sets, budget, families, log, **options)
+        cross_validate(candidates, budget, log, **options)
         return TrialLog(reopened).report(candidates)
 
     with suppress(Stopped):

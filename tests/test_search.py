@@ -14,7 +14,8 @@ from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import LabelModel, TrainingSet
 from floorcast.modeling.power import PowerFit, PowerTransforms
 from floorcast.modeling.preparation import Preparation
-from floorcast.modeling.trials import PENALTY, TrialLog
+from floorcast.modeling.proposals import propose
+from floorcast.modeling.trials import PENALTY, ScoreMemory, TrialLog
 from floorcast.operators.execution import as_finished
 from floorcast.operators.frames import with_expressions
 from floorcast.plans.recovery import Stopped
@@ -96,6 +97,49 @@ def test_halving_scores_the_best_of_each_family_in_full_size_and_resumes(data, w
     assert tuning.finalists([], budget, log) == []
 
 
+def test_a_guided_search_resumes_in_a_later_wave_with_the_same_settings(data, warehouse):
+    budget, memory, waves = replace(BUDGET, trials=5, wave=2, folds=1), ScoreMemory(), []
+    undisturbed = tuning.explore([data], budget, [PENALISED], memory)
+    trials = tuning.cross_validate(undisturbed, budget, memory, lambda _, fits: waves.append(fits))
+    assert waves == [1] and [one.number for one in undisturbed] == [1, 2, 3, 4, 5]
+    settings = [trial.settings for trial in trials]
+    ranked = [trial.settings for trial in sorted(trials[:2], key=lambda trial: trial.score)]
+    assert settings[:4] == PENALISED.draw(2) + propose(PENALISED, ranked, 2, budget.seed)
+
+    def stop_in_second_wave(number: int, total: int) -> None:
+        if number == 2 and TrialLog(warehouse).read().count() >= 2:
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        tuning.explore([data], budget, [PENALISED], TrialLog(warehouse), stop_in_second_wave)
+    log = TrialLog(warehouse.reopened())
+    assert tuning.explore([data], budget, [PENALISED], log) == undisturbed
+    assert tuning.cross_validate(undisturbed, budget, log) == trials
+    assert rows(log.report(undisturbed), "scored_in") == [([1, 1, 1, 2, 2],)]
+
+
+def test_progress_counts_neither_a_tie_nor_a_failed_fold_as_an_improvement(data, warehouse):
+    candidates = tuning.draw_candidates([data], replace(BUDGET, trials=5), [PENALISED])
+    errors = [(0.1, None), (1.0, 3.0), (2.0, 2.0), (0.5, 1.5), (4.0, 4.0)]
+    log = TrialLog(warehouse)
+    log.record({f: e for one, own in zip(candidates, errors) for f, e in zip(one.fits, own)})
+    progress = log.progress(candidates, wave=2)
+    assert rows(progress, "trial", "wave", "cv_score", "best_cv_score", "improved") == [
+        (1, 1, PENALTY, PENALTY, True),
+        (2, 1, 2.0, 2.0, True),
+        (3, 2, 2.0, 2.0, False),
+        (4, 2, 1.0, 1.0, True),
+        (5, 3, 4.0, 1.0, False),
+    ]
+
+
+def test_a_guided_search_on_too_few_rows_for_folds_has_no_trials(data, warehouse):
+    few = TrainingSet(data.encoding, data.train.where("pos < 5"), data.test, 5)
+    budget, log = replace(BUDGET, wave=1), TrialLog(warehouse)
+    assert log.progress(tuning.explore([few], budget, FAMILIES, log), budget.wave).isEmpty()
+    assert tuning.train_challengers([few], budget) == []
+
+
 @pytest.mark.parametrize("limits", [{"halving": 3}, {"halving": 1, "search_trees": 5}])
 def test_halving_needs_a_first_size_and_a_factor(limits):
     with pytest.raises(ValueError, match="halving"):
