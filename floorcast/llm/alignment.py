@@ -7,6 +7,7 @@ them (Wyllie, 1979). The last A and the last B token of a group form its link.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from floorcast.functions.sql import aggregates
 from floorcast.llm.arrays import offsets_of, owners_of, run_offsets, to_lists
 from floorcast.llm.byte_tokens import ByteTokenizer, load_tokenizer, spell
-from floorcast.llm.tasks import Columns, map_batches, text_slices
+from floorcast.llm.tasks import SLICE_BYTES, Columns, map_batches, text_slices
 from floorcast.operators.execution import materialize, scratch_folder
 from floorcast.operators.keyed import broadcast_if_small
 
@@ -44,6 +45,8 @@ _SCORES = {
 }
 # What follows an id in the notation: within a side, after side A, after a group, after the text.
 _SEPARATORS = (",", "|", ";", "")
+# A space before which every wordwise tokenizer ends a token, and after which the text goes on.
+_WORD_GAP = re.compile(rb"(?<=[!-~]) (?=.)", re.DOTALL)
 
 
 def label_groups(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +173,65 @@ class Alignment:
         return to_lists(entries, owners.searchsorted(np.arange(shape[0] + 1)))
 
 
+def _stretches(text: bytes, size: int) -> Iterator[bytes]:
+    """A text cut at the first gap after every `size` bytes. Aligning puts those spaces back."""
+    start = 0
+    while gap := _WORD_GAP.search(text, start + size):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return to_lists(values, np.array([0, len(values)]))
+
+
+def _joined(name: str, parts: list, n_groups: list[int]) -> np.ndarray | pa.Array:
+    """One of the `OUTPUTS` of a text, from those of its stretches, which have so many groups."""
+    if OUTPUTS[name] == "long":
+        return np.sum(parts, axis=0)
+    if name == "groups":
+        return pc.binary_join_element_wise(*parts, pa.scalar(";", pa.large_string()))
+    values = [part.flatten() for part in parts]
+    if name in ("a_groups", "b_groups"):
+        values = list(map(pc.add, values, offsets_of(n_groups).astype(np.int32)))
+    if name != "links":
+        return _one_list(pa.concat_arrays(values))
+    pairs = pa.Table.from_struct_array(pa.chunked_array(values)).group_by(_PAIR, use_threads=False)
+    links = pairs.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+    ordered = links.sort_by([(side, "ascending") for side in _PAIR])
+    return _one_list(ordered.to_struct_array().combine_chunks().cast(values[0].type))
+
+
+def _aligned(
+    texts: pa.Array, a: ByteTokenizer, b: ByteTokenizer, outputs: Sequence[str]
+) -> Columns:
+    aligned = Alignment(texts, a, b)
+    return {name: getattr(aligned, name) for name in outputs}
+
+
+def align_long_text(
+    text: bytes, a: ByteTokenizer, b: ByteTokenizer, outputs: Sequence[str], stretch_bytes: int
+) -> Columns:
+    """The `outputs` of one text, with the working arrays of only one stretch of it at a time.
+
+    No group spans a gap between words, unless a tokenizer's tokens do; then the text stays whole.
+    """
+    found = []
+    for stretch in _stretches(text, stretch_bytes) if a.wordwise and b.wordwise else [text]:
+        found.append(_aligned(pa.array([stretch]).view(pa.string()), a, b, [*outputs, "n_groups"]))
+        if not found[-1]["n_groups"].any():
+            return {name: found[-1][name] for name in outputs}
+    n_groups = [part["n_groups"].item() for part in found]
+    return {name: _joined(name, [part.pop(name) for part in found], n_groups) for name in outputs}
+
+
 def align_tokens(
-    documents: DataFrame, a_path: str, b_path: str, outputs: Sequence[str] = tuple(OUTPUTS)
+    documents: DataFrame,
+    a_path: str,
+    b_path: str,
+    outputs: Sequence[str] = tuple(OUTPUTS),
+    stretch_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Tokenise a space and each whole text with the files A and B, and align the two; no shuffle.
 
@@ -183,14 +243,24 @@ def align_tokens(
     - `links`: each pair of ids that is linked in the text, with how many `times`.
 
     A text has no tokens if it is null or empty, or if the tokens of either side do not spell it.
-    Every row is aligned by itself, even if it is repeated or its id is null. A task holds a long
-    text whole, and needs about 40 times its size. Other columns are ignored; no rows give no rows.
+    Every row is aligned by itself, even if it is repeated or its id is null. Other columns are
+    ignored; no rows give no rows.
+
+    Aligning takes about 40 times the size of a text. One longer than `stretch_bytes` is therefore
+    worked through in stretches, with the same result, and only it and its outputs are held whole.
     """
+    if stretch_bytes < 1:
+        raise ValueError("a stretch holds at least one byte")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in text_slices(batches):
-            aligned = Alignment(part["text"], load_tokenizer(a_path), load_tokenizer(b_path))
-            yield {"doc_id": part["doc_id"]} | {name: getattr(aligned, name) for name in outputs}
+            setup = load_tokenizer(a_path), load_tokenizer(b_path), outputs
+            long = pc.binary_length(part["text"]).fill_null(0).to_numpy() > stretch_bytes
+            if len(short := part.filter(~long)):
+                yield {"doc_id": short["doc_id"]} | _aligned(short["text"], *setup)
+            for row in np.flatnonzero(long):
+                text, doc_id = part["text"][row].as_buffer(), part["doc_id"].slice(row, 1)
+                yield {"doc_id": doc_id} | align_long_text(bytes(text), *setup, stretch_bytes)
 
     schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     return map_batches(documents.select("doc_id", "text"), align, schema)

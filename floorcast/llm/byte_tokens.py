@@ -56,14 +56,17 @@ def spell(spellings: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array
 
 
 class ByteTokenizer:
-    """`spellings` holds the bytes of each id, and `lengths` their number."""
+    """`spellings` holds the bytes of each id, and `lengths` their number.
+
+    If it is `wordwise`, the ids of a text are those of its `_chunks`, one after the other.
+    """
 
     def __init__(
         self, spellings: Sequence[bytes], ids_of: Callable[[str], list[int]], wordwise: bool
     ) -> None:
         self.spellings = pa.array(spellings, pa.large_binary())
         self.lengths = np.array([len(spelling) for spelling in spellings], np.int32)
-        self._wordwise = wordwise
+        self.wordwise = wordwise
         self._table = WordTable(ids_of, _SLOT_BITS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +74,7 @@ class ByteTokenizer:
 
         Nothing is put in front or behind, and the strings of special tokens are plain text.
         """
-        ids, offsets = self._table.encode(_chunks(texts, self._wordwise))
+        ids, offsets = self._table.encode(_chunks(texts, self.wordwise))
         return ids.view(np.int32), offsets
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -13,7 +14,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from floorcast.llm import queries
-from floorcast.llm.alignment import align_tokens, label_groups, link_counts, score_links
+from floorcast.llm.alignment import (
+    align_long_text,
+    align_tokens,
+    label_groups,
+    link_counts,
+    score_links,
+)
 from floorcast.llm.byte_tokens import load_tokenizer, spell
 from tests.llm.corpora import corpus, prose, table, with_clashes
 from tests.support import rows
@@ -149,3 +156,30 @@ def test_odd_tables_with_clashing_columns(spark, tmp_path, documents):
     clashing = with_clashes(table(spark, documents), "links", "groups", "n_a")
     clashing.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(queries.token_alignments(spark, str(tmp_path))) == plain_summaries(documents)
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 30])
+def test_a_text_aligned_in_stretches_gives_the_same_outputs(spark, stretch_bytes):
+    lines = prose(random.Random(4), 5)
+    altered_late, gapless, ragged = f"{lines} \u2581", "x" * 500, " a  b \n c "
+    texts = [None, "", " ", lines, altered_late, gapless, ragged, " ".join(odd_texts(30))]
+    documents = corpus(spark, [*texts, *odd_texts(200)])
+    in_stretches = rows(align_tokens(documents, *paths(), stretch_bytes=stretch_bytes))
+    assert in_stretches == rows(align_tokens(documents, *paths()))
+    assert [row[-2] for row in in_stretches[:8]] == [notation(plain_groups(one)) for one in texts]
+
+
+def test_the_working_memory_for_a_long_text_does_not_grow_with_it():
+    tokenizers, page = list(map(load_tokenizer, paths())), prose(random.Random(5), 200).encode()
+
+    def peak(pages: int) -> int:
+        text = b" ".join([page] * pages)
+        tracemalloc.start()
+        try:
+            align_long_text(text, *tokenizers, ["n_groups"], stretch_bytes=20_000)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    _, few, many = map(peak, (2, 2, 40))
+    assert many < 2 * few
