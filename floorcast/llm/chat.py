@@ -39,6 +39,7 @@ from floorcast.operators.ordering import number_rows
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _PART = ("conv_id", "part", "n_parts")
 _PART_SCHEMA = "conv_id long, part long, n_parts long"
+_TURN_BYTES = "octet_length(role) + octet_length(text) + 1L"
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = ("turns_sha256", "loss_sha256")
 
@@ -116,14 +117,16 @@ class _Codec:
         }
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
     """Add `part` and `n_parts`. Long conversations are put in order across tasks to be cut."""
 
     def beside(rows: DataFrame, by_conversation: DataFrame) -> DataFrame:
         summaries = broadcast_if_small(by_conversation.withColumnRenamed("conv_id", "own"))
         return rows.join(summaries, F.expr("conv_id <=> own"), "left").drop("own")
 
-    needed = aggregates(n_parts=f"(count(*) - 1) DIV {part_turns} + 1")
+    fitting = f"least({part_turns}, greatest(1, {part_bytes} DIV max({_TURN_BYTES})))"
+    per_part = f"if(sum({_TURN_BYTES}) > {part_bytes}, {fitting}, {part_turns})"
+    needed = aggregates(per_part=per_part, n_parts=f"(count(*) - 1) DIV {per_part} + 1")
     long = materialize(turns.groupBy("conv_id").agg(*needed).where("n_parts > 1"))
     if long.isEmpty():
         return with_expressions(turns, part="0L", n_parts="1L")
@@ -132,19 +135,25 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     told_apart = with_expressions(sized.where("n_parts > 1"), copy="monotonically_increasing_id()")
     numbered = number_rows(materialize(told_apart), ["conv_id", *_TURN_ORDER, "copy"]).frame
     firsts = materialize(numbered.groupBy("conv_id").agg(*aggregates(first="min(pos)")))
-    cut = with_expressions(beside(numbered, firsts), part=f"(pos - first) DIV {part_turns}")
+    cut = with_expressions(beside(numbered, firsts), part="(pos - first) DIV per_part")
     return whole.unionByName(cut.select(*whole.columns))
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer_path: str, template: Template = Template(), part_turns: int = 256
+    turns: DataFrame,
+    tokenizer_path: str,
+    template: Template = Template(),
+    part_turns: int = 256,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text` to `ids` and a `loss_mask` beside them.
 
     A conversation gives one row for every `part_turns` turns, numbered `part` from 0 to below
-    `n_parts`, which join up to its whole sequence. No task holds more of it than a part, and a part
-    takes about 30 times the size of its texts. The texts are shuffled once, except for those of
-    conversations with several parts. The tokenizer must be one that `load_tokenizer` reads.
+    `n_parts`, which join up to its whole sequence. If it exceeds `part_bytes`, its parts have only
+    as many turns as would fit were all like its longest, and one at least; no turn is cut. No task
+    holds more of it than a part, which takes about 30 times the size of its texts. The texts are
+    shuffled once, except for those of conversations with several parts. The tokenizer must be one
+    that `load_tokenizer` reads.
 
     Turns go by `turn`, nulls last, and ties by role and then text; a repeated row is said twice. A
     null role or text is empty, and rows with a null `conv_id` form one conversation. Other columns
@@ -159,9 +168,9 @@ def format_conversations(
     ordered = f"sort_array(collect_list({struct_of(_TURN_ORDER)}))"
     gathered = aggregates(
         turns=f"transform({ordered}, said -> struct(said.role, said.text))",
-        size="sum(octet_length(role) + octet_length(text) + 1L)",
+        size=f"sum({_TURN_BYTES})",
     )
-    parts = _in_parts(cleaned, part_turns).groupBy(*_PART).agg(*gathered)
+    parts = _in_parts(cleaned, part_turns, part_bytes).groupBy(*_PART).agg(*gathered)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -138,3 +138,20 @@ def test_fingerprints_cover_whole_conversations_and_very_long_texts(spark):
 def test_no_turns(spark, path):
     formatted = format_conversations(table(spark, [], SCHEMA), path)
     assert rows(fingerprints(read_conversations(formatted, path))) == []
+
+
+def test_a_few_long_turns_are_cut_into_parts_by_size(spark, path):
+    lengths = {1: [300] * 7, 2: [10, 5000, 10], 3: [900, 10, 10], None: [450] * 4}
+    turns = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], f"{turn}</s>".ljust(length, "a"))
+        for conv_id, own in lengths.items()
+        for turn, length in enumerate(own)
+    ]
+    template = Template(learn_closing=False)
+    formatted = format_conversations(table(spark, turns, SCHEMA), path, template, part_bytes=1000)
+    read = read_conversations(formatted, path, template)
+    sizes = defaultdict(list)
+    for conv_id, _, n_turns in rows(read, "conv_id", "part", "size(turns)"):
+        sizes[conv_id].append(n_turns)
+    assert sizes == {1: [3, 3, 1], 2: [1, 1, 1], 3: [3], None: [2, 2]}
+    assert {row[0]: row[1:5] for row in rows(fingerprints(read))} == plain_fingerprints(turns)
