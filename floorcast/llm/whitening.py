@@ -13,13 +13,14 @@ from itertools import islice, takewhile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
-from floorcast.llm.arrays import from_lists, offsets_of
+from floorcast.llm.arrays import from_lists, offsets_of, to_lists
 from floorcast.llm.spectral import eigenpairs
 from floorcast.llm.tasks import Columns, map_batches, sized_slices
 from floorcast.operators.frames import with_expressions
+from floorcast.storage.files import Files
 
 MAX_WIDTH = 8192
 """The widest vectors whose covariance matrix, half a gigabyte, a task is asked to hold."""
@@ -35,11 +36,12 @@ def is_usable(column: str) -> str:
 
 
 def _matrices(
-    batches: Iterator[pa.RecordBatch], column: str, width: int
+    batches: Iterator[pa.RecordBatch], column: str, width: int, output_width: int = 0
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Bounded slices, each with its vectors as the rows of a matrix, padded with zeros."""
     for batch in batches:
-        for part in sized_slices(batch, pa.repeat(width + 1, len(batch)), _VALUES_PER_SLICE):
+        sizes = pa.repeat(max(width, output_width) + 1, len(batch))
+        for part in sized_slices(batch, sizes, _VALUES_PER_SLICE):
             values, offsets = from_lists(part[column])
             matrix = np.zeros((len(part), width))
             matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
@@ -95,6 +97,34 @@ def moments(vectors: DataFrame, column: str = "embedding") -> Moments:
     return Moments(int(count), tuple(sums), upper + np.triu(upper, 1).T)
 
 
+def _mapped(
+    vectors: DataFrame,
+    column: str,
+    output: str,
+    axes: np.ndarray,
+    subtracted: np.ndarray | float = 0.0,
+    added: np.ndarray | float = 0.0,
+) -> DataFrame:
+    """Set `output` to `(vector - subtracted) @ axes + added`, or null where that is undefined."""
+    width, components = axes.shape
+    shared = vectors.sparkSession.sparkContext.broadcast((subtracted, axes, added))
+    fitting = f"if({is_usable(column)} AND size(`{column}`) <= {width}, `{column}`, NULL)"
+    others = vectors if output == column else vectors.drop(output)
+    checked = with_expressions(others, **{output: fitting})
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        subtracted, axes, added = shared.value
+        for part, matrix in _matrices(batches, output, width, components):
+            offsets = pa.array(offsets_of(np.full(len(part), components)), pa.int32())
+            values = ((matrix - subtracted) @ axes + added).ravel()
+            mapped = pa.ListArray.from_arrays(offsets, values, mask=pc.is_null(part[output]))
+            yield dict(zip(part.schema.names, part.columns)) | {output: mapped}
+
+    result = StructField(output, ArrayType(DoubleType()))
+    fields = [result if field.name == output else field for field in checked.schema]
+    return map_batches(checked, project, StructType(fields))
+
+
 @dataclass(frozen=True)
 class Whitening:
     """Row i of `axes` is the unit eigenvector of the fitted covariance for `variances[i]`."""
@@ -116,24 +146,45 @@ class Whitening:
         The result is null for a vector that is unusable, or longer than any that was fitted on.
         Every row and column stays, but a column named `output` is replaced.
         """
-        components, width = self.axes.shape
         scaled = self.axes.T / np.sqrt(self.variances)
-        shared = vectors.sparkSession.sparkContext.broadcast((self.fitted_on.mean, scaled))
-        fitting = f"if({is_usable(column)} AND size(`{column}`) <= {width}, `{column}`, NULL)"
-        others = vectors if output == column else vectors.drop(output)
-        checked = with_expressions(others, **{output: fitting})
-
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            mean, axes = shared.value
-            for part, matrix in _matrices(batches, output, width):
-                offsets = pa.array(offsets_of(np.full(len(part), components)), pa.int32())
-                values, absent = ((matrix - mean) @ axes).ravel(), pc.is_null(part[output])
-                whitened = pa.ListArray.from_arrays(offsets, values, mask=absent)
-                yield dict(zip(part.schema.names, part.columns)) | {output: whitened}
-
-        added = StructField(output, ArrayType(DoubleType()))
-        fields = [added if field.name == output else field for field in checked.schema]
-        return map_batches(checked, project, StructType(fields))
+        return _mapped(vectors, column, output, scaled, subtracted=self.fitted_on.mean)
+
+    def restore(
+        self, vectors: DataFrame, column: str = "whitened", output: str = "restored"
+    ) -> DataFrame:
+        """Undo `apply`, but for the variance along components that were left out; no shuffle.
+
+        A vector cut short is restored from its leading components, and one with more entries than
+        there are components gives null. All else is as in `apply`.
+        """
+        scaled = self.axes * np.sqrt(self.variances)[:, None]
+        return _mapped(vectors, column, output, scaled, added=self.fitted_on.mean)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that vectors that come later get the very same map.
+
+        A refit would not do: it may turn or swap components. The description is written last, so
+        a folder that was left unfinished cannot be loaded.
+        """
+        matrix = np.vstack([self.fitted_on.covariance, self.axes])
+        entries = to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+        numbered = pa.table({"number": np.arange(len(matrix)), "entries": entries})
+        spark.createDataFrame(numbered).write.parquet(f"{folder}/matrices")
+        description = {
+            "count": self.fitted_on.count,
+            "sums": self.fitted_on.sums,
+            "variances": self.variances.tolist(),
+        }
+        Files(spark, folder).write_json(f"{folder}/whitening.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        description = Files(spark, folder).read_json(f"{folder}/whitening.json")
+        sums, variances = tuple(description["sums"]), np.array(description["variances"])
+        stored = spark.read.parquet(f"{folder}/matrices").toArrow().sort_by("number")
+        matrix = from_lists(stored["entries"])[0].reshape(len(stored), len(sums))
+        covariance, axes = np.split(matrix, [len(sums)])
+        return cls(Moments(description["count"], sums, covariance), axes, variances)
 
 
 def fit_whitening(

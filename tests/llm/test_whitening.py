@@ -1,13 +1,15 @@
 import math
+from dataclasses import astuple
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from floorcast.llm import queries
 from floorcast.llm.spectral import eigenpairs, polar_factor
-from floorcast.llm.whitening import fit_whitening, identity_error, moments
+from floorcast.llm.whitening import Whitening, fit_whitening, identity_error, moments
 from tests.llm.corpora import table, with_clashes
 from tests.support import rows
 
@@ -130,3 +132,25 @@ def test_a_deviation_beyond_a_long_is_null(components_of):
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[]], [[0.5, 1.0]] * 3])
 def test_without_variance_there_are_no_components(components_of, vectors):
     assert components_of(vectors).shape == (0, 7)
+
+
+def test_restoring_loses_just_the_variance_of_the_components_left_out(spark):
+    vectors = 5 + np.random.default_rng(3).standard_normal((200, 6)) @ with_spectrum(np.r_[1:7])
+    frame = table(spark, enumerate([*vectors.tolist(), *UNUSABLE]), SCHEMA)
+    model = fit_whitening(frame)
+    whitened = model.apply(frame).selectExpr("*", "slice(whitened, 1, 2) AS rough")
+    both = model.restore(model.restore(whitened), "rough", "rough")
+    _, restored, rough = zip(*rows(both, "vec_id", "restored", "rough"), strict=True)
+    assert {*restored[200:], *rough[200:]} == {None}
+    np.testing.assert_allclose(restored[:200], vectors, 0, 1e-11)
+    lost = ((np.array(rough[:200]) - vectors) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:4].sum())
+
+
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]], [[0.1, 2.0, 7.0], [3.0], [1 / 3, 5.0]]])
+def test_a_saved_whitening_loads_to_the_last_bit(spark, tmp_path, vectors):
+    model, folder = fit_whitening(table(spark, enumerate(vectors), SCHEMA)), str(tmp_path / "map")
+    model.save(spark, folder)
+    np.testing.assert_equal(astuple(Whitening.load(spark, folder)), astuple(model))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, folder)
