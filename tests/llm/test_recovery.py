@@ -11,9 +11,10 @@ from pyspark.sql import GroupedData, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from floorcast.llm import queries
+from floorcast.llm.chat import format_conversations
 from floorcast.llm.token_store import read_tokens, write_tokens
 from tests.llm.corpora import corpus
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 
 def lose_executor_data(spark: SparkSession) -> None:
@@ -63,6 +64,12 @@ def unreliable_executors(spark: SparkSession, log: Path) -> Iterator[None]:
     assert any(log.glob("*.died"))
 
 
+def conversations_in_parts(spark: SparkSession, folder: str) -> DataFrame:
+    turns = queries.read_table(spark, folder, "conversations")
+    path = queries.tokenizer_path(queries.BYTE_TOKENIZER_FILE)
+    return format_conversations(turns, path, part_turns=2)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -70,6 +77,8 @@ def unreliable_executors(spark: SparkSession, log: Path) -> Iterator[None]:
         queries.packed_pieces,
         queries.repeated_passages,
         queries.near_copy_classes,
+        queries.token_alignments,
+        conversations_in_parts,
     ],
 )
 def test_jobs_of_several_rounds_recover(spark, data_root, tmp_path, query):
@@ -79,6 +88,13 @@ def test_jobs_of_several_rounds_recover(spark, data_root, tmp_path, query):
         assert expected and rows(query(spark, folder)) == expected
 
 
+def test_a_task_that_is_redone_adds_to_the_covariance_only_once(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    expected = rows(queries.whitened_components(spark, folder))
+    with unreliable_executors(spark, tmp_path):
+        assert_same_rows(rows(queries.whitened_components(spark, folder)), expected)
+
+
 def test_the_token_index_names_no_file_of_a_failed_attempt(spark, tmp_path, vocabulary, ids_of):
     texts, store = [f"text number {n}" for n in range(20)], tmp_path / "tokens"
     with unreliable_executors(spark, tmp_path):
