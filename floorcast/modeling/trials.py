@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from floorcast.functions.sql import aggregates, literal
 from floorcast.modeling.boosting import Settings
-from floorcast.modeling.model import TrainingSet
+from floorcast.modeling.model import LabelModel, TrainingSet
 from floorcast.modeling.splits import Fold
 from floorcast.operators.frames import parameter_frame, with_expressions
 from floorcast.storage.catalog import SEARCH_TRIALS
@@ -62,6 +62,9 @@ class ScoreMemory:
     def record(self, errors: Mapping[Fit, float | None]) -> None:
         self._errors |= errors
 
+    def refit(self, data: TrainingSet, settings: Settings, cv_score: float) -> LabelModel:
+        return data.fit(settings, cv_score=cv_score)
+
 
 class TrialLog:
     """The stored fold scores of all searches in a warehouse. One instance serves one run.
@@ -111,6 +114,23 @@ class TrialLog:
             if len(folders) >= _FOLDERS_BEFORE_COMPACTING:
                 transaction.replace(SEARCH_TRIALS, transaction.read(SEARCH_TRIALS).coalesce(1))
 
+    def refit(self, data: TrainingSet, settings: Settings, cv_score: float) -> LabelModel:
+        """A winner on all train examples. No fit is costlier, so each label's latest is stored.
+
+        It is loaded in place of a new fit for as long as the examples and settings stay the same.
+        """
+        name, source = f"refit/{data.encoding.label}", [data.version, settings.to_json()]
+        latest = self._store.snapshot().note(name)
+        if latest and latest["source"] == source:
+            stored = LabelModel.load(self._spark, self._store.path(latest["folder"]))
+            return replace(stored, encoding=data.encoding, cv_score=cv_score)
+        model = data.fit(settings, cv_score=cv_score)
+        with self._store.transaction() as transaction:
+            folder = transaction.new_folder(name)
+            model.save(self._spark, self._store.path(folder))
+            transaction.set_note(name, {"source": source, "folder": folder})
+        return model
+
     def _scores_of(self, candidates: Iterable[Candidate]) -> DataFrame:
         """The stored rows of some candidates, with their `trial`, `settings` and `cv_score`."""
         plan = [

@@ -211,6 +211,30 @@ def test_the_winner_is_refitted_in_its_familys_size_at_the_drawn_settings(spark,
     assert model.trees.split_penalty == json.loads(model.settings.to_json())["split_penalty"]
 
 
+def test_a_finished_refit_is_reused_only_for_the_same_examples_and_settings(
+    data, warehouse, monkeypatch
+):
+    def refuse(*arguments) -> None:
+        raise Stopped
+
+    def challenger() -> tuning.Challenger:
+        family, budget = replace(PENALISED, trees=3), replace(BUDGET, trials=1, folds=1)
+        return tuning.train_challengers([data], budget, [family], TrialLog(warehouse.reopened()))[0]
+
+    first = challenger()
+    monkeypatch.setattr(TrainingSet, "prepare", refuse)
+    second = challenger()
+    assert rows(second.test_predictions) == rows(first.test_predictions) != []
+    assert replace(second.model, trees=None) == replace(first.model, trees=None)
+
+    log, settings = TrialLog(warehouse), first.model.settings
+    restated = with_expressions(data.train, label_value="if(pos = 3, 0D, label_value)")
+    with pytest.raises(Stopped):
+        log.refit(TrainingSet(data.encoding, restated, data.test, data.train_rows), settings, 0.0)
+    with pytest.raises(Stopped):
+        log.refit(data, replace(settings, trees=4), 0.0)
+
+
 def test_a_split_penalty_prunes_splits_whatever_the_labels_unit(data):
     def nodes(examples: TrainingSet, penalty: float | None) -> int:
         settings = replace(PENALISED.typical(), split_penalty=penalty).shortened(3)
