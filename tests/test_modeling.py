@@ -4,6 +4,7 @@ import math
 import random
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,10 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 
 from floorcast.modeling import promotion, selection, splits, tuning
-from floorcast.modeling.boosting import FAMILIES, with_ranges
+from floorcast.modeling.boosting import FAMILIES, Trees, Vectorizer, with_ranges
 from floorcast.modeling.budget import QUICK, Budget
 from floorcast.modeling.model import Encoding, LabelModel, TrainingSet
 from floorcast.modeling.power import PowerFit, PowerTransforms, fit_power_transforms
@@ -200,6 +202,45 @@ def test_importance_finds_the_planted_feature(preparation):
     assert (selected[0], selected[-1]) == ("signal", "is_ky")
 
 
+def test_only_swaps_across_a_split_are_scored_and_the_rises_equal_brute_force(spark, monkeypatch):
+    # Train values are even, so the odd ones among the validation rows lie exactly on thresholds.
+    chance, fold = np.random.default_rng(2), Fold(0, 200, 12)
+    x = np.vstack([2.0 * chance.integers(-1, 1, (200, 3)), chance.integers(-2, 1, (12, 3))])
+    x[203, 0] = np.nan
+    labels = {"a": x[:, 0] + x[:, 2] / 2, "b": x[:, 1] * x[:, 2], "flat": np.ones(212)}
+    table = doubles(spark, pos=np.arange(212.0), **dict(zip("uvw", x.T)), **labels).selectExpr(
+        "bigint(pos) AS pos",
+        "array(nanvl(u, NULL), v, w) AS feature_values",
+        *(f"nanvl({label}, NULL) AS {label}" for label in labels),
+    )
+    vectorizer = Vectorizer.fit(table, list(labels), [200])[200]
+    train, settings = vectorizer.apply(table.where(fold.trains_on)), selection.PROBE.shortened(2)
+    models = {name: Trees.fit(train, name, vectorizer.scales[name], settings) for name in labels}
+    validation, shuffles = table.where(fold.validates_on), selection.shuffled_positions(fold, 2, 1)
+    pairs = rows(validation, "pos", f"explode(array({', '.join(shuffles)}))")
+    apply, scored_rows = Trees.apply, []
+
+    def counting(trees, examples, output):
+        scored_rows.append(examples.count())
+        return apply(trees, examples, output)
+
+    monkeypatch.setattr(Trees, "apply", counting)
+    rises = selection._error_rises(validation, vectorizer, models, shuffles)
+    assert max(scored_rows) < 0.7 * 3 * len(pairs)
+
+    filled = np.where(np.isnan(x), vectorizer.medians, x)
+
+    def error(label: str, index: int, own: int, donor: int) -> float:
+        values = Vectors.dense(np.where(np.arange(3) == index, filled[donor], filled[own]))
+        mean, spread = models[label].scale
+        return abs(models[label].ensemble.predict(values) * spread + mean - labels[label][own])
+
+    for key in product(labels, range(3)):
+        by_hand = np.nanmean([error(*key, own, to) - error(*key, own, own) for own, to in pairs])
+        assert rises.get(key, 0.0) == pytest.approx(by_hand, abs=1e-12)
+    assert min(rises["a", 0], rises["b", 1]) > 0
+
+
 def test_selection_rules():
     scores = {"a": 0.1, "b": 0.3, "c": 0.1, "zero": 0.0, "harmful": -0.2, "is_ky": 0.05}
     measured = [Importance(name, (score,)) for name, score in scores.items()]
