@@ -9,12 +9,13 @@ import pytest
 
 from floorcast.modeling import trials as trial_table
 from floorcast.modeling import tuning
-from floorcast.modeling.boosting import FAMILIES
+from floorcast.modeling.boosting import FAMILIES, Vectorizer
 from floorcast.modeling.budget import Budget
 from floorcast.modeling.model import LabelModel, TrainingSet
 from floorcast.modeling.power import PowerFit, PowerTransforms
 from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.proposals import propose
+from floorcast.modeling.splits import expanding_folds
 from floorcast.modeling.trials import PENALTY, ScoreMemory, TrialLog
 from floorcast.operators.execution import as_finished
 from floorcast.operators.frames import with_expressions
@@ -235,6 +236,23 @@ def test_a_finished_refit_is_reused_only_for_the_same_examples_and_settings(
         log.refit(data, replace(settings, trees=4), 0.0)
 
 
+def test_the_medians_of_folds_are_found_only_if_needed_and_then_in_one_pass(data, monkeypatch):
+    fit, passes = Vectorizer.fit, []
+
+    def recording(train, labels, ends):
+        passes.append(list(ends))
+        return fit(train, labels, ends)
+
+    monkeypatch.setattr(Vectorizer, "fit", recording)
+    fresh = TrainingSet(data.encoding, data.train, data.test, data.train_rows)
+    model = fresh.fit(PENALISED.typical().shortened(1))
+    assert passes == [[192]]
+    for fold in expanding_folds(192):
+        fresh.prepare(fold)
+    assert passes == [[192], [32, 64, 96, 128, 160]]
+    assert model.vectorizer == fit(data.train, ["label_value"], [192, *passes[1]])[192]
+
+
 def test_a_split_penalty_prunes_splits_whatever_the_labels_unit(data):
     def nodes(examples: TrainingSet, penalty: float | None) -> int:
         settings = replace(PENALISED.typical(), split_penalty=penalty).shortened(3)
