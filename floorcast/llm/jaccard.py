@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,12 @@ def _merged(frame: DataFrame, roots: DataFrame, column: str = "component_id") ->
     return with_expressions(moved, **{column: f"coalesce(root, {column})"}).drop("root")
 
 
+def _followed_by(roots: DataFrame, later: DataFrame) -> DataFrame:
+    """The roots after two merges, of which the `later` joined components that the first left."""
+    moved = _merged(roots.selectExpr("node AS origin", "root AS reached"), later, "reached")
+    return materialize(moved.selectExpr("origin AS node", "reached AS root").unionByName(later))
+
+
 def _suspects(texts: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:
     """The distinct sets that may have a partner, each with the `family` that it resembles.
 
@@ -110,19 +116,23 @@ def _join_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _join_variants(
-    sets: DataFrame, scheme: Scheme, block_shingles: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Join the variants of each template, which then form a `circle`; also gives any new roots."""
-    families = materialize(unsettled_families(sets, block_shingles))
+    sets: DataFrame, roots: DataFrame, scheme: Scheme, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Join the variants of each template, which then form a `circle`.
+
+    `roots` are those found so far. Gives the sets in their components, and the roots after this.
+    """
+    merged = _merged(sets, roots)
+    families = materialize(unsettled_families(merged, block_shingles))
     if families.isEmpty():
-        return sets, []
-    members = sets.join(broadcast_if_small(families), "family")
+        return merged, roots
+    members = merged.join(broadcast_if_small(families), "family")
     sized = with_expressions(members, n_shingles="bigint(size(shingles))")
     variants = materialize(as_variants(sized, scheme))
-    roots = smallest_reachable(link_variants(variants, scheme, block_shingles))
+    roots = _followed_by(roots, smallest_reachable(link_variants(variants, scheme, block_shingles)))
     circles = variants.selectExpr("doc_id", "xxhash64(family) AS wider")
     widened = _merged(sets, roots).join(broadcast_if_small(circles), "doc_id", "left")
-    return with_expressions(widened, circle="coalesce(wider, circle)").drop("wider"), [roots]
+    return with_expressions(widened, circle="coalesce(wider, circle)").drop("wider"), roots
 
 
 def _count_cells(sets: DataFrame, seats: DataFrame, scheme: Scheme) -> DataFrame:
@@ -172,10 +182,10 @@ def similarity_classes(
     sets = _sets_of(texts, seats, scheme)
     within_blocks = _join_cells(sets, seats, scheme)
 
-    sets, among_variants = _join_variants(_merged(sets, within_blocks), scheme, block_shingles)
+    sets, roots = _join_variants(sets, within_blocks, scheme, block_shingles)
     seats = materialize(seat_strangers(sets, scheme, block_shingles))
-    merges = [within_blocks, *among_variants, _join_cells(sets, seats, scheme)]
-    return reduce(_merged, merges, classes).select("doc_id", "n_shingles", "component_id")
+    roots = _followed_by(roots, _join_cells(sets, seats, scheme))
+    return _merged(classes, roots).select("doc_id", "n_shingles", "component_id")
 
 
 def link_counts(

@@ -199,6 +199,21 @@ def test_templated_pages_travel_as_deviations_and_visit_no_block(spark, monkeypa
     assert visits == [0, 0] and shipped[1] < 2.5 * shipped[0] and shipped[1] < 4000 * 196 / 2
 
 
+def test_documents_are_joined_to_their_roots_once_however_many_steps_merge(spark, capsys):
+    texts = templated_pages(3, 120, 200, range(1, 7))
+    classes = similarity_classes(corpus(spark, texts), block_shingles=2_000)
+    classes.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert rows(classes) == brute_force(texts, 0.75, 5)
+
+
+def test_a_later_merge_takes_along_the_members_of_an_earlier_one(spark):
+    merges = [(9, 7), (8, 2)], [(7, 5), (6, 5)], [(5, 1)]
+    first, second, third = (spark.createDataFrame(one, "node long, root long") for one in merges)
+    roots = jaccard._followed_by(jaccard._followed_by(first, second), third)
+    assert rows(roots) == [(5, 1), (6, 1), (7, 1), (8, 2), (9, 1)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = [f"w{n}" for n in range(40_004)]
     documents = [(1, None), (2, ""), (3, " "), (4, "É b"), (5, "é b"), (6, "É\nB"), (6, "É\nB")]

@@ -4,7 +4,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import get_type_hints
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import GroupedData, SparkSession
@@ -49,7 +51,13 @@ def unreliable_executors(spark: SparkSession, log: Path) -> Iterator[None]:
             die_once()
             return result
 
-        return apply_in_arrow(groups, run, schema)
+        def stream(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from function(group)
+            die_once()
+
+        # Spark tells from the annotations whether a function takes its group whole or in batches.
+        in_batches = get_type_hints(function).get("return") == Iterator[pa.RecordBatch]
+        return apply_in_arrow(groups, stream if in_batches else run, schema)
 
     def losing_checkpoint(frame):
         stored = checkpoint(frame)
