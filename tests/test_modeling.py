@@ -241,6 +241,40 @@ def test_only_swaps_across_a_split_are_scored_and_the_rises_equal_brute_force(sp
     assert min(rises["a", 0], rises["b", 1]) > 0
 
 
+def test_shuffles_are_scored_without_predicting_any_row_twice(spark, monkeypatch):
+    chance, fold = np.random.default_rng(4), Fold(0, 300, 15)
+    x = chance.normal(size=(315, 3))
+    y = x[:, 0] * x[:, 1] + np.abs(x[:, 2])
+    table = doubles(spark, pos=np.arange(315.0), y=y, **dict(zip("uvw", x.T))).selectExpr(
+        "bigint(pos) AS pos", "array(u, v, w) AS feature_values", "y"
+    )
+    vectorizer = Vectorizer.fit(table, ["y"], [300])[300]
+    train, settings = vectorizer.apply(table.where(fold.trains_on)), selection.PROBE.shortened(5)
+    trees = Trees.fit(train, "y", vectorizer.scales["y"], settings)
+    validation = table.where(fold.validates_on).repartition(4)
+    shuffles = selection.shuffled_positions(fold, 4, 1)
+    pairs = rows(validation, "pos", f"explode(array({', '.join(shuffles)}))")
+    apply, predicted_rows = Trees.apply, []
+
+    def counting(trees, examples, output):
+        predicted_rows.append(examples.count())
+        return apply(trees, examples, output)
+
+    monkeypatch.setattr(Trees, "apply", counting)
+    rises = selection._error_rises(validation, vectorizer, {"y": trees}, shuffles)
+    assert predicted_rows == [fold.validation_rows]
+
+    def error(index: int, own: int, donor: int) -> float:
+        values = Vectors.dense(np.where(np.arange(3) == index, x[donor], x[own]))
+        return abs(trees.ensemble.predict(values) * trees.scale.spread + trees.scale.mean - y[own])
+
+    by_hand = {
+        ("y", index): np.mean([error(index, own, to) - error(index, own, own) for own, to in pairs])
+        for index in range(3)
+    }
+    assert rises == pytest.approx(by_hand, abs=1e-12)
+
+
 def test_selection_rules():
     scores = {"a": 0.1, "b": 0.3, "c": 0.1, "zero": 0.0, "harmful": -0.2, "is_ky": 0.05}
     measured = [Importance(name, (score,)) for name, score in scores.items()]
