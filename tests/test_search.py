@@ -17,7 +17,7 @@ from floorcast.modeling.preparation import Preparation
 from floorcast.modeling.proposals import propose
 from floorcast.modeling.splits import expanding_folds
 from floorcast.modeling.trials import PENALTY, ScoreMemory, TrialLog
-from floorcast.operators.execution import as_finished
+from floorcast.operators.execution import as_finished, concurrently, materialize
 from floorcast.operators.frames import with_expressions
 from floorcast.plans.recovery import Stopped
 from tests.support import rows
@@ -253,6 +253,19 @@ def test_the_medians_of_folds_are_found_only_if_needed_and_then_in_one_pass(data
     assert model.vectorizer == fit(data.train, ["label_value"], [192, *passes[1]])[192]
 
 
+def test_refits_side_by_side_share_one_table_of_vectors(spark, data, monkeypatch):
+    fresh, stored = TrainingSet(data.encoding, data.train, data.test, data.train_rows), []
+
+    def recording(vectors):
+        stored.append(vectors)
+        return materialize(vectors)
+
+    monkeypatch.setattr("floorcast.modeling.model.materialize", recording)
+    settings = [family.typical().shortened(1) for family in FAMILIES]
+    assert [model.settings for model in concurrently(spark, fresh.fit, settings)] == settings
+    assert len(stored) == 1
+
+
 def test_a_split_penalty_prunes_splits_whatever_the_labels_unit(data):
     def nodes(examples: TrainingSet, penalty: float | None) -> int:
         settings = replace(PENALISED.typical(), split_penalty=penalty).shortened(3)
